@@ -9,6 +9,7 @@ NULL_TOKENS = ("", "NULL", "Null", "null", "nan")
 WHITE_SPACE = " \t\r\n"
 SPACE = r"[ \t\r\n]"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_VANISHING = rf"[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]++|{_MANTISSA}[eE]-0*+[0-9]{{4,}}+"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -26,16 +27,17 @@ def trimmed(text: str) -> str:
 
 
 def number(cell: str) -> str:
-    """The cell as an exact amount with two decimals; null for `1,200`, `12%`, `inf` or 1e16."""
-    amount = f"try_cast({cell} AS {AMOUNT})"
-    # A decimal cast refuses 0e50 and would expand 1e-999999999 digit by digit.
-    scientific = f"if(abs(try_cast({cell} AS double)) < 0.001, 0, {amount})"
-    return first_match(
-        {
-            matches(cell, f"{SPACE}*+{_MANTISSA}{SPACE}*+"): amount,
-            matches(cell, f"{SPACE}*+{_MANTISSA}[eE][+-]?[0-9]++{SPACE}*+"): scientific,
-        }
-    )
+    """The cell as an exact amount with two decimals; null for `1,200`, `12%`, `inf` or 1e16.
+
+    The cast alone judges plain cells. It would also accept foreign digits and control characters,
+    refuse `0e50`, and expand `1e-99999999` digit by digit, so other cells are looked at first.
+    """
+    readable = {
+        rf"{cell} NOT RLIKE r'[^-+.0-9 \t\r\n]'": cell,
+        matches(cell, f"{SPACE}*+(?:{_VANISHING}){SPACE}*+"): "'0'",
+        matches(cell, f"{SPACE}*+{_MANTISSA}[eE][+-]?[0-9]++{SPACE}*+"): cell,
+    }
+    return f"try_cast({first_match(readable)} AS {AMOUNT})"
 
 
 def whole_number(cell: str) -> str:

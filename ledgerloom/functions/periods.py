@@ -5,9 +5,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.cells import SPACE, matches, present, trimmed
-from ledgerloom.functions.sql import derive, first_match, lookup
+from ledgerloom.functions.sql import derive, first_match
 
-MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
 FISCAL_YEAR_END_MONTH = 3
 TTM_SORT_ORDER = 999999
 
@@ -33,41 +33,45 @@ def period_label(text: str) -> str:
         f"translate(left({text}, 1), '{ascii_lowercase}', '{ascii_uppercase}')"
         f" || translate(substr({text}, 2, 2), '{ascii_uppercase}', '{ascii_lowercase}')"
     )
-    month_and_year = f"[A-Za-z]{{3}}{SPACE}++([0-9]{{4}})"
-    suffixed = f"(?s){month_and_year}{SPACE}++(.+)"
-    return first_match(
+    short, full = "[A-Za-z]{3}-[0-9]{2}", f"[A-Za-z]{{3}}{SPACE}++([0-9]{{4}})"
+    suffixed = f"{full}{SPACE}++((?s).+)"
+    year = first_match(
         {
-            matches(text, "[A-Z][a-z]{2} [0-9]{4}"): text,
-            matches(text, "[A-Za-z]{3}-[0-9]{2}"): f"{month} || ' 20' || substr({text}, -2)",
-            matches(text, "[0-9]{4}"): f"'Mar ' || {text}",
-            matches(text, "(?i)TTM"): "'TTM'",
-            matches(text, r"[0-9]{4}\.5"): f"'Sep ' || left({text}, 4)",
-            matches(text, month_and_year): f"{month} || ' ' || substr({text}, -4)",
-            matches(text, suffixed): f"{month} || regexp_replace({text}, r'{suffixed}', ' $1 ($2)')",
+            matches(text, short): f"' 20' || substr({text}, -2)",
+            matches(text, full): f"' ' || substr({text}, -4)",
         },
-        otherwise=text,
+        otherwise=f"regexp_replace({text}, r'{suffixed}', ' $1 ($2)')",
     )
+    spellings = {
+        matches(text, "[A-Z][a-z]{2} [0-9]{4}"): text,
+        matches(text, f"{short}|{full}|{suffixed}"): f"{month} || {year}",
+        matches(text, "[0-9]{4}"): f"'Mar ' || {text}",
+        matches(text, "(?i)TTM"): "'TTM'",
+        matches(text, r"[0-9]{4}\.5"): f"'Sep ' || left({text}, 4)",
+    }
+    return first_match(spellings, otherwise=text)
 
 
 def with_period(rows: DataFrame, cell: str = "year") -> DataFrame:
     """Add `PERIOD_COLUMNS` for a period cell; all are null where the cell is missing.
 
-    The fiscal year ends in March, so April to December count towards the following year.
+    The fiscal year ends in March, so April to December count towards the following year. An
+    unknown month counts as March.
     """
-    month_numbers = {name: number for number, name in enumerate(MONTHS, start=1)}
     rows = derive(rows, _text=trimmed(present(cell)))
     rows = derive(rows, year_label=period_label("_text"))
     rows = derive(
         rows,
         _year=r"if(year_label RLIKE r'^[A-Z][a-z]{2} [0-9]{4}(?: |\z)',"
         " int(substr(year_label, 5, 4)), NULL)",
-        _month=lookup("left(year_label, 3)", month_numbers, default=FISCAL_YEAR_END_MONTH),
+        _month=f"int((instr('{MONTHS}', left(year_label, 3)) + 3) / 4)",
         _suffixed="endswith(year_label, ')')",
     )
+    month = f"if(_month = 0, {FISCAL_YEAR_END_MONTH}, _month)"
     rows = derive(
         rows,
         fiscal_year=f"_year + int(_month > {FISCAL_YEAR_END_MONTH})",
-        sort_order="coalesce(_year * 100 + _month + int(_suffixed),"
+        sort_order=f"coalesce(_year * 100 + {month} + int(_suffixed),"
         f" int(year_label = 'TTM') * {TTM_SORT_ORDER})",
         is_ttm="year_label = 'TTM'",
         is_half_year="if(_text IS NULL, NULL,"

@@ -8,15 +8,16 @@ from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, PROFIT_LOSS, Export
 
 EQUITY = "(coalesce(equity_capital, 0) + coalesce(reserves, 0))"
 
+# A divisor that isn't positive becomes 0, and so makes the ratio null.
 RATIOS = {
     PROFIT_LOSS: {
-        "net_profit_margin_pct": f"if(sales > 0, {percent('net_profit', 'sales')}, NULL)",
-        "expense_ratio_pct": f"if(sales > 0, {percent('expenses', 'sales')}, NULL)",
-        "interest_coverage": f"if(interest > 0, {quotient('operating_profit', 'interest')}, NULL)",
+        "net_profit_margin_pct": percent("net_profit", "greatest(sales, 0)"),
+        "expense_ratio_pct": percent("expenses", "greatest(sales, 0)"),
+        "interest_coverage": quotient("operating_profit", "greatest(interest, 0)"),
     },
     BALANCE_SHEET: {
-        "debt_to_equity": f"if({EQUITY} > 0, {quotient('borrowings', EQUITY)}, NULL)",
-        "equity_ratio": f"if(total_assets > 0, {quotient(EQUITY, 'total_assets')}, NULL)",
+        "debt_to_equity": quotient("borrowings", f"greatest({EQUITY}, 0)"),
+        "equity_ratio": quotient(EQUITY, "greatest(total_assets, 0)"),
     },
     CASH_FLOW: {
         "free_cash_flow": "coalesce(operating_activity, 0) + coalesce(investing_activity, 0)",

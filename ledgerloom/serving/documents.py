@@ -10,11 +10,11 @@ from ledgerloom.functions.sql import derive, literal, project
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.ranking import top_rows
 from ledgerloom.operators.series import per_symbol
-from ledgerloom.schemas import SELLER_FIGURES
+from ledgerloom.schemas import SELLER_FIGURES, ddl
 from ledgerloom.serving.directory import SCORE_CARD, listing
 from ledgerloom.similarity.peers import with_peer_details
 from ledgerloom.warehouse.market import Market
-from ledgerloom.warehouse.model import FACT_NAMES, STATEMENT_FACTS
+from ledgerloom.warehouse.model import FACT_NAMES, FACT_SCORES, STATEMENT_FACTS
 
 REMARKS_PER_SIDE = 5
 
@@ -43,7 +43,9 @@ def profiles(
     )
     peer = "struct(peer_rank, peer_symbol, peer_name, peer_sector, similarity_score)"
     peer_lists = per_symbol(with_peer_details(peers, directory), peers=_ordered(peer, "peer_rank"))
-    cards = project(scores, "symbol", latest_score=f"struct({', '.join(SCORE_CARD)})")
+    # The declared type has nullable fields, which Arrow needs for a struct that may be null.
+    card = f"struct<{ddl({name: FACT_SCORES.columns[name] for name in SCORE_CARD})}>"
+    cards = project(scores, "symbol", latest_score=f"CAST(({', '.join(SCORE_CARD)}) AS {card})")
 
     companies = listing(directory)
     if symbol is not None:

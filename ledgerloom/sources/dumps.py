@@ -9,16 +9,18 @@ from ledgerloom.functions.cells import SPACE, trimmed
 from ledgerloom.functions.sql import derive, literal, project
 from ledgerloom.operators.frames import counts_by, empty_frame, union_all
 from ledgerloom.schemas import COMPANIES, EXPORT_NAMES, EXPORTS, Export
-from ledgerloom.session import checkpoint, run_together
+from ledgerloom.session import checkpoint, run_together, task_count
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.raw import with_entry_numbers, write_raw_layer
 from ledgerloom.sources.store import Store, TableSpec
 
-# Every repetition is possessive: matching is linear and needs no stack, however long a text is.
+# Groups repeat possessively: matching is linear and needs no stack, however long a text is.
 _GAP = f"{SPACE}*+"
 _QUOTED = r"'(?:[^'\\]++|\\.|'')*+'"
 _VALUE = rf"(?:{_QUOTED}|[^ \t\r\n,()';]++)"
 _TUPLE = rf"\({_GAP}{_VALUE}{_GAP}(?:,{_GAP}{_VALUE}{_GAP})*+\)"
+_BRACKETED = rf"\((?:[^')]++|{_QUOTED})*+\)"
+_COLUMN_NAME = r"[^`, \t\r\n](?:[^`,]*[^`, \t\r\n])?"
 _UP_TO_SEMICOLON = f"INSERT INTO(?:[^';]++|{_QUOTED})*+"
 _HEAD = rf"^INSERT INTO\b{_GAP}`?(\w++)`?{_GAP}(?:\(([^()']++)\))?{_GAP}(?i:VALUES)"
 _WELL_FORMED = rf"(?s){_HEAD}{_GAP}{_TUPLE}(?:{_GAP},{_GAP}{_TUPLE})*+{_GAP};\z"
@@ -79,13 +81,20 @@ def _all_matches(text: Column | str, pattern: str) -> Column:
 
 
 def find_statements(dumps: DataFrame) -> DataFrame:
-    """One row per INSERT with its `tuples` as text, or with the `fault` for which it is skipped."""
+    """One row per INSERT with its `tuples` as text, or with the `fault` for which it is skipped.
+
+    Only finding the statements' ends needs a whole dump. They are then spread over all tasks, so
+    that one large dump doesn't hold up the rest of the work.
+    """
     # A statement that never reaches its semicolon takes the rest of the dump with it.
     found = _all_matches("sql_text", f"{_UP_TO_SEMICOLON}(?:;|.*+)")
     statements = dumps.select("dump_id", F.posexplode(found).alias("index", "text"))
+    statements = statements.repartition(task_count(dumps.sparkSession), "dump_id", "index")
+
     text = F.col("text")
     table_name = F.regexp_extract(text, _HEAD, 1)
     column_list = F.nullif(F.regexp_extract(text, _HEAD, 2), F.lit(""))
+    tuples = _all_matches(F.regexp_extract(text, f"(?s){_HEAD}(.*+)", 3), _BRACKETED)
     fault = (
         F.when(text.rlike(_WELL_FORMED), F.when(~table_name.isin(*EXPORT_NAMES), "other_table"))
         .when(text.rlike(rf"(?s)^{_UP_TO_SEMICOLON};\z"), "malformed")
@@ -96,10 +105,8 @@ def find_statements(dumps: DataFrame) -> DataFrame:
         F.expr("index + 1 AS statement_no"),
         table_name.alias("table_name"),
         "fault",
-        _all_matches(column_list, r"[^`, \t\r\n](?:[^`,]*[^`, \t\r\n])?").alias("column_names"),
-        F.when(F.isnull("fault"), _all_matches(F.regexp_replace(text, _HEAD, ""), _TUPLE)).alias(
-            "tuples"
-        ),
+        _all_matches(column_list, _COLUMN_NAME).alias("column_names"),
+        F.when(F.isnull("fault"), tuples).alias("tuples"),
     )
 
 
@@ -112,15 +119,14 @@ def _cell(value: Column) -> Column:
 def dump_tuples(statements: DataFrame) -> DataFrame:
     """One row per tuple of the sound statements, numbered within its dump and cut into cells."""
     sound = statements.where("fault IS NULL")
-    # Only the tuple counts of a dump meet in one task; its text is spread by statement.
+    # Only the tuple counts of a dump meet in one task, not its text.
     offsets = project(
         project(sound, "dump_id", "statement_no", n="size(tuples)"),
         "dump_id",
         "statement_no",
         earlier="sum(n) OVER (PARTITION BY dump_id ORDER BY statement_no) - n",
     )
-    key = ["dump_id", "statement_no"]
-    tuples = sound.repartition(*key).join(offsets, key).selectExpr("*", "posexplode(tuples)")
+    tuples = sound.join(offsets, ["dump_id", "statement_no"]).selectExpr("*", "posexplode(tuples)")
     return tuples.select(
         "dump_id",
         F.expr("int(earlier + pos + 1) AS tuple_no"),
