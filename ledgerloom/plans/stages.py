@@ -19,25 +19,30 @@ class StageFailed(RuntimeError):
 
 
 def run_stages(store: Store, job: str, run_date: date, stages: Stages) -> None:
-    """Run the stages that the last run of this job and date left undone, or else all of them.
+    """Run all stages or, if the store's last run was this very one and stopped, the remaining ones.
 
     A stage must be safe to repeat, since a stop may fall between its end and the record of it.
-    Progress and failures are recorded under `runs/<job>/<date>`.
+    Progress and failures are recorded under `runs`.
     """
-    journal = Journal(store.root / "runs" / job / run_date.isoformat())
-    last = journal.read()
-    done = [] if last.get("status") == "succeeded" else last.get("done", [])
+    journal = Journal(store.root / "runs")
+    run, last = f"{job} {run_date}", journal.read()
+    done = last["done"] if last.get("run") == run and last["status"] != "succeeded" else []
+
+    def record(status: str, **details: str) -> None:
+        journal.add({"run": run, "status": status, "done": done, **details})
+
     for name, stage in stages.items():
         if name in done:
-            log.info("%s: stage %s was done before the restart", job, name)
+            log.info("%s: stage %s was done before the restart", run, name)
             continue
+        record("running", stage=name)
         try:
-            _with_retries(f"{job}: stage {name}", stage)
+            _with_retries(f"{run}: stage {name}", stage)
         except Exception as error:
-            journal.add({"status": "failed", "done": done, "stage": name, "error": repr(error)})
-            raise StageFailed(f"{job}: stage {name} failed {1 + RETRIES} times") from error
+            record("failed", stage=name, error=repr(error))
+            raise StageFailed(f"{run}: stage {name} failed {1 + RETRIES} times") from error
         done.append(name)
-        journal.add({"status": "succeeded" if len(done) == len(stages) else "running", "done": done})
+    record("succeeded")
 
 
 def _with_retries(title: str, stage: Callable[[], object]) -> None:

@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.cells import SPACE, trimmed
 from ledgerloom.functions.sql import derive, literal, project
 from ledgerloom.operators.frames import counts_by, empty_frame, union_all
+from ledgerloom.operators.ranking import number_rows
 from ledgerloom.schemas import COMPANIES, EXPORT_NAMES, EXPORTS, Export
 from ledgerloom.session import checkpoint, run_together, task_count
 from ledgerloom.sources.delivery import Delivery
@@ -76,6 +77,14 @@ def export_dump(store: Store, delivery: Delivery) -> DataFrame:
     return union_all([empty_frame(store.spark, STATEMENT_COLUMNS), *dumps.values()])
 
 
+def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Dump files as rows for `extract_dumps`, with ids in the order of the files' paths."""
+    files = spark.read.text(paths, wholetext=True)
+    files = project(files, path="_metadata.file_path", sql_text="value")
+    ids = number_rows(files.select("path"), ["path"])
+    return files.join(ids, "path").selectExpr("position AS dump_id", "sql_text")
+
+
 def _all_matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s){pattern}"), 0)
 

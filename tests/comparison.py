@@ -2,11 +2,15 @@
 
 import math
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from ledgerloom.sources.store import Store, TableSpec
+
 Rows = list[dict]
 
 
@@ -24,6 +28,17 @@ def rows_of(frame: DataFrame) -> Rows:
     return frame.toArrow().to_pylist()
 
 
+def published(store: Store, name: str) -> pd.DataFrame:
+    """A published result as another tool would see it: read from its files, without Spark."""
+    readers = {
+        ".csv": pd.read_csv,
+        ".json": partial(pd.read_json, lines=True),
+        ".parquet": pd.read_parquet,
+    }
+    files = Path(*store.table(TableSpec("published", name, {})).folders()).glob("part-*")
+    return pd.concat([readers[file.suffix](file) for file in files], ignore_index=True)
+
+
 def _same(left, right) -> bool:
     if isinstance(left, dict) and isinstance(right, dict):
         return left.keys() == right.keys() and all(_same(left[k], right[k]) for k in left)
