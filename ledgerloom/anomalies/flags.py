@@ -83,7 +83,7 @@ def newest_flags(
     for column, wanted in {"method": method, "metric": metric, "symbol": symbol}.items():
         if wanted is not None:
             flags = flags.where(F.col(column) == wanted)
-    order = [F.desc("flagged_at"), F.desc("fiscal_year"), "symbol", "year_label", "metric", "method"]
+    order = [F.desc("flagged_at"), F.desc("fiscal_year"), *FACT_ANOMALY_FLAGS.key]
     return top_rows(flags, order, count).select(
         "position",
         "symbol",

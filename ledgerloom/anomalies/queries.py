@@ -9,7 +9,7 @@ from ledgerloom.anomalies import detectors, flags
 from ledgerloom.functions.sql import named
 from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import Store
-from ledgerloom.warehouse.market import DeliveredMarket
+from ledgerloom.warehouse.market import open_market
 from ledgerloom.warehouse.model import FACT_ANOMALY_FLAGS
 
 
@@ -21,13 +21,13 @@ def zscore_anomalies(
     threshold: float = detectors.Z_THRESHOLD,
 ) -> DataFrame:
     """Flag and store the periods in which a company's figures lie far from its own history."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     return flags.refresh_z_score_flags(Store(spark, store_dir), market, run_date, threshold)
 
 
 def isolation_forest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the tenth of all symbols whose overall financial profile is most unusual."""
-    return detectors.unusual_companies(DeliveredMarket(spark, data_dir))
+    return detectors.unusual_companies(open_market(spark, data_dir))
 
 
 def anomaly_flags_load(
@@ -37,7 +37,7 @@ def anomaly_flags_load(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Export the flags of both detectors as CSV and load them into the warehouse."""
-    store, market = Store(spark, store_dir), DeliveredMarket(spark, data_dir)
+    store, market = Store(spark, store_dir), open_market(spark, data_dir)
     flags.export_flags(store, market, run_date)
     flags.load_flags(store, market)
     stored = store.read(FACT_ANOMALY_FLAGS)
@@ -48,7 +48,7 @@ def anomaly_method_overlap(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Compare the two detectors symbol by symbol, and report how many each and both mark."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     periods, companies = detectors.unusual_periods(market), detectors.unusual_companies(market)
     overlap = checkpoint(detectors.method_overlap(periods, companies))
     marked = named(
@@ -62,7 +62,7 @@ def anomaly_method_overlap(
 
 def anomaly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales and profit history of the eight symbols with the most unusual periods."""
-    return detectors.most_flagged_histories(DeliveredMarket(spark, data_dir))
+    return detectors.most_flagged_histories(open_market(spark, data_dir))
 
 
 def anomaly_feed(
@@ -74,7 +74,7 @@ def anomaly_feed(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """The newest 200 z-score flags of listed companies. Each filter may be None."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     needed = {s: [metric] for s, names in detectors.Z_METRICS.items() if metric in names}
     found = market.listed(detectors.unusual_periods(market, needed or detectors.Z_METRICS))
     return flags.newest_flags(flags.stamped(found, flags.Z_SCORE, run_date), method, metric, symbol)

@@ -49,7 +49,11 @@ def describe(values: DataFrame, metrics: Sequence[str] = SUMMARY_METRICS) -> Dat
     """Counts, mean, deviation and exact five-number summary of each metric over all symbols."""
     known = to_long(values, ["symbol"], metrics).where("value IS NOT NULL")
     numbered = number_rows(known, ["value", "symbol"], ["metric"], few_groups=True)
-    counts = {"n": "count(*)", "n_positive": "count_if(value > 0)", "n_negative": "count_if(value < 0)"}
+    counts = {
+        "n": "count(*)",
+        "n_positive": "count_if(value > 0)",
+        "n_negative": "count_if(value < 0)",
+    }
     figures = {
         "mean": "avg(value)",
         "std": "stddev_samp(value)",
@@ -67,7 +71,10 @@ def describe(values: DataFrame, metrics: Sequence[str] = SUMMARY_METRICS) -> Dat
 def correlations(observations: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every ordered pair of metrics, over the rows that have both."""
     pairs = list(combinations_with_replacement(metrics, 2))
-    values = each_of({"pair": str(i), "x": f"double({a})", "y": f"double({b})"} for i, (a, b) in enumerate(pairs))
+    values = each_of(
+        {"pair": str(number), "x": f"double({a})", "y": f"double({b})"}
+        for number, (a, b) in enumerate(pairs)
+    )
     pearson = clipped("try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))", -1, 1)
     measured = (
         observations.selectExpr(values)
@@ -141,7 +148,8 @@ def normality_test(ascending: DataFrame, value: str) -> DataFrame:
         ascending.agg(*moments),
         "*",
         y="skewness * sqrt((m + 1) * (m + 3) / (6 * (m - 2)))",
-        beta="3 * (m * m + 27 * m - 70) * (m + 1) * (m + 3) / (m - 2) / (m + 5) / (m + 7) / (m + 9)",
+        beta="3 * (m * m + 27 * m - 70) * (m + 1) * (m + 3)"
+        " / ((m - 2) * (m + 5) * (m + 7) * (m + 9))",
         w2="sqrt(2 * (beta - 1)) - 1",
         z_skewness="asinh(y * sqrt((w2 - 1) / 2)) / sqrt(ln(w2) / 2)",
         x="(excess_kurtosis * (m + 1) + 6) / sqrt(24 * m * (m - 2) * (m - 3) / (m + 3) / (m + 5))",
@@ -169,7 +177,7 @@ def qq_points(ascending: DataFrame, value: str) -> DataFrame:
 
 
 def box_plot_outliers(values: DataFrame, growth: DataFrame) -> DataFrame:
-    """Latest debt ratios and margins, and growth rates, more than 1.5 IQR outside their quartiles."""
+    """The debt ratios, margins and growth rates that lie over 1.5 IQR outside their quartiles."""
     last = to_long(values, ["symbol"], ["debt_to_equity", "opm_percentage"]).dropna()
     yearly = project(growth, "symbol", "year_label", metric="'sales_growth'", value="growth_pct")
     rows = union_all([derive(last, year_label=literal("latest")), yearly])

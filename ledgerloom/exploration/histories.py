@@ -28,7 +28,7 @@ NULL_SHARES = {
 def completeness(dated: DataFrame) -> DataFrame:
     """Per symbol, how long its profit and loss history is and what share of it is null."""
     rows = derive(dated, new_year=f"fiscal_year IS DISTINCT FROM lag(fiscal_year) {OVER_TIME}")
-    shares = {name: f"count_if({column} IS NULL) / count(*)" for name, column in NULL_SHARES.items()}
+    shares = {name: f"avg(int({column} IS NULL))" for name, column in NULL_SHARES.items()}
     lengths = {"fiscal_years < 5": "'short'", "fiscal_years >= 10": "'long'"}
     return derive(
         per_symbol(rows, periods="count(*)", fiscal_years="count_if(new_year)", **shares),
@@ -37,7 +37,9 @@ def completeness(dated: DataFrame) -> DataFrame:
     )
 
 
-def year_grids(dated: DataFrame, sectors: DataFrame, years: Sequence[int] = GRID_YEARS) -> DataFrame:
+def year_grids(
+    dated: DataFrame, sectors: DataFrame, years: Sequence[int] = GRID_YEARS
+) -> DataFrame:
     """The `GRIDS` with a row per symbol and a column per fiscal year, from one pass."""
     rows = with_sales_growth(dated).join(sectors, "symbol", "left")
     cells = each_of(
@@ -46,7 +48,8 @@ def year_grids(dated: DataFrame, sectors: DataFrame, years: Sequence[int] = GRID
     )
     columns = {f"fy{year}": f"avg(value) FILTER (WHERE fiscal_year = {year})" for year in years}
     filled = rows.selectExpr("symbol", "fiscal_year", cells).where("value IS NOT NULL")
-    return filled.groupBy("grid", "symbol").agg(*named(**columns)).dropna("all", subset=list(columns))
+    grids = filled.groupBy("grid", "symbol").agg(*named(**columns))
+    return grids.dropna("all", subset=list(columns))
 
 
 def sales_growth_by_period(analysis: DataFrame) -> DataFrame:

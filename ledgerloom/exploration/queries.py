@@ -11,7 +11,7 @@ from ledgerloom.operators.histogram import equal_width_histogram
 from ledgerloom.schemas import BALANCE_SHEET, PROFIT_LOSS
 from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import Store
-from ledgerloom.warehouse.market import DeliveredMarket
+from ledgerloom.warehouse.market import open_market
 
 _PROFIT_AND_BALANCE = (PROFIT_LOSS, BALANCE_SHEET)
 
@@ -21,61 +21,61 @@ def exploration_report(
 ) -> DataFrame:
     """Publish all twenty sections of the exploratory report as one long table."""
     table = Store(spark, store_dir).table(report.REPORT)
-    table.replace(report.build_report(DeliveredMarket(spark, data_dir)))
+    table.replace(report.build_report(open_market(spark, data_dir)))
     return table.read()
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's latest known value of each key figure across the three statements."""
-    return snapshot.key_figures(latest_values(DeliveredMarket(spark, data_dir)))
+    return snapshot.key_figures(latest_values(open_market(spark, data_dir)))
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the distribution of eleven key figures."""
-    return distributions.describe(latest_values(DeliveredMarket(spark, data_dir)))
+    return distributions.describe(latest_values(open_market(spark, data_dir)))
 
 
 def revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count symbols in thirty equal bins of latest sales."""
-    sales = latest_values(DeliveredMarket(spark, data_dir), [PROFIT_LOSS]).select("sales")
+    sales = latest_values(open_market(spark, data_dir), [PROFIT_LOSS]).select("sales")
     bins = equal_width_histogram(checkpoint(sales), "sales", report.REVENUE_BINS)
     return bins.withColumnRenamed("n", "companies")
 
 
 def metric_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest and ten lowest symbols by sales, profit, margin and return on equity."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     return snapshot.extremes(latest_values(market, [PROFIT_LOSS]), market.companies)
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate nine key figures, each pair over the symbols that have both."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     values = latest_values(market, _PROFIT_AND_BALANCE)
     return distributions.key_correlations(values, market.companies)
 
 
 def sector_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's exact median margins, sales and debt ratio, over its listed companies."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     return snapshot.medians_by_sector(latest_values(market, _PROFIT_AND_BALANCE), market.sectors)
 
 
 def sector_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quartiles and counts of listed companies per sector over the whole history."""
-    return distributions.sector_quantile_sketches(DeliveredMarket(spark, data_dir))
+    return distributions.sector_quantile_sketches(open_market(spark, data_dir))
 
 
 def data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many years of profit and loss data each symbol has, and how much of it is null."""
-    return histories.completeness(DeliveredMarket(spark, data_dir).dated(PROFIT_LOSS))
+    return histories.completeness(open_market(spark, data_dir).dated(PROFIT_LOSS))
 
 
 def sales_growth_normality(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Test whether yearly sales growth is normally distributed, and publish its histogram."""
-    growth = distributions.plausible_growth(DeliveredMarket(spark, data_dir).dated(PROFIT_LOSS))
+    growth = distributions.plausible_growth(open_market(spark, data_dir).dated(PROFIT_LOSS))
     ascending = distributions.in_ascending_order(growth)
     histogram = equal_width_histogram(ascending, "growth_pct", report.GROWTH_BINS)
     Store(spark, store_dir).publish("sales_growth_histogram", histogram, "csv")
@@ -84,13 +84,13 @@ def sales_growth_normality(
 
 def sales_growth_qq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every yearly sales growth value with its normal quantile."""
-    growth = distributions.plausible_growth(DeliveredMarket(spark, data_dir).dated(PROFIT_LOSS))
+    growth = distributions.plausible_growth(open_market(spark, data_dir).dated(PROFIT_LOSS))
     return distributions.qq_points(distributions.in_ascending_order(growth), "growth_pct")
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """List and count the debt ratios, margins and growth rates outside their box-plot fences."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     growth = distributions.plausible_growth(market.dated(PROFIT_LOSS))
     outliers = distributions.box_plot_outliers(latest_values(market, _PROFIT_AND_BALANCE), growth)
     Store(spark, store_dir).report("iqr_outliers", per_metric=counts_by(outliers, "metric"))
@@ -101,18 +101,18 @@ def company_year_pivots(
     spark: SparkSession, data_dir: str, years: Sequence[int] = histories.GRID_YEARS
 ) -> DataFrame:
     """Sales growth, IT margins and bank earnings per share as grids of company by year."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     return histories.year_grids(market.dated(PROFIT_LOSS), market.sectors, years)
 
 
 def cagr_period_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's seller-reported sales growth for the four standard periods, side by side."""
-    return histories.sales_growth_by_period(DeliveredMarket(spark, data_dir).analysis)
+    return histories.sales_growth_by_period(open_market(spark, data_dir).analysis)
 
 
 def margin_leverage_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place symbols in four quadrants by operating margin and debt."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     return snapshot.quadrants(latest_values(market, _PROFIT_AND_BALANCE), market.sectors)
 
 
@@ -120,7 +120,7 @@ def interest_coverage_risk(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Rank symbols by interest coverage, class their risk, and report how many are below 2."""
-    values = latest_values(DeliveredMarket(spark, data_dir), _PROFIT_AND_BALANCE)
+    values = latest_values(open_market(spark, data_dir), _PROFIT_AND_BALANCE)
     ranked = snapshot.coverage_risk(values)
     Store(spark, store_dir).report("interest_coverage", below_two=ranked.where("below_two").count())
     return ranked

@@ -10,8 +10,8 @@ from ledgerloom.functions.numeric import mean_amount
 from ledgerloom.functions.sql import derive, literal
 from ledgerloom.operators.frames import to_long, union_all
 from ledgerloom.operators.histogram import equal_width_histogram
-from ledgerloom.operators.series import per_symbol
-from ledgerloom.schemas import PROFIT_LOSS, typed
+from ledgerloom.operators.series import per_symbol, summaries_side_by_side
+from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, PROFIT_LOSS, typed
 from ledgerloom.session import checkpoint, run_together
 from ledgerloom.sources.store import TableSpec
 from ledgerloom.warehouse.market import Market
@@ -41,8 +41,11 @@ def _entries(
 
 def _analyses(market: Market) -> dict[str, DataFrame]:
     """The tables that the sections draw on, each computed once and all side by side."""
-    inputs = (market.dated(PROFIT_LOSS), snapshot.latest_values(market), market.directory)
-    dated, values, directory = run_together(market.spark, (partial(checkpoint, i) for i in inputs))
+    directory = market.directory.select("symbol", "sector", "roe_percentage", "roce_percentage")
+    inputs = [directory, market.dated(PROFIT_LOSS)]
+    inputs += [snapshot.latest_values(market, [s]) for s in (BALANCE_SHEET, CASH_FLOW)]
+    directory, dated, *others = run_together(market.spark, (partial(checkpoint, i) for i in inputs))
+    values = checkpoint(summaries_side_by_side([snapshot.latest_of(dated, PROFIT_LOSS), *others]))
     sectors = directory.select("symbol", "sector")
     growth = distributions.in_ascending_order(distributions.plausible_growth(dated))
 

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.ratios import RATIOS
 from ledgerloom.functions.sql import derive, each_of, first_match, named, project
 from ledgerloom.operators.frames import to_long, union_all, with_totals
-from ledgerloom.operators.ranking import exact_quantiles, number_rows, quantile, top_rows
-from ledgerloom.operators.series import in_time_order, latest, per_symbol, summaries_side_by_side
+from ledgerloom.operators.ranking import column_medians, number_rows, quantile, top_rows
+from ledgerloom.operators.series import (
+    in_time_order,
+    latest,
+    per_symbol,
+    summaries_side_by_side,
+    value_where,
+)
 from ledgerloom.schemas import STATEMENTS, Export
 from ledgerloom.session import checkpoint
 from ledgerloom.warehouse.market import Market
@@ -33,20 +39,20 @@ KEY_FIGURES = (
 SECTOR_METRICS = ("opm_percentage", "net_profit_margin_pct", "sales", "debt_to_equity")
 
 
-def latest_values(market: Market, statements: Sequence[Export] = STATEMENTS) -> DataFrame:
-    """Per symbol, the last non-null value of every number and ratio of the statements.
+def latest_of(dated: DataFrame, statement: Export) -> DataFrame:
+    """Per symbol, the last non-null value of every number and ratio of a statement.
 
     Columns are chosen independently, so one row may mix periods. `<statement>_year` is the symbol's
-    last fiscal year in that statement. Spark computes only the columns that are used.
+    last fiscal year. Spark computes only the columns that are used.
     """
-    return summaries_side_by_side(
-        per_symbol(
-            in_time_order(market.dated(statement)),
-            **{f"{statement.name}_year": "max(fiscal_year)"},
-            **{name: f"double({latest(name)})" for name in (*statement.numbers, *RATIOS[statement])},
-        )
-        for statement in statements
-    )
+    figures = {name: f"double({latest(name)})" for name in (*statement.numbers, *RATIOS[statement])}
+    figures[f"{statement.name}_year"] = "max(fiscal_year)"
+    return per_symbol(in_time_order(dated), **figures)
+
+
+def latest_values(market: Market, statements: Sequence[Export] = STATEMENTS) -> DataFrame:
+    """`latest_of` several statements, for every symbol that any of them has."""
+    return summaries_side_by_side(latest_of(market.dated(s), s) for s in statements)
 
 
 def key_figures(values: DataFrame) -> DataFrame:
@@ -83,9 +89,8 @@ def quadrants(values: DataFrame, sectors: DataFrame) -> DataFrame:
     """Symbols split at the market's median operating margin and median debt to equity."""
     metrics = {"median_opm": "opm_percentage", "median_de": "debt_to_equity"}
     points = checkpoint(values.select("symbol", *metrics.values()).dropna())
-    long_form = to_long(points, ["symbol"], metrics.values())
-    medians = exact_quantiles(long_form, "value", {"median": 0.5}, "symbol", ["metric"], True)
-    side_by_side = {name: f"max(median) FILTER (WHERE metric = '{m}')" for name, m in metrics.items()}
+    medians = column_medians(points, metrics.values(), "symbol")
+    side_by_side = {name: value_where("median", f"metric = '{m}'") for name, m in metrics.items()}
     return project(
         with_totals(points.join(sectors, "symbol", "left"), medians.agg(*named(**side_by_side))),
         "symbol",

@@ -15,7 +15,8 @@ WITH moments AS (
         6 * (m * m - 5 * m + 2) / ((m + 7) * (m + 9))
             * sqrt(6 * (m + 3) * (m + 5) / (m * (m - 2) * (m - 3))) AS b,
         6 + 8 / b * (2 / b + sqrt(1 + 4 / b ** 2)) AS a,
-        (1 - 2 / (9 * a) - cbrt((1 - 2 / a) / (1 + x * sqrt(2 / (a - 4))))) / sqrt(2 / (9 * a)) AS z2
+        (1 - 2 / (9 * a) - cbrt((1 - 2 / a) / (1 + x * sqrt(2 / (a - 4))))) / sqrt(2 / (9 * a))
+            AS z2
     FROM moments
 )
 SELECT n, median, skewness, b2 - 3 AS excess_kurtosis, z1 ** 2 + z2 ** 2 AS k2,

@@ -4,6 +4,8 @@ Amounts have two decimals, so as whole cents they are exact in a double. One div
 doubles is correctly rounded: 0.3 / 0.1 is exactly 3, and equal fractions give equal doubles.
 """
 
+from ledgerloom.functions.sql import first_match
+
 # Two computed doubles that differ by less than this share of their size are the same number.
 NOISE = 1e-13
 
@@ -45,7 +47,7 @@ def exceeds(value: str, bound: str) -> str:
 
 def clipped(value: str, low: float, high: float) -> str:
     """The value held within bounds; null stays null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return first_match({f"{value} < {low}": str(low), f"{value} > {high}": str(high)}, value)
 
 
 def scaled(value: str, low: float, high: float) -> str:

@@ -13,8 +13,12 @@ def named(**expressions: str) -> list[Column]:
 
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+    """Add columns, or replace them where they stand."""
+    kept = [
+        f"{expressions.pop(name)} AS `{name}`" if name in expressions else f"`{name}`"
+        for name in rows.columns
+    ]
+    return project(rows, *kept, **expressions)
 
 
 def project(rows: DataFrame, /, *kept: str, **expressions: str) -> DataFrame:

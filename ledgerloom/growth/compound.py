@@ -45,7 +45,8 @@ def _period_windows(market: Market) -> DataFrame:
     )
     # The last dated row has age 0. The TTM row follows it with age -1, and ends the TTM period.
     rows = derive(_each_period(rows), age="n - position", end_age="if(period = 'TTM', -1, 0)")
-    rows = rows.where("if(period = 'TTM', has_ttm, n > 1) AND (age <= years OR retained_age < years)")
+    qualifies = "if(period = 'TTM', has_ttm, n > 1)"
+    rows = rows.where(f"{qualifies} AND (age <= years OR retained_age < years)")
     in_window = "FILTER (WHERE age < years)"
     return rows.groupBy("symbol", "period", "years", "n").agg(
         *named(
@@ -75,7 +76,7 @@ def statement_growth(market: Market) -> DataFrame:
 def with_return_on_equity(growth: DataFrame, companies: DataFrame) -> DataFrame:
     """Add `roe_pct` to `statement_growth`, taking accumulated profits as a proxy for equity.
 
-    Where the history is too short or that equity isn't positive, the company master's figure stands.
+    Where the history is too short or that equity isn't positive, the master's figure stands.
     """
     rows = growth.join(companies.select("symbol", "roe_percentage"), "symbol")
     usable = "n > years AND profit_count > 0 AND equity_count = years AND equity_sum > 0"

@@ -13,20 +13,20 @@ from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Store
 from ledgerloom.warehouse.cleaning import cleaned_delivery
 from ledgerloom.warehouse.load import load_tables
-from ledgerloom.warehouse.market import DeliveredMarket
+from ledgerloom.warehouse.market import open_market
 from ledgerloom.warehouse.model import FACT_ANALYSIS
 from ledgerloom.warehouse.prices import latest_closes, load_prices
 
 
 def sales_profit_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compound sales and profit growth over ten, five and three years and the last twelve months."""
-    growth = compound.statement_growth(DeliveredMarket(spark, data_dir))
+    """Compound sales and profit growth over ten, five and three years, and TTM."""
+    growth = compound.statement_growth(open_market(spark, data_dir))
     return growth.select("symbol", "period", "years", "sales_cagr_pct", "profit_cagr_pct")
 
 
 def roe_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return on equity per period from accumulated profits, else from the company master."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     returns = compound.with_return_on_equity(compound.statement_growth(market), market.companies)
     return returns.select("symbol", "period", "roe_pct", "basis")
 
@@ -38,7 +38,7 @@ def stock_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fallback_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
     """A growth table for the companies that have no seller figures."""
-    return compound.fallback_growth(DeliveredMarket(spark, data_dir))
+    return compound.fallback_growth(open_market(spark, data_dir))
 
 
 def _refreshed_analysis(store: Store, delivery: Delivery) -> DataFrame:
@@ -74,7 +74,7 @@ def trend_labels(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Label each company's recent sales and profit trend, and replace the stored labels."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     return trends.refresh_trend_labels(Store(spark, store_dir), market, run_date)
 
 
@@ -82,7 +82,7 @@ def revenue_trend_classes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Classify and export every symbol's five-year sales trend, with the quality of the fit."""
-    dated = DeliveredMarket(spark, data_dir).dated(PROFIT_LOSS)
+    dated = open_market(spark, data_dir).dated(PROFIT_LOSS)
     classes = checkpoint(trends.classify_revenue_trends(dated))
     trends.publish_revenue_trends(Store(spark, store_dir), classes)
     return classes
@@ -90,11 +90,11 @@ def revenue_trend_classes(
 
 def revenue_forecast(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Forecast next year's sales with a damped trend, and export the twenty largest companies."""
-    forecasts = forecast.damped_forecasts(DeliveredMarket(spark, data_dir).dated(PROFIT_LOSS))
+    forecasts = forecast.damped_forecasts(open_market(spark, data_dir).dated(PROFIT_LOSS))
     Store(spark, store_dir).publish("revenue_forecasts", forecasts.where("top20"), "csv")
     return forecasts
 
 
 def revenue_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast next year's sales by a straight line."""
-    return forecast.linear_forecasts(DeliveredMarket(spark, data_dir).dated(PROFIT_LOSS))
+    return forecast.linear_forecasts(open_market(spark, data_dir).dated(PROFIT_LOSS))

@@ -7,8 +7,8 @@ WITH ends AS (
 )
 SELECT limits.symbol, span || 'Y' AS period, price_date AS start_date, end_date,
     CASE WHEN close_price > 0 AND end_close >= 0 THEN round(
-        (100 * (pow(end_close / close_price, 365.25 / (end_date - price_date)) - 1))::DECIMAL(38, 10),
-        2)::DOUBLE
+        (100 * (pow(end_close / close_price, 365.25 / (end_date - price_date)) - 1))
+            ::DECIMAL(38, 10), 2)::DOUBLE
     END AS stock_price_cagr_pct
 FROM limits ASOF LEFT JOIN load_stock_prices AS prices
     ON limits.symbol = prices.symbol AND latest_start >= price_date

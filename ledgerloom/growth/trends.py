@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numeric import rounded
-from ledgerloom.functions.sql import derive, each_of, first_match, literal, project
+from ledgerloom.functions.sql import derive, each_of, literal, project
 from ledgerloom.operators.frames import counts_by
 from ledgerloom.operators.series import (
     OVER_SYMBOL,
@@ -33,8 +33,8 @@ def _recent(dated: DataFrame) -> DataFrame:
 
 
 def _direction(slope_pct: str) -> str:
-    steep = {f"{slope_pct} > {FLAT_WITHIN_PCT}": "'UP'", f"{slope_pct} < -{FLAT_WITHIN_PCT}": "'DOWN'"}
-    return first_match(steep, otherwise="'FLAT'")
+    steep = f"abs({slope_pct}) > {FLAT_WITHIN_PCT}"
+    return f"if({steep}, if({slope_pct} > 0, 'UP', 'DOWN'), 'FLAT')"
 
 
 def label_trends(market: Market, run_date: date) -> DataFrame:

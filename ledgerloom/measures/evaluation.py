@@ -61,9 +61,8 @@ def _statement_totals(
             per_year[f"prior_{name}"] = f"max(prior_{name})"
             per_group[f"prior_{name}"] = f"sum(prior_{name})"
     if BALANCE in tables:
-        per_group["last_leverage"] = (
-            "max_by(try_divide(leverage_sum, leverage_count), if(balance_rows > 0, fiscal_year, NULL))"
-        )
+        year = "if(balance_rows > 0, fiscal_year, NULL)"
+        per_group["last_leverage"] = f"max_by(try_divide(leverage_sum, leverage_count), {year})"
     keys = [*company_keys, *period_keys]
     years = by_period.where(periods).groupBy(*dict.fromkeys([*keys, "fiscal_year"]))
     return years.agg(*named(**per_year)).groupBy(*keys).agg(*named(**per_group))
@@ -83,11 +82,14 @@ def _side_by_side(parts: Sequence[DataFrame], keys: list[str]) -> DataFrame:
     return stacked.groupBy(*keys).agg(*named(**totals))
 
 
-def _repeated_per_period(timed: DataFrame, timeless: DataFrame, keys: list[str]) -> DataFrame:
+def _repeated_per_period(timed: DataFrame, parts: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Add the totals of tables without periods to every period of their group."""
+    timeless = _side_by_side(parts, keys)
     if not keys:
         return with_totals(timed, timeless)
     group = f"struct({', '.join(keys)})"
-    return derive(timed, _group=group).join(derive(timeless, _group=group).drop(*keys), "_group", "left")
+    per_group = derive(timeless, _group=group).drop(*keys)
+    return derive(timed, _group=group).join(per_group, "_group", "left")
 
 
 def evaluate(
@@ -137,5 +139,5 @@ def evaluate(
         if not period_keys:
             totals = _side_by_side([totals, *timeless], company_keys)
         elif timeless:
-            totals = _repeated_per_period(totals, _side_by_side(timeless, company_keys), company_keys)
+            totals = _repeated_per_period(totals, timeless, company_keys)
     return totals.select(*by, *named(**{name: known[name].formula for name in measures}))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerloom.measures.definitions import MEASURES
 from ledgerloom.measures.evaluation import DATED, evaluate
-from ledgerloom.warehouse.market import DeliveredMarket
+from ledgerloom.warehouse.market import open_market
 
 
 def measure_library(
@@ -19,7 +19,7 @@ def measure_library(
 ) -> DataFrame:
     """Evaluate business measures, by default all 28 per sector and year, with market totals."""
     total_over = "sector" if "sector" in by else None
-    return evaluate(DeliveredMarket(spark, data_dir), measures, by, companies, periods, total_over)
+    return evaluate(open_market(spark, data_dir), measures, by, companies, periods, total_over)
 
 
 def sector_year_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def _grow(sample: np.ndarray, height: int, random: np.random.Generator) -> dict[
             path[(node << (height - depth)) - (1 << height)] = depth + expected_depth(len(points))
             continue
         axis[node] = chosen = varying[random.integers(len(varying))]
-        cut[node] = min(random.uniform(low[chosen], high[chosen]), np.nextafter(high[chosen], -np.inf))
+        cut[node] = random.uniform(low[chosen], np.nextafter(high[chosen], -np.inf))
         upper = points[:, chosen] > cut[node]
         pending += [(2 * node, depth + 1, points[~upper]), (2 * node + 1, depth + 1, points[upper])]
     return {"axis": axis, "cut": cut, "path": path}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import derive, literal, named, project
+from ledgerloom.functions.sql import literal, named, project
 from ledgerloom.operators.frames import empty_frame
 
 BIN_COLUMNS = {"bin": "int", "bin_start": "double", "bin_end": "double", "n": "bigint"}
@@ -30,7 +30,7 @@ def equal_width_histogram(rows: DataFrame, value: str, bins: int) -> DataFrame:
     # A value that truly lies on an edge must not slip into the bin below.
     origin = low - _EDGE_NOISE * max(abs(low), abs(high))
     index = f"int(({value} - ({literal(origin)})) * {bins} / {literal(high - low)})"
-    counts = derive(rows, bin=f"least({index}, {bins - 1})").groupBy("bin").agg(*named(n="count(*)"))
+    counts = rows.groupBy(*named(bin=f"least({index}, {bins - 1})")).agg(*named(n="count(*)"))
 
     def edge(number: str) -> str:
         return f"({literal(low)} * ({bins} - ({number})) + {literal(high)} * ({number})) / {bins}"

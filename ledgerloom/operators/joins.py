@@ -9,9 +9,8 @@ from ledgerloom.session import task_count
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner join of `rows` with a lookup that is too large to broadcast.
 
-    The rows of a key are spread over salts by the unique column `spread_by`. A lookup row is copied
-    only to the salts that its key really uses, so rare keys cost nothing extra. `rows` is read
-    twice.
+    The rows of a key are spread over salts by the column `spread_by`. A lookup row is copied only
+    to the salts that its key really uses, so rare keys cost nothing extra. `rows` is read twice.
     """
     salts = 4 * task_count(rows.sparkSession)
     rows = derive(rows, _salt=f"pmod(xxhash64({spread_by}), {salts})")

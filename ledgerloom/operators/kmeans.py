@@ -162,7 +162,9 @@ def _silhouettes(distinct: DataFrame, probes: np.ndarray, fits: list[Clustering]
 
     def summarise(batch: pa.RecordBatch) -> np.ndarray:
         vectors, weights = matrix(batch), np.asarray(batch["weight"], dtype=float)
-        members = np.vstack([_memberships(_nearest(vectors, f.centres), f.k, weights) for f in fits])
+        members = np.vstack(
+            [_memberships(_nearest(vectors, fit.centres), fit.k, weights) for fit in fits]
+        )
         distances = (
             np.sqrt(squared_distances(probes[block], vectors)) @ members.T
             for block in blocks(len(probes), len(vectors))

@@ -28,7 +28,12 @@ from ledgerloom.operators.space import (
 from ledgerloom.operators.vectors import blocks, matrix, vector_length
 from ledgerloom.session import checkpoint
 
-NEIGHBOUR_COLUMNS = {"id": "string", "position": "int", "neighbour": "string", "similarity": "double"}
+NEIGHBOUR_COLUMNS = {
+    "id": "string",
+    "position": "int",
+    "neighbour": "string",
+    "similarity": "double",
+}
 
 # Similarities that agree when rounded to this precision are tied, and go by ascending id.
 TIE_PRECISION = 1e-9

@@ -1,11 +1,12 @@
 """Ranks, top lists and exact quantiles that never sort a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import derive, named, project
+from ledgerloom.operators.frames import to_long
 from ledgerloom.session import checkpoint
 
 Order = Sequence[Column | str]
@@ -103,3 +104,11 @@ def exact_quantiles(
     numbered = number_rows(known, [value, tie_breaker], by, few_groups)
     quantiles = {name: quantile(value, probability) for name, probability in probabilities.items()}
     return numbered.groupBy(*by).agg(*named(n="count(*)", **quantiles))
+
+
+def column_medians(rows: DataFrame, columns: Iterable[str], tie_breaker: str) -> DataFrame:
+    """One row, `metric` and exact `median`, for each of the columns that has any value."""
+    values = to_long(rows, [tie_breaker], columns)
+    middle = {"median": 0.5}
+    medians = exact_quantiles(values, "value", middle, tie_breaker, ["metric"], few_groups=True)
+    return medians.drop("n")

@@ -5,6 +5,7 @@ those two follow from least squares and only three parameters need a search. All
 length in an Arrow batch are searched together.
 """
 
+import math
 from itertools import product
 
 import numpy as np
@@ -81,7 +82,7 @@ def _forecast_batch(series: pa.Array) -> pa.Array:
     forecasts = np.full(len(lengths), np.nan)
     for length in np.unique(lengths[lengths > 1]):
         same_length = np.flatnonzero(lengths == length)
-        for rows in np.split(same_length, range(_SERIES_AT_ONCE, len(same_length), _SERIES_AT_ONCE)):
+        for rows in np.array_split(same_length, math.ceil(len(same_length) / _SERIES_AT_ONCE)):
             with np.errstate(all="ignore"):
                 forecasts[rows] = fit_and_forecast(values[starts[rows, None] + np.arange(length)])
     return pa.array(forecasts, mask=~np.isfinite(forecasts))

@@ -27,7 +27,8 @@ _SLACK = 1e-9
 
 # Visits as two arrays of equal length: the row of the visiting point, and the cell that it visits.
 Visits = tuple[np.ndarray, np.ndarray]
-Kernel = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[pa.RecordBatch]]
+Kernel = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
+Meeting = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 
 class CellTree:
@@ -111,7 +112,7 @@ def sent(points: pa.RecordBatch, visits: Visits) -> pa.RecordBatch:
     return points.take(rows).append_column("cell", pa.array(cells, pa.int64()))
 
 
-def send(points: DataFrame, plan: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]) -> DataFrame:
+def send(points: DataFrame, plan: Kernel) -> DataFrame:
     """Apply a function that turns a batch of points into `sent` copies."""
     schema = ddl(dict(points.dtypes) | {"cell": "bigint"})
     return points.mapInArrow(lambda batches: (out for b in batches for out in plan(b)), schema)
@@ -121,9 +122,7 @@ def with_home_cell(points: DataFrame, tree: CellTree) -> DataFrame:
     return send(points, lambda b: [sent(b, (np.arange(len(b)), tree.locate(matrix(b))))])
 
 
-def in_each_cell(
-    residents: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
+def in_each_cell(residents: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Apply a kernel to the residents of each cell, sorted by `id`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +132,7 @@ def in_each_cell(
     return spread.groupBy("cell").applyInArrow(run, schema)
 
 
-def visit_cells(residents: DataFrame, visitors: DataFrame, meet: Kernel, schema: str) -> DataFrame:
+def visit_cells(residents: DataFrame, visitors: DataFrame, meet: Meeting, schema: str) -> DataFrame:
     """Call `meet(residents, visitors)` for each cell and batch of its visitors.
 
     Only the residents, sorted by `id`, stay in memory; any number of visitors can stream past them.

@@ -3,24 +3,24 @@
 from collections.abc import Callable
 from datetime import date
 
+from ledgerloom.anomalies.detectors import Z_METRICS
 from ledgerloom.anomalies.flags import refresh_z_score_flags
 from ledgerloom.growth.refresh import refresh_analysis
 from ledgerloom.growth.trends import refresh_trend_labels
 from ledgerloom.plans.stages import run_stages
-from ledgerloom.schemas import PRICE_QUOTES, SECTOR_MAP, SHEET_ROWS, SQL_DUMPS
+from ledgerloom.schemas import COMPANIES, PRICE_QUOTES, SECTOR_MAP, SHEET_ROWS, SQL_DUMPS
 from ledgerloom.scoring.dimensions import Run
 from ledgerloom.scoring.health import publish_scores, store_runs
 from ledgerloom.scoring.insights import insights_from_scores, store_insights
-from ledgerloom.session import run_together
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.dumps import extract_dumps
 from ledgerloom.sources.raw import read_raw_layer
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.workbooks import extract_workbooks
-from ledgerloom.warehouse.cleaning import stored_clean_layer, write_clean_layer
-from ledgerloom.warehouse.load import load_warehouse
+from ledgerloom.warehouse.cleaning import cleaned_delivery, stored_clean_layer, write_clean_layer
+from ledgerloom.warehouse.load import load_tables, load_warehouse
 from ledgerloom.warehouse.market import StoredMarket
-from ledgerloom.warehouse.model import DIMENSIONS, FACT_SCORES, FACTS
+from ledgerloom.warehouse.model import DIMENSIONS, FACT_SCORES, FACTS, STATEMENT_FACTS
 from ledgerloom.warehouse.prices import load_prices
 
 
@@ -34,9 +34,8 @@ def _explain_scores(store: Store, run_date: date) -> None:
 
 
 def _report_row_counts(store: Store) -> None:
-    tables = [store.table(spec) for spec in DIMENSIONS + FACTS]
-    counts = run_together(store.spark, (table.count for table in tables))
-    store.report("row_counts", **{table.spec.name: n for table, n in zip(tables, counts)})
+    counts = {spec.name: store.table(spec).count() for spec in DIMENSIONS + FACTS}
+    store.report("row_counts", **counts)
 
 
 def run_nightly(store: Store, delivery: Delivery, run_date: date) -> None:
@@ -52,9 +51,16 @@ def run_nightly(store: Store, delivery: Delivery, run_date: date) -> None:
     _report_row_counts(store)
 
 
-def run_weekly(store: Store, run_date: date) -> None:
+def run_weekly(store: Store, delivery: Delivery, run_date: date) -> None:
     """Refresh the z-score flags and the trend labels from the stored statements."""
+
+    def load_what_is_missing() -> None:
+        missing = [s for s in Z_METRICS if not store.table(STATEMENT_FACTS[s]).count()]
+        if missing:
+            load_tables(store, cleaned_delivery(delivery), [COMPANIES, *missing])
+
     stages = {
+        "load": load_what_is_missing,
         "anomalies": lambda: refresh_z_score_flags(store, StoredMarket(store), run_date),
         "trends": lambda: refresh_trend_labels(store, StoredMarket(store), run_date),
     }

@@ -27,6 +27,21 @@ def nightly_refresh(
     return summaries.company_inventory(store, _scores_of(store, run_date))
 
 
+def weekly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Refresh the stored anomaly flags and trend labels, and sum them up per company.
+
+    A statement is taken from the delivery only if the warehouse doesn't have it yet.
+    """
+    store = Store(spark, store_dir)
+    jobs.run_weekly(store, Delivery(spark, data_dir), run_date)
+    return summaries.flags_and_trends(store)
+
+
 def rebuild_from_workbooks(
     spark: SparkSession,
     data_dir: str,

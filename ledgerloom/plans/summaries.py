@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from ledgerloom.anomalies.flags import Z_SCORE
 from ledgerloom.functions.sql import literal, project
+from ledgerloom.growth.trends import TREND_METRICS
 from ledgerloom.operators.frames import union_all
-from ledgerloom.operators.series import per_symbol
+from ledgerloom.operators.series import per_symbol, value_where
 from ledgerloom.scoring.insights import MACHINE_MADE
 from ledgerloom.sources.store import Store
 from ledgerloom.warehouse import model
@@ -31,6 +33,20 @@ def company_inventory(store: Store, scores: DataFrame) -> DataFrame:
     return inventory.select("symbol", "sector", *tables, "overall_score", "health_label")
 
 
+def flags_and_trends(store: Store) -> DataFrame:
+    """Per listed company, its stored z-score flags and the directions of its two trends."""
+    flags = per_symbol(
+        store.table(model.FACT_ANOMALY_FLAGS).read([Z_SCORE]),
+        zscore_flags="count(*)",
+        last_flagged_year="max(fiscal_year)",
+    )
+    directions = {metric: value_where("trend", f"metric = '{metric}'") for metric in TREND_METRICS}
+    trends = per_symbol(store.read(model.FACT_TREND_LABELS), **directions)
+    companies = store.read(model.DIM_COMPANY).select("symbol", "sector")
+    summary = companies.join(flags, "symbol", "left").join(trends, "symbol", "left")
+    return summary.fillna(0, ["zscore_flags"])
+
+
 def growth_and_health(store: Store, scores: DataFrame) -> DataFrame:
     """Per scored company, its stored three-year growth next to its scores."""
     three_years = project(

@@ -4,7 +4,7 @@ Each statement is reduced once to a few figures per company and run, and a score
 those figures. Any number of runs is scored in the same pass over the statements.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from ledgerloom.functions.sql import derive, each_of, literal, named, project
 from ledgerloom.operators.ranking import mean_percentile_rank
 from ledgerloom.operators.series import in_time_order, latest, slope, with_sales_growth
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, PROFIT_LOSS, Export
-from ledgerloom.session import checkpoint
+from ledgerloom.session import checkpoint, run_together
 from ledgerloom.warehouse.market import Market
 
 
@@ -31,6 +31,7 @@ class Run(NamedTuple):
 Runs = Sequence[Run]
 
 ONE_RUN = (Run(DEFAULT_RUN_DATE),)
+BACKFILL_YEARS = range(2020, 2025)
 RUN_KEY = ["symbol", "computed_on"]
 TREND_YEARS = 4
 UNKNOWN_DEBT_TO_EQUITY = 5
@@ -54,6 +55,11 @@ SCORE_PARTS = {
 }
 
 
+def year_end_runs(fiscal_years: Iterable[int] = BACKFILL_YEARS) -> Runs:
+    """A run on the last day of each fiscal year, which sees nothing later."""
+    return [Run(date(year, 3, 31), through_year=year) for year in fiscal_years]
+
+
 def score(dimension: str) -> str:
     """The rounded score of a dimension; null for a company that lacks its statement."""
     parts = (f"{share} * {scaled(*scale)}" for share, *scale in SCORE_PARTS[dimension])
@@ -81,6 +87,13 @@ def _per_run(rows: DataFrame, runs: Runs) -> DataFrame:
     return rows.selectExpr("*", cutoffs).where("coalesce(fiscal_year <= through_year, true)")
 
 
+def _newest_years(market: Market, runs: Runs) -> DataFrame:
+    """One row per run: the newest fiscal year in which any listed company reports profit."""
+    seen = _per_run(market.entries(PROFIT_LOSS), runs)
+    own = market.listed(seen.groupBy(RUN_KEY).agg(*named(last_year="max(fiscal_year)")))
+    return own.groupBy("computed_on").agg(*named(newest_year="max(last_year)"))
+
+
 def profit_figures(market: Market, runs: Runs = ONE_RUN, slopes: bool = False) -> DataFrame:
     """What the profit and loss statement says about margins, growth and dividends.
 
@@ -99,8 +112,7 @@ def profit_figures(market: Market, runs: Runs = ONE_RUN, slopes: bool = False) -
         "payout": f"coalesce(double({latest('dividend_payout')}), 0)",
     }
     if slopes:
-        newest = rows.groupBy("computed_on").agg(*named(newest_year="max(fiscal_year)"))
-        rows = rows.join(F.broadcast(newest), "computed_on")  # one row per run
+        rows = rows.join(F.broadcast(_newest_years(market, runs)), "computed_on")
         rows = derive(rows, recent=f"fiscal_year > newest_year - {TREND_YEARS}")
         for name, amount in (("sales_slope", "sales"), ("profit_slope", "net_profit")):
             figures[name] = (
@@ -161,10 +173,17 @@ def with_trend_percentile(figures: DataFrame) -> DataFrame:
 
 
 def all_figures(market: Market, runs: Runs = ONE_RUN) -> DataFrame:
-    """The inputs of all six scores for every listed company with a dated row in any statement."""
-    figures = (
-        with_growth(profit_figures(market, runs, slopes=True), market)
-        .join(balance_figures(market, runs), RUN_KEY, "full")
-        .join(cash_figures(market, runs), RUN_KEY, "full")
-    )
-    return with_trend_percentile(with_conversion(figures))
+    """The inputs of all six scores for every listed company with a dated row in any statement.
+
+    Ranking the slopes takes several steps, so the other two statements are reduced meanwhile.
+    """
+
+    def from_profit_and_loss() -> DataFrame:
+        return with_trend_percentile(with_growth(profit_figures(market, runs, slopes=True), market))
+
+    def from_the_others() -> DataFrame:
+        balance, cash = balance_figures(market, runs), cash_figures(market, runs)
+        return checkpoint(balance.join(cash, RUN_KEY, "full"))
+
+    profit, others = run_together(market.spark, [from_profit_and_loss, from_the_others])
+    return with_conversion(profit.join(others, RUN_KEY, "full"))

@@ -8,9 +8,9 @@ from ledgerloom.functions.sql import derive, each_of, first_match, literal, look
 from ledgerloom.operators.frames import counts_by
 from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.scoring.dimensions import ONE_RUN, RUN_KEY, Runs, all_figures, score
-from ledgerloom.session import run_together
+from ledgerloom.session import checkpoint, run_together
 from ledgerloom.sources.store import Store
-from ledgerloom.warehouse.market import Market
+from ledgerloom.warehouse.market import Market, StoredMarket
 from ledgerloom.warehouse.model import FACT_SCORES
 
 # Each dimension's weight in the overall score.
@@ -94,6 +94,13 @@ def latest_scores(history: DataFrame) -> DataFrame:
     return latest_per_key(history, ["symbol"], ["computed_on"])
 
 
+def current_scores(market: Market) -> DataFrame:
+    """The scores to show: the newest stored ones if there are any, else computed on the spot."""
+    if isinstance(market, StoredMarket) and market.store.table(FACT_SCORES).count():
+        return latest_scores(market.store.read(FACT_SCORES))
+    return checkpoint(score_companies(market))
+
+
 def best_scores(history: DataFrame) -> DataFrame:
     """Each company's best run ever, the newest of equals."""
     return latest_per_key(history, ["symbol"], ["overall_score", "computed_on"])

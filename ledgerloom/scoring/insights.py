@@ -49,7 +49,7 @@ PRO_RULES = (
     Rule("P2", 0.9, "roe_3y > 20", "Return on equity was {}% over three years", "roe_3y"),
     Rule("P3", 0.9, "high_payouts = 5", "Paid out {}% of profits over five periods", "mean_payout"),
     Rule("P4", 0.9, "sales_10y > 15", "Sales grew by {}% a year for ten years", "sales_10y"),
-    Rule("P5", 0.85, "margin_2 < margin_1 AND margin_1 < margin_0", "Operating margin keeps rising"),
+    Rule("P5", 0.85, "margin_2 < margin_1 AND margin_1 < margin_0", "Operating margin is rising"),
     Rule("P6", 0.85, "cash_rich_years = 3", "Operating cash exceeded profit three years running"),
     Rule("P7", 0.85, "profit_3y > 15", "Profit grew by {}% a year for three years", "profit_3y"),
 )

@@ -9,31 +9,31 @@ from ledgerloom import DEFAULT_RUN_DATE
 from ledgerloom.scoring import dimensions, health, insights
 from ledgerloom.scoring.dimensions import RUN_KEY, Run, with_score
 from ledgerloom.sources.store import Store
-from ledgerloom.warehouse.market import DeliveredMarket
+from ledgerloom.warehouse.market import open_market
 
 
 def profitability_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the latest net margin, operating margin and interest coverage."""
-    figures = dimensions.profit_figures(DeliveredMarket(spark, data_dir))
+    figures = dimensions.profit_figures(open_market(spark, data_dir))
     return with_score(figures, "profitability", "net_margin", "operating_margin", "coverage")
 
 
 def growth_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score three-year sales and profit growth, falling back on mean yearly sales growth."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     figures = dimensions.with_growth(dimensions.profit_figures(market), market)
     return with_score(figures, "growth", "basis")
 
 
 def leverage_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how lightly each company is indebted."""
-    figures = dimensions.balance_figures(DeliveredMarket(spark, data_dir))
+    figures = dimensions.balance_figures(open_market(spark, data_dir))
     return with_score(figures, "leverage", "debt_to_equity", "equity_ratio")
 
 
 def cashflow_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score operating cash, free cash and how much of the profit arrives as cash."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     cash, profit = dimensions.cash_figures(market), dimensions.profit_figures(market)
     figures = dimensions.with_conversion(cash.join(profit, RUN_KEY, "left"))
     return with_score(figures, "cashflow", "operating_cash", "free_cash", "conversion")
@@ -41,13 +41,13 @@ def cashflow_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dividend_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how often each company has paid a dividend, and its latest payout."""
-    figures = dimensions.profit_figures(DeliveredMarket(spark, data_dir))
+    figures = dimensions.profit_figures(open_market(spark, data_dir))
     return with_score(figures, "dividend", "paying_periods", "payout")
 
 
 def trend_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score recent sales and profit slopes by their percentile among all companies."""
-    figures = dimensions.profit_figures(DeliveredMarket(spark, data_dir), slopes=True)
+    figures = dimensions.profit_figures(open_market(spark, data_dir), slopes=True)
     slopes = figures.select(*RUN_KEY, "sales_slope", "profit_slope").dropna()
     ranked = dimensions.with_trend_percentile(slopes)
     return with_score(ranked, "trend", "sales_slope", "profit_slope")
@@ -61,7 +61,7 @@ def health_scores(
 ) -> DataFrame:
     """Score and label every company, add the run to the score history and export it."""
     store = Store(spark, store_dir)
-    scores = health.store_runs(store, DeliveredMarket(spark, data_dir), [Run(run_date)])
+    scores = health.store_runs(store, open_market(spark, data_dir), [Run(run_date)])
     health.publish_scores(store, scores)
     return scores
 
@@ -70,38 +70,38 @@ def score_history(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    fiscal_years: Iterable[int] = range(2020, 2025),
+    fiscal_years: Iterable[int] = dimensions.BACKFILL_YEARS,
 ) -> DataFrame:
     """Backfill a run for each fiscal year end, and list each company's runs newest first."""
-    runs = [Run(date(year, 3, 31), through_year=year) for year in fiscal_years]
-    history = health.store_runs(Store(spark, store_dir), DeliveredMarket(spark, data_dir), runs)
+    runs = dimensions.year_end_runs(fiscal_years)
+    history = health.store_runs(Store(spark, store_dir), open_market(spark, data_dir), runs)
     return health.recent_runs(history.select(*RUN_KEY, "overall_score", "health_label"), len(runs))
 
 
 def score_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much overall scores move when one dimension's weight is raised."""
-    return health.weight_sensitivity(health.score_companies(DeliveredMarket(spark, data_dir)))
+    return health.weight_sensitivity(health.current_scores(open_market(spark, data_dir)))
 
 
 def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break every health score into weighted contributions, each with a verdict."""
-    return health.contributions(health.score_companies(DeliveredMarket(spark, data_dir)))
+    return health.contributions(health.current_scores(open_market(spark, data_dir)))
 
 
 def score_insights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Derive pros and cons from the dimension scores and replace the machine-made remarks."""
-    found = insights.insights_from_scores(health.score_companies(DeliveredMarket(spark, data_dir)))
+    found = insights.insights_from_scores(health.current_scores(open_market(spark, data_dir)))
     insights.store_insights(Store(spark, store_dir), found)
     return found
 
 
 def fundamental_pros(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each company's strengths by seven rules on its statements and seller figures."""
-    figures = insights.fundamentals(DeliveredMarket(spark, data_dir))
+    figures = insights.fundamentals(open_market(spark, data_dir))
     return insights.apply_rules(figures, insights.PRO_RULES)
 
 
 def fundamental_cons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each company's warning signs by six rules on its statements and seller figures."""
-    figures = insights.fundamentals(DeliveredMarket(spark, data_dir))
+    figures = insights.fundamentals(open_market(spark, data_dir))
     return insights.apply_rules(figures, insights.CON_RULES).drop("figure")

@@ -10,7 +10,7 @@ WITH findings(symbol, rule, confidence, tested, wording) AS (
     UNION ALL SELECT symbol, 'P4', 0.9, compounded_sales_growth_pct,
         'Sales grew by #% a year for ten years'
     FROM seller_figures WHERE period = '10Y' AND compounded_sales_growth_pct > 15
-    UNION ALL SELECT symbol, 'P5', 0.85, NULL, 'Operating margin keeps rising'
+    UNION ALL SELECT symbol, 'P5', 0.85, NULL, 'Operating margin is rising'
     FROM known_margins WHERE m[1] > m[2] AND m[2] > m[3]
     UNION ALL SELECT symbol, 'P6', 0.85, NULL, 'Operating cash exceeded profit three years running'
     FROM shared_years WHERE back <= 3 AND cash > profit GROUP BY symbol HAVING count(*) = 3

@@ -10,7 +10,8 @@ WITH recent AS (
     FROM centred GROUP BY ALL
 )
 SELECT *, round((25 * (
-        rank() OVER by_sales + count(*) OVER by_sales + rank() OVER by_profit + count(*) OVER by_profit
+        rank() OVER by_sales + count(*) OVER by_sales
+        + rank() OVER by_profit + count(*) OVER by_profit
     ) / count(*) OVER (PARTITION BY computed_on))::DECIMAL(18, 10), 2)::DOUBLE AS trend_score
 FROM slopes
 WINDOW by_sales AS (PARTITION BY computed_on ORDER BY sales_slope),

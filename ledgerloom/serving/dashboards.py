@@ -16,7 +16,7 @@ from ledgerloom.functions.sql import derive, each_of, first_match, literal, proj
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.histogram import range_counts
 from ledgerloom.operators.ranking import top_rows
-from ledgerloom.operators.series import OVER_TIME, in_time_order
+from ledgerloom.operators.series import OVER_TIME, in_time_order, per_symbol
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, PROFIT_LOSS, STATEMENTS, Export
 from ledgerloom.session import checkpoint
 from ledgerloom.warehouse.market import Market
@@ -42,7 +42,7 @@ def _timeline(market: Market, statement: Export) -> DataFrame:
 
 
 def _with_cash_flow(rows: DataFrame, market: Market, amount: str) -> DataFrame:
-    """Add an amount from the cash flow row of the same period; null only if there is no such row."""
+    """Add an amount from the cash flow row of the same period; null only without such a row."""
     flows = project(market.current(CASH_FLOW), *_PLACE[:2], **{amount: f"coalesce({amount}, 0)"})
     return rows.join(flows, list(_PLACE[:2]), "left")
 
@@ -118,7 +118,8 @@ def payout_timeline(market: Market) -> DataFrame:
 
 def _last_rows(market: Market, statement: Export, **figures: str) -> DataFrame:
     """For each listed company with any dated row, figures from its last row of one statement."""
-    reporting = union_all(market.dated(s).select("symbol") for s in STATEMENTS).distinct()
+    years = union_all(market.entries(s).select("symbol", "fiscal_year") for s in STATEMENTS)
+    reporting = per_symbol(years, last_year="max(fiscal_year)").dropna()
     last = in_time_order(market.current(statement)).where("age = 0")
     companies = market.listed(reporting).join(last, "symbol", "left")
     return checkpoint(project(companies, "symbol", **figures))

@@ -1,25 +1,27 @@
-"""Entry points for the directory, company documents, scoreboards and dashboards of a delivery."""
+"""Entry points for the directory, company documents, scoreboards and dashboards."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.frames import union_all
-from ledgerloom.schemas import REMARKS, SECTOR_MAP
-from ledgerloom.scoring.health import score_companies
+from ledgerloom.schemas import SECTOR_MAP
+from ledgerloom.scoring.dimensions import year_end_runs
+from ledgerloom.scoring.health import best_scores, current_scores, score_companies
 from ledgerloom.scoring.insights import insights_from_scores
 from ledgerloom.serving import dashboards, directory, documents, scoreboards
 from ledgerloom.session import checkpoint, run_together
 from ledgerloom.similarity.peers import find_peers
+from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Store
 from ledgerloom.warehouse.dimensions import load_health_bands
-from ledgerloom.warehouse.market import DeliveredMarket
+from ledgerloom.warehouse.market import open_market
 from ledgerloom.warehouse.model import DIM_HEALTH_LABEL
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    market = DeliveredMarket(spark, data_dir)
-    return scoreboards.with_company(score_companies(market), market.directory)
+    market = open_market(spark, data_dir)
+    return scoreboards.with_company(current_scores(market), market.directory)
 
 
 def company_search(
@@ -33,10 +35,10 @@ def company_search(
     page: int | None = None,
 ) -> DataFrame:
     """Search the directory, by default for weak banks. Each filter may be None."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     return directory.search_companies(
         market.directory,
-        score_companies(market) if label else None,
+        current_scores(market) if label else None,
         sector=sector,
         label=label,
         search=search,
@@ -50,20 +52,22 @@ def company_compare(
     spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None
 ) -> DataFrame:
     """Compare companies side by side, by default all that the sector map names."""
-    market = DeliveredMarket(spark, data_dir)
-    requests = market.delivery.read(SECTOR_MAP).select("symbol") if symbols is None else symbols
-    return directory.compare_companies(requests, market.directory, score_companies(market))
+    market = open_market(spark, data_dir)
+    requests = symbols
+    if symbols is None:
+        requests = Delivery(spark, data_dir).read(SECTOR_MAP).select("symbol")
+    return directory.compare_companies(requests, market.directory, current_scores(market))
 
 
 def company_profiles(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, symbol: str | None = None
 ) -> DataFrame:
     """Publish every company's profile as a JSON document or, given a symbol, look one up."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     scores, peers = run_together(
-        spark, [lambda: checkpoint(score_companies(market)), lambda: find_peers(market)]
+        spark, [lambda: current_scores(market), lambda: checkpoint(find_peers(market))]
     )
-    remarks = union_all([market.clean(REMARKS), insights_from_scores(scores)])
+    remarks = union_all([market.remarks, insights_from_scores(scores)])
     profiles = checkpoint(documents.profiles(market.directory, scores, remarks, peers, symbol))
     if symbol is None:
         Store(spark, store_dir).publish("company_profiles", profiles, "json")
@@ -74,7 +78,7 @@ def statement_series_export(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, include_ttm: bool = True
 ) -> DataFrame:
     """Publish each company's statements and seller figures as ordered JSON series."""
-    series = documents.statement_series(DeliveredMarket(spark, data_dir), include_ttm)
+    series = documents.statement_series(open_market(spark, data_dir), include_ttm)
     return Store(spark, store_dir).publish("statement_series", series, "json").read()
 
 
@@ -85,6 +89,15 @@ def leaderboard(
     return scoreboards.leaderboards(_scored(spark, data_dir), top, bottom, sector)
 
 
+def best_ever_leaderboard(
+    spark: SparkSession, data_dir: str, top: int = 20, sector: str | None = None
+) -> DataFrame:
+    """The companies with the highest score at any of the last five fiscal year ends."""
+    market = open_market(spark, data_dir)
+    records = best_scores(score_companies(market, year_end_runs()))
+    return scoreboards.leaders(scoreboards.with_company(records, market.directory), top, sector)
+
+
 def sector_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every company within its sector by health score."""
     return scoreboards.ranks_within_sector(_scored(spark, data_dir))
@@ -106,35 +119,35 @@ def score_distribution(
     """Count companies per ten-point score bin and per band of the stored label dimension."""
     store = Store(spark, store_dir)
     load_health_bands(store)
-    scores = score_companies(DeliveredMarket(spark, data_dir))
+    scores = current_scores(open_market(spark, data_dir))
     return scoreboards.companies_per_range(scores, store.read(DIM_HEALTH_LABEL))
 
 
 def company_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's sales, growth and cash conversion by period, ready for display."""
-    return dashboards.deep_dive(DeliveredMarket(spark, data_dir))
+    return dashboards.deep_dive(open_market(spark, data_dir))
 
 
 def growth_margin_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's sales and profit growth next to its margins, by period."""
-    return dashboards.growth_and_margins(DeliveredMarket(spark, data_dir))
+    return dashboards.growth_and_margins(open_market(spark, data_dir))
 
 
 def debt_journey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's borrowings, net worth and financing flows through time."""
-    return dashboards.debt_timeline(DeliveredMarket(spark, data_dir))
+    return dashboards.debt_timeline(open_market(spark, data_dir))
 
 
 def debt_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the leverage dashboard."""
-    return dashboards.debt_dashboard(DeliveredMarket(spark, data_dir))
+    return dashboards.debt_dashboard(open_market(spark, data_dir))
 
 
 def dividend_overview(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Fill the dividend dashboard, and publish each company's series of payout and EPS."""
-    store, market = Store(spark, store_dir), DeliveredMarket(spark, data_dir)
+    store, market = Store(spark, store_dir), open_market(spark, data_dir)
     panels, _ = run_together(
         spark,
         [

@@ -1,4 +1,4 @@
-"""Rankings and summaries of health scores. `scored` is one score row per company, with its sector."""
+"""Rankings and summaries of health scores. `scored` is the result of `with_company`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +16,28 @@ PEER_CHART_PLACES = 8
 MAX_SCORE = 100
 BIN_WIDTH = 10
 
+_COMPANY = ("symbol", "company_name", "sector")
+
 
 def with_company(scores: DataFrame, directory: DataFrame) -> DataFrame:
-    return scores.join(directory.select("symbol", "company_name", "sector"), "symbol")
+    return scores.join(directory.select(*_COMPANY), "symbol")
+
+
+def _of_sector(scored: DataFrame, sector: str | None) -> DataFrame:
+    return scored.where(F.lower("sector") == sector.lower()) if sector else scored
+
+
+def leaders(scored: DataFrame, count: int = 20, sector: str | None = None) -> DataFrame:
+    """The highest scores, each with the date of its run."""
+    ranked = top_rows(_of_sector(scored, sector), [F.desc("overall_score"), "symbol"], count)
+    return ranked.select("position", *_COMPANY, "computed_on", *SCORE_CARD)
 
 
 def leaderboards(
     scored: DataFrame, top: int = 20, bottom: int = 10, sector: str | None = None
 ) -> DataFrame:
     """The healthiest and weakest companies on the board `ALL` and on one board per health label."""
-    if sector:
-        scored = scored.where(F.lower("sector") == sector.lower())
+    scored = _of_sector(scored, sector)
     places = each_of(
         {"board": board, "side": side}
         for board in ("'ALL'", "health_label")
@@ -40,7 +51,7 @@ def leaderboards(
     ]
     ranked = top_rows(scored.selectExpr("*", places), order, max(top, bottom), ["board", "side"])
     shown = ranked.where(F.col("position") <= F.when(ranked.side == "top", top).otherwise(bottom))
-    return shown.select("board", "side", "position", "symbol", "company_name", "sector", *SCORE_CARD)
+    return shown.select("board", "side", "position", *_COMPANY, *SCORE_CARD)
 
 
 def ranks_within_sector(scored: DataFrame) -> DataFrame:
@@ -92,12 +103,9 @@ def companies_per_range(scores: DataFrame, bands: DataFrame) -> DataFrame:
     Bounds are whole points, so the range join becomes an equality join on at most 101 counts.
     """
     starts = scores.sparkSession.range(0, MAX_SCORE, BIN_WIDTH, numPartitions=1)
-    ranges = union_all(
-        [
-            project(starts, scheme="'histogram'", min_score="int(id)", max_score=f"int(id) + {BIN_WIDTH}"),
-            project(bands, "min_score", "max_score", scheme="'label_band'", band="label_name"),
-        ]
-    )
+    bounds = {"min_score": "int(id)", "max_score": f"int(id) + {BIN_WIDTH}"}
+    bins = project(starts, scheme="'histogram'", **bounds)
+    ranges = union_all([bins, project(bands, *bounds, scheme="'label_band'", band="label_name")])
     points = derive(ranges, point="explode(sequence(min_score, max_score - 1))")
     counts = scores.groupBy(*named(point=f"least(int(overall_score), {MAX_SCORE - 1})")).count()
     covered = points.join(F.broadcast(counts), "point", "left").groupBy(*ranges.columns)

@@ -5,8 +5,8 @@ WITH texts AS (
     FROM (SELECT * FROM load_pros_cons UNION ALL BY NAME SELECT * FROM score_insights)
     GROUP BY symbol
 ), peer_lists AS (
-    SELECT symbol, list(struct_pack(peer_rank, peer_symbol, peer_name, peer_sector, similarity_score)
-        ORDER BY peer_rank) AS ranked
+    SELECT symbol, list(struct_pack(peer_rank, peer_symbol, peer_name, peer_sector,
+        similarity_score) ORDER BY peer_rank) AS ranked
     FROM peer_mapping_load GROUP BY symbol
 ), cards AS (
     SELECT symbol, struct_pack(overall_score, profitability_score, growth_score, leverage_score,

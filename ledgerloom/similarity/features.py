@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import derive, each_of, literal, project
-from ledgerloom.operators.frames import to_long
-from ledgerloom.operators.ranking import exact_quantiles
+from ledgerloom.operators.ranking import column_medians
 from ledgerloom.operators.series import means_per_symbol, summaries_side_by_side
 from ledgerloom.operators.vectors import standardising
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, PROFIT_LOSS
@@ -47,9 +46,7 @@ class FeatureMatrix:
 
     def __init__(self, market: Market):
         observed = checkpoint(observed_features(market))
-        values = to_long(observed, ["symbol"], FEATURES)
-        middles = exact_quantiles(values, "value", {"median": 0.5}, "symbol", ["metric"], True)
-        medians = dict(middles.select("metric", "median").collect())
+        medians = dict(column_medians(observed, FEATURES, "symbol").collect())
         self.filled = project(
             observed,
             "symbol",

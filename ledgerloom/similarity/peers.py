@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.functions.numeric import rounded
 from ledgerloom.functions.sql import derive, literal, named, project
+from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.neighbours import nearest_neighbours
 from ledgerloom.similarity.features import FeatureMatrix
 from ledgerloom.sources.handover import load_export
@@ -40,35 +41,45 @@ def find_peers(market: Market, count: int = PEER_COUNT, approximate: bool = Fals
     )
 
 
-def between_listed(peers: DataFrame, market: Market) -> DataFrame:
-    """The rows in which both sides are listed. Ranks are not renumbered."""
-    return market.listed(market.listed(peers), "peer_symbol")
+def _join_on_peer(peers: DataFrame, companies: DataFrame) -> DataFrame:
+    """Salted, because a few symbols are the peers of all companies that share their profile."""
+    return salted_lookup(peers, companies, "peer_symbol", spread_by="symbol")
 
 
 def load_peers(store: Store, market: Market, run_date: date) -> None:
-    """Replace the stored peers by the exported ones that link two listed companies."""
+    """Replace the stored peers by the exported ones between listed companies, ranks unchanged."""
 
     def accept(peers: DataFrame) -> DataFrame:
-        return derive(between_listed(peers, market), computed_at=literal(run_date))
+        listed_peers = _join_on_peer(peers, project(market.companies, peer_symbol="symbol"))
+        return derive(market.listed(listed_peers), computed_at=literal(run_date))
 
     load_export(store, PEER_EXPORT, FACT_PEER_MAPPING, accept)
 
 
 def with_peer_details(peers: DataFrame, directory: DataFrame) -> DataFrame:
-    details = project(directory, peer_symbol="symbol", peer_name="company_name", peer_sector="sector")
+    """Add each peer's name and sector. Rows whose peer isn't listed are left out."""
+    details = directory.select("symbol", "company_name", "sector")
+    details = details.toDF("peer_symbol", "peer_name", "peer_sector")
     described = ["symbol", "peer_rank", *details.columns]
     others = [column for column in peers.columns if column not in described]
-    return peers.join(details, "peer_symbol").select(*described, *others)
+    return _join_on_peer(peers, details).select(*described, *others)
 
 
 def sector_agreement(peers: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Per sector, how its companies' peers are spread over sectors."""
-    pairs = (
+    """Per sector, how its companies' peers are spread over sectors.
+
+    Rows are summed per peer before the peer's sector is looked up, so a popular peer is no hot key.
+    """
+    per_peer = (
         peers.join(sectors, "symbol", "left")
-        .join(sectors.toDF("peer_symbol", "peer_sector"), "peer_symbol", "left")
+        .groupBy("sector", "peer_symbol")
+        .agg(*named(n="count(*)", total="sum(similarity_score)"))
+    )
+    pairs = (
+        per_peer.join(sectors.toDF("peer_symbol", "peer_sector"), "peer_symbol", "left")
         .fillna(UNLISTED_SECTOR, ["sector", "peer_sector"])
         .groupBy("sector", "peer_sector")
-        .agg(*named(pairs="count(*)", mean="avg(similarity_score)"))
+        .agg(*named(pairs="sum(n)", mean="sum(total) / sum(n)"))
     )
     share = "pairs / sum(pairs) OVER (PARTITION BY sector)"
     return project(pairs, "sector", "peer_sector", "pairs", share=share, mean_similarity="mean")

@@ -12,23 +12,23 @@ from ledgerloom.session import checkpoint, run_together
 from ledgerloom.similarity import clusters, peers
 from ledgerloom.similarity.features import CLUSTER_FEATURES, FeatureMatrix
 from ledgerloom.sources.store import Store
-from ledgerloom.warehouse.market import DeliveredMarket
+from ledgerloom.warehouse.market import open_market
 from ledgerloom.warehouse.model import FACT_PEER_MAPPING
 
 
 def company_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised feature matrix from which peers and clusters are computed."""
-    return FeatureMatrix(DeliveredMarket(spark, data_dir)).long_form()
+    return FeatureMatrix(open_market(spark, data_dir)).long_form()
 
 
 def nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's five most similar symbols by financial profile, exactly."""
-    return peers.find_peers(DeliveredMarket(spark, data_dir))
+    return peers.find_peers(open_market(spark, data_dir))
 
 
 def nearest_peers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five close peers per symbol from a narrower search, for very large markets."""
-    return peers.find_peers(DeliveredMarket(spark, data_dir), approximate=True)
+    return peers.find_peers(open_market(spark, data_dir), approximate=True)
 
 
 def peer_mapping_load(
@@ -38,7 +38,7 @@ def peer_mapping_load(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Export the peers as CSV, load them into the warehouse, and serve them with their names."""
-    store, market = Store(spark, store_dir), DeliveredMarket(spark, data_dir)
+    store, market = Store(spark, store_dir), open_market(spark, data_dir)
     store.table(peers.PEER_EXPORT).replace(peers.find_peers(market))
     peers.load_peers(store, market, run_date)
     return peers.with_peer_details(store.read(FACT_PEER_MAPPING), market.directory)
@@ -46,13 +46,13 @@ def peer_mapping_load(
 
 def peer_sector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether financial peers come from a company's own sector."""
-    market = DeliveredMarket(spark, data_dir)
+    market = open_market(spark, data_dir)
     return peers.sector_agreement(peers.find_peers(market), market.sectors)
 
 
 def kmeans_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the number of company clusters by inertia and silhouette."""
-    return clusters.compare_cluster_counts(FeatureMatrix(DeliveredMarket(spark, data_dir)))
+    return clusters.compare_cluster_counts(FeatureMatrix(open_market(spark, data_dir)))
 
 
 def company_clusters(
@@ -62,28 +62,26 @@ def company_clusters(
     labels: Sequence[str] = clusters.CLUSTER_LABELS,
 ) -> DataFrame:
     """Group companies by k-means, and publish the cluster means and a cross table with sectors."""
-    store, market = Store(spark, store_dir), DeliveredMarket(spark, data_dir)
+    store, market = Store(spark, store_dir), open_market(spark, data_dir)
     features = FeatureMatrix(market)
     members = checkpoint(clusters.cluster_companies(features, market.sectors, labels))
-    run_together(
-        spark,
-        [
-            lambda: store.publish("cluster_means", clusters.cluster_means(members, features), "csv"),
-            lambda: store.publish("cluster_sectors", clusters.sector_cross_table(members), "csv"),
-        ],
-    )
+    deliveries = [
+        lambda: store.publish("cluster_means", clusters.cluster_means(members, features), "csv"),
+        lambda: store.publish("cluster_sectors", clusters.sector_cross_table(members), "csv"),
+    ]
+    run_together(spark, deliveries)
     return members
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project company profiles onto their two principal components."""
-    return clusters.principal_components(FeatureMatrix(DeliveredMarket(spark, data_dir)))
+    return clusters.principal_components(FeatureMatrix(open_market(spark, data_dir)))
 
 
 def density_clusters(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find dense groups of similar companies, and publish their sizes and the amount of noise."""
     store = Store(spark, store_dir)
-    points = FeatureMatrix(DeliveredMarket(spark, data_dir)).points(CLUSTER_FEATURES)
+    points = FeatureMatrix(open_market(spark, data_dir)).points(CLUSTER_FEATURES)
     members = density_clustering(points, clusters.DENSITY_RADIUS, clusters.DENSITY_MIN_POINTS)
     members = checkpoint(members.withColumnRenamed("id", "symbol"))
     sizes = store.publish("density_cluster_sizes", members.groupBy("cluster").count(), "csv").read()

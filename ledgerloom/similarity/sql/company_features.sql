@@ -1,7 +1,7 @@
 WITH observed AS (
     SELECT symbol,
-        unnest(['avg_opm', 'avg_npm', 'avg_div', 'avg_ic', 'avg_de', 'avg_eqr', 'avg_ocf', 'avg_fcf',
-            'growth_3y', 'roe']) AS feature,
+        unnest(['avg_opm', 'avg_npm', 'avg_div', 'avg_ic', 'avg_de', 'avg_eqr', 'avg_ocf',
+            'avg_fcf', 'growth_3y', 'roe']) AS feature,
         unnest([opm, npm, payout, ic, de, eqr, ocf, fcf, compounded_sales_growth_pct,
             roe_percentage]) AS v
     FROM reporting_symbols

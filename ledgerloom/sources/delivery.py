@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.frames import empty_frame
 from ledgerloom.schemas import Export, Feed, ddl
 from ledgerloom.sources.files import Location
-from ledgerloom.sources.raw import read_raw_csv
+from ledgerloom.sources.raw import raw_table, read_raw_csv
+from ledgerloom.sources.store import Table
 
 
 class Delivery:
     """A folder in which each table is `<name>.parquet` or, for an export, CSV.
 
     CSV is looked for as `<name>.csv` and as `<name>`. Each of the three may be a file or a folder.
+    The `raw` folder of a store is a delivery too.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -35,7 +37,8 @@ class Delivery:
             raise FileNotFoundError(f"No table {table.name} in {self.folder.path}")
         if path.endswith(".parquet"):
             return self.spark.read.schema(ddl(table.columns)).parquet(path)
-        return read_raw_csv(self.spark, [path], table)
+        extracted = Table(Location(self.spark, path), raw_table(table))
+        return read_raw_csv(self.spark, extracted.folders() or [path], table)
 
     def stream(self, table: Export | Feed, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files as a stream, including those that land later."""

@@ -77,9 +77,9 @@ class Journal:
             found, absent = (middle, absent) if self._entry(middle).exists() else (found, middle)
         return found
 
-    def read(self, number: int | None = None) -> dict:
-        """An entry, by default the last. Entry 0, the state before the first, is empty."""
-        number = self.length() if number is None else number
+    def read(self) -> dict:
+        """The last entry, or an empty one if there is none."""
+        number = self.length()
         return json.loads(self._entry(number).read_text()) if number else {}
 
     def add(self, entry: dict, after: int | None = None) -> None:

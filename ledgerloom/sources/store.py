@@ -44,11 +44,24 @@ class TableSpec:
 
 
 class Change(NamedTuple):
+    """What a write did to the size of a table."""
+
     rows_before: int
     rows_upserted: int
     rows_after: int
 
 
+class _Contents(NamedTuple):
+    """What a commit records: the folders of each slice, and the number of rows in them all."""
+
+    slices: dict[str, list[str]]
+    rows: int
+
+    def plus(self, other: "_Contents") -> "_Contents":
+        added = {value: self.slices.get(value, []) + new for value, new in other.slices.items()}
+        return _Contents(self.slices | added, self.rows + other.rows)
+
+
 class Table:
     """A stored table. It may have any number of readers, and one writer at a time."""
 
@@ -63,13 +76,13 @@ class Table:
 
     def create_if_absent(self) -> None:
         if not self.exists():
-            self._commit({}, after=0)
+            self._commit(_Contents({}, 0), after=0)
 
     def folders(self, slices: Collection[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for readers that don't use this library."""
         return [
             (self.folder / name).path
-            for value, names in self._commits.read().get("slices", {}).items()
+            for value, names in self._contents().slices.items()
             if slices is None or value in slices
             for name in names
         ]
@@ -90,8 +103,9 @@ class Table:
             folders, self.spec.file_format, ddl(self.spec.columns), **options
         )
 
-    def count(self, slices: Collection[str] | None = None) -> int:
-        return self.read(slices).count() if self.folders(slices) else 0
+    def count(self) -> int:
+        """The number of rows, from the last commit and so without reading them."""
+        return self._contents().rows
 
     def slices_of(self, rows: DataFrame) -> list[str] | None:
         """The slices that `rows` fall into; None, meaning everything, if the table has none."""
@@ -105,34 +119,29 @@ class Table:
     ) -> int:
         """Put `rows` in the place of the whole table or of some slices. Returns their number."""
         version = self._commits.length()
-        written, count = self._write(rows, version + 1)
-        if slices is not None:
-            if not written.keys() <= set(slices):
-                raise ValueError(f"{self.spec.name}: rows in {sorted(written)}, not in {slices}")
-            stored = self._commits.read(version).get("slices", {})
-            written |= {value: names for value, names in stored.items() if value not in slices}
-        if count or not version or not unless_empty:
-            self._commit(written, after=version)
-        return count
+        written = self._write(rows, version + 1, one_slice=len(slices or ()) == 1)
+        if slices is not None and not written.slices.keys() <= set(slices):
+            raise ValueError(f"{self.spec.name}: rows in {sorted(written.slices)}, not in {slices}")
+        if unless_empty and version and not written.rows:
+            return 0
+        self._commit(written if slices is None else self._without(slices).plus(written), version)
+        return written.rows
 
     def append(self, rows: DataFrame) -> int:
         version = self._commits.length()
-        written, count = self._write(rows, version + 1)
-        stored = self._commits.read(version).get("slices", {})
-        extended = {value: stored.get(value, []) + names for value, names in written.items()}
-        self._commit(stored | extended, after=version)
-        return count
+        written = self._write(rows, version + 1)
+        self._commit(self._contents().plus(written), after=version)
+        return written.rows
 
     def upsert(self, rows: DataFrame, newest: Sequence[str] = ()) -> Change:
         """Insert or replace by key; `rows` must have one row per key.
 
         A delivered row always wins, unless `newest` names columns in which it must be the higher.
         """
-        before = self.count()
+        before, key = self.count(), self.spec.key
         if not before:
             count = self.replace(rows)
             return Change(0, count, count)
-        key = self.spec.key
         rows = checkpoint(conform(rows, self.spec.columns))
         if newest:
             rows = checkpoint(newer_than_stored(self.read(self.slices_of(rows)), rows, key, newest))
@@ -142,29 +151,41 @@ class Table:
             self.replace(merged(self.read(touched), rows, key), touched)
         return Change(before, upserted, self.count())
 
-    def _write(self, rows: DataFrame, version: int) -> tuple[dict[str, list[str]], int]:
-        """Write rows where no reader looks yet; return their folders by slice, and their number."""
+    def _contents(self) -> _Contents:
+        commit = self._commits.read()
+        return _Contents(commit.get("slices", {}), commit.get("rows", 0))
+
+    def _without(self, slices: Collection[str]) -> _Contents:
+        stored = self._contents()
+        kept = {value: names for value, names in stored.slices.items() if value not in slices}
+        removed = self.read(slices).count() if kept != stored.slices else 0
+        return _Contents(kept, stored.rows - removed)
+
+    def _write(self, rows: DataFrame, version: int, one_slice: bool = False) -> _Contents:
+        """Write rows where no reader looks yet."""
         name = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
-        target = self.folder / name
+        target, slice_by = self.folder / name, self.spec.slice_by
         rows = conform(rows, self.spec.columns)
-        if self.spec.slice_by:
+        if slice_by:
+            rows = derive(rows, slice=slice_by)
+        if slice_by and not one_slice:
             # Rebalancing gives each slice few, large files and still splits a slice that is hot.
-            rows = derive(rows, slice=f"string({self.spec.slice_by})").hint("rebalance", "slice")
+            rows = rows.hint("rebalance", "slice")
         counter = Observation()
         rows.observe(counter, *named(rows="count(*)")).write.save(
             target.path,
             self.spec.file_format,
-            partitionBy="slice" if self.spec.slice_by else None,
+            partitionBy="slice" if slice_by else None,
             **WRITE_OPTIONS.get(self.spec.file_format, {}),
         )
-        if not self.spec.slice_by:
-            return {_WHOLE_TABLE: [name]}, counter.get["rows"]
+        if not slice_by:
+            return _Contents({_WHOLE_TABLE: [name]}, counter.get["rows"])
         parts = [part for part in target.names() if part.startswith("slice=")]
         folders = {unquote(part.removeprefix("slice=")): [f"{name}/{part}"] for part in parts}
-        return folders, counter.get["rows"]
+        return _Contents(folders, counter.get["rows"])
 
-    def _commit(self, slices: dict[str, list[str]], after: int) -> None:
-        self._commits.add({"schema": ddl(self.spec.columns), "slices": slices}, after)
+    def _commit(self, contents: _Contents, after: int) -> None:
+        self._commits.add({"schema": ddl(self.spec.columns), **contents._asdict()}, after)
 
 
 class Store:

@@ -1,4 +1,5 @@
-SELECT ticker, fetch_day, count(*) FILTER (NOT late) AS quotes, count(*) FILTER (late) AS late_quotes,
+SELECT ticker, fetch_day, count(*) FILTER (NOT late) AS quotes,
+    count(*) FILTER (late) AS late_quotes,
     count(*) FILTER (NOT late AND close IS NULL) AS empty_quotes,
     min(close) FILTER (NOT late) AS min_close, max(close) FILTER (NOT late) AS max_close,
     avg(close) FILTER (NOT late) AS mean_close

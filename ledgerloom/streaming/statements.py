@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.anomalies.detectors import Z_METRICS, flag_values
 from ledgerloom.schemas import PROFIT_LOSS, typed
-from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import Store, TableSpec
 from ledgerloom.streaming.arrivals import on_each_arrival
 from ledgerloom.warehouse.cleaning import clean

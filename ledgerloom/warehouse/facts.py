@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.ratios import RATIOS, with_ratios
-from ledgerloom.functions.sql import derive, first_match, project
-from ledgerloom.operators.frames import counts_by
+from ledgerloom.functions.sql import derive, first_match, literal, named, project
+from ledgerloom.operators.frames import counts_by, union_all
 from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.schemas import Export
 from ledgerloom.session import run_together
@@ -28,6 +28,12 @@ from ledgerloom.warehouse.model import (
 
 HAND_WRITTEN = "MANUAL"
 
+UNKNOWN_SYMBOLS = TableSpec(
+    "rejected",
+    "unknown_symbols",
+    {"table_name": "string", "symbol": "string", "row_count": "bigint"},
+)
+
 
 class LoadAudit(NamedTuple):
     """What became of the rows offered to a table: offered = rejected + superseded + loaded."""
@@ -68,9 +74,18 @@ def rejected_rows(rows: DataFrame, listed: DataFrame, period: str | None = None)
     if period:
         faults[f"{period} IS NULL"] = "'missing_period'"
     marked = rows.join(project(listed, "symbol", _listed="true"), "symbol", "left")
-    return project(marked, "source_id", "symbol", reason=first_match(faults)).where(
-        "reason IS NOT NULL"
+    judged = project(marked, "source_id", "symbol", reason=first_match(faults))
+    return judged.where("reason IS NOT NULL")
+
+
+def report_unknown_symbols(store: Store) -> None:
+    """List the symbols for which the last load rejected rows, for whoever keeps the master."""
+    rejects = union_all(
+        derive(store.read(rejected_table(fact)), table_name=literal(fact.name))
+        for fact in (*STATEMENT_FACTS.values(), FACT_ANALYSIS, FACT_PROS_CONS, FACT_DOCUMENTS)
     )
+    unknown = rejects.where("reason = 'unknown_symbol'").groupBy("table_name", "symbol")
+    store.table(UNKNOWN_SYMBOLS).replace(unknown.agg(*named(row_count="count(*)")))
 
 
 def _of_listed(store: Store, rows: DataFrame) -> DataFrame:
@@ -127,11 +142,12 @@ def load_remarks(store: Store, rows: DataFrame) -> LoadAudit:
     """Replace the hand-written remarks and keep the machine-made ones."""
     table = store.table(FACT_PROS_CONS)
     facts = derive(
-        _of_listed(store, rows), source=f"'{HAND_WRITTEN}'", dimension="NULL", confidence="NULL"
+        _of_listed(store, rows), source=literal(HAND_WRITTEN), dimension="NULL", confidence="NULL"
     )
 
     def write() -> Change:
-        return Change(table.count(), table.replace(facts, [HAND_WRITTEN]), table.count())
+        before, written = table.count(), table.replace(facts, [HAND_WRITTEN])
+        return Change(before, written, table.count())
 
     return _audited(store, table.spec, rows, write)
 

@@ -32,6 +32,7 @@ _FACT_LOADERS = {
     REMARKS: facts.load_remarks,
     ANNUAL_REPORTS: facts.load_report_links,
 }
+_AFTER_LOAD = (facts.report_unknown_symbols, run_quality_checks)
 
 
 def _load_company_master(store: Store, companies: DataFrame) -> LoadAudit:
@@ -66,7 +67,7 @@ def load_warehouse(store: Store, clean_layer: Tables) -> list[LoadAudit]:
     run_together(store.spark, (store.table(spec).create_if_absent for spec in DIMENSIONS + FACTS))
     dimensions.load_health_bands(store)
     audits = load_tables(store, clean_layer, EXPORTS)
-    run_quality_checks(store)
+    run_together(store.spark, [partial(job, store) for job in _AFTER_LOAD])
     return audits
 
 

@@ -5,13 +5,13 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.schemas import ANALYSIS, COMPANIES, SECTOR_MAP, Export
+from ledgerloom.schemas import ANALYSIS, COMPANIES, REMARKS, SECTOR_MAP, Export
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Store
+from ledgerloom.warehouse import facts
 from ledgerloom.warehouse.cleaning import clean, with_sector
 from ledgerloom.warehouse.dimensions import listed_companies
-from ledgerloom.warehouse.facts import current_rows, current_seller_figures, read_statement_facts
-from ledgerloom.warehouse.model import DIM_COMPANY, FACT_ANALYSIS, FACT_NAMES
+from ledgerloom.warehouse.model import DIM_COMPANY, FACT_ANALYSIS, FACT_NAMES, FACT_PROS_CONS
 
 
 class Market(ABC):
@@ -37,18 +37,29 @@ class Market(ABC):
     def analysis(self) -> DataFrame:
         """Growth figures and return on equity, one row per symbol and period such as `3Y`."""
 
+    @property
+    @abstractmethod
+    def remarks(self) -> DataFrame:
+        """The analysts' hand-written pros and cons."""
+
     @abstractmethod
     def current(self, statement: Export) -> DataFrame:
         """A statement with its ratios, one row per symbol and period."""
 
+    @abstractmethod
+    def entries(self, statement: Export) -> DataFrame:
+        """A statement's rows, perhaps with copies and superseded ones.
+
+        They have the same symbols and periods as the current rows, and save a shuffle.
+        """
+
     def dated(self, statement: Export) -> DataFrame:
         """The current rows that have a fiscal year: no TTM and no unreadable periods."""
         return self.current(statement).where("fiscal_year IS NOT NULL")
 
-    def listed(self, rows: DataFrame, column: str = "symbol") -> DataFrame:
+    def listed(self, rows: DataFrame) -> DataFrame:
         """Those of the rows that belong to a listed company."""
-        symbols = self.companies.selectExpr(f"symbol AS {column}")
-        return rows.join(symbols, column, "left_semi")
+        return rows.join(self.companies.select("symbol"), "symbol", "left_semi")
 
     @property
     def sectors(self) -> DataFrame:
@@ -61,11 +72,11 @@ class DeliveredMarket(Market):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.delivery = Delivery(spark, path)
-        self.clean = cache(lambda export: clean(self.delivery.read(export), export))
+        self._clean = cache(lambda export: clean(self.delivery.read(export), export))
 
     @cached_property
     def companies(self) -> DataFrame:
-        return listed_companies(self.clean(COMPANIES))
+        return listed_companies(self._clean(COMPANIES))
 
     @cached_property
     def directory(self) -> DataFrame:
@@ -73,10 +84,17 @@ class DeliveredMarket(Market):
 
     @cached_property
     def analysis(self) -> DataFrame:
-        return current_seller_figures(self.clean(ANALYSIS))
+        return facts.current_seller_figures(self._clean(ANALYSIS))
+
+    @property
+    def remarks(self) -> DataFrame:
+        return self._clean(REMARKS)
 
     def current(self, statement: Export) -> DataFrame:
-        return current_rows(self.clean(statement), statement)
+        return facts.current_rows(self._clean(statement), statement)
+
+    def entries(self, statement: Export) -> DataFrame:
+        return self._clean(statement)
 
 
 class StoredMarket(Market):
@@ -98,6 +116,21 @@ class StoredMarket(Market):
     def analysis(self) -> DataFrame:
         return self.store.read(FACT_ANALYSIS)
 
+    @property
+    def remarks(self) -> DataFrame:
+        return self.store.table(FACT_PROS_CONS).read([facts.HAND_WRITTEN])
+
     def current(self, statement: Export) -> DataFrame:
         export_names = {stored: name for name, stored in FACT_NAMES.items()}
-        return read_statement_facts(self.store, statement).withColumnsRenamed(export_names)
+        return facts.read_statement_facts(self.store, statement).withColumnsRenamed(export_names)
+
+    def entries(self, statement: Export) -> DataFrame:
+        return self.current(statement)
+
+
+def open_market(spark: SparkSession, path: str) -> Market:
+    """The market in a folder, which is either a store with a loaded warehouse or a delivery."""
+    store = Store(spark, path)
+    if store.table(DIM_COMPANY).exists():
+        return StoredMarket(store)
+    return DeliveredMarket(spark, path)

@@ -123,7 +123,7 @@ def _row_faults(rows: DataFrame, export: Export) -> DataFrame:
 
 
 def constraint_violations(raw: Tables) -> DataFrame:
-    """Per export, the raw rows that would break the warehouse's keys, references, types or sizes."""
+    """Per export, the raw rows that would break keys, links to companies, types or lengths."""
     faults = union_all(_row_faults(raw(export), export) for export in EXPORTS)
     keys = faults.groupBy("table_name", "has_key", "symbol", "period").agg(
         *named(n="count(*)", bad_number="count_if(bad_number)", too_long="count_if(too_long)")

@@ -1,5 +1,6 @@
 WITH number_cells AS (
-    SELECT 'companies' AS table_name, [face_value, book_value, roce_percentage, roe_percentage] AS cells
+    SELECT 'companies' AS table_name,
+        [face_value, book_value, roce_percentage, roe_percentage] AS cells
     FROM companies
     UNION ALL SELECT 'profitandloss', [*COLUMNS(* EXCLUDE (id, company_id, year, received_at))]
     FROM profitandloss
@@ -24,7 +25,8 @@ SELECT table_name, count(id) AS row_count,
     count(id) FILTER (symbol IS NULL) AS missing_symbol,
     count(symbol) FILTER (NOT listed) AS unknown_symbol,
     count(id) FILTER (period IS NULL) AS missing_period,
-    count(*) FILTER (complete) - count(DISTINCT (symbol, period)) FILTER (complete) AS duplicate_key,
+    count(*) FILTER (complete) - count(DISTINCT (symbol, period)) FILTER (complete)
+        AS duplicate_key,
     (SELECT count(*) FROM bad_rows WHERE bad_rows.table_name = layouts.table_name) AS bad_number,
     count(*) FILTER (long) AS too_long
 FROM export_layouts AS layouts LEFT JOIN keys USING (table_name)

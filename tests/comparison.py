@@ -15,7 +15,7 @@ Rows = list[dict]
 
 
 def run_sql(sql: str, data_dir: str) -> Rows:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
@@ -36,7 +36,8 @@ def published(store: Store, name: str) -> pd.DataFrame:
         ".parquet": pd.read_parquet,
     }
     files = Path(*store.table(TableSpec("published", name, {})).folders()).glob("part-*")
-    return pd.concat([readers[file.suffix](file) for file in files], ignore_index=True)
+    parts = (readers[file.suffix](file) for file in files)
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
 
 
 def _same(left, right) -> bool:

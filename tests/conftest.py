@@ -10,23 +10,30 @@ from tests.deliveries import awkward_tables, write_delivery
 
 
 @pytest.fixture(scope="session")
-def spark():
+def compiling_spark():
+    """A session that generates code, as in production."""
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_DEFAULTS)
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC on purpose: no result may depend on the session's time zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        # Tests run many short jobs, on which the optimising compiler only wastes time.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def spark(compiling_spark):
+    """A session for inputs so small that generating code would take longer than running it."""
+    session = compiling_spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.codegen.factoryMode", "NO_CODEGEN")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A sample delivery of about 40 companies."""

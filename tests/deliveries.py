@@ -14,6 +14,7 @@ from ledgerloom.schemas import STATEMENTS
 
 LANDED = datetime(2025, 2, 1, tzinfo=UTC)
 
+_MARCH = datetime(2025, 3, 1, tzinfo=UTC)
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -72,7 +73,7 @@ def history(symbol: str, first_id: int = 0, **series: list) -> list[dict]:
 
 
 def quote(quote_id: int, close: float | None, ticker="A.NS", hours=0, delay=1, day=1) -> dict:
-    """A close for a day of 2024, fetched `hours` after `LANDED` and received `delay` hours later."""
+    """A close for a day of 2024, fetched `hours` after `LANDED` and received after `delay`."""
     fetched_at = LANDED + timedelta(hours=hours)
     return {
         "quote_id": quote_id,
@@ -88,15 +89,16 @@ def quote(quote_id: int, close: float | None, ticker="A.NS", hours=0, delay=1, d
 # a threshold are common.
 _AMOUNTS = (
     *("0", "0", "0.1", "0.3", "0.7", "1", "1", "1.5", "2", "3", "5", "8", "10", "10", "20", "35"),
-    *("40", "60", "80", "100", "105", "999.5", "1500", "99999.99", "125000", "-0.3", "-10", "-2500"),
-    *("1.005", "-2.675", " 7.\n", "+.5", "2.5e1", "1E-3", "1e16", "1,200", "12%", "inf", "-", "nan"),
-    *("", None, None),
+    *("40", "60", "80", "100", "105", "999.5", "1500", "99999.99", "125000"),
+    *("-0.3", "-10", "-2500", "1.005", "-2.675", " 7.\n", "+.5", "2.5e1", "1E-3"),
+    *("1e16", "1,200", "12%", "inf", "-", "nan", "", None, None),
 )
 _SPELLINGS = (
     *["Mar {}"] * 8,
     *("{}", "{}.5", "Sep {}", "DEC  {}", "\tapr {}\n", "Mar {} 9m", "Xyz {}", "Dec {} a\nb)"),
 )
 _ODD_PERIODS = ("TTM", " ttm", "Mar-24", "FY23", "March 2020", " ", "nan", None, "a" * 25)
+_SELLER_PERIODS = ("3 Years:", "3year", "5 Years: ", "10 Years:", "ttm", "1 Year:", "Last")
 _TEXTS = ("Solid.", " padded \n", "it's \"so\"\\", " ", "nan", "", None, "₹ 𝄞")
 
 
@@ -111,7 +113,7 @@ def _awkward_statement(pick: random.Random, statement: schemas.Export, symbols:
         pools = {name: own.sample(_AMOUNTS, own.choice([1, 3, 12])) for name in statement.numbers}
         for period in periods + own.sample(_ODD_PERIODS, 2):
             amounts = {name: own.choice(pool) for name, pool in pools.items()}
-            landed = datetime(2025, 3, 1, tzinfo=UTC) + timedelta(hours=pick.choice([-99, -1, 0, 3]))
+            landed = _MARCH + timedelta(hours=pick.choice([-99, -1, 0, 3]))
             rows.append(entry(len(rows) - 5, symbol, period, **amounts) | {"received_at": landed})
     return rows
 
@@ -120,7 +122,7 @@ def _awkward_exports(pick: random.Random, listed: list[str]) -> dict[str, list[d
     symbols = [*listed, "c1", "C2 ", "UNLISTED" * 3, "null", None]
 
     def seller_cell() -> str | None:
-        period = pick.choice(["3 Years:", "3year", "5 Years: ", "10 Years:", "ttm", "1 Year:", "Last"])
+        period = pick.choice(_SELLER_PERIODS)
         value = pick.choice(["15%", "20 %", "-5%", "10%", "22.25%", "9.995%", "1-2%", "%", "48%"])
         return pick.choice([f"{period} {value}"] * 8 + [None, "NULL"])
 
@@ -152,7 +154,8 @@ def _awkward_exports(pick: random.Random, listed: list[str]) -> dict[str, list[d
 
 def _awkward_prices(pick: random.Random, listed: list[str]) -> dict[str, list[dict]]:
     tickers = [*(f"{symbol}.NS" for symbol in listed[:12]), ".NS", "C1.ns", "C1.NS ", "X.NS.NS"]
-    closes = (1.00005, 0.03125, 2.5, 40.0, 640.0, 0.0, -3.0, 99999999.99995, math.nan, math.inf, None)
+    closes = (1.00005, 0.03125, 2.5, 40.0, 640.0, 0.0, -3.0)
+    closes += (99999999.99995, math.nan, math.inf, None)
     days = (60, 366, -991, -990, -1000, -1800, -3700)
     quotes = [
         quote(
@@ -179,7 +182,7 @@ def _as_sheets(exports: dict[str, list[dict]]) -> list[dict]:
     rows = []
     for number, export in enumerate(schemas.EXPORTS):
         columns = export.source_columns
-        records = [["?" if c == "id" else row.get(c) for c in columns] for row in exports[export.name]]
+        records = [list(map((row | {"id": "?"}).get, columns)) for row in exports[export.name]]
         header = [*map(str.title, columns), None]
         for workbook_id, half in ((-number, records[::2]), (2**62 + number, records[1::2])):
             debris = [header, None, [], ["", "NULL"], half[0][:3], [*half[1], "extra"]]
@@ -193,10 +196,11 @@ def _as_sheets(exports: dict[str, list[dict]]) -> list[dict]:
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """A delivery in which nearly every row is an edge case, shuffled and partly delivered twice."""
     pick = random.Random(seed)
-    listed = [*(f"C{seed * n}" for n in range(45)), *(f"TWIN{c}" for c in "abcdefgh"), "Ｚ", "𝄞&", "C1"]
+    listed = [*(f"C{seed * n}" for n in range(45)), *(f"TWIN{c}" for c in "abcdefgh")]
+    listed += ["Ｚ", "𝄞&", "C1"]
     exports = _awkward_exports(pick, listed)
     tables = exports | _awkward_prices(pick, listed)
-    tables = {name: rows + rows[:: 7] * (name != "companies") for name, rows in tables.items()}
+    tables = {name: rows + rows[::7] * (name != "companies") for name, rows in tables.items()}
     tables["sheet_rows"] = _as_sheets(exports)
     tables["sector_map"] = [
         {"symbol": symbol, "sector": pick.choice(["Banking", "Banking", "BANKING", "IT", "Mills"])}

@@ -19,7 +19,8 @@ def test_every_entry_point_is_listed(capsys):
 def test_a_run_takes_parameters_and_writes_its_result(deliver, tmp_path):
     folder = deliver(companies=companies("A"), profitandloss=history("A", sales=[1, 1, 9]))
     options = ["--run-date", "2030-01-02", "--set", "threshold=1.1", "--store", str(tmp_path / "s")]
-    assert cli.main(["run", "zscore_anomalies", folder, *options, "--output", str(tmp_path / "o")]) == 0
+    options += ["--output", str(tmp_path / "o")]
+    assert cli.main(["run", "zscore_anomalies", folder, *options]) == 0
     assert list(pd.read_parquet(tmp_path / "o").flagged_at.astype(str)) == ["2030-01-02"]
 
 

@@ -15,15 +15,16 @@ from tests.deliveries import history
 
 
 def test_qq_points(spark, awkward_dir):
-    values = sorted(row["growth_pct"] for row in run_sql(plain_sql("plausible_growth"), awkward_dir))
+    growth = run_sql(plain_sql("plausible_growth"), awkward_dir)
+    values = sorted(row["growth_pct"] for row in growth)
     n = len(values)
     inner = ((position - 0.3175) / (n + 0.365) for position in range(2, n))
-    probabilities = [1 - 0.5 ** (1 / n), *inner, 0.5 ** (1 / n)]
+    quantiles = map(NormalDist().inv_cdf, [1 - 0.5 ** (1 / n), *inner, 0.5 ** (1 / n)])
 
     points = queries.sales_growth_qq(spark, awkward_dir).orderBy("position").toPandas()
     assert list(points.position) == list(range(1, n + 1))
     assert list(points.growth_pct) == pytest.approx(values)
-    assert list(points.normal_quantile) == pytest.approx(list(map(NormalDist().inv_cdf, probabilities)))
+    assert list(points.normal_quantile) == pytest.approx(list(quantiles))
 
 
 def test_the_normality_test_tells_a_bell_from_a_skewed_shape(spark):
@@ -40,7 +41,8 @@ def test_the_normality_test_tells_a_bell_from_a_skewed_shape(spark):
 def test_the_growth_histogram_is_published(spark, deliver, store):
     folder = deliver(profitandloss=history("A", sales=[100, 110, None, 330, 0, 5]))
     assert queries.sales_growth_normality(spark, folder, store.root.path).first()[:2] == (2, 5)
-    assert list(published(store, "sales_growth_histogram").sort_values("bin").n) == [1, *[0] * 48, 1]
+    histogram = published(store, "sales_growth_histogram").sort_values("bin")
+    assert list(histogram.n) == [1, *[0] * 48, 1]
 
 
 @pytest.mark.parametrize("delivery", ["sample_dir", "awkward_dir"])

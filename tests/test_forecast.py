@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.growth import forecast, queries
 from ledgerloom.operators.frames import small_frame
@@ -19,7 +20,7 @@ def growing_series(count: int, length: int) -> np.ndarray:
 
 
 def exhaustive_forecast(series: np.ndarray) -> float:
-    """Holt's equations in their textbook form on a fine grid, with the start fitted by regression."""
+    """Holt's equations in their textbook form on a fine grid; regression finds the start."""
     shares = np.linspace(0, 1, 21)
     alpha, share, phi = np.array(list(product(shares, shares, np.linspace(*DAMPING_RANGE, 79)))).T
 
@@ -41,7 +42,8 @@ def exhaustive_forecast(series: np.ndarray) -> float:
 
 def test_the_search_ends_where_an_exhaustive_one_does():
     series = growing_series(12, 12)
-    assert fit_and_forecast(series) == pytest.approx(list(map(exhaustive_forecast, series)), rel=0.002)
+    expected = list(map(exhaustive_forecast, series))
+    assert fit_and_forecast(series) == pytest.approx(expected, rel=0.002)
 
 
 def test_held_out_years_are_forecast_far_better_than_by_the_last_value():
@@ -53,7 +55,7 @@ def test_held_out_years_are_forecast_far_better_than_by_the_last_value():
 def test_a_series_without_a_finite_fit_gives_null_and_spares_the_others(spark):
     rows = [([1.0, float("inf"), 2.0, 3.0],), ([5.0] * 4,), ([],)]
     series = small_frame(spark, rows, {"series": "array<double>"}).coalesce(1)
-    assert [f for (f,) in series.select(damped_trend_forecast("series")).collect()] == [None, 5, None]
+    assert series.select(damped_trend_forecast("series")).collect() == [(None,), (5,), (None,)]
 
 
 def test_forecasts_of_plain_shapes_and_the_export_of_the_largest(spark, deliver, store):
@@ -63,7 +65,9 @@ def test_forecasts_of_plain_shapes_and_the_export_of_the_largest(spark, deliver,
         "SHORT": [900, 950, 999],
         **{f"T{n:02d}": [5, 6, 7, 8] for n in range(20)},
     }
-    rows = [r for n, (s, sales) in enumerate(shapes.items()) for r in history(s, 10 * n, sales=sales)]
+    rows = []
+    for symbol, sales in shapes.items():
+        rows += history(symbol, len(rows), sales=sales)
     result = queries.revenue_forecast(spark, deliver(profitandloss=rows), store.root.path)
     found = {row.symbol: row for row in result.collect()}
 
@@ -77,7 +81,7 @@ def test_forecasts_of_plain_shapes_and_the_export_of_the_largest(spark, deliver,
 
 
 def test_a_failed_fit_falls_back_on_the_straight_line(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(forecast, "damped_trend_forecast", lambda _: forecast.F.expr("double(NULL)"))
+    monkeypatch.setattr(forecast, "damped_trend_forecast", lambda _: F.expr("double(NULL)"))
     fallen_back = queries.revenue_forecast(spark, awkward_dir).where("model = 'linear'")
     expected = queries.revenue_forecast_linear(spark, awkward_dir)
     assert_same_rows(fallen_back.drop("model", "top20"), expected)

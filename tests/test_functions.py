@@ -38,7 +38,8 @@ def test_numbers_are_exact_or_null(spark):
 
 
 def test_only_exact_null_tokens_are_missing(spark):
-    expected = dict.fromkeys(["", "NULL", "Null", "null", "nan"]) | {c: c for c in ("NaN", " ", "0")}
+    expected = dict.fromkeys(["", "NULL", "Null", "null", "nan"])
+    expected |= {cell: cell for cell in ("NaN", " ", "0")}
     assert applied(spark, cells.present("x"), expected) == expected
 
 

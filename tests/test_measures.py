@@ -52,7 +52,8 @@ def test_timeless_measures_repeat_in_every_period_even_under_a_null_key(market):
     wanted = ["total_revenue", "avg_roe"]
     rows = evaluate(market, wanted, by=["is_ttm", "website"], companies="sector = 'IT'")
     assert sorted(rows.collect()) == [(False, None, 342, 12), (True, None, 140, 12)]
-    assert sorted(evaluate(market, ["avg_roe"], by=["is_ttm"]).collect()) == [(False, 12), (True, 12)]
+    alone = evaluate(market, ["avg_roe"], by=["is_ttm"])
+    assert sorted(alone.collect()) == [(False, 12), (True, 12)]
 
 
 def test_health_measures_use_each_groups_newest_run(spark, market):
@@ -62,7 +63,8 @@ def test_health_measures_use_each_groups_newest_run(spark, market):
         ("B", date(2024, 3, 31), 85.0, "EXCELLENT"),
     ]
     columns = {"symbol": "string", "computed_on": "date"}
-    scores = small_frame(spark, runs, columns | {"overall_score": "double", "health_label": "string"})
+    columns |= {"overall_score": "double", "health_label": "string"}
+    scores = small_frame(spark, runs, columns)
     wanted = ["health_label", "excellent_companies", "companies_needing_attention"]
     rows = evaluate(market, wanted, by=["sector"], scores=scores)
     assert sorted(rows.collect()) == [("IT", "WEAK", 0, 1), ("Other", "EXCELLENT", 1, 0)]

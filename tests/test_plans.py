@@ -13,7 +13,7 @@ from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Table
 from ledgerloom.warehouse import model
 from tests.comparison import assert_same_rows, run_sql
-from tests.test_sources import read_dump
+from tests.dump_scanner import read_dump
 
 
 def stages_failing(calls: list[str], **failures: int) -> dict:
@@ -74,13 +74,13 @@ def test_the_nightly_job_survives_a_stop_in_the_middle_of_the_load(
     assert_same_rows(resumed, run_sql(plain_sql("nightly_refresh"), awkward_dir))
     assert store.last_report("row_counts")["dim_company"] == resumed.count()
 
-    jobs.run_weekly(store, DEFAULT_RUN_DATE)
+    jobs.run_weekly(store, Delivery(spark, awkward_dir), DEFAULT_RUN_DATE)
     weekly = {"zscore_anomalies": model.FACT_ANOMALY_FLAGS, "trend_labels": model.FACT_TREND_LABELS}
     for name, table in weekly.items():
         assert_same_rows(store.read(table), run_sql(plain_sql(name), awkward_dir))
 
 
-def test_a_rebuild_from_dumps_equals_one_from_the_same_records_in_sheets(spark, sample_dir, deliver):
+def test_a_rebuild_from_dumps_equals_one_from_equivalent_sheets(spark, sample_dir, deliver):
     layouts = {export.name: export.source_columns for export in EXPORTS}
     sheet_rows = []
     for dump in Delivery(spark, sample_dir).read(SQL_DUMPS).collect():
@@ -92,6 +92,7 @@ def test_a_rebuild_from_dumps_equals_one_from_the_same_records_in_sheets(spark,
                 | {"sheet": row["table_name"], "cells": [by_name.get(name) for name in columns]}
             )
     others = {n: run_sql(f"SELECT * FROM {n}", sample_dir) for n in ("sector_map", "price_quotes")}
-    expected = run_sql(plain_sql("rebuild_from_workbooks"), deliver(sheet_rows=sheet_rows, **others))
+    as_sheets = deliver(sheet_rows=sheet_rows, **others)
+    expected = run_sql(plain_sql("rebuild_from_workbooks"), as_sheets)
     assert expected
     assert_same_rows(queries.rebuild_from_sql_dumps(spark, sample_dir), expected)

@@ -21,10 +21,11 @@ from tests.comparison import assert_same_rows
 def table() -> pd.DataFrame:
     """One group holds most rows and one value a third of them; another group has a single row."""
     random, size = np.random.default_rng(1), 900
+    teams = random.choice(["hot", "b", "c"], size - 1, p=[0.7, 0.2, 0.1]).tolist()
     return pd.DataFrame(
         {
             "id": [f"k{n}" for n in random.permutation(size)],
-            "team": ["alone", *random.choice(["hot", "b", "c"], size - 1, p=[0.7, 0.2, 0.1]).tolist()],
+            "team": ["alone", *teams],
             "x": np.where(random.random(size) < 1 / 3, 0, random.normal(size=size).round(1)) + 0.0,
             "y": random.normal(size=size),
         }
@@ -44,8 +45,8 @@ def test_rows_are_numbered_within_groups(rows, table):
     expected = expected.assign(position=teams.cumcount() + 1, group_size=teams.id.transform("size"))
     assert_same_rows(number_rows(rows, [F.desc("x"), "id"], ["team"]), expected.to_dict("records"))
 
-    first_three = expected[expected.position <= 3].drop(columns="group_size")
-    assert_same_rows(top_rows(rows, [F.desc("x"), "id"], 3, ["team"]), first_three.to_dict("records"))
+    first_three = expected[expected.position <= 3].drop(columns="group_size").to_dict("records")
+    assert_same_rows(top_rows(rows, [F.desc("x"), "id"], 3, ["team"]), first_three)
 
 
 def test_rows_are_numbered_overall(rows, table):
@@ -83,7 +84,11 @@ def test_histogram_matches_numpy(rows, table):
 
 @pytest.mark.parametrize(
     ("values", "counts"),
-    [([n / 10 for n in range(1, 12)], [1] * 9 + [2]), ([7.3, 7.3], [0] * 5 + [2] + [0] * 4), ([], [])],
+    [
+        ([n / 10 for n in range(1, 12)], [1] * 9 + [2]),
+        ([7.3, 7.3], [0] * 5 + [2] + [0] * 4),
+        ([], []),
+    ],
 )
 def test_histogram_edges_belong_to_the_bin_above(spark, values, counts):
     bins = equal_width_histogram(small_frame(spark, list(zip(values)), {"v": "double"}), "v", 10)

@@ -78,7 +78,8 @@ def test_leaderboards_of_one_sector(directory, scores):
 
 def test_bands_come_from_the_dimension_and_the_top_one_holds_100(spark, scores):
     bands = [(1, "LOW", 0, 85, ""), (2, "HIGH", 85, 100, "")]
-    counts = scoreboards.companies_per_range(scores, small_frame(spark, bands, DIM_HEALTH_LABEL.columns))
+    dimension = small_frame(spark, bands, DIM_HEALTH_LABEL.columns)
+    counts = scoreboards.companies_per_range(scores, dimension)
     assert dict(counts.dropna().select("band", "companies").collect()) == {"LOW": 2, "HIGH": 2}
 
 
@@ -100,11 +101,12 @@ def test_series_hold_the_loaded_rows_in_order(spark, awkward_dir, include_ttm):
                 by_symbol.setdefault(record.pop("symbol"), {})[label] = record
         for symbol, records in by_symbol.items():
             labels = sorted(records, key=None if series == "analysis" else in_time)
-            in_order = [records[label] for label in labels]
-            expected.append({"symbol": symbol, "series": series, "labels": labels, "records": in_order})
+            in_order = {"labels": labels, "records": [records[label] for label in labels]}
+            expected.append({"symbol": symbol, "series": series, **in_order})
 
-    exported = queries.statement_series_export(spark, awkward_dir, include_ttm=include_ttm).collect()
-    assert_same_rows([r.asDict() | {"records": json.loads(r.records)} for r in exported], expected)
+    exported = queries.statement_series_export(spark, awkward_dir, include_ttm=include_ttm)
+    decoded = [row.asDict() | {"records": json.loads(row.records)} for row in exported.collect()]
+    assert_same_rows(decoded, expected)
 
 
 def test_profiles_are_published_as_json_and_can_be_looked_up(spark, deliver, store):

@@ -69,9 +69,11 @@ def test_the_chosen_clustering_is_good_and_is_the_one_delivered(spark, folder, v
     labels = members.cluster.to_numpy()
     means = np.array([vectors[labels == label].mean(axis=0) for label in range(best)])
     gaps = np.linalg.norm(vectors[:, None] - means, axis=2)
-    assert members.distance.to_numpy() == pytest.approx(gaps[np.arange(len(gaps)), labels], abs=1e-9)
+    own_gaps = gaps[np.arange(len(gaps)), labels]
+    assert members.distance.to_numpy() == pytest.approx(own_gaps, abs=1e-9)
     assert (gaps.argmin(axis=1) == labels).mean() >= 0.99
-    assert models.silhouette[best] == pytest.approx(brute_force.silhouette(vectors, labels), abs=1e-6)
+    silhouette = brute_force.silhouette(vectors, labels)
+    assert models.silhouette[best] == pytest.approx(silhouette, abs=1e-6)
     assert set(members.cluster_label) == {"O'Hare", *(f"Cluster {n}" for n in range(1, best))}
 
     profile = published(store, "cluster_means").set_index("cluster").sort_index()
@@ -91,4 +93,5 @@ def test_a_market_without_any_variance(spark, deliver):
     same = {"sales": [3, 3, 3], "net_profit": [0.1, 0.1, 0.1]}
     folder = deliver(profitandloss=history("A", **same) + history("B", 10, **same)[1:])
     assert {row[1:] for row in queries.pca_projection(spark, folder).collect()} == {(0, 0, 0, 0)}
-    assert {(r.cluster, r.distance) for r in queries.company_clusters(spark, folder).collect()} == {(0, 0)}
+    members = queries.company_clusters(spark, folder)
+    assert members.select("cluster", "distance").collect() == [(0, 0), (0, 0)]

@@ -1,6 +1,5 @@
 """SQL dumps against a character-by-character reader, and round trips through dumps and CSV."""
 
-import re
 from pathlib import Path
 
 import pytest
@@ -12,6 +11,7 @@ from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.raw import raw_table
 from tests.comparison import assert_same_rows
 from tests.deliveries import companies, land
+from tests.dump_scanner import read_dump
 
 # Texts and dumps that are deliberately troublesome or broken, made up for these tests.
 HARD_TEXTS = ('say "hi", ok', "back\\slash\\", "\\\"'", " padded\t", "a\nb\r\nc\rd", "#₹𝄞", "); --")
@@ -25,46 +25,6 @@ INSERT INTO analysis (1); INSERT INTO analysis VALUES (-1.50e3);
 INSERT INTO analysis VALUES (1, 'cut off); INSERT INTO analysis VALUES (9);"""
 
 
-def statement_tokens(text: str):
-    """Each terminated statement as a list of (kind, text): q quoted, w word, or punctuation."""
-    at = 0
-    while (at := text.find("INSERT INTO", at)) >= 0:
-        at, tokens = at + len("INSERT INTO"), []
-        while at < len(text) and text[at] != ";":
-            char, at = text[at], at + 1
-            if char == "'":
-                value = []
-                while at < len(text) and (text[at] != "'" or text[at : at + 2] == "''"):
-                    at += text[at] in "\\'"
-                    value.append(text[at : at + 1])
-                    at += 1
-                at += 1
-                tokens.append(("q", "".join(value)))
-            elif char in "(),":
-                tokens.append((char, char))
-            elif not char.isspace():
-                continues = tokens and tokens[-1][0] == "w" and not text[at - 2].isspace()
-                tokens.append(("w", (tokens.pop()[1] if continues else "") + char))
-        if at < len(text):
-            yield tokens
-
-
-def read_dump(dump_id: int, text: str) -> list[dict]:
-    tuples = []
-    for tokens in statement_tokens(text):
-        shape, words = "".join(kind for kind, _ in tokens), [word for _, word in tokens]
-        match = re.fullmatch(r"w(\(w(?:,w)*\))?(w)\([qw](?:,[qw])*\)(?:,\([qw](?:,[qw])*\))*", shape)
-        if not match or words[match.start(2)].upper() != "VALUES":
-            continue
-        table, *names = (word.strip("`") for word in words[: match.start(2) : 2])
-        values = [None if (kind, word.upper()) == ("w", "NULL") else word for kind, word in tokens]
-        for found in re.compile(r"\(.*?\)").finditer(shape, match.end(2)):
-            cells = values[found.start() + 1 : found.end() : 2]
-            tuples.append({"table_name": table, "column_names": names or None, "cells": cells})
-    known = (row for row in tuples if row["table_name"] in EXPORT_NAMES)
-    return [{"dump_id": dump_id, "tuple_no": n} | row for n, row in enumerate(known, start=1)]
-
-
 def test_sample_dumps_are_read_as_by_a_plain_scanner(spark, sample_dir):
     texts = Delivery(spark, sample_dir).read(SQL_DUMPS).collect()
     expected = [row for dump in texts for row in read_dump(*dump)]
@@ -117,7 +77,8 @@ def test_raw_folders_give_back_every_character_and_a_rerun_replaces_them(spark,
         queries.workbook_extract(spark, folder, store.root.path)
 
     table = store.table(raw_table(COMPANIES))
-    assert sorted(list(row[:4]) for row in table.read().collect()) == sorted(records)
+    read_back = Delivery(spark, (store.root / "raw").path).read(COMPANIES)
+    assert sorted(list(row[:4]) for row in read_back.collect()) == sorted(records)
     for file in Path(*table.folders()).glob("*.csv"):
         assert file.read_text().splitlines()[0] == ",".join(COMPANIES.source_columns)
     report = store.last_report("workbook_extract")

@@ -44,10 +44,11 @@ def test_a_scoring_run_replaces_only_its_own_date(spark, one_spike, deliver, sto
     assert health.latest_scores(stored).first().computed_on == may
     assert health.best_scores(stored).first().computed_on == DEFAULT_RUN_DATE
     assert list(published(store, "health_scores").overall_score) == [47]
-    assert store.last_report("health_scores") == {"companies_per_label": {"WEAK": 1}, "best": {"A": 47}}
+    report = store.last_report("health_scores")
+    assert report == {"companies_per_label": {"WEAK": 1}, "best": {"A": 47}}
 
 
-def test_hand_written_and_machine_made_remarks_leave_each_other_alone(spark, one_spike, deliver, store):
+def test_the_two_sources_of_remarks_leave_each_other_alone(spark, one_spike, deliver, store):
     warehouse.load_pros_cons(spark, one_spike, store.root.path)
     scoring.score_insights(spark, one_spike, store.root.path)
     warehouse.load_pros_cons(spark, one_spike, store.root.path)
@@ -94,7 +95,8 @@ def test_peers_stay_when_an_export_has_no_acceptable_row(spark, one_spike, store
     for rows in ([*unlisted, ("A", 2, "NEW", 0.5)], unlisted):
         export.replace(small_frame(spark, rows, export.spec.columns))
         peers.load_peers(store, DeliveredMarket(spark, one_spike), DEFAULT_RUN_DATE)
-        assert store.read(model.FACT_PEER_MAPPING).collect() == [("A", 2, "NEW", 0.5, DEFAULT_RUN_DATE)]
+        stored = store.read(model.FACT_PEER_MAPPING).collect()
+        assert stored == [("A", 2, "NEW", 0.5, DEFAULT_RUN_DATE)]
         assert store.last_report("fact_peer_mapping")["rows_dropped"] == 2
 
 

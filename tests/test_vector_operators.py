@@ -91,7 +91,8 @@ DENSITY_CASES = {
 def test_density_clusters_are_exact(spark, case):
     vectors, min_points = DENSITY_CASES[case]
     found = density_clustering(as_points(spark, vectors), 1.5, min_points, cell_size=40)
-    assert [row[1:] for row in sorted(found.collect())] == brute_force.dbscan(vectors, 1.5, min_points)
+    expected = brute_force.dbscan(vectors, 1.5, min_points)
+    assert [row[1:] for row in sorted(found.collect())] == expected
 
 
 def test_kmeans_from_small_samples_finds_rare_far_points(spark, monkeypatch):
@@ -135,4 +136,5 @@ def test_the_forest_singles_out_planted_outliers_however_points_are_partitioned(
 def test_forest_scores_where_every_tree_must_look_the_same(spark):
     scored = isolation_scores(as_points(spark, [[9, 1]] + [[0, 1]] * 7), 10, 256, seed=1)
     paths = np.array([1] + [1 + expected_depth(7)] * 7)
-    assert [r.score for r in sorted(scored.collect())] == pytest.approx(2 ** (-paths / expected_depth(8)))
+    expected = 2 ** (-paths / expected_depth(8))
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected)

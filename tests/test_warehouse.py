@@ -64,7 +64,8 @@ def test_a_later_load_keeps_old_members_and_their_ids(spark, deliver, store):
 
     assert sorted(row.source_id for row in stored.collect()) == [1, 2, 3]
     assert pairs(model.DIM_COMPANY, "symbol", "company_name") == {"A": "New", "B": "Old"}
-    assert pairs(model.DIM_SECTOR, "sector_id", "sector_name") == {1: "Mills", 2: "Other", 3: "Banking"}
+    sectors = pairs(model.DIM_SECTOR, "sector_id", "sector_name")
+    assert sectors == {1: "Mills", 2: "Other", 3: "Banking"}
     assert pairs(model.DIM_YEAR, "year_id", "year_label") == {1: "Mar 2023", 2: "Mar 2020"}
     assert pairs(facts.rejected_table(FACT_PROFIT_LOSS), "source_id", "reason") == {
         4: "unknown_symbol",
@@ -88,7 +89,8 @@ def test_replaying_a_delivery_changes_no_stored_value(spark, deliver, store):
     later = Delivery(spark, deliver(profitandloss=[entry(1, "A", "Mar-24", sales=5)]))
     for _ in range(2):
         table = load.apply_delivery(store, later.read(PROFIT_LOSS), PROFIT_LOSS)
-        assert table.select("source_id", "sales", "eps", "action").collect() == [(1, 5, None, "updated")]
+        stored = table.select("source_id", "sales", "eps", "action").collect()
+        assert stored == [(1, 5, None, "updated")]
 
 
 def test_quality_checks_look_at_the_stored_tables(spark, deliver, store):
