@@ -34,6 +34,7 @@ FLAG_EXPORT = TableSpec(
 
 
 def stamped(flags: DataFrame, method: str, run_date: date) -> DataFrame:
+    """Add the detector and the date of the run."""
     return derive(flags, method=literal(method), flagged_at=literal(run_date))
 
 

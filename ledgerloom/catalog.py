@@ -34,4 +34,5 @@ def queries_of(area: str) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
+    """The entry points of all packages."""
     return {name: query for area in AREAS for name, query in queries_of(area).items()}

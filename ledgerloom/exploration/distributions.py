@@ -13,6 +13,7 @@ from ledgerloom.operators.frames import small_frame, to_long, union_all
 from ledgerloom.operators.ranking import number_rows, quantile
 from ledgerloom.operators.series import with_sales_growth
 from ledgerloom.schemas import BALANCE_SHEET, PROFIT_LOSS
+from ledgerloom.session import checkpoint
 from ledgerloom.warehouse.market import Market
 
 SUMMARY_METRICS = (
@@ -47,6 +48,7 @@ SIGNIFICANCE = 0.05
 
 def describe(values: DataFrame, metrics: Sequence[str] = SUMMARY_METRICS) -> DataFrame:
     """Counts, mean, deviation and exact five-number summary of each metric over all symbols."""
+    values = checkpoint(values.select("symbol", *metrics))
     known = to_long(values, ["symbol"], metrics).where("value IS NOT NULL")
     numbered = number_rows(known, ["value", "symbol"], ["metric"], few_groups=True)
     counts = {
@@ -127,6 +129,7 @@ def plausible_growth(dated: DataFrame) -> DataFrame:
 
 
 def in_ascending_order(growth: DataFrame) -> DataFrame:
+    """Growth values numbered from the lowest, as `normality_test` and `qq_points` need them."""
     return number_rows(growth, ["growth_pct", "symbol", "year_label"])
 
 

@@ -56,6 +56,7 @@ def latest_values(market: Market, statements: Sequence[Export] = STATEMENTS) ->
 
 
 def key_figures(values: DataFrame) -> DataFrame:
+    """The columns of `latest_values` that make up a company's snapshot."""
     years = ", ".join(f"{statement.name}_year" for statement in STATEMENTS)
     return values.selectExpr("symbol", f"greatest({years}) AS last_fiscal_year", *KEY_FIGURES)
 
@@ -76,7 +77,8 @@ def extremes(values: DataFrame, companies: DataFrame, count: int = 10) -> DataFr
 
 def medians_by_sector(values: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each sector's exact medians. A sector without any value keeps its rows."""
-    rows = to_long(sectors.join(values, "symbol", "left"), ["sector", "symbol"], SECTOR_METRICS)
+    members = sectors.join(values.select("symbol", *SECTOR_METRICS), "symbol", "left")
+    rows = to_long(checkpoint(members), ["sector", "symbol"], SECTOR_METRICS)
     groups = ["sector", "metric", "known"]
     numbered = number_rows(derive(rows, known="value IS NOT NULL"), ["value", "symbol"], groups)
     known_only = derive(numbered, group_size="if(known, group_size, NULL)")
@@ -104,7 +106,7 @@ def quadrants(values: DataFrame, sectors: DataFrame) -> DataFrame:
 
 def coverage_risk(values: DataFrame) -> DataFrame:
     """Symbols ranked and classed by how often operating profit covers their interest."""
-    covered = values.select("symbol", "interest_coverage", "debt_to_equity")
+    covered = checkpoint(values.select("symbol", "interest_coverage", "debt_to_equity"))
     order = [F.desc("interest_coverage"), "symbol"]
     classes = {"interest_coverage > 5": "'Safe'", "interest_coverage > 2": "'Watch'"}
     return project(

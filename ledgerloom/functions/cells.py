@@ -23,6 +23,7 @@ def present(cell: str) -> str:
 
 
 def trimmed(text: str) -> str:
+    """Unlike Spark's `trim`, this also removes tabs and line breaks."""
     return f"btrim({text}, '{WHITE_SPACE}')"
 
 

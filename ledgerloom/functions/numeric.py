@@ -11,6 +11,7 @@ NOISE = 1e-13
 
 
 def cents(amount: str) -> str:
+    """An amount as a double that holds a whole number of cents."""
     return f"rint(double({amount}) * 100)"
 
 
@@ -20,10 +21,12 @@ def quotient(dividend: str, divisor: str) -> str:
 
 
 def percent(part: str, whole: str) -> str:
+    """One amount as a percentage of another; null if either is null or the whole is 0."""
     return f"try_divide(100 * {cents(part)}, {cents(whole)})"
 
 
 def percent_change(value: str, previous: str) -> str:
+    """The change as a percentage of the previous amount, whatever that one's sign."""
     return percent(f"({value}) - ({previous})", previous)
 
 

@@ -81,4 +81,5 @@ def with_period(rows: DataFrame, cell: str = "year") -> DataFrame:
 
 
 def fiscal_year_end(fiscal_year: str) -> str:
+    """The last day of a fiscal year."""
     return f"make_date({fiscal_year}, {FISCAL_YEAR_END_MONTH}, 31)"

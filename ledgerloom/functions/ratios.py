@@ -26,6 +26,7 @@ RATIOS = {
 
 
 def with_ratios(rows: DataFrame, statement: Export) -> DataFrame:
+    """Add a statement's `RATIOS` to rows that have its amounts."""
     return derive(rows, **RATIOS[statement])
 
 

@@ -17,6 +17,7 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
+    """No rows, in a form that the optimiser recognises and folds away."""
     nulls = {name: f"CAST(NULL AS {kind})" for name, kind in columns.items()}
     return project(spark.range(1), **nulls).limit(0)
 

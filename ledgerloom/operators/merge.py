@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import derive, named, project
+from ledgerloom.functions.sql import named, project
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -42,9 +42,13 @@ def newer_than_stored(
 def with_merge_action(
     after: DataFrame, before: DataFrame, delivery: DataFrame, key: Sequence[str]
 ) -> DataFrame:
-    """Say of each row after an upsert whether it was `inserted`, `updated` or `kept`."""
+    """Say of each row after an upsert whether it was `inserted`, `updated` or `kept`.
+
+    Both large tables are joined only with tables of the delivery's size, never with each other.
+    """
     key = list(key)
-    rows = after.join(project(delivery, *key, _delivered="true"), key, "left")
-    rows = rows.join(project(before, *key, _stored="true"), key, "left")
-    action = "if(_delivered, if(_stored, 'updated', 'inserted'), 'kept')"
-    return derive(rows, action=action).drop("_delivered", "_stored")
+    delivered = delivery.select(key)
+    twice_if_stored = delivered.union(before.select(key).join(delivered, key, "left_semi"))
+    action = named(action="if(count(*) > 1, 'updated', 'inserted')")
+    changes = twice_if_stored.groupBy(key).agg(*action)
+    return after.join(changes, key, "left").fillna("kept", ["action"])

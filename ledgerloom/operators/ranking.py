@@ -19,7 +19,8 @@ def number_rows(
 
     The rows are sorted into ranges that cut straight through large groups, and each piece of a
     group is shifted by the sizes of the pieces before it. `order` must end in a unique tie-breaker,
-    which also lets the ranges split a long run of equal values; `by` must not be null.
+    which also lets the ranges split a long run of equal values; `by` must not be null. The last
+    stage of `rows` runs twice, because Spark samples it first.
 
     Pass `few_groups` if the code, not the data, fixes the number of groups. There are then at most
     that many pieces plus one per range, so their shifts are safe to broadcast.

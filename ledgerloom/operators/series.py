@@ -27,6 +27,7 @@ def in_time_order(rows: DataFrame) -> DataFrame:
 
 
 def per_symbol(rows: DataFrame, /, **aggregates: str) -> DataFrame:
+    """One row per symbol with the named SQL aggregates."""
     return rows.groupBy("symbol").agg(*named(**aggregates))
 
 

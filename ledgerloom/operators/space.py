@@ -119,6 +119,7 @@ def send(points: DataFrame, plan: Kernel) -> DataFrame:
 
 
 def with_home_cell(points: DataFrame, tree: CellTree) -> DataFrame:
+    """Add the `cell` in which each point resides."""
     return send(points, lambda b: [sent(b, (np.arange(len(b)), tree.locate(matrix(b))))])
 
 

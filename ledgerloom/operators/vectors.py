@@ -26,6 +26,7 @@ def blocks(rows: int, columns: int) -> Iterator[slice]:
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A matrix with a row for each vector of `left` and a column for each of `right`."""
     distances = (-2 * left) @ right.T
     distances += np.square(left).sum(axis=1)[:, None]
     distances += np.square(right).sum(axis=1)
@@ -65,6 +66,7 @@ def standardising(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
 
 
 def vector_length(vector: str) -> str:
+    """SQL for the Euclidean length of an array."""
     return f"sqrt(aggregate({vector}, 0D, (total, x) -> total + x * x))"
 
 

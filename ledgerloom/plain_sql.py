@@ -12,6 +12,7 @@ from pathlib import Path
 
 @cache
 def sql_files() -> dict[str, str]:
+    """The text of every SQL file, by name."""
     paths = Path(__file__).parent.glob("*/sql/*.sql")
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
@@ -35,4 +36,5 @@ def standalone(select: str) -> str:
 
 
 def plain_sql(name: str) -> str:
+    """One of the files as a query that runs on its own."""
     return standalone(sql_files()[name])

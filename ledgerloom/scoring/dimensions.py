@@ -133,6 +133,7 @@ def balance_figures(market: Market, runs: Runs = ONE_RUN) -> DataFrame:
 
 
 def cash_figures(market: Market, runs: Runs = ONE_RUN) -> DataFrame:
+    """The latest operating and free cash flow."""
     rows = _per_run(_history(market, CASH_FLOW), runs)
     return rows.groupBy(RUN_KEY).agg(
         *named(

@@ -46,12 +46,14 @@ VERDICTS = {
 
 
 def health_label(overall_score: str) -> str:
+    """SQL for the label of a rounded overall score."""
     return first_match(
         {f"{overall_score} >= {low}": literal(label) for label, low in LABEL_THRESHOLDS.items()}
     )
 
 
 def label_color(label: str) -> str:
+    """SQL for the colour of a health label."""
     return lookup(label, LABEL_COLORS)
 
 

@@ -37,14 +37,19 @@ class TopList(NamedTuple):
     highest: bool = True
 
 
-def _timeline(market: Market, statement: Export) -> DataFrame:
-    return in_time_order(market.listed(market.current(statement)))
+def _timeline(market: Market, statement: Export, cash_amount: str | None = None) -> DataFrame:
+    """A statement in time order, optionally with an amount from the same period's cash flow.
 
-
-def _with_cash_flow(rows: DataFrame, market: Market, amount: str) -> DataFrame:
-    """Add an amount from the cash flow row of the same period; null only without such a row."""
-    flows = project(market.current(CASH_FLOW), *_PLACE[:2], **{amount: f"coalesce({amount}, 0)"})
-    return rows.join(flows, list(_PLACE[:2]), "left")
+    That amount is null only where there is no such cash flow row.
+    """
+    rows = market.current(statement)
+    if cash_amount:
+        key = ["symbol", "year_label"]
+        flows = market.current(CASH_FLOW).select(*key, cash_amount).fillna(0)
+        # Both sides are already partitioned by this key, so merging them takes no shuffle.
+        rows = rows.join(flows.hint("merge"), key, "left")
+    # Spark would push a semi join below that merge and spoil it; an inner join stays put.
+    return in_time_order(rows.join(market.companies.select("symbol"), "symbol"))
 
 
 def _growth_on_row_before(amount: str) -> str:
@@ -63,11 +68,11 @@ def _with_growth(rows: DataFrame) -> DataFrame:
 
 def deep_dive(market: Market) -> DataFrame:
     """Each company's sales, growth and cash conversion, period by period."""
-    rows = _with_growth(_timeline(market, PROFIT_LOSS))
+    rows = _with_growth(_timeline(market, PROFIT_LOSS, cash_amount="operating_activity"))
     rows = derive(rows, sold="coalesce(sales, 0)", earned="coalesce(net_profit, 0)")
     conversion = rounded(quotient("operating_activity", "earned"), 2)
     return project(
-        _with_cash_flow(rows, market, "operating_activity"),
+        rows,
         *_PLACE,
         recent=f"age < {RECENT_PERIODS}",
         sales="double(sold)",
@@ -99,7 +104,7 @@ def debt_timeline(market: Market) -> DataFrame:
         "coalesce(debt_to_equity, 0) < 1": "'Low leverage'",
     }
     return project(
-        _with_cash_flow(_timeline(market, BALANCE_SHEET), market, "financing_activity"),
+        _timeline(market, BALANCE_SHEET, cash_amount="financing_activity"),
         *_PLACE,
         borrowings="double(coalesce(borrowings, 0))",
         reserves="double(coalesce(reserves, 0))",

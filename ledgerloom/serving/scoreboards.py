@@ -20,6 +20,7 @@ _COMPANY = ("symbol", "company_name", "sector")
 
 
 def with_company(scores: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add name and sector to one score row per company."""
     return scores.join(directory.select(*_COMPANY), "symbol")
 
 

@@ -56,9 +56,11 @@ class FeatureMatrix:
         self._standardised = standardising(self.filled, FEATURES)
 
     def standardised(self) -> DataFrame:
+        """One row per symbol, one standardised column per feature."""
         return derive(self.filled, **self._standardised).select("symbol", *FEATURES)
 
     def points(self, features: Sequence[str] = FEATURES) -> DataFrame:
+        """The standardised features as the `id` and `vector` that the vector operators take."""
         return project(self.standardised(), id="symbol", vector=f"array({', '.join(features)})")
 
     def long_form(self) -> DataFrame:

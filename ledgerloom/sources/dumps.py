@@ -35,6 +35,7 @@ SKIPPED_STATEMENTS = TableSpec(
 
 
 def dump_table(export: Export) -> TableSpec:
+    """Where an export's INSERT statements are kept."""
     return TableSpec("dump", export.name, {"statement": "string"}, file_format="text")
 
 

@@ -34,6 +34,7 @@ def read_raw_csv(spark: SparkSession, paths: list[str], export: Export) -> DataF
 
 
 def read_raw_layer(store: Store, export: Export) -> DataFrame:
+    """An export as it was extracted into a store; no rows if it never was."""
     return read_raw_csv(store.spark, store.table(raw_table(export)).folders(), export)
 
 

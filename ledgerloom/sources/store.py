@@ -128,6 +128,7 @@ class Table:
         return written.rows
 
     def append(self, rows: DataFrame) -> int:
+        """Add rows without rewriting any. Returns their number."""
         version = self._commits.length()
         written = self._write(rows, version + 1)
         self._commit(self._contents().plus(written), after=version)
@@ -216,4 +217,5 @@ class Store:
         Journal(self.root / "reports" / name).add(figures)
 
     def last_report(self, name: str) -> dict:
+        """The figures that a job reported last."""
         return Journal(self.root / "reports" / name).read()

@@ -77,12 +77,14 @@ def apply_quote_stats(store: Store, quotes: DataFrame) -> None:
 
 
 def start_price_stream(store: Store, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Follow the quote feed into the price table."""
     return on_each_arrival(store, "prices", quotes, apply_prices, every)
 
 
 def start_quote_stats_stream(
     store: Store, quotes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
+    """Follow the quote feed into daily statistics, revising a day whenever more of it arrives."""
     return on_each_arrival(store, "daily_quote_stats", quotes, apply_quote_stats, every)
 
 

@@ -14,6 +14,7 @@ from ledgerloom.functions.periods import PERIOD_COLUMNS, with_period
 from ledgerloom.functions.ratios import RATIOS, ratio_columns, with_ratios
 from ledgerloom.functions.sql import derive, each_of, literal, named, project
 from ledgerloom.operators.frames import empty_frame, union_all
+from ledgerloom.operators.series import per_symbol
 from ledgerloom.schemas import (
     AMOUNT,
     ANALYSIS,
@@ -103,10 +104,23 @@ def _clean_report_links(rows: DataFrame) -> DataFrame:
 
 
 def with_sector(companies: DataFrame, sector_map: DataFrame) -> DataFrame:
+    """Add each row's `sector`."""
     mapped = companies.join(sector_map, "symbol", "left")
     return derive(mapped, sector=f"coalesce(sector, '{UNMAPPED_SECTOR}')")
 
 
+def company_directory(companies: DataFrame, sector_map: DataFrame) -> DataFrame:
+    """The latest entry of each listed company, with its sector.
+
+    One aggregate over both tables saves a join. It also keeps Spark's estimate of the result small;
+    after a join it would rather broadcast the statements than this.
+    """
+    entry = {c: f"max_by({c}, source_id)" for c in companies.columns if c != "symbol"}
+    sector = f"coalesce(max(sector), '{UNMAPPED_SECTOR}')"
+    rows = union_all([companies.where("symbol IS NOT NULL"), sector_map])
+    return per_symbol(rows, **entry, sector=sector).where("source_id IS NOT NULL")
+
+
 def cleaned(raw: Tables, sector_map: DataFrame) -> Tables:
     """The clean layer computed on the fly instead of stored."""
 
@@ -123,6 +137,7 @@ def cleaned_delivery(delivery: Delivery) -> Tables:
 
 
 def stored_clean_layer(store: Store) -> Tables:
+    """The clean layer that `write_clean_layer` left in a store."""
     return lambda export: store.read(CLEAN_TABLES[export])
 
 

@@ -59,6 +59,7 @@ def extend_year_dimension(stored: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def load_years(store: Store, statements: Mapping[Export, DataFrame]) -> None:
+    """Add the periods of the given clean statements to the year dimension."""
     table = store.table(DIM_YEAR)
     before = table.count()
     after = table.replace(extend_year_dimension(table.read(), distinct_periods(statements)))
@@ -66,6 +67,7 @@ def load_years(store: Store, statements: Mapping[Export, DataFrame]) -> None:
 
 
 def load_sectors(store: Store, companies: DataFrame) -> None:
+    """Add the sectors of the clean companies to the sector dimension."""
     table = store.table(DIM_SECTOR)
     names = companies.where("symbol IS NOT NULL").selectExpr("sector AS sector_name").distinct()
     before = table.count()
@@ -80,11 +82,13 @@ def listed_companies(companies: DataFrame) -> DataFrame:
 
 
 def load_companies(store: Store, companies: DataFrame) -> Change:
+    """Upsert the clean companies by symbol."""
     change = store.table(DIM_COMPANY).upsert(listed_companies(companies))
     store.report(DIM_COMPANY.name, **change._asdict())
     return change
 
 
 def load_health_bands(store: Store, bands: Sequence[tuple] = HEALTH_BANDS) -> None:
+    """Upsert the label dimension by name."""
     rows = small_frame(store.spark, bands, DIM_HEALTH_LABEL.columns)
     store.report(DIM_HEALTH_LABEL.name, **store.table(DIM_HEALTH_LABEL).upsert(rows)._asdict())

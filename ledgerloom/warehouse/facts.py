@@ -64,6 +64,7 @@ def current_seller_figures(rows: DataFrame) -> DataFrame:
 
 
 def rejected_table(fact: TableSpec) -> TableSpec:
+    """Where the rows that a fact's last load refused are kept."""
     columns = {"source_id": "bigint", "symbol": "string", "reason": "string"}
     return TableSpec("rejected", fact.name, columns)
 
@@ -133,6 +134,7 @@ def load_statement(store: Store, rows: DataFrame, statement: Export) -> LoadAudi
 
 
 def load_seller_figures(store: Store, rows: DataFrame) -> LoadAudit:
+    """Upsert the analysis table by symbol and period."""
     table = store.table(FACT_ANALYSIS)
     facts = derive(_of_listed(store, current_seller_figures(rows)), computed="false")
     return _audited(store, table.spec, rows, lambda: table.upsert(facts), period="period")

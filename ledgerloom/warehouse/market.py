@@ -9,7 +9,7 @@ from ledgerloom.schemas import ANALYSIS, COMPANIES, REMARKS, SECTOR_MAP, Export
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Store
 from ledgerloom.warehouse import facts
-from ledgerloom.warehouse.cleaning import clean, with_sector
+from ledgerloom.warehouse.cleaning import clean, company_directory
 from ledgerloom.warehouse.dimensions import listed_companies
 from ledgerloom.warehouse.model import DIM_COMPANY, FACT_ANALYSIS, FACT_NAMES, FACT_PROS_CONS
 
@@ -80,7 +80,8 @@ class DeliveredMarket(Market):
 
     @cached_property
     def directory(self) -> DataFrame:
-        return with_sector(self.companies, self.delivery.read(SECTOR_MAP, optional=True))
+        sector_map = self.delivery.read(SECTOR_MAP, optional=True)
+        return company_directory(self._clean(COMPANIES), sector_map)
 
     @cached_property
     def analysis(self) -> DataFrame:

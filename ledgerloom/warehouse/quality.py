@@ -49,6 +49,7 @@ class Check(NamedTuple):
 
 
 def warehouse_checks(store: Store, min_companies: int = MIN_COMPANIES) -> list[Check]:
+    """Enough companies, no orphaned facts, an unambiguous time order, and all health labels."""
     companies = store.read(DIM_COMPANY)
     shared_sort_orders = store.read(DIM_YEAR).groupBy("sort_order").count().where("count > 1")
     orphan_checks = [
