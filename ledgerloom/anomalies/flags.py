@@ -10,7 +10,7 @@ from ledgerloom.functions.cells import whole_number
 from ledgerloom.functions.sql import derive, literal, project
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.merge import latest_per_key
-from ledgerloom.operators.ranking import top_rows
+from ledgerloom.operators.ranking import Order, top_rows
 from ledgerloom.schemas import typed
 from ledgerloom.sources.handover import load_export
 from ledgerloom.sources.store import Store, TableSpec
@@ -73,6 +73,11 @@ def load_flags(store: Store, market: Market) -> None:
     load_export(store, FLAG_EXPORT, FACT_ANOMALY_FLAGS, accept)
 
 
+def newest_first() -> Order:
+    """The order in which flags are served: by run, then by the year that they concern."""
+    return [F.desc("flagged_at"), F.desc("fiscal_year"), *FACT_ANOMALY_FLAGS.key]
+
+
 def newest_flags(
     flags: DataFrame,
     method: str | None = None,
@@ -84,8 +89,7 @@ def newest_flags(
     for column, wanted in {"method": method, "metric": metric, "symbol": symbol}.items():
         if wanted is not None:
             flags = flags.where(F.col(column) == wanted)
-    order = [F.desc("flagged_at"), F.desc("fiscal_year"), *FACT_ANOMALY_FLAGS.key]
-    return top_rows(flags, order, count).select(
+    return top_rows(flags, newest_first(), count).select(
         "position",
         "symbol",
         "year_label",

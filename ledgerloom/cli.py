@@ -29,7 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the entry points")
     run = commands.add_parser("run", help="run one entry point")
-    run.add_argument("name", choices=all_queries(), metavar="NAME")
+    run.add_argument("name", help="one of the names that `list` shows")
     run.add_argument("data_dir", help="the folder of delivered tables")
     run.add_argument("--store", help="where to keep tables (default: a new, empty store)")
     run.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")
@@ -59,20 +59,25 @@ def _parameters(query: Query, arguments: argparse.Namespace) -> dict:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Returns the exit status: 1 if a stage of a job failed for good."""
+    """Returns the exit status: 1 if an input is missing or a stage of a job failed for good."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         _print_catalog()
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    query = all_queries()[arguments.name]
+    query = all_queries().get(arguments.name)
+    if query is None:
+        raise SystemExit(f"There is no entry point {arguments.name!r}; `list` shows them all")
     parameters = _parameters(query, arguments)
     try:
         result = query(build_session(), arguments.data_dir, **parameters)
     except StageFailed:
         log.exception("The job has stopped; run it again to resume")
         return 1
+    except FileNotFoundError as missing:
+        log.error("%s", missing)
+        return 1
     if arguments.output:
         options = WRITE_OPTIONS.get(arguments.format, {})
         result.write.save(arguments.output, arguments.format, **options)

@@ -1,13 +1,19 @@
-"""A lookup join that stays balanced when one key holds a large share of the rows."""
+"""Lookup joins that stay balanced when one key holds a large share of the rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import derive
 from ledgerloom.session import task_count
 
+# A lookup of this many narrow rows takes a few tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner join of `rows` with a lookup that is too large to broadcast.
+
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` with a lookup that may be too large to broadcast.
 
     The rows of a key are spread over salts by the column `spread_by`. A lookup row is copied only
     to the salts that its key really uses, so rare keys cost nothing extra. `rows` is read twice.
@@ -15,4 +21,13 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str)
     salts = 4 * task_count(rows.sparkSession)
     rows = derive(rows, _salt=f"pmod(xxhash64({spread_by}), {salts})")
     salted = rows.select(key, "_salt").distinct().join(lookup, key)
-    return rows.join(salted, [key, "_salt"]).drop("_salt")
+    return rows.join(salted, [key, "_salt"], how).drop("_salt")
+
+
+def sized_lookup(
+    rows: DataFrame, lookup: DataFrame, size: int, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join with a narrow lookup of `size` rows: by broadcast if they are few, else salted."""
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_lookup(rows, lookup, key, spread_by, how)

@@ -67,6 +67,8 @@ def compare_companies(
     requests: DataFrame | Sequence[str], directory: DataFrame, scores: DataFrame
 ) -> DataFrame:
     """One row per requested symbol, in any case: the company and its scores, or `Not found`."""
+    if isinstance(requests, str):
+        requests = [requests]
     if not isinstance(requests, DataFrame):
         requests = small_frame(directory.sparkSession, list(zip(requests)), {"requested": "string"})
     if requests.isEmpty():

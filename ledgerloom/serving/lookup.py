@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.anomalies.flags import newest_flags
+from ledgerloom.anomalies.flags import newest_first
 from ledgerloom.functions.periods import TIME_ORDER
 from ledgerloom.schemas import Export
 from ledgerloom.scoring.health import latest_scores, recent_runs
@@ -50,7 +50,7 @@ class CompanyLookup:
         return recent_runs(self._own(model.FACT_SCORES), count).orderBy("recency")
 
     def anomalies(self) -> DataFrame:
-        return newest_flags(self._own(model.FACT_ANOMALY_FLAGS)).orderBy("position")
+        return self._own(model.FACT_ANOMALY_FLAGS).orderBy(*newest_first())
 
     def peers(self) -> DataFrame:
         directory = self.store.read(model.DIM_COMPANY)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.sql import derive
 from ledgerloom.operators.frames import empty_frame
+from ledgerloom.operators.joins import sized_lookup
 from ledgerloom.operators.ranking import number_rows
 from ledgerloom.schemas import Export, ddl, typed
 from ledgerloom.session import run_together
@@ -57,5 +58,5 @@ def with_entry_numbers(records: DataFrame, files: DataFrame, row_number: str) ->
     """
     (file_id,) = files.columns
     ranks = number_rows(files.distinct(), [file_id]).select(file_id, "position")
-    numbered = derive(records.join(ranks, file_id), entry=f"shiftleft(position, 31) + {row_number}")
-    return numbered.drop("position")
+    ranked = sized_lookup(records, ranks, ranks.count(), file_id, spread_by=row_number)
+    return derive(ranked, entry=f"shiftleft(position, 31) + {row_number}").drop("position")

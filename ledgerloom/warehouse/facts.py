@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.ratios import RATIOS, with_ratios
 from ledgerloom.functions.sql import derive, first_match, literal, named, project
 from ledgerloom.operators.frames import counts_by, union_all
+from ledgerloom.operators.joins import sized_lookup
 from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.schemas import Export
 from ledgerloom.session import run_together
@@ -69,12 +70,24 @@ def rejected_table(fact: TableSpec) -> TableSpec:
     return TableSpec("rejected", fact.name, columns)
 
 
-def rejected_rows(rows: DataFrame, listed: DataFrame, period: str | None = None) -> DataFrame:
+def _join_companies(store: Store, rows: DataFrame, how: str) -> DataFrame:
+    """Join clean rows, of which one symbol may have very many, with the stored company list."""
+    companies = store.table(DIM_COMPANY)
+    listed = project(companies.read(), "symbol", _listed="true")
+    return sized_lookup(rows, listed, companies.count(), "symbol", spread_by="source_id", how=how)
+
+
+def _of_listed(store: Store, current: DataFrame) -> DataFrame:
+    """Those of the current rows, a few per symbol, that belong to a stored company."""
+    return current.join(store.read(DIM_COMPANY).select("symbol"), "symbol", "left_semi")
+
+
+def rejected_rows(store: Store, rows: DataFrame, period: str | None = None) -> DataFrame:
     """The clean rows that a load refuses, each with its first fault as `reason`."""
     faults = {"symbol IS NULL": "'missing_symbol'", "_listed IS NULL": "'unknown_symbol'"}
     if period:
         faults[f"{period} IS NULL"] = "'missing_period'"
-    marked = rows.join(project(listed, "symbol", _listed="true"), "symbol", "left")
+    marked = _join_companies(store, rows, "left")
     judged = project(marked, "source_id", "symbol", reason=first_match(faults))
     return judged.where("reason IS NOT NULL")
 
@@ -89,10 +102,6 @@ def report_unknown_symbols(store: Store) -> None:
     store.table(UNKNOWN_SYMBOLS).replace(unknown.agg(*named(row_count="count(*)")))
 
 
-def _of_listed(store: Store, rows: DataFrame) -> DataFrame:
-    return rows.join(store.read(DIM_COMPANY).select("symbol"), "symbol", "left_semi")
-
-
 def _audited(
     store: Store,
     fact: TableSpec,
@@ -104,7 +113,7 @@ def _audited(
 
     def set_aside() -> dict[str, int]:
         rejects = store.table(rejected_table(fact))
-        rejects.replace(rejected_rows(offered, store.read(DIM_COMPANY), period))
+        rejects.replace(rejected_rows(store, offered, period))
         return counts_by(rejects.read(), "reason")
 
     change, reasons, total = run_together(store.spark, [write, set_aside, offered.count])
@@ -143,9 +152,8 @@ def load_seller_figures(store: Store, rows: DataFrame) -> LoadAudit:
 def load_remarks(store: Store, rows: DataFrame) -> LoadAudit:
     """Replace the hand-written remarks and keep the machine-made ones."""
     table = store.table(FACT_PROS_CONS)
-    facts = derive(
-        _of_listed(store, rows), source=literal(HAND_WRITTEN), dimension="NULL", confidence="NULL"
-    )
+    accepted = _join_companies(store, rows, "left_semi")
+    facts = derive(accepted, source=literal(HAND_WRITTEN), dimension="NULL", confidence="NULL")
 
     def write() -> Change:
         before, written = table.count(), table.replace(facts, [HAND_WRITTEN])
@@ -159,7 +167,7 @@ def load_report_links(store: Store, rows: DataFrame) -> LoadAudit:
     table = store.table(FACT_DOCUMENTS)
 
     def write() -> Change:
-        before, written = table.count(), table.replace(_of_listed(store, rows))
+        before, written = table.count(), table.replace(_join_companies(store, rows, "left_semi"))
         return Change(before, written, written)
 
     return _audited(store, table.spec, rows, write)

@@ -42,15 +42,14 @@ def _coverage(quotes: DataFrame, unit: str) -> dict[str, int]:
     return counts.first().asDict()
 
 
-def load_prices(store: Store, quotes: DataFrame) -> int:
-    """Upsert the quote feed into the price table. Returns the number of symbols with prices."""
+def load_prices(store: Store, quotes: DataFrame) -> None:
+    """Upsert the quote feed into the price table, and report the tickers with and without data."""
     table = store.table(FACT_STOCK_PRICE)
     change, tickers = run_together(
         store.spark,
         [lambda: table.upsert(latest_closes(quotes)), lambda: _coverage(quotes, "ticker")],
     )
     store.report(FACT_STOCK_PRICE.name, **change._asdict(), tickers=tickers)
-    return tickers["with_data"]
 
 
 def merge_price_batches(store: Store, batches: DataFrame) -> DataFrame:

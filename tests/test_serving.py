@@ -63,6 +63,7 @@ def test_comparing_a_list_of_symbols(directory, scores):
         ("c", None, 0, 100),
         ("m001", None, 0, None),
     ]
+    assert compare_companies("axbank", directory, scores).first().overall_score == 85
     with pytest.raises(ValueError, match="at least one"):
         compare_companies([], directory, scores)
 

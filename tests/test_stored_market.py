@@ -38,7 +38,7 @@ def test_looking_up_one_company(loaded, awkward_dir):
     company = CompanyLookup(loaded, symbol)
     assert_same_rows(company.profile(), own["company_profiles"])
     assert_same_rows(company.peers(), own["peer_mapping_load"])
-    assert_same_rows(company.anomalies().drop("position"), own["zscore_anomalies"])
+    assert_same_rows(company.anomalies(), own["zscore_anomalies"])
     assert_same_rows(company.analysis().drop("computed"), own["load_analysis"])
     order = [row.sort_order for row in company.statement(CASH_FLOW).collect()]
     assert order == sorted(order) and len(order) == len(own["load_cash_flow"])

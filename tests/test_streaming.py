@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom.plain_sql import plain_sql
+from ledgerloom.schemas import PRICE_QUOTES
+from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Table
 from ledgerloom.streaming import queries, quotes, statements
 from ledgerloom.warehouse.model import FACT_STOCK_PRICE
@@ -45,6 +47,15 @@ def test_overlapping_arrivals_and_a_stop_change_nothing(spark, deliver, store, m
     assert_same_rows(catch_up(), run_sql(plain_sql(name), folder))
 
 
+def test_an_older_fetch_in_a_later_batch_does_not_overwrite_a_newer_one(spark, tmp_path, store):
+    for arrival in (quote(1, 10.0, hours=5), quote(2, 20.0, hours=1)):
+        land(tmp_path, "price_quotes", [arrival])
+    feed = Delivery(spark, str(tmp_path)).stream(PRICE_QUOTES, files_per_batch=1)
+    quotes.start_price_stream(store, feed).awaitTermination()
+    assert store.read(FACT_STOCK_PRICE).select("quote_id", "close_price").collect() == [(1, 10)]
+    assert store.last_report("price_stream")["rows_before"] == 1
+
+
 def test_a_restatement_withdraws_a_flag_and_the_old_row_cannot_restore_it(spark, deliver, store):
     rows = history("A", sales=[10] * 11 + [80])
     folder = deliver(companies=companies("A"), profitandloss=rows)

@@ -3,8 +3,9 @@
 from dataclasses import replace
 from datetime import date
 
+from ledgerloom.operators import joins
 from ledgerloom.operators.frames import small_frame
-from ledgerloom.plain_sql import standalone
+from ledgerloom.plain_sql import plain_sql, standalone
 from ledgerloom.schemas import EXPORTS, PRICE_BATCHES, PROFIT_LOSS
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.files import WRITE_OPTIONS
@@ -38,6 +39,14 @@ def test_a_second_load_of_the_same_input_changes_nothing(spark, awkward_dir, sto
         assert_same_rows(second, first)
     report = store.last_report(FACT_PROFIT_LOSS.name)
     assert report["rows_before"] == report["rows_upserted"] == report["rows_after"] > 0
+    unknown = {row.symbol for row in store.read(facts.UNKNOWN_SYMBOLS).collect()}
+    assert unknown == {"c1", "C2 ", "UNLISTED" * 3}
+
+
+def test_a_company_list_too_large_to_broadcast_loads_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    audit = queries.warehouse_load(spark, awkward_dir)
+    assert_same_rows(audit, run_sql(plain_sql("warehouse_load"), awkward_dir))
 
 
 def test_a_later_load_keeps_old_members_and_their_ids(spark, deliver, store):
