@@ -1,4 +1,4 @@
-"""Entry points for exploring a delivery. Unless they say otherwise, unlisted symbols count too."""
+"""Entry points for exploring a market. Unless they say otherwise, unlisted symbols count too."""
 
 from collections.abc import Sequence
 

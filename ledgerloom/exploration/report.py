@@ -82,13 +82,19 @@ def build_report(market: Market) -> DataFrame:
     def grid(name: str) -> DataFrame:
         return _entries(tables["grids"].where(f"grid = '{name}'"), "symbol")
 
+    def with_summary(entries: DataFrame, metric: str) -> DataFrame:
+        summary = tables["summaries"].where(f"metric = '{metric}'")
+        return entries.union(_entries(summary, "metric", "'summary'"))
+
     sections = {
-        "revenue_distribution": _entries(tables["revenue_bins"], "bin"),
+        "revenue_distribution": with_summary(_entries(tables["revenue_bins"], "bin"), "sales"),
         "revenue_extremes": extremes("metric = 'sales'"),
         "profit_and_return_extremes": extremes("metric != 'sales'"),
         "correlations": _entries(tables["correlations"], "metric_b", "metric_a"),
         "sector_medians": _entries(medians, "sector", "metric"),
-        "null_shares": _entries(completeness, "symbol", measures=list(histories.NULL_SHARES)),
+        "null_shares": _entries(
+            completeness, "symbol", measures=[*histories.NULL_SHARES, "sparse_coverage"]
+        ),
         "year_coverage": _entries(completeness, "symbol", "history", ["fiscal_years"]),
         "growth_distribution": union_all(
             [
@@ -101,7 +107,9 @@ def build_report(market: Market) -> DataFrame:
         "revenue_against_profit": _entries(latest, "symbol", "sector", ["sales", "net_profit"]),
         "it_margins": grid("it_opm"),
         "sector_debt": _entries(medians.where("metric = 'debt_to_equity'"), "sector"),
-        "free_cash_flow": _entries(latest, "symbol", "sector", ["free_cash_flow"]),
+        "free_cash_flow": with_summary(
+            _entries(latest, "symbol", "sector", ["free_cash_flow"]), "free_cash_flow"
+        ),
         "banking_eps": grid("banking_eps"),
         "stated_sales_growth": _entries(tables["stated_growth"], "symbol"),
         "interest_coverage_risk": _entries(tables["risk"], "symbol", "risk"),

@@ -8,8 +8,13 @@ NULL_TOKENS = ("", "NULL", "Null", "null", "nan")
 
 WHITE_SPACE = " \t\r\n"
 SPACE = r"[ \t\r\n]"
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_VANISHING = rf"[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]++|{_MANTISSA}[eE]-0*+[0-9]{{4,}}+"
+
+# A character that no number has. An `e` passes if a short exponent follows it and ends the cell.
+_FOREIGN = rf"[^-+.0-9 \t\r\n](?!(?<=[eE])[+-]?0*[0-9]{{1,4}}{SPACE}*+\z)"
+# Zero with any exponent, or any digits with a huge negative exponent.
+_VANISHING = (
+    r"(?:0++\.?0*+|\.0++)[eE][+-]?[0-9]++|(?:[0-9]++\.?[0-9]*+|\.[0-9]++)[eE]-0*+[0-9]{5,}+"
+)
 
 
 def matches(text: str, pattern: str) -> str:
@@ -30,15 +35,12 @@ def trimmed(text: str) -> str:
 def number(cell: str) -> str:
     """The cell as an exact amount with two decimals; null for `1,200`, `12%`, `inf` or 1e16.
 
-    The cast alone judges plain cells. It would also accept foreign digits and control characters,
-    refuse `0e50`, and expand `1e-99999999` digit by digit, so other cells are looked at first.
+    The cast decides nearly every cell. On its own it would accept other scripts' digits and control
+    characters, expand `1e-99999999` digit by digit, and refuse `0e50`.
     """
-    readable = {
-        rf"{cell} NOT RLIKE r'[^-+.0-9 \t\r\n]'": cell,
-        matches(cell, f"{SPACE}*+(?:{_VANISHING}){SPACE}*+"): "'0'",
-        matches(cell, f"{SPACE}*+{_MANTISSA}[eE][+-]?[0-9]++{SPACE}*+"): cell,
-    }
-    return f"try_cast({first_match(readable)} AS {AMOUNT})"
+    amount = f"if({cell} RLIKE r'{_FOREIGN}', NULL, try_cast({cell} AS {AMOUNT}))"
+    vanishes = matches(cell, f"{SPACE}*+[+-]?(?:{_VANISHING}){SPACE}*+")
+    return f"coalesce({amount}, if({vanishes}, 0, NULL))"
 
 
 def whole_number(cell: str) -> str:

@@ -35,19 +35,15 @@ def period_label(text: str) -> str:
     )
     short, full = "[A-Za-z]{3}-[0-9]{2}", f"[A-Za-z]{{3}}{SPACE}++([0-9]{{4}})"
     suffixed = f"{full}{SPACE}++((?s).+)"
-    year = first_match(
-        {
-            matches(text, short): f"' 20' || substr({text}, -2)",
-            matches(text, full): f"' ' || substr({text}, -4)",
-        },
-        otherwise=f"regexp_replace({text}, r'{suffixed}', ' $1 ($2)')",
-    )
+    plain_year = f"if(contains({text}, '-'), '20' || substr({text}, -2), substr({text}, -4))"
+    year_and_suffix = f"regexp_replace({text}, r'{suffixed}', '$1 ($2)')"
+    year = f"if({matches(text, suffixed)}, {year_and_suffix}, {plain_year})"
+    implied_month = f"if(endswith({text}, '.5'), 'Sep ', 'Mar ')"
     spellings = {
         matches(text, "[A-Z][a-z]{2} [0-9]{4}"): text,
-        matches(text, f"{short}|{full}|{suffixed}"): f"{month} || {year}",
-        matches(text, "[0-9]{4}"): f"'Mar ' || {text}",
+        matches(text, f"{short}|{full}|{suffixed}"): f"{month} || ' ' || {year}",
+        matches(text, r"[0-9]{4}(?:\.5)?"): f"{implied_month} || left({text}, 4)",
         matches(text, "(?i)TTM"): "'TTM'",
-        matches(text, r"[0-9]{4}\.5"): f"'Sep ' || left({text}, 4)",
     }
     return first_match(spellings, otherwise=text)
 

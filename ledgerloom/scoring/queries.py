@@ -1,4 +1,4 @@
-"""Entry points that score the companies of a delivery and explain their scores."""
+"""Entry points that score companies and explain their scores."""
 
 from collections.abc import Iterable
 from datetime import date

@@ -24,6 +24,7 @@ from ledgerloom.sources.files import READ_OPTIONS, WRITE_OPTIONS, Journal, Locat
 
 log = logging.getLogger(__name__)
 
+MAX_PIECES = 32
 _WHOLE_TABLE = "*"
 
 
@@ -88,7 +89,7 @@ class Table:
         ]
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of writes that were never committed."""
+        """Folders of earlier versions and of uncommitted writes. Ask only while nobody writes."""
         used = [f"{path}/" for path in self.folders()]
         written = [(self.folder / name).path for name in self.folder.names() if name[0] == "v"]
         return [path for path in written if not any(live.startswith(f"{path}/") for live in used)]
@@ -128,10 +129,14 @@ class Table:
         return written.rows
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows without rewriting any. Returns their number."""
+        """Add rows and return their number. A slice left in many pieces is rewritten as one."""
         version = self._commits.length()
         written = self._write(rows, version + 1)
-        self._commit(self._contents().plus(written), after=version)
+        contents = self._contents().plus(written)
+        self._commit(contents, after=version)
+        scattered = [value for value in written.slices if len(contents.slices[value]) > MAX_PIECES]
+        if scattered:
+            self.replace(self.read(scattered), scattered)
         return written.rows
 
     def upsert(self, rows: DataFrame, newest: Sequence[str] = ()) -> Change:

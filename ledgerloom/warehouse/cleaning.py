@@ -150,7 +150,7 @@ def write_clean_layer(store: Store, raw: Tables, sector_map: DataFrame) -> None:
         return store.table(CLEAN_TABLES[export]).replace(computed(export))
 
     def write_sector_mapping() -> int:
-        mapping = stored(COMPANIES).select("symbol", "sector").distinct()
+        mapping = stored(COMPANIES).select("symbol", "sector").dropna().distinct()
         return store.table(CLEAN_SECTOR_MAPPING).replace(mapping)
 
     def write_years() -> int:

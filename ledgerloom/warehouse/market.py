@@ -1,15 +1,22 @@
 """The one view of the data that all analytics take, whether or not it has been loaded yet."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.schemas import ANALYSIS, COMPANIES, REMARKS, SECTOR_MAP, Export
 from ledgerloom.sources.delivery import Delivery
-from ledgerloom.sources.store import Store
+from ledgerloom.sources.store import Store, Table, TableSpec
 from ledgerloom.warehouse import facts
-from ledgerloom.warehouse.cleaning import clean, company_directory
+from ledgerloom.warehouse.cleaning import (
+    CLEAN_SECTOR_MAPPING,
+    CLEAN_TABLES,
+    Tables,
+    clean,
+    company_directory,
+)
 from ledgerloom.warehouse.dimensions import listed_companies
 from ledgerloom.warehouse.model import DIM_COMPANY, FACT_ANALYSIS, FACT_NAMES, FACT_PROS_CONS
 
@@ -66,13 +73,13 @@ class Market(ABC):
         return self.directory.select("symbol", "sector")
 
 
-class DeliveredMarket(Market):
-    """The market as a folder of exports describes it, unlisted symbols included."""
+class CleanMarket(Market):
+    """The market as clean rows describe it before any load, so with unlisted symbols too."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, tables: Tables, sector_map: Callable[[], DataFrame]):
         self.spark = spark
-        self.delivery = Delivery(spark, path)
-        self._clean = cache(lambda export: clean(self.delivery.read(export), export))
+        self._clean = cache(tables)
+        self._sector_map = sector_map
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -80,8 +87,7 @@ class DeliveredMarket(Market):
 
     @cached_property
     def directory(self) -> DataFrame:
-        sector_map = self.delivery.read(SECTOR_MAP, optional=True)
-        return company_directory(self._clean(COMPANIES), sector_map)
+        return company_directory(self._clean(COMPANIES), self._sector_map())
 
     @cached_property
     def analysis(self) -> DataFrame:
@@ -130,8 +136,24 @@ class StoredMarket(Market):
 
 
 def open_market(spark: SparkSession, path: str) -> Market:
-    """The market in a folder, which is either a store with a loaded warehouse or a delivery."""
+    """The market in a folder: a store's warehouse, a store's `clean` folder, or a delivery."""
     store = Store(spark, path)
     if store.table(DIM_COMPANY).exists():
         return StoredMarket(store)
-    return DeliveredMarket(spark, path)
+
+    def in_folder(spec: TableSpec) -> Table:
+        return Table(store.root / spec.name, spec)
+
+    sector_mapping = in_folder(CLEAN_SECTOR_MAPPING)
+    if sector_mapping.exists():
+        return CleanMarket(
+            spark,
+            lambda export: in_folder(CLEAN_TABLES[export]).read().drop("sector"),
+            sector_mapping.read,
+        )
+    delivery = Delivery(spark, path)
+    return CleanMarket(
+        spark,
+        lambda export: clean(delivery.read(export), export),
+        lambda: delivery.read(SECTOR_MAP, optional=True),
+    )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from ledgerloom.measures.definitions import MEASURES
 from ledgerloom.measures.evaluation import evaluate
 from ledgerloom.operators.frames import small_frame
-from ledgerloom.warehouse.market import DeliveredMarket
+from ledgerloom.warehouse.market import Market, open_market
 from tests.deliveries import companies, entry, history
 
 
 @pytest.fixture
-def market(spark, deliver) -> DeliveredMarket:
+def market(spark, deliver) -> Market:
     folder = deliver(
         companies=companies("A", "B", "IDLE", roe_percentage="12"),
         sector_map=[{"symbol": "A", "sector": "IT"}],
@@ -27,7 +27,7 @@ def market(spark, deliver) -> DeliveredMarket:
         ],
         balancesheet=history("A", reserves=[10, 10], borrowings=[30, 1]),
     )
-    return DeliveredMarket(spark, folder)
+    return open_market(spark, folder)
 
 
 def test_there_are_28_measures():

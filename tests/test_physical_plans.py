@@ -5,6 +5,8 @@ import re
 import pytest
 
 from ledgerloom.catalog import all_queries
+from ledgerloom.schemas import PROFIT_LOSS
+from ledgerloom.warehouse.market import open_market
 
 
 @pytest.fixture
@@ -40,6 +42,14 @@ def test_copies_are_reduced_before_the_first_shuffle(plan_of, name):
     assert plan.index("partial_max") < plan.index("hashpartitioning")
 
 
+def test_the_widest_cleaning_code_is_small_enough_for_the_jit(compiling_spark, small_dir, capsys):
+    """The JVM never compiles a method of over 8000 bytes, which would halve the throughput."""
+    session = compiling_spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    open_market(session, small_dir).entries(PROFIT_LOSS).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("metric_extremes"))
 

@@ -71,6 +71,14 @@ def test_slices_can_be_replaced_emptied_or_left_alone(table, rows):
         table.replace(rows((25, 1, "stray")), ["1"])
 
 
+def test_many_small_appends_are_compacted(table, rows, monkeypatch):
+    monkeypatch.setattr("ledgerloom.sources.store.MAX_PIECES", 2)
+    for key in (11, 1, 2, 3):
+        table.append(rows((key, 1, "a")))
+    assert len(table.folders(["0"])) == 1
+    assert table.count() == table.read().count() == 4
+
+
 def test_only_folders_that_nothing_refers_to_are_offered_for_expiry(table, rows):
     table.replace(rows((1, 1, "a"), (11, 1, "b")))
     table.upsert(rows((1, 2, "a")))

@@ -16,7 +16,7 @@ from ledgerloom.scoring import queries as scoring
 from ledgerloom.similarity import peers
 from ledgerloom.warehouse import model
 from ledgerloom.warehouse import queries as warehouse
-from ledgerloom.warehouse.market import DeliveredMarket
+from ledgerloom.warehouse.market import open_market
 from tests.comparison import assert_same_rows, published
 from tests.deliveries import companies, entry, history
 
@@ -65,7 +65,7 @@ def test_flags_are_loaded_from_csv_and_refreshed_by_method(spark, one_spike, sto
         table = store.table(flags.FLAG_EXPORT)
         table.replace(small_frame(spark, rows, table.spec.columns))
 
-    market, day = DeliveredMarket(spark, one_spike), DEFAULT_RUN_DATE
+    market, day = open_market(spark, one_spike), DEFAULT_RUN_DATE
     flags.load_flags(store, market)
     assert store.table(model.FACT_ANOMALY_FLAGS).exists() and stored() == []
 
@@ -94,7 +94,7 @@ def test_peers_stay_when_an_export_has_no_acceptable_row(spark, one_spike, store
     unlisted = [("A", 1, "X", 0.9), ("X", 1, "A", 0.9)]
     for rows in ([*unlisted, ("A", 2, "NEW", 0.5)], unlisted):
         export.replace(small_frame(spark, rows, export.spec.columns))
-        peers.load_peers(store, DeliveredMarket(spark, one_spike), DEFAULT_RUN_DATE)
+        peers.load_peers(store, open_market(spark, one_spike), DEFAULT_RUN_DATE)
         stored = store.read(model.FACT_PEER_MAPPING).collect()
         assert stored == [("A", 2, "NEW", 0.5, DEFAULT_RUN_DATE)]
         assert store.last_report("fact_peer_mapping")["rows_dropped"] == 2

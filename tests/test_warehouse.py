@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
+from ledgerloom.measures.queries import company_measures
 from ledgerloom.operators import joins
 from ledgerloom.operators.frames import small_frame
 from ledgerloom.plain_sql import plain_sql, standalone
@@ -28,6 +29,10 @@ def test_the_clean_layer_from_csv_keeps_every_row(spark, awkward_dir, tmp_path,
     assert_same_rows(store.read(cleaning.CLEAN_YEARS), queries.load_dim_year(spark, awkward_dir))
     counts = store.last_report("clean_layer")["rows"]
     assert len(counts) == 9 and all(counts.values())
+    assert counts["sector_mapping"] == len(run_sql(plain_sql("listed_companies"), awkward_dir))
+
+    from_clean_layer = company_measures(spark, (store.root / "clean").path)
+    assert_same_rows(from_clean_layer, run_sql(plain_sql("company_measures"), awkward_dir))
 
 
 def test_a_second_load_of_the_same_input_changes_nothing(spark, awkward_dir, store):
