@@ -7,7 +7,7 @@ doubles is correctly rounded: 0.3 / 0.1 is exactly 3, and equal fractions give e
 from ledgerloom.functions.sql import first_match
 
 # Two computed doubles that differ by less than this share of their size are the same number.
-NOISE = 1e-13
+NOISE = 1e-12
 
 
 def cents(amount: str) -> str:

@@ -1,7 +1,7 @@
 """The Spark session, the folder that the cluster shares, and running jobs side by side."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,14 +26,23 @@ SESSION_DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the library's defaults. Under spark-submit, leave both arguments out."""
-    builder = SparkSession.builder.appName("ledgerloom").config(map=SESSION_DEFAULTS)
-    if master:
-        builder = builder.master(master)
-    if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", shuffle_partitions)
-    return builder.getOrCreate()
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with the library's settings and any others. Under spark-submit, give no master.
+
+    On a single machine, shuffles get one partition per core unless another number is set.
+    """
+    builder = SparkSession.builder.appName("ledgerloom")
+    builder = builder.config(map={**SESSION_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and not _on_one_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ledgerloom-"))
     return context.getCheckpointDir()
@@ -60,7 +70,7 @@ def task_count(spark: SparkSession) -> int:
 
     Adaptive execution sizes partitions by bytes alone and would merge such work into few tasks.
     """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     cores = spark.sparkContext.defaultParallelism
     return max(cores, min(shuffle_partitions, 2 * cores))
 

@@ -14,6 +14,7 @@ from ledgerloom.functions.periods import PERIOD_COLUMNS, with_period
 from ledgerloom.functions.ratios import RATIOS, ratio_columns, with_ratios
 from ledgerloom.functions.sql import derive, each_of, literal, named, project
 from ledgerloom.operators.frames import empty_frame, union_all
+from ledgerloom.operators.joins import sized_lookup
 from ledgerloom.operators.series import per_symbol
 from ledgerloom.schemas import (
     AMOUNT,
@@ -104,8 +105,8 @@ def _clean_report_links(rows: DataFrame) -> DataFrame:
 
 
 def with_sector(companies: DataFrame, sector_map: DataFrame) -> DataFrame:
-    """Add each row's `sector`."""
-    mapped = companies.join(sector_map, "symbol", "left")
+    """Add its `sector` to every entry of the clean company master."""
+    mapped = sized_lookup(companies, sector_map, sector_map.count(), "symbol", "source_id", "left")
     return derive(mapped, sector=f"coalesce(sector, '{UNMAPPED_SECTOR}')")
 
 

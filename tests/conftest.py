@@ -2,9 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from ledgerloom.session import SESSION_DEFAULTS
+from ledgerloom.session import build_session
 from ledgerloom.sources.store import Store
 from tests.deliveries import awkward_tables, write_delivery
 
@@ -12,15 +11,13 @@ from tests.deliveries import awkward_tables, write_delivery
 @pytest.fixture(scope="session")
 def compiling_spark():
     """A session that generates code, as in production."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config(map=SESSION_DEFAULTS)
-        .config("spark.sql.shuffle.partitions", "8")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         # Far from UTC on purpose: no result may depend on the session's time zone.
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.driver.memory", "4g")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
