@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import derive, project
+from ledgerloom.functions.sql import derive, named, project
 from ledgerloom.operators.frames import empty_frame
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.ranking import top_rows
@@ -79,6 +79,13 @@ def _best_in_cell(
         )
 
 
+def _short_lists(matches: DataFrame, length: int) -> DataFrame:
+    """For each asker, its best matches from all cells as an array, the closest first."""
+    best = top_rows(matches, [F.desc("grade"), "neighbour"], length, by=["original"])
+    in_order = "sort_array(collect_list(struct(position, neighbour, similarity)))"
+    return best.groupBy("original").agg(*named(short_list=in_order))
+
+
 def nearest_neighbours(
     points: DataFrame, count: int, reach: float = 1.0, cell_size: int = CELL_SIZE
 ) -> DataFrame:
@@ -110,11 +117,10 @@ def nearest_neighbours(
         partial(_best_in_cell, count=wanted),
         "original string, neighbour string, similarity double, grade double",
     )
-
-    closest_first = [F.desc("grade"), "neighbour"]
-    answers = top_rows(matches, closest_first, wanted, by=["original"]).drop("position")
     originals = project(candidates.where("position = 1"), "vector", original="id")
-    copies = salted_lookup(points, originals, "vector", spread_by="id").drop("vector")
-    shared = salted_lookup(checkpoint(copies), answers, "original", spread_by="id")
-    others = shared.where("neighbour != id")
-    return top_rows(others, closest_first, count, by=["id"]).select(*NEIGHBOUR_COLUMNS)
+    answers = _short_lists(matches, wanted).join(originals, "original")
+    others = f"slice(filter(short_list, entry -> entry.neighbour != id), 1, {count})"
+    shared = salted_lookup(points, answers, "vector", spread_by="id")
+    return shared.selectExpr("id", f"posexplode({others})").selectExpr(
+        "id", "pos + 1 AS position", "col.neighbour", "col.similarity"
+    )
