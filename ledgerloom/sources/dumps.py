@@ -21,9 +21,11 @@ _QUOTED = r"'(?:[^'\\]++|\\.|'')*+'"
 _VALUE = rf"(?:{_QUOTED}|[^ \t\r\n,()';]++)"
 _TUPLE = rf"\({_GAP}{_VALUE}{_GAP}(?:,{_GAP}{_VALUE}{_GAP})*+\)"
 _BRACKETED = rf"\((?:[^')]++|{_QUOTED})*+\)"
-_COLUMN_NAME = r"[^`, \t\r\n](?:[^`,]*[^`, \t\r\n])?"
+_NAME = r"(?:`[^`,'()]++`|[^ \t\r\n`,'()]++)"
+_NAMES = f"{_GAP}{_NAME}{_GAP}(?:,{_GAP}{_NAME}{_GAP})*+"
+_BARE_NAME = r"[^`, \t\r\n](?:[^`,]*[^`, \t\r\n])?"
 _UP_TO_SEMICOLON = f"INSERT INTO(?:[^';]++|{_QUOTED})*+"
-_HEAD = rf"^INSERT INTO\b{_GAP}`?(\w++)`?{_GAP}(?:\(([^()']++)\))?{_GAP}(?i:VALUES)"
+_HEAD = rf"^INSERT INTO\b{_GAP}(?=\w|`\w++`)`?(\w++)`?{_GAP}(?:\(({_NAMES})\))?{_GAP}(?i:VALUES)"
 _WELL_FORMED = rf"(?s){_HEAD}{_GAP}{_TUPLE}(?:{_GAP},{_GAP}{_TUPLE})*+{_GAP};\z"
 
 STATEMENT_COLUMNS = {"table_name": "string", "source_id": "bigint", "statement": "string"}
@@ -115,7 +117,7 @@ def find_statements(dumps: DataFrame) -> DataFrame:
         F.expr("index + 1 AS statement_no"),
         table_name.alias("table_name"),
         "fault",
-        _all_matches(column_list, _COLUMN_NAME).alias("column_names"),
+        _all_matches(column_list, _BARE_NAME).alias("column_names"),
         F.when(F.isnull("fault"), tuples).alias("tuples"),
     )
 

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # With these options quotes, backslashes, padding and line breaks survive writing and reading back.
-_CSV = {"header": True, "quote": '"', "escape": '"'}
+_CSV = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 READ_OPTIONS = {"csv": _CSV | {"multiLine": True}}
 WRITE_OPTIONS = {
     "csv": _CSV

@@ -15,13 +15,15 @@ from tests.dump_scanner import read_dump
 
 # Texts and dumps that are deliberately troublesome or broken, made up for these tests.
 HARD_TEXTS = ('say "hi", ok', "back\\slash\\", "\\\"'", " padded\t", "a\nb\r\nc\rd", "#₹𝄞", "); --")
+HARD_TEXTS += ('"\0', "\0\n")
 HARD_DUMP = r"""-- don't mind this apostrophe
 INSERT INTO `prosandcons` (`cons`, id , `extra`) values ('it''s \'x\' \\ \n', 1, TRUE) ,
     ( '' ,2,nUlL);
 INSERT INTO prosandcons VALUES(3,'INSERT INTO analysis VALUES (1);','NULL','a''b');
 INSERT INTO other VALUES (1); insert into analysis VALUES (1);
 INSERT INTO analysis VALUES (1, 'open'; INSERT INTO analysis VALUES (1) (2);
-INSERT INTO analysis (1); INSERT INTO analysis VALUES (-1.50e3);
+INSERT INTO analysis (1); INSERT INTO analysis (id,) VALUES (1);
+INSERT INTO analysis VALUES (-1.50e3);
 INSERT INTO analysis VALUES (1, 'cut off); INSERT INTO analysis VALUES (9);"""
 
 
@@ -40,7 +42,7 @@ def test_broken_statements_are_skipped_and_cells_are_matched_by_name(spark, stor
         ("3", "INSERT INTO analysis VALUES (1);", "NULL", "a'b"),
     ]
     report = store.last_report("sql_dump_extract")
-    assert report["skipped_statements"] == {"malformed": 3, "other_table": 1, "unterminated": 1}
+    assert report["skipped_statements"] == {"malformed": 4, "other_table": 1, "unterminated": 1}
     assert report["rows"] == dict.fromkeys(EXPORT_NAMES, 0) | {"prosandcons": 3, "analysis": 1}
 
 
