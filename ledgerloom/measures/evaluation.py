@@ -21,7 +21,7 @@ from ledgerloom.measures.definitions import (
     STATEMENT_TOTALS,
 )
 from ledgerloom.operators.frames import union_all, with_totals
-from ledgerloom.scoring.health import score_companies
+from ledgerloom.scoring.health import history_or_runs
 from ledgerloom.warehouse.market import Market
 
 ALL = "(all)"
@@ -107,7 +107,7 @@ def evaluate(
         Measures of tables without periods, such as `avg_roe`, are the same in all periods.
     companies, periods: filters on those two kinds of attributes.
     total_over: a text attribute of companies in `by`, for which `(all)` rows are added.
-    scores: the score history. Without it, the market is scored if a measure calls for it.
+    scores: a score history to use instead of the market's own.
     """
     known = MEASURES | COMPANY_COUNT
     if not measures or not set(measures) <= known.keys():
@@ -128,10 +128,12 @@ def evaluate(
         figures = market.analysis.join(members, "symbol")
         timeless.append(figures.groupBy(*company_keys).agg(*named(**GROWTH_TOTALS)))
     if SCORE in tables:
-        history = score_companies(market) if scores is None else scores
+        history = history_or_runs(market) if scores is None else scores
         timeless.append(_newest_run_totals(history.join(members, "symbol"), company_keys))
 
-    statements = tables - {COMPANY, GROWTH, SCORE} or ({PROFIT} if period_keys else set())
+    statements = tables - {COMPANY, GROWTH, SCORE}
+    if period_keys and not statements:
+        statements = {PROFIT}  # Some statement has to say which periods there are.
     if not statements:
         totals = _side_by_side(timeless, company_keys)
     else:

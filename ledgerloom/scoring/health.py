@@ -10,7 +10,7 @@ from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.scoring.dimensions import ONE_RUN, RUN_KEY, Runs, all_figures, score
 from ledgerloom.session import checkpoint, run_together
 from ledgerloom.sources.store import Store
-from ledgerloom.warehouse.market import Market, StoredMarket
+from ledgerloom.warehouse.market import Market
 from ledgerloom.warehouse.model import FACT_SCORES
 
 # Each dimension's weight in the overall score.
@@ -98,9 +98,14 @@ def latest_scores(history: DataFrame) -> DataFrame:
 
 def current_scores(market: Market) -> DataFrame:
     """The scores to show: the newest stored ones if there are any, else computed on the spot."""
-    if isinstance(market, StoredMarket) and market.store.table(FACT_SCORES).count():
-        return latest_scores(market.store.read(FACT_SCORES))
-    return checkpoint(score_companies(market))
+    history = market.score_history
+    return checkpoint(score_companies(market)) if history is None else latest_scores(history)
+
+
+def history_or_runs(market: Market, runs: Runs = ONE_RUN) -> DataFrame:
+    """The stored score history or, if there is none, the given runs computed on the spot."""
+    history = market.score_history
+    return score_companies(market, runs) if history is None else history
 
 
 def best_scores(history: DataFrame) -> DataFrame:

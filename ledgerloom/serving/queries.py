@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.frames import union_all
 from ledgerloom.schemas import SECTOR_MAP
 from ledgerloom.scoring.dimensions import year_end_runs
-from ledgerloom.scoring.health import best_scores, current_scores, score_companies
+from ledgerloom.scoring.health import best_scores, current_scores, history_or_runs
 from ledgerloom.scoring.insights import insights_from_scores
 from ledgerloom.serving import dashboards, directory, documents, scoreboards
 from ledgerloom.session import checkpoint, run_together
@@ -92,9 +92,9 @@ def leaderboard(
 def best_ever_leaderboard(
     spark: SparkSession, data_dir: str, top: int = 20, sector: str | None = None
 ) -> DataFrame:
-    """The companies with the highest score at any of the last five fiscal year ends."""
+    """The companies with the highest score in any stored run, or else at five year ends."""
     market = open_market(spark, data_dir)
-    records = best_scores(score_companies(market, year_end_runs()))
+    records = best_scores(history_or_runs(market, year_end_runs()))
     return scoreboards.leaders(scoreboards.with_company(records, market.directory), top, sector)
 
 

@@ -18,7 +18,13 @@ from ledgerloom.warehouse.cleaning import (
     company_directory,
 )
 from ledgerloom.warehouse.dimensions import listed_companies
-from ledgerloom.warehouse.model import DIM_COMPANY, FACT_ANALYSIS, FACT_NAMES, FACT_PROS_CONS
+from ledgerloom.warehouse.model import (
+    DIM_COMPANY,
+    FACT_ANALYSIS,
+    FACT_NAMES,
+    FACT_PROS_CONS,
+    FACT_SCORES,
+)
 
 
 class Market(ABC):
@@ -72,6 +78,11 @@ class Market(ABC):
     def sectors(self) -> DataFrame:
         return self.directory.select("symbol", "sector")
 
+    @property
+    def score_history(self) -> DataFrame | None:
+        """All stored scoring runs, or None if the market has never been scored."""
+        return None
+
 
 class CleanMarket(Market):
     """The market as clean rows describe it before any load, so with unlisted symbols too."""
@@ -127,6 +138,11 @@ class StoredMarket(Market):
     def remarks(self) -> DataFrame:
         return self.store.table(FACT_PROS_CONS).read([facts.HAND_WRITTEN])
 
+    @property
+    def score_history(self) -> DataFrame | None:
+        history = self.store.table(FACT_SCORES)
+        return history.read() if history.count() else None
+
     def current(self, statement: Export) -> DataFrame:
         export_names = {stored: name for name, stored in FACT_NAMES.items()}
         return facts.read_statement_facts(self.store, statement).withColumnsRenamed(export_names)

@@ -36,6 +36,10 @@ def test_a_score_reads_only_its_columns_and_shuffles_each_key_once(plan_of):
     assert shuffle_keys(plan) == ["symbol", "symbol", "symbol, year_label"]
 
 
+def test_joining_two_statements_by_period_adds_no_shuffle(plan_of):
+    assert shuffle_keys(plan_of("debt_journey")) == ["symbol"] * 2 + ["symbol, year_label"] * 2
+
+
 @pytest.mark.parametrize("name", ["data_coverage", "stock_returns", "cagr_period_pivot"])
 def test_copies_are_reduced_before_the_first_shuffle(plan_of, name):
     plan = plan_of(name)
