@@ -1,68 +1,82 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated contraction, after Lulli et al. (2017).
 
-from collections.abc import Iterable
+Each task merges the edges that it holds into pieces and elects a centre for each. A node that lies
+in several pieces links their centres, and these links are the next, smaller graph. Centres are
+elected in a fresh random order each time, so even a long chain shrinks by a constant factor.
+"""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import each_of, named, project
-from ledgerloom.operators.frames import small_frame
+from ledgerloom.functions.sql import derive, named, project
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.session import checkpoint
 
-# A graph with at most this many edges takes a few megabytes, and is finished without Spark.
-SMALL_GRAPH = 100_000
-
-_LABEL_COLUMNS = {"node": "string", "component": "string"}
-
-
-def _small_components(edges: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
-    parent = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    for ends in edges:
-        low, high = sorted(map(root, ends))
-        parent[high] = low
-    return [(node, root(node)) for node in parent]
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a != b").selectExpr("least(a, b)", "greatest(a, b)").toDF("a", "b")
-    return checkpoint(ordered.distinct())
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's choice among itself and its neighbours: the first in a random order."""
-    links = edges.selectExpr(each_of({"node": x, "other": y} for x in "ab" for y in "ab"))
-    choice = named(component=f"min_by(other, struct(xxhash64(other, {seed}), other))")
-    return checkpoint(links.groupBy("node").agg(*choice))
-
-
-def relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components. A node without a label stays."""
-    joined = rows.join(labels.toDF(column, "_label"), column, "left")
-    kept = [name for name in rows.columns if name != column]
-    return project(joined, *kept, **{column: f"coalesce(_label, {column})"})
-
-
-def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
-    """Label each `node` that has an edge (`a`, `b`) to another with the smallest in its component.
-
-    Each contraction shrinks the graph by a constant factor on average, however long its chains are.
-    """
-    edges = _simple(edges)
-    contractions = []
-    while edges.count() > small_graph:
-        leaders = _leaders(edges, seed=len(contractions))
-        contractions.append(leaders)
-        edges = _simple(relabelled(relabelled(edges, "a", leaders), "b", leaders))
-    labels = small_frame(edges.sparkSession, _small_components(edges.collect()), _LABEL_COLUMNS)
-    if not contractions:
-        return labels
-    for leaders in reversed(contractions):
-        labels = checkpoint(relabelled(leaders, "component", labels))
+# A task merges this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 64
+
+
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the groups at the ends of some edges; a node's label is its group's lowest index."""
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        labels = labels.copy()
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(labels, shortcut := labels[labels]):
+            labels = shortcut
+    return labels
+
+
+def _elect_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for held in batched(batches, _BATCHES_AT_ONCE):
+        edges = pa.concat_batches(held)
+        ends = pa.concat_arrays([edges["a"], edges["b"]])
+        order = np.argsort(np.concatenate([edges["a_draw"], edges["b_draw"]]))
+        coded = ends.take(order).dictionary_encode()
+        codes = np.empty(len(ends), dtype=int)
+        codes[order] = coded.indices
+        nodes = coded.dictionary
+        labels = merge_labels(np.arange(len(nodes)), *codes.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "centre": nodes.take(labels)})
+
+
+def _centres(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's `centres`: at most one for each load of edges, however many edges it has."""
+    kind = dict(edges.dtypes)["a"]
+    # Rebalancing brings the edges of a node together, but splits those of a very large hub.
+    drawn = derive(
+        edges.hint("rebalance", "b"), a_draw=f"xxhash64(a, {seed})", b_draw=f"xxhash64(b, {seed})"
+    )
+    elected = drawn.mapInArrow(_elect_centres, f"node {kind}, centre {kind}")
+    centres = named(centres="sort_array(collect_set(centre))")
+    return checkpoint(elected.groupBy("node").agg(*centres))
+
+
+def _followed(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The labels after two contractions. A centre that had no edge left stays as it is."""
+    joined = salted_lookup(earlier, later.toDF("component", "merged"), "component", "node", "left")
+    return checkpoint(project(joined, "node", component="coalesce(merged, component)"))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Label each `node` that has an edge (`a`, `b`) to another with one node of its `component`."""
+    edges, contractions = edges.select("a", "b").where("a != b"), []
+    while not contractions or not edges.isEmpty():
+        centres = _centres(edges, seed=len(contractions))
+        contractions.append(project(centres, "node", component="centres[0]"))
+        edges = project(centres, a="explode(centres)", b="centres[0]").where("a != b")
+    labels = contractions.pop()
+    for earlier in reversed(contractions):
+        labels = _followed(earlier, labels)
+    return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Like `component_labels`, with the smallest node of each component as its label."""
+    labels = component_labels(edges)
     names = labels.groupBy("component").agg(*named(smallest="min(node)"))
     return project(salted_lookup(labels, names, "component", "node"), "node", component="smallest")

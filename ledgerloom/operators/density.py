@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import derive, named, project
-from ledgerloom.operators.components import connected_components, relabelled
+from ledgerloom.operators.components import component_labels, connected_components
 from ledgerloom.operators.frames import empty_frame, union_all
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.ranking import number_rows
@@ -110,14 +110,21 @@ def _first_contacts(points: DataFrame, tree: CellTree, radius: float) -> DataFra
     return _contacts(points, send(travellers, plan), radius)
 
 
+def _with_component(nodes: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Add the `component` of each of some distinct nodes; one without edges is its own."""
+    labelled = nodes.join(components.toDF(column, "component"), column, "left")
+    return checkpoint(derive(labelled, component=f"coalesce(component, {column})"))
+
+
 def _missing_links(
     settled: DataFrame, components: DataFrame, tree: CellTree, radius: float
 ) -> DataFrame:
     """Edges between the components so far whose settled points touch."""
     fragments = settled.groupBy("fragment").agg(*named(n="count(*)"))
-    fragments = relabelled(derive(fragments, component="fragment"), "component", components)
+    fragments = _with_component(fragments, "fragment", components)
     sizes = fragments.groupBy("component").agg(*named(size="sum(n)"))
-    ranks = fragments.join(number_rows(sizes, ["size", "component"]), "component")
+    by_size = number_rows(sizes, ["size", "component"])
+    ranks = salted_lookup(fragments, by_size, "component", spread_by="fragment")
     ranked = settled.join(ranks.select("fragment", "component", "position"), "fragment")
     ranked = checkpoint(derive(ranked, fragment="component"))
 
@@ -147,13 +154,14 @@ def _fragment_roles(points: DataFrame, tree: CellTree, radius: float, min_points
         union_all([project(points.where("scout"), a="fragment"), crowded.select("a")]).distinct()
     )
     to_core = contacts.join(cores.toDF("b"), "b", "left_semi").select("a", "b")
-    links = connected_components(to_core.join(cores, "a", "left_semi"))
+    links = component_labels(to_core.join(cores, "a", "left_semi"))
     missing = _missing_links(points.where("settled"), links, tree, radius)
     components = connected_components(union_all([links.toDF("a", "b"), missing]))
 
-    members = relabelled(project(cores, b="a", component="a"), "component", components)
+    members = _with_component(cores.toDF("b"), "b", components)
     numbers = number_rows(members.select("component").distinct(), ["component"])
-    clusters = checkpoint(project(members.join(numbers, "component"), "b", cluster="position - 1"))
+    numbered = salted_lookup(members, numbers, "component", spread_by="b")
+    clusters = checkpoint(project(numbered, "b", cluster="position - 1"))
     borders = to_core.join(cores, "a", "left_anti").join(clusters, "b").groupBy("a").min("cluster")
     return union_all(
         [

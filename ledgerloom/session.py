@@ -1,5 +1,6 @@
 """The Spark session, the folder that the cluster shares, and running jobs side by side."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,7 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ROWS_PER_TASK = 500_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -65,14 +67,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession, rows: float = 0) -> int:
     """How many tasks to use for work that is heavy on CPU rather than on bytes.
 
     Adaptive execution sizes partitions by bytes alone and would merge such work into few tasks.
+    The cores and the session's shuffle partitions are a floor; more `rows` get more tasks.
     """
-    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(shuffle_partitions, 2 * cores))
+    floor = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return max(floor, math.ceil(rows / ROWS_PER_TASK))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

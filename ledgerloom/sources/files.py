@@ -37,6 +37,11 @@ class Location:
         file_system, path = self._resolve()
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def remove_at_exit(self) -> None:
+        """Have a scratch folder that this application made removed when the application ends."""
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)

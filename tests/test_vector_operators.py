@@ -59,14 +59,17 @@ def test_a_shorter_reach_still_finds_nearly_all_neighbours(spark):
     assert np.mean([(row.id, row.neighbour) in exact for row in found]) > 0.95
 
 
-@pytest.mark.parametrize("small_graph", [0, 40, 10_000])
-def test_components_of_a_long_chain_and_a_star(spark, small_graph):
+@pytest.mark.parametrize("tasks", [1, 3, 16])
+def test_components_of_a_long_chain_and_a_star(spark, tasks):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
     chain = brute_force.ids(120)
     edges = [*zip(chain, chain[1:]), *(("star", f"ray{n}") for n in range(60)), ("loop", "loop")]
     graph = small_frame(spark, edges + edges[:5], {"a": "string", "b": "string"})
     expected = dict.fromkeys(chain, chain[0]) | {"star": "ray0"}
     expected |= {f"ray{n}": "ray0" for n in range(60)}
-    assert sorted(connected_components(graph, small_graph).collect()) == sorted(expected.items())
+    assert sorted(connected_components(graph).collect()) == sorted(expected.items())
 
 
 DENSITY_CASES = {
