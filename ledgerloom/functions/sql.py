@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as named columns, for `select` and `agg`."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
@@ -15,7 +20,7 @@ def named(**expressions: str) -> list[Column]:
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add columns, or replace them where they stand."""
     kept = [
-        f"{expressions.pop(name)} AS `{name}`" if name in expressions else f"`{name}`"
+        f"{expressions.pop(name)} AS {quoted(name)}" if name in expressions else quoted(name)
         for name in rows.columns
     ]
     return project(rows, *kept, **expressions)
@@ -23,7 +28,8 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
 
 def project(rows: DataFrame, /, *kept: str, **expressions: str) -> DataFrame:
     """Select the `kept` columns, followed by the named expressions."""
-    return rows.selectExpr(*kept, *(f"{sql} AS `{name}`" for name, sql in expressions.items()))
+    added = (f"{sql} AS {quoted(name)}" for name, sql in expressions.items())
+    return rows.selectExpr(*kept, *added)
 
 
 def literal(value: str | float | date | None) -> str:
