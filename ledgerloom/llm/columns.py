@@ -4,7 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import literal, project
+from ledgerloom.functions.sql import literal, project, quoted
 
 _GIVEN = "_given_"
 
@@ -12,18 +12,14 @@ _GIVEN = "_given_"
 DOCUMENT_KEY = {"id_hash": "xxhash64(doc_id)", "text_hash": "xxhash64(text)"}
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def given(name: str) -> str:
     """SQL for a column that was set aside."""
-    return _quoted(_GIVEN + name)
+    return quoted(_GIVEN + name)
 
 
 def set_aside(rows: DataFrame, /, **inputs: str) -> DataFrame:
     """The named expressions, with all columns of `rows` moved out of their way until `restore`."""
-    moved = (f"{_quoted(name)} AS {given(name)}" for name in rows.columns)
+    moved = (f"{quoted(name)} AS {given(name)}" for name in rows.columns)
     return project(rows, *moved, **inputs)
 
 
@@ -33,7 +29,7 @@ def restore(rows: DataFrame, /, **outputs: str) -> DataFrame:
     columns = [
         f"{outputs.pop(name.lower())} AS {name.lower()}"
         if name.lower() in outputs
-        else f"{given(name)} AS {_quoted(name)}"
+        else f"{given(name)} AS {quoted(name)}"
         for name in names
     ]
     return project(rows, *columns, **outputs)

@@ -4,12 +4,13 @@ The kernel of two sentences is the sum of the subsequence kernel over their pair
 words as landmarks, a sentence's margin is therefore a bias plus one score for each of its words.
 
 Labels are given for whole texts, which may be single sentences. Every sentence of a clean text is
-clean. Of a toxic text only some are toxic: those are taken to be the ones with a witness, a word
-whose beginning is common in toxic texts and all but absent from clean ones.
+clean; the toxic sentences of a toxic text are those with one of the `witnesses`. Witnesses with an
+inserted letter are added as toxic sentences of one word.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,12 @@ import pyarrow.compute as pc
 
 from ledgerloom.llm.sentences import Sentences
 from ledgerloom.llm.string_kernel import Landmarks
+from ledgerloom.llm.witnesses import find_witnesses
 from ledgerloom.llm.words import places
 
-_STEM_LENGTHS = (4, 5, 6, 7, 8, 64)
-# A stem must be this many times as common in toxic texts as in clean ones.
-_MIN_LIFT = 20
+# Fixed, so that a sentence that is like no landmark lies on the clean margin.
+_BIAS = -1.0
+_DISGUISES = 6
 _HARD_NEGATIVE_PASSES = 3
 _SENTENCES_PER_PASS = 3000
 _SVM_COST, _CALIBRATION_COST = 10.0, 10.0
@@ -29,27 +31,31 @@ _SVM_COST, _CALIBRATION_COST = 10.0, 10.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine's `weights` of the `landmarks` and its `bias`, and a logistic `calibration`."""
+    """The machine's `weights` of the `landmarks`, and a logistic `calibration` of its evidence."""
 
     landmarks: Landmarks
     weights: np.ndarray
-    bias: float
     calibration: np.ndarray
 
     @classmethod
     def constant(cls, probability: float) -> "ToxicityModel":
         """A model that gives every text the same score."""
         odds = np.log(probability / (1 - probability))
-        return cls(Landmarks(pa.array(["a"])), np.zeros(1), -1.0, np.array([0, 0, odds]))
+        return cls(Landmarks(pa.array(["a"])), np.zeros(1), np.array([0, odds]))
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         return self.landmarks.weighted_sums(words, self.weights)
 
     def evidence(self, sentences: Sentences, word_scores: np.ndarray) -> np.ndarray:
-        """Per text: about how many of its sentences are toxic, how many it has, and a constant."""
-        toxic = np.square(((sentences.sums(word_scores) + self.bias + 1) / 2).clip(0, 1))
-        count = np.add.reduceat(toxic, sentences.first_sentences)
-        return np.column_stack([np.sqrt(count), np.log(sentences.per_text), np.ones(len(count))])
+        """Per text, a constant and a measure of how many of its sentences are toxic.
+
+        A sentence counts from 0 on the clean margin to 1 on the toxic one. A long text has more
+        chances of a false alarm, so it needs slightly more.
+        """
+        margins = sentences.sums(word_scores) + _BIAS
+        toxic = np.add.reduceat(((margins + 1) / 2).clip(0, 1) ** 2, sentences.first_sentences)
+        strength = np.sqrt(toxic / np.log2(2 + sentences.per_text))
+        return np.column_stack([strength, np.ones(len(toxic))])
 
     def probabilities(self, sentences: Sentences, word_scores: np.ndarray) -> np.ndarray:
         return _logistic(self.evidence(sentences, word_scores) @ self.calibration)
@@ -69,16 +75,19 @@ def _log_loss(margins: np.ndarray) -> tuple[np.ndarray, ...]:
     return np.logaddexp(0, -margins), -wrong, wrong * (1 - wrong)
 
 
-def _minimise(features: np.ndarray, labels: np.ndarray, loss: Callable, cost: float) -> np.ndarray:
+def _minimise(
+    features: np.ndarray, labels: np.ndarray, loss: Callable, cost: float, bias: float = 0.0
+) -> np.ndarray:
     """Newton's method on |w|^2 / 2 + cost * loss; `loss` gives values, slopes and curvatures."""
-    signed = features * np.where(labels, 1, -1)[:, None]
+    signs = np.where(labels, 1, -1)
+    signed = features * signs[:, None]
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + cost * loss(signed @ weights)[0].sum()
+        return weights @ weights / 2 + cost * loss(signed @ weights + bias * signs)[0].sum()
 
     weights = np.zeros(features.shape[1])
     while True:
-        _, slopes, curvatures = loss(signed @ weights)
+        _, slopes, curvatures = loss(signed @ weights + bias * signs)
         active = signed[curvatures > 0] * np.sqrt(curvatures[curvatures > 0, None])
         hessian = np.eye(len(weights)) + cost * active.T @ active
         step = np.linalg.solve(hessian, weights + cost * slopes @ signed)
@@ -88,37 +97,15 @@ def _minimise(features: np.ndarray, labels: np.ndarray, loss: Callable, cost: fl
         weights = best
 
 
-def _witnesses(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
-    """Which words are witnesses: those of a few stems that together explain the toxic texts.
+def _disguised(words: pa.Array, random: np.random.Generator) -> pa.Array:
+    """Copies with one letter inserted, of the words that are long enough to survive that."""
 
-    Stems are chosen greedily, and a text counts less for each stem that has explained it already.
-    """
-    text_of_word = np.repeat(places(sentences.per_text)[0], sentences.lengths)
-    count = len(sentences.distinct)
-    text, word = np.divmod(np.unique(text_of_word * count + sentences.codes), count)
-    ended = pc.binary_join_element_wise(sentences.distinct, "$", "")
-    stems = pa.concat_arrays([pc.utf8_slice_codeunits(ended, 0, n) for n in _STEM_LENGTHS])
-    stems = np.asarray(stems.dictionary_encode().indices, np.int64).reshape(-1, count)
-
-    total, is_toxic = stems.max() + 1, labels[text]
-    in_clean = np.bincount(word[~is_toxic], minlength=count)
-    in_clean = np.max([np.bincount(row, in_clean, total) for row in stems], axis=0)
-    text, stem = np.divmod(np.unique(text[is_toxic] * total + stems[:, word[is_toxic]]), total)
-    in_toxic = np.bincount(stem, minlength=total)
-    expected = in_clean * labels.sum() / (~labels).sum()
-    telling = (in_toxic >= _MIN_LIFT * expected) & (in_toxic > 2 * in_clean)
-    text, stem = text[telling[stem]], stem[telling[stem]]
-
-    chosen, unexplained = [], np.ones(len(labels))
-    while len(stem):
-        gains = np.bincount(stem, unexplained[text])
-        if chosen and gains.max() <= 1:
-            break
-        chosen.append(gains.argmax())
-        unexplained[text[stem == chosen[-1]]] /= 4
-        promising = (gains[stem] > 1) & (stem != chosen[-1])
-        text, stem = text[promising], stem[promising]
-    return np.isin(stems, chosen).any(axis=0) & np.asarray(pc.not_equal(sentences.distinct, ""))
+    def disguise(word: str) -> str:
+        cut = random.integers(1, len(word))
+        return word[:cut] + random.choice(list(ascii_lowercase)) + word[cut:]
+
+    copies = [disguise(word) for word in words.to_pylist() * _DISGUISES if len(word) > 4]
+    return pa.array(copies, pa.string())
 
 
 def _highest(values: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray:
@@ -127,9 +114,9 @@ def _highest(values: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray
 
 
 def _fit_machine(
-    sentences: Sentences, rows: np.ndarray, labels: np.ndarray, landmarks: Landmarks
+    sentences: Sentences, rows: np.ndarray, toxic: np.ndarray, extra: pa.Array, landmarks: Landmarks
 ) -> ToxicityModel:
-    """Train on some of the sentences, with a linear solver over their Nyström features."""
+    """Train on some `rows` of the sentences and `extra` toxic words, over Nyström features."""
     row, place = places(sentences.lengths[rows])
     used, codes = np.unique(sentences.codes[sentences.first_words[rows][row] + place], False, True)
     by_word = landmarks.kernel(sentences.distinct.take(used))
@@ -137,9 +124,10 @@ def _fit_machine(
     for at in range(place.max() + 1):
         by_sentence[row[place == at]] += by_word[codes[place == at]]
     whitening = landmarks.whitening()
-    features = np.column_stack([by_sentence @ whitening, np.ones(len(rows))])
-    *weights, bias = _minimise(features, labels, _squared_hinge, _SVM_COST)
-    return ToxicityModel(landmarks, whitening @ weights, bias, np.zeros(3))
+    labels = np.append(toxic[rows], np.ones(len(extra), bool))
+    features = np.vstack([by_sentence, landmarks.kernel(extra)]) @ whitening
+    weights = _minimise(features, labels, _squared_hinge, _SVM_COST, _BIAS)
+    return ToxicityModel(landmarks, whitening @ weights, np.zeros(2))
 
 
 def fit_model(sentences: Sentences, labels: np.ndarray, max_landmarks: int) -> ToxicityModel:
@@ -148,7 +136,7 @@ def fit_model(sentences: Sentences, labels: np.ndarray, max_landmarks: int) -> T
     Up to half of the landmarks are the most frequent witnesses. The others, like the clean sentences
     to train on, are added in a few passes from where the machine so far is most wrong.
     """
-    witness = _witnesses(sentences, labels)
+    witness = find_witnesses(sentences, labels)
     if not witness.any():
         return ToxicityModel.constant(labels.mean())
     clean = ~np.repeat(labels, sentences.per_text)
@@ -157,13 +145,15 @@ def fit_model(sentences: Sentences, labels: np.ndarray, max_landmarks: int) -> T
     harmless[sentences.codes[np.repeat(clean, sentences.lengths)]] = True
     harmless &= ~witness & np.asarray(pc.not_equal(sentences.distinct, ""))
 
-    draws = np.random.default_rng(0).random(len(clean))
+    random = np.random.default_rng(0)
+    draws = random.random(len(clean))
     rows = np.union1d(*(_highest(draws, kind, _SENTENCES_PER_PASS) for kind in (toxic, clean)))
     marks = _highest(np.bincount(sentences.codes), witness, max(max_landmarks // 2, 1))
+    disguised = _disguised(sentences.distinct.take(marks), random)
     per_pass = (max_landmarks - len(marks)) // _HARD_NEGATIVE_PASSES
     for _ in range(_HARD_NEGATIVE_PASSES + 1):
         landmarks = Landmarks(sentences.distinct.take(marks))
-        model = _fit_machine(sentences, rows, toxic[rows], landmarks)
+        model = _fit_machine(sentences, rows, toxic, disguised, landmarks)
         scores = model.word_scores(sentences.distinct)
         harmless[marks] = False
         marks = np.append(marks, _highest(scores, harmless, per_pass))

@@ -12,8 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.llm.words import places
-
 DECAY = 0.7
 POWER = 4
 # Subsequences that skip more characters than this would weigh little, and are not formed.
@@ -21,7 +19,7 @@ MAX_SKIPPED = 4
 
 _ORDER = 3
 _CODE_POINT_BITS = 21
-_SUBSEQUENCES_AT_ONCE = 1 << 17
+_SUBSEQUENCES_AT_ONCE = 1 << 14
 _STEPS = np.array([(0, *rest) for rest in combinations(range(1, _ORDER + MAX_SKIPPED), _ORDER - 1)])
 
 
@@ -67,10 +65,10 @@ class Landmarks:
         for lot, rows, codes, weights in _features(words):
             entries = self._codes.searchsorted(codes).clip(max=len(self._codes) - 1)
             shared = np.flatnonzero(self._codes[entries] == codes)
-            match, place = places(self._sizes[entries[shared]])
-            postings = self._firsts[entries[shared]][match] + place
-            cells = (rows[shared] * count)[match] + self._owners[postings]
-            products = weights[shared][match] * self._weights[postings]
+            firsts, sizes = self._firsts[entries[shared]], self._sizes[entries[shared]]
+            postings = (firsts - sizes.cumsum() + sizes).repeat(sizes) + np.arange(sizes.sum())
+            cells = (rows[shared] * count).repeat(sizes) + self._owners.take(postings)
+            products = weights[shared].repeat(sizes) * self._weights.take(postings)
             cosines = np.bincount(cells, products, len(lot) * count).astype(np.float32)
             yield lot, (np.square(cosines) ** (POWER // 2)).reshape(len(lot), count)
 
