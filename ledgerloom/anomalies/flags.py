@@ -57,7 +57,7 @@ def export_flags(store: Store, market: Market, run_date: date) -> None:
         stamped(unusual_periods(market), Z_SCORE, run_date),
         stamped(whole_company, ISOLATION_FOREST, run_date),
     ]
-    store.table(FLAG_EXPORT).replace(union_all(flags))
+    store.plain_folder(FLAG_EXPORT).replace(union_all(flags))
 
 
 def load_flags(store: Store, market: Market) -> None:

@@ -46,6 +46,11 @@ def _join_on_peer(peers: DataFrame, companies: DataFrame) -> DataFrame:
     return salted_lookup(peers, companies, "peer_symbol", spread_by="symbol")
 
 
+def export_peers(store: Store, market: Market) -> None:
+    """Write the peers of all symbols, listed or not, as one CSV folder."""
+    store.plain_folder(PEER_EXPORT).replace(find_peers(market))
+
+
 def load_peers(store: Store, market: Market, run_date: date) -> None:
     """Replace the stored peers by the exported ones between listed companies, ranks unchanged."""
 

@@ -39,7 +39,7 @@ def peer_mapping_load(
 ) -> DataFrame:
     """Export the peers as CSV, load them into the warehouse, and serve them with their names."""
     store, market = Store(spark, store_dir), open_market(spark, data_dir)
-    store.table(peers.PEER_EXPORT).replace(peers.find_peers(market))
+    peers.export_peers(store, market)
     peers.load_peers(store, market, run_date)
     return peers.with_peer_details(store.read(FACT_PEER_MAPPING), market.directory)
 

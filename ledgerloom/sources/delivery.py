@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.frames import empty_frame
 from ledgerloom.schemas import Export, Feed, ddl
 from ledgerloom.sources.files import Location
-from ledgerloom.sources.raw import raw_table, read_raw_csv
-from ledgerloom.sources.store import Table
+from ledgerloom.sources.raw import read_raw_csv
 
 
 class Delivery:
@@ -37,8 +36,7 @@ class Delivery:
             raise FileNotFoundError(f"No table {table.name} in {self.folder.path}")
         if path.endswith(".parquet"):
             return self.spark.read.schema(ddl(table.columns)).parquet(path)
-        extracted = Table(Location(self.spark, path), raw_table(table))
-        return read_raw_csv(self.spark, extracted.folders() or [path], table)
+        return read_raw_csv(Location(self.spark, path), table)
 
     def stream(self, table: Export | Feed, files_per_batch: int | None = None) -> DataFrame:
         """The table's Parquet files as a stream, including those that land later."""

@@ -12,19 +12,19 @@ from ledgerloom.operators.ranking import number_rows
 from ledgerloom.schemas import COMPANIES, EXPORT_NAMES, EXPORTS, Export
 from ledgerloom.session import checkpoint, run_together, task_count
 from ledgerloom.sources.delivery import Delivery
-from ledgerloom.sources.raw import with_entry_numbers, write_raw_layer
+from ledgerloom.sources.raw import in_delivery_order, with_entry_numbers, write_raw_layer
 from ledgerloom.sources.store import Store, TableSpec
 
 # Groups repeat possessively: matching is linear and needs no stack, however long a text is.
 _GAP = f"{SPACE}*+"
-_QUOTED = r"'(?:[^'\\]++|\\.|'')*+'"
-_VALUE = rf"(?:{_QUOTED}|[^ \t\r\n,()';]++)"
-_TUPLE = rf"\({_GAP}{_VALUE}{_GAP}(?:,{_GAP}{_VALUE}{_GAP})*+\)"
-_BRACKETED = rf"\((?:[^')]++|{_QUOTED})*+\)"
-_NAME = r"(?:`[^`,'()]++`|[^ \t\r\n`,'()]++)"
+_QUOTED = r"""(?:'(?:[^'\\]++|\\.|'')*+'|"(?:[^"\\]++|\\.|"")*+")"""
+_VALUE = rf"""(?:{_QUOTED}|[^ \t\r\n,()'";]++)"""
+_TUPLE = rf"\({_GAP}(?:{_VALUE}{_GAP}(?:,{_GAP}{_VALUE}{_GAP})*+)?+\)"
+_BRACKETED = rf"""\((?:[^'")]++|{_QUOTED})*+\)"""
+_NAME = r"""(?:`[^`,'"()]++`|"[^`,'"()]++"|[^ \t\r\n`,'"()]++)"""
 _NAMES = f"{_GAP}{_NAME}{_GAP}(?:,{_GAP}{_NAME}{_GAP})*+"
-_BARE_NAME = r"[^`, \t\r\n](?:[^`,]*[^`, \t\r\n])?"
-_UP_TO_SEMICOLON = f"INSERT INTO(?:[^';]++|{_QUOTED})*+"
+_BARE_NAME = r'[^`", \t\r\n](?:[^`",]*[^`", \t\r\n])?'
+_UP_TO_SEMICOLON = f"""INSERT INTO(?:[^'";]++|{_QUOTED})*+"""
 _HEAD = rf"^INSERT INTO\b{_GAP}(?=\w|`\w++`)`?(\w++)`?{_GAP}(?:\(({_NAMES})\))?{_GAP}(?i:VALUES)"
 _WELL_FORMED = rf"(?s){_HEAD}{_GAP}{_TUPLE}(?:{_GAP},{_GAP}{_TUPLE})*+{_GAP};\z"
 
@@ -70,7 +70,7 @@ def export_dump(store: Store, delivery: Delivery) -> DataFrame:
         for export in EXPORTS
         if delivery.has(export)
     }
-    writes = (partial(store.table(dump_table(e)).replace, rows) for e, rows in dumps.items())
+    writes = (partial(store.plain_folder(dump_table(e)).replace, rows) for e, rows in dumps.items())
     counts = run_together(store.spark, writes)
     store.report(
         "sql_dump_export",
@@ -168,7 +168,8 @@ def extract_dumps(store: Store, dumps: DataFrame, numbered: bool = False) -> Dat
             for index, name in enumerate(export.source_columns)
         }
         entry = {export.entry_column: "entry"} if numbered else {}
-        return project(staged.read([export.name]), **(cells | entry))
+        rows = in_delivery_order(staged.read([export.name]), export, "dump_id", "tuple_no")
+        return project(rows, **(cells | entry))
 
     def write_tables() -> dict[str, int]:
         staged.replace(tuples)

@@ -37,6 +37,18 @@ class Location:
         file_system, path = self._resolve()
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def move_to(self, target: "Location") -> None:
+        """Give this folder another name, which must be free."""
+        (file_system, path), (_, new_path) = self._resolve(), target._resolve()
+        file_system.mkdirs(new_path.getParent())
+        if target.exists() or not file_system.rename(path, new_path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+    def remove(self) -> None:
+        """Remove a folder that this application made."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def remove_at_exit(self) -> None:
         """Have a scratch folder that this application made removed when the application ends."""
         file_system, path = self._resolve()

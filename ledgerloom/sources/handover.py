@@ -16,11 +16,11 @@ def load_export(
     If the export is absent or none of its rows is accepted, the stored rows stay: a model run that
     failed must not empty the warehouse.
     """
-    source, table = store.table(export), store.table(target)
+    source, table = store.plain_folder(export).read(), store.table(target)
     before = table.count()
     offered, accepted = run_together(
         store.spark,
-        [source.count, lambda: table.replace(accept(source.read()), unless_empty=True)],
+        [source.count, lambda: table.replace(accept(source), unless_empty=True)],
     )
     store.report(
         target.name,

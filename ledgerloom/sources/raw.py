@@ -3,17 +3,20 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import derive
-from ledgerloom.operators.frames import empty_frame
+from ledgerloom.operators.frames import empty_frame, small_frame
 from ledgerloom.operators.joins import sized_lookup
 from ledgerloom.operators.ranking import number_rows
-from ledgerloom.schemas import Export, ddl, typed
+from ledgerloom.schemas import COMPANIES, Export, ddl, typed
 from ledgerloom.session import run_together
-from ledgerloom.sources.files import READ_OPTIONS
+from ledgerloom.sources.files import READ_OPTIONS, Location
 from ledgerloom.sources.store import Store, TableSpec
 
+# Spark numbers the rows of a task in the lowest 33 bits of their ids.
+_ROWS_PER_TASK = 1 << 33
+
 
 def raw_table(export: Export, numbered: bool = False) -> TableSpec:
     """An export's source columns. If `numbered`, companies are followed by their `row_id`."""
@@ -21,22 +24,35 @@ def raw_table(export: Export, numbered: bool = False) -> TableSpec:
     return TableSpec("raw", export.name, typed("string", *names), file_format="csv")
 
 
-def read_raw_csv(spark: SparkSession, paths: list[str], export: Export) -> DataFrame:
-    """Read CSV by position with a text schema, whatever the header calls the columns.
+def read_raw_csv(source: Location, export: Export) -> DataFrame:
+    """Read a CSV file or folder by position with a text schema, whatever the header says.
 
-    A row without a readable entry number takes its place in the files instead.
+    A row without a readable entry number takes its place instead: by file name, then by position.
+    An absent source has no rows.
     """
-    if not paths:
+    spark, column = source.spark, export.entry_column
+    if not source.exists():
         return empty_frame(spark, export.columns)
     schema = ddl(raw_table(export, numbered=True).columns)
-    rows = spark.read.load(paths, "csv", schema, **READ_OPTIONS["csv"])
-    entry = f"coalesce(try_cast({export.entry_column} AS bigint), monotonically_increasing_id())"
-    return derive(rows, **{export.entry_column: entry})
+    rows = spark.read.load(source.path, "csv", schema, **READ_OPTIONS["csv"])
+    paths = list(enumerate(sorted(rows.inputFiles())))
+    files = small_frame(spark, paths, {"_file": "bigint", "_path": "string"})
+    # Files with quoted line breaks are never split, so one task counts all the rows of a file.
+    row = f"monotonically_increasing_id() % {_ROWS_PER_TASK}"
+    placed = derive(rows, _path="input_file_name()", _row=row)
+    placed = sized_lookup(placed, files, len(paths), "_path", spread_by="_row", how="left")
+    entry = f"coalesce(try_cast({column} AS bigint), _file * {_ROWS_PER_TASK} + _row)"
+    return derive(placed, **{column: entry}).select(rows.columns)
 
 
 def read_raw_layer(store: Store, export: Export) -> DataFrame:
     """An export as it was extracted into a store; no rows if it never was."""
-    return read_raw_csv(store.spark, store.table(raw_table(export)).folders(), export)
+    return read_raw_csv(store.plain_folder(raw_table(export)).folder, export)
+
+
+def in_delivery_order(records: DataFrame, export: Export, *order: str) -> DataFrame:
+    """Sort the companies, whose source columns have no id, so that their files keep the order."""
+    return records.orderBy(*order) if export is COMPANIES else records
 
 
 def write_raw_layer(
@@ -44,7 +60,7 @@ def write_raw_layer(
 ) -> dict[str, int]:
     """Replace the raw folders of the given exports. Returns the rows written per table."""
     writes = (
-        partial(store.table(raw_table(export, numbered)).replace, rows)
+        partial(store.plain_folder(raw_table(export, numbered)).replace, rows)
         for export, rows in tables.items()
     )
     counts = run_together(store.spark, writes)

@@ -3,7 +3,8 @@
 Plain files have no transactions, and overwriting a folder destroys it before the new rows exist.
 So every write goes to a new folder, and a one-file commit then names the folders that make up the
 table. A job that stops at any point leaves the old table or the new one, and readers of the old one
-are not disturbed. Nothing is ever deleted; `Table.unused_folders` tells what may be expired.
+are not disturbed. What earlier runs wrote is never deleted; `Table.unused_folders` tells what may be
+expired. Files for other tools go to a `PlainFolder` instead, which needs no commit to be read.
 """
 
 import logging
@@ -63,17 +64,67 @@ class _Contents(NamedTuple):
         return _Contents(self.slices | added, self.rows + other.rows)
 
 
+def _load(spark: SparkSession, folders: list[str], spec: TableSpec, **options) -> DataFrame:
+    if not folders:
+        return empty_frame(spark, spec.columns)
+    options = READ_OPTIONS.get(spec.file_format, {}) | options
+    return spark.read.load(folders, spec.file_format, ddl(spec.columns), **options)
+
+
+def _save(rows: DataFrame, target: Location, spec: TableSpec) -> int:
+    """Write rows to a new folder and return their number."""
+    counter = Observation()
+    rows.observe(counter, *named(rows="count(*)")).write.save(
+        target.path,
+        spec.file_format,
+        partitionBy="slice" if spec.slice_by else None,
+        **WRITE_OPTIONS.get(spec.file_format, {}),
+    )
+    return counter.get["rows"]
+
+
+class PlainFolder:
+    """A folder that holds nothing but one edition of a result, so that any tool can read it."""
+
+    def __init__(self, root: Location, spec: TableSpec):
+        self.folder = root / spec.layer / spec.name
+        self.spec = spec
+        self._retired = root / "retired" / spec.layer
+
+    def read(self, **options) -> DataFrame:
+        """The rows of the present edition; none if there is none."""
+        folders = [self.folder.path] if self.folder.exists() else []
+        return _load(self.folder.spark, folders, self.spec, **options)
+
+    def replace(self, rows: DataFrame) -> int:
+        """Write a new edition and return its number of rows.
+
+        It takes the place of the old one, which goes to `retired`, only once it is complete.
+        """
+        draft, old = (self._retired / f"{self.spec.name}-{uuid.uuid4().hex}" for _ in range(2))
+        count = _save(conform(rows, self.spec.columns), draft, self.spec)
+        if self.folder.exists():
+            self.folder.move_to(old)
+        draft.move_to(self.folder)
+        return count
+
+
 class Table:
     """A stored table. It may have any number of readers, and one writer at a time."""
 
-    def __init__(self, folder: Location, spec: TableSpec):
+    def __init__(self, folder: Location, spec: TableSpec, written: dict | None = None):
         self.spark = folder.spark
         self.folder = folder
         self.spec = spec
+        self._written = {} if written is None else written
         self._commits = Journal(folder / "_commits")
 
+    def version(self) -> int:
+        """How many changes have been committed."""
+        return self._commits.length()
+
     def exists(self) -> bool:
-        return self._commits.length() > 0
+        return self.version() > 0
 
     def create_if_absent(self) -> None:
         if not self.exists():
@@ -96,13 +147,11 @@ class Table:
 
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, whatever is written later. An absent table has none."""
-        folders = self.folders(slices)
-        if not folders:
-            return empty_frame(self.spark, self.spec.columns)
-        options = READ_OPTIONS.get(self.spec.file_format, {})
-        return self.spark.read.load(
-            folders, self.spec.file_format, ddl(self.spec.columns), **options
-        )
+        return _load(self.spark, self.folders(slices), self.spec)
+
+    def slices(self) -> list[str]:
+        """The values of the slices that have rows."""
+        return sorted(self._contents().slices)
 
     def count(self) -> int:
         """The number of rows, from the last commit and so without reading them."""
@@ -119,7 +168,7 @@ class Table:
         self, rows: DataFrame, slices: Collection[str] | None = None, unless_empty: bool = False
     ) -> int:
         """Put `rows` in the place of the whole table or of some slices. Returns their number."""
-        version = self._commits.length()
+        version = self.version()
         written = self._write(rows, version + 1, one_slice=len(slices or ()) == 1)
         if slices is not None and not written.slices.keys() <= set(slices):
             raise ValueError(f"{self.spec.name}: rows in {sorted(written.slices)}, not in {slices}")
@@ -130,7 +179,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return their number. A slice left in many pieces is rewritten as one."""
-        version = self._commits.length()
+        version = self.version()
         written = self._write(rows, version + 1)
         contents = self._contents().plus(written)
         self._commit(contents, after=version)
@@ -177,18 +226,13 @@ class Table:
         if slice_by and not one_slice:
             # Rebalancing gives each slice few, large files and still splits a slice that is hot.
             rows = rows.hint("rebalance", "slice")
-        counter = Observation()
-        rows.observe(counter, *named(rows="count(*)")).write.save(
-            target.path,
-            self.spec.file_format,
-            partitionBy="slice" if slice_by else None,
-            **WRITE_OPTIONS.get(self.spec.file_format, {}),
-        )
+        count = _save(rows, target, self.spec)
+        self._written[target.path] = self
         if not slice_by:
-            return _Contents({_WHOLE_TABLE: [name]}, counter.get["rows"])
+            return _Contents({_WHOLE_TABLE: [name]}, count)
         parts = [part for part in target.names() if part.startswith("slice=")]
         folders = {unquote(part.removeprefix("slice=")): [f"{name}/{part}"] for part in parts}
-        return _Contents(folders, counter.get["rows"])
+        return _Contents(folders, count)
 
     def _commit(self, contents: _Contents, after: int) -> None:
         self._commits.add({"schema": ddl(self.spec.columns), **contents._asdict()}, after)
@@ -203,18 +247,35 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.root = Location(spark, path or f"{shared_folder(spark)}/store-{uuid.uuid4().hex}")
+        self._written: dict[str, Table] = {}
+
+    def in_session(self, spark: SparkSession) -> "Store":
+        """This very store, for DataFrames of another session such as that of a micro-batch."""
+        twin = Store(spark, self.root.path)
+        twin._written = self._written
+        return twin
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.root / spec.layer / spec.name, spec)
+        return Table(self.root / spec.layer / spec.name, spec, self._written)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
-    def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> Table:
+    def plain_folder(self, spec: TableSpec) -> PlainFolder:
+        return PlainFolder(self.root, spec)
+
+    def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> PlainFolder:
         """Hand a result to people and other tools, in place of its previous edition."""
-        table = self.table(TableSpec("published", name, dict(rows.dtypes), file_format=file_format))
-        table.replace(rows)
-        return table
+        spec = TableSpec("published", name, dict(rows.dtypes), file_format=file_format)
+        self.plain_folder(spec).replace(rows)
+        return self.plain_folder(spec)
+
+    def remove_own_superseded(self) -> None:
+        """Remove the table versions that were both written and superseded through this object."""
+        for table in {table.folder.path: table for table in self._written.values()}.values():
+            for path in self._written.keys() & table.unused_folders():
+                Location(self.spark, path).remove()
+                del self._written[path]
 
     def report(self, name: str, /, **figures) -> None:
         """Log a job's figures and keep them, run after run, under `reports/<name>`."""

@@ -6,7 +6,7 @@ from ledgerloom.functions.cells import present, trimmed
 from ledgerloom.functions.sql import lookup, one_of, project
 from ledgerloom.schemas import COMPANIES, EXPORT_NAMES, EXPORTS, Export
 from ledgerloom.session import run_together
-from ledgerloom.sources.raw import with_entry_numbers, write_raw_layer
+from ledgerloom.sources.raw import in_delivery_order, with_entry_numbers, write_raw_layer
 from ledgerloom.sources.store import Store, TableSpec
 
 HEADER_ROW = 1
@@ -53,7 +53,8 @@ def extract_workbooks(store: Store, sheet_rows: DataFrame, numbered: bool = Fals
     def in_columns(export: Export) -> DataFrame:
         cells = {name: f"cells[{index}]" for index, name in enumerate(export.source_columns)}
         entry = {export.entry_column: "entry"} if numbered else {}
-        return project(staged.read([export.name]), **(cells | entry))
+        rows = in_delivery_order(staged.read([export.name]), export, "workbook_id", "row_no")
+        return project(rows, **(cells | entry))
 
     tables = {export: in_columns(export) for export in EXPORTS if export.name in delivered}
     store.report(

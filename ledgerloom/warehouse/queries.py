@@ -96,8 +96,7 @@ def load_balance_sheet(
 
 def load_cash_flow(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert cash flow facts with free cash flow."""
-    cash_flow = _stored_statement(_loaded(spark, data_dir, store_dir, CASH_FLOW), CASH_FLOW)
-    return cash_flow.withColumn("free_cash_flow", cash_flow.free_cash_flow.try_cast(AMOUNT))
+    return _stored_statement(_loaded(spark, data_dir, store_dir, CASH_FLOW), CASH_FLOW)
 
 
 def load_analysis(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

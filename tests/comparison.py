@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from ledgerloom.sources.store import Store, TableSpec
+from ledgerloom.sources.store import Store
 
 Rows = list[dict]
 
@@ -35,7 +35,7 @@ def published(store: Store, name: str) -> pd.DataFrame:
         ".json": partial(pd.read_json, lines=True),
         ".parquet": pd.read_parquet,
     }
-    files = Path(*store.table(TableSpec("published", name, {})).folders()).glob("part-*")
+    files = Path(store.root.path, "published", name).glob("part-*")
     parts = (readers[file.suffix](file) for file in files)
     return pd.concat([part for part in parts if len(part)], ignore_index=True)
 

@@ -4,24 +4,24 @@ import re
 
 from ledgerloom.schemas import EXPORT_NAMES
 
-_TUPLE = r"\([qw](?:,[qw])*\)"
+_TUPLE = r"\((?:[qdw](?:,[qdw])*)?\)"
 
 
 def statement_tokens(text: str):
-    """Each terminated statement as a list of (kind, text): q quoted, w word, or punctuation."""
+    """Each terminated statement as (kind, text): q quoted, d double-quoted, w word, or a mark."""
     at = 0
     while (at := text.find("INSERT INTO", at)) >= 0:
         at, tokens = at + len("INSERT INTO"), []
         while at < len(text) and text[at] != ";":
             char, at = text[at], at + 1
-            if char == "'":
-                value = []
-                while at < len(text) and (text[at] != "'" or text[at : at + 2] == "''"):
-                    at += text[at] in "\\'"
+            if char in "'\"":
+                value, opening = [], at - 1
+                while at < len(text) and (text[at] != char or text[at : at + 2] == char * 2):
+                    at += text[at] in ("\\", char)
                     value.append(text[at : at + 1])
                     at += 1
                 at += 1
-                tokens.append(("q", "".join(value)))
+                tokens.append(("q", "".join(value)) if char == "'" else ("d", text[opening:at]))
             elif char in "(),":
                 tokens.append((char, char))
             elif not char.isspace():
@@ -35,13 +35,13 @@ def read_dump(dump_id: int, text: str) -> list[dict]:
     tuples = []
     for tokens in statement_tokens(text):
         shape, words = "".join(kind for kind, _ in tokens), [word for _, word in tokens]
-        match = re.fullmatch(rf"w(\(w(?:,w)*\))?(w){_TUPLE}(?:,{_TUPLE})*", shape)
+        match = re.fullmatch(rf"w(\([dw](?:,[dw])*\))?(w){_TUPLE}(?:,{_TUPLE})*", shape)
         if not match or words[match.start(2)].upper() != "VALUES":
             continue
-        table, *names = (word.strip("`") for word in words[: match.start(2) : 2])
+        table, *names = (word.strip('`"') for word in words[: match.start(2) : 2])
         values = [None if (kind, word.upper()) == ("w", "NULL") else word for kind, word in tokens]
         for found in re.compile(_TUPLE).finditer(shape, match.end(2)):
-            cells = values[found.start() + 1 : found.end() : 2]
+            cells = values[found.start() + 1 : found.end() - 1 : 2]
             tuples.append({"table_name": table, "column_names": names or None, "cells": cells})
     known = (row for row in tuples if row["table_name"] in EXPORT_NAMES)
     return [{"dump_id": dump_id, "tuple_no": n} | row for n, row in enumerate(known, start=1)]

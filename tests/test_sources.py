@@ -9,6 +9,7 @@ from ledgerloom.schemas import COMPANIES, EXPORT_NAMES, EXPORTS, REMARKS, SQL_DU
 from ledgerloom.sources import dumps, queries
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.raw import raw_table
+from ledgerloom.warehouse.queries import load_dim_company
 from tests.comparison import assert_same_rows
 from tests.deliveries import companies, land
 from tests.dump_scanner import read_dump
@@ -36,7 +37,7 @@ def test_sample_dumps_are_read_as_by_a_plain_scanner(spark, sample_dir):
 def test_broken_statements_are_skipped_and_cells_are_matched_by_name(spark, store):
     texts = small_frame(spark, [(1, HARD_DUMP), (2, "")], SQL_DUMPS.columns)
     assert_same_rows(dumps.extract_dumps(store, texts), read_dump(1, HARD_DUMP))
-    assert sorted(store.read(raw_table(REMARKS)).collect()) == [
+    assert sorted(store.plain_folder(raw_table(REMARKS)).read().collect()) == [
         ("1", None, None, "it's 'x' \\ n"),
         ("2", None, None, None),
         ("3", "INSERT INTO analysis VALUES (1);", "NULL", "a'b"),
@@ -46,6 +47,15 @@ def test_broken_statements_are_skipped_and_cells_are_matched_by_name(spark, stor
     assert report["rows"] == dict.fromkeys(EXPORT_NAMES, 0) | {"prosandcons": 3, "analysis": 1}
 
 
+def test_double_quotes_hide_semicolons_and_a_tuple_may_be_empty(spark, store):
+    text = r"""INSERT INTO analysis ("roe", `id`) VALUES ("it's; ""a\")", 'b"'), ( ), ("NULL");"""
+    tuples = dumps.extract_dumps(store, small_frame(spark, [(1, text)], SQL_DUMPS.columns))
+    assert_same_rows(tuples, read_dump(1, text))
+    assert [row[3:] for row in sorted(tuples.collect())] == [
+        (["roe", "id"], cells) for cells in ([r'''"it's; ""a\")"''', 'b"'], [], ['"NULL"'])
+    ]
+
+
 def test_very_long_statements_need_no_deep_stack(spark):
     text = "INSERT INTO analysis VALUES " + "(1)," * 50_000 + "('" + r"a''\\" * 200_000 + "');"
     statements = dumps.find_statements(small_frame(spark, [(1, text)], SQL_DUMPS.columns))
@@ -56,13 +66,14 @@ def test_very_long_statements_need_no_deep_stack(spark):
 def test_a_written_dump_reads_back_as_the_values_that_went_in(spark, tmp_path, store):
     values = [*HARD_TEXTS, "", "NULL", "nan", None]
     land(tmp_path, "prosandcons", [{"id": n, "pros": text} for n, text in enumerate(values)])
-    queries.sql_dump_export(spark, str(tmp_path), store.root.path)
+    for _ in range(2):
+        queries.sql_dump_export(spark, str(tmp_path), store.root.path)
     assert store.last_report("sql_dump_export") == {
         "rows": {"prosandcons": len(values)},
         "absent": [name for name in EXPORT_NAMES if name != "prosandcons"],
     }
 
-    files = dumps.read_dump_files(spark, store.table(dumps.dump_table(REMARKS)).folders())
+    files = dumps.read_dump_files(spark, f"{store.root.path}/dump/prosandcons")
     tuples = dumps.dump_tuples(dumps.find_statements(files)).collect()
     assert {int(row.cells[0]): row.cells[2] for row in tuples} == dict(enumerate(values))
 
@@ -78,10 +89,13 @@ def test_raw_folders_give_back_every_character_and_a_rerun_replaces_them(spark,
     for _ in range(2):
         queries.workbook_extract(spark, folder, store.root.path)
 
-    table = store.table(raw_table(COMPANIES))
+    raw = Path(store.root.path, "raw", "companies")
+    for nested in (False, True):
+        options = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": nested}
+        assert spark.read.csv(str(raw), **options).count() == len(records)
     read_back = Delivery(spark, (store.root / "raw").path).read(COMPANIES)
     assert sorted(list(row[:4]) for row in read_back.collect()) == sorted(records)
-    for file in Path(*table.folders()).glob("*.csv"):
+    for file in raw.glob("*.csv"):
         assert file.read_text().splitlines()[0] == ",".join(COMPANIES.source_columns)
     report = store.last_report("workbook_extract")
     assert report["rows"] == {"companies": len(records), "analysis": 0}
@@ -94,6 +108,31 @@ def test_a_csv_file_without_entry_numbers_is_read_in_file_order(spark, tmp_path)
     assert [row.company_name for row in rows] == ['Old, "A"', "New"]
 
 
+@pytest.mark.parametrize("larger", [0, 1, 2])
+def test_the_last_file_wins_whatever_the_sizes(spark, tmp_path, larger):
+    folder = tmp_path / "a delivery" / "companies"
+    folder.mkdir(parents=True)
+    for number in range(3):
+        filler = "B,,Other\n" * 5000 * (number == larger)
+        (folder / f"part {number}.csv").write_text(f"Symbol,Logo,Name\n{filler}A,,Entry {number}\n")
+    loaded = load_dim_company(spark, str(folder.parent))
+    assert loaded.where("symbol = 'A'").first().company_name == "Entry 2"
+
+
+def test_extracted_companies_keep_the_order_of_delivery(spark, deliver, store):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sheet = [
+        {"workbook_id": book, "sheet": "companies", "row_no": n}
+        | {"cells": [f"S{n % 3}", None, f"{book} {n}"]}
+        for book in (10, 9, 2)
+        for n in range(40, 1, -1)
+    ]
+    queries.workbook_extract(spark, deliver(sheet_rows=sheet), store.root.path)
+    loaded = load_dim_company(spark, (store.root / "raw").path)
+    assert sorted(row.company_name for row in loaded.collect()) == ["10 38", "10 39", "10 40"]
+
+
 def test_only_an_optional_table_may_be_absent(spark, tmp_path):
     land(tmp_path, "companies", companies("A"))
     delivery = Delivery(spark, str(tmp_path))

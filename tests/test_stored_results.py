@@ -62,7 +62,7 @@ def test_flags_are_loaded_from_csv_and_refreshed_by_method(spark, one_spike, sto
         return table.orderBy("method").select("method", "fiscal_year", "z_score").collect()
 
     def export(*rows: tuple) -> None:
-        table = store.table(flags.FLAG_EXPORT)
+        table = store.plain_folder(flags.FLAG_EXPORT)
         table.replace(small_frame(spark, rows, table.spec.columns))
 
     market, day = open_market(spark, one_spike), DEFAULT_RUN_DATE
@@ -90,7 +90,7 @@ def test_flags_are_loaded_from_csv_and_refreshed_by_method(spark, one_spike, sto
 
 
 def test_peers_stay_when_an_export_has_no_acceptable_row(spark, one_spike, store):
-    export = store.table(peers.PEER_EXPORT)
+    export = store.plain_folder(peers.PEER_EXPORT)
     unlisted = [("A", 1, "X", 0.9), ("X", 1, "A", 0.9)]
     for rows in ([*unlisted, ("A", 2, "NEW", 0.5)], unlisted):
         export.replace(small_frame(spark, rows, export.spec.columns))
