@@ -15,7 +15,7 @@ from ledgerloom.warehouse.cleaning import cleaned_delivery
 from ledgerloom.warehouse.load import load_tables
 from ledgerloom.warehouse.market import open_market
 from ledgerloom.warehouse.model import FACT_ANALYSIS
-from ledgerloom.warehouse.prices import latest_closes, load_prices
+from ledgerloom.warehouse.prices import load_prices, open_prices
 
 
 def sales_profit_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def roe_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound stock returns over ten, five and three years."""
-    return compound.price_growth(latest_closes(Delivery(spark, data_dir).read(PRICE_QUOTES)))
+    return compound.price_growth(open_prices(spark, data_dir))
 
 
 def fallback_cagr(spark: SparkSession, data_dir: str) -> DataFrame:

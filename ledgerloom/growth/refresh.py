@@ -11,7 +11,8 @@ from ledgerloom.operators.series import per_symbol
 from ledgerloom.session import run_together
 from ledgerloom.sources.store import Store, TableSpec
 from ledgerloom.warehouse.market import Market, StoredMarket
-from ledgerloom.warehouse.model import FACT_ANALYSIS, FACT_STOCK_PRICE
+from ledgerloom.warehouse.model import FACT_ANALYSIS
+from ledgerloom.warehouse.prices import price_table
 
 SKIPPED_COMPANIES = TableSpec("rejected", "growth_analysis", {"symbol": "string"})
 
@@ -37,7 +38,7 @@ def refresh_analysis(store: Store) -> None:
     Companies with too short a history are listed under `rejected/growth_analysis`.
     """
     market = StoredMarket(store)
-    table, prices = store.table(FACT_ANALYSIS), store.read(FACT_STOCK_PRICE)
+    table, prices = store.table(FACT_ANALYSIS), price_table(store).read()
     change, priced = run_together(
         store.spark,
         [

@@ -1,6 +1,6 @@
 """Keeping stored tables current while files land.
 
 What an arrival does depends on the rows alone, never on their order, so a replay after a stop
-changes nothing. The stored tables are the only state, and an arrival rewrites only the slices of
-them that it concerns.
+changes nothing. The stored tables are the only state. An arrival appends to them, or to their
+backlogs, only the rows that it concerns.
 """

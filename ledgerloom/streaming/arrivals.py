@@ -18,12 +18,16 @@ def on_each_arrival(
     """Start, or resume from `streams/<name>`, a stream that hands each micro-batch to `apply`.
 
     It ends once it has caught up, unless `every` gives an interval such as `5 minutes` to poll at.
+    Table versions that this run writes and then supersedes are removed at the next arrival.
     """
+
+    def handle(arrival: DataFrame, _: int) -> None:
+        store.remove_own_superseded()
+        apply(store.in_session(arrival.sparkSession), arrival)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(
-            lambda arrival, _: apply(Store(arrival.sparkSession, store.root.path), arrival)
-        )
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", (store.root / "streams" / name).path)
         .trigger(**trigger)
         .start()

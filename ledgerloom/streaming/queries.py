@@ -9,45 +9,55 @@ from ledgerloom.schemas import COMPANIES, PRICE_QUOTES, PROFIT_LOSS
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Store
 from ledgerloom.streaming import quotes, statements
+from ledgerloom.warehouse.backlog import LiveTable
 from ledgerloom.warehouse.cleaning import cleaned_delivery
 from ledgerloom.warehouse.load import load_tables
-from ledgerloom.warehouse.model import FACT_STOCK_PRICE
+from ledgerloom.warehouse.model import DIM_COMPANY
+from ledgerloom.warehouse.prices import price_table
+
+# A longer queue of files is worked off in several micro-batches, each of which is kept on a stop.
+BATCH_FILES = 1000
 
 
 def stream_price_upsert(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep the price table current from the quote feed; the latest fetch wins."""
-    store, feed = Store(spark, store_dir), Delivery(spark, data_dir).stream(PRICE_QUOTES)
-    quotes.start_price_stream(store, feed).awaitTermination()
-    return store.read(FACT_STOCK_PRICE).drop("fetched_at")
+    store, feed = Store(spark, store_dir), Delivery(spark, data_dir)
+    quotes.start_price_stream(store, feed.stream(PRICE_QUOTES, batch_files)).awaitTermination()
+    return price_table(store).read().drop("fetched_at")
 
 
 def stream_daily_quote_stats(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Maintain daily statistics of the quote feed per ticker, counting late quotes apart."""
-    store, feed = Store(spark, store_dir), Delivery(spark, data_dir).stream(PRICE_QUOTES)
-    quotes.start_quote_stats_stream(store, feed).awaitTermination()
-    return store.read(quotes.DAILY_QUOTE_STATS)
+    store, feed = Store(spark, store_dir), Delivery(spark, data_dir)
+    query = quotes.start_quote_stats_stream(store, feed.stream(PRICE_QUOTES, batch_files))
+    query.awaitTermination()
+    return LiveTable(store, quotes.DAILY_QUOTE_STATS).read()
 
 
 def stream_closed_quote_days(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
-    """Write final daily statistics of the quote feed as the watermark closes each day."""
-    store, feed = Store(spark, store_dir), Delivery(spark, data_dir).stream(PRICE_QUOTES)
-    query = quotes.start_closed_days_stream(store, feed)
+    """Write final daily statistics of the quote feed a week after each day, and keep stragglers."""
+    store, feed = Store(spark, store_dir), Delivery(spark, data_dir)
+    query = quotes.start_closed_days_stream(store, feed.stream(PRICE_QUOTES, batch_files))
     query.awaitTermination()
-    store.report("closed_quote_days", dropped_as_too_late=quotes.dropped_as_too_late(query))
     return store.read(quotes.CLOSED_QUOTE_DAYS)
 
 
 def stream_anomaly_refresh(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
-    """Keep profit and loss facts and their anomaly flags current while restatements stream in."""
+    """Keep profit and loss facts and their anomaly flags current while restatements stream in.
+
+    The company master is taken from the delivery only if the warehouse doesn't have it yet.
+    """
     store, delivery = Store(spark, store_dir), Delivery(spark, data_dir)
-    load_tables(store, cleaned_delivery(delivery), [COMPANIES])
-    statements.start_statement_stream(store, delivery.stream(PROFIT_LOSS)).awaitTermination()
-    return store.read(statements.LIVE_FLAGS)
+    if not store.table(DIM_COMPANY).count():
+        load_tables(store, cleaned_delivery(delivery), [COMPANIES])
+    query = statements.start_statement_stream(store, delivery.stream(PROFIT_LOSS, batch_files))
+    query.awaitTermination()
+    return statements.live_flags(store)

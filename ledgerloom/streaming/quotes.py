@@ -1,17 +1,21 @@
 """The quote feed as a stream: the price table, and daily statistics about the feed itself."""
 
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.functions.sql import derive, named, project
+from ledgerloom.functions.sql import derive, named
 from ledgerloom.schemas import typed
-from ledgerloom.sources.store import Store, TableSpec
+from ledgerloom.sources.store import Store, Table, TableSpec
 from ledgerloom.streaming.arrivals import on_each_arrival
-from ledgerloom.warehouse.model import FACT_STOCK_PRICE
-from ledgerloom.warehouse.prices import NEWEST_QUOTE, latest_closes
+from ledgerloom.warehouse.backlog import LiveTable
+from ledgerloom.warehouse.prices import latest_closes, price_table
 
 LATE_AFTER_HOURS = 24
+GRACE_DAYS = 7
 
 QUOTE_LEDGER = TableSpec(
     "feed",
@@ -20,6 +24,8 @@ QUOTE_LEDGER = TableSpec(
     | {"late": "boolean", "close": "double"},
     slice_by="fetch_day",
 )
+ADMITTED_QUOTES = replace(QUOTE_LEDGER, name="admitted_quotes")
+STRAGGLERS = replace(QUOTE_LEDGER, layer="rejected", name="quote_stragglers")
 _DAY_COLUMNS = (
     {"ticker": "string", "fetch_day": "date"}
     | typed("bigint", "quotes", "late_quotes", "empty_quotes")
@@ -29,9 +35,7 @@ _DAY_KEY = ("ticker", "fetch_day")
 DAILY_QUOTE_STATS = TableSpec(
     "feed", "daily_quote_stats", _DAY_COLUMNS, _DAY_KEY, slice_by="trunc(fetch_day, 'week')"
 )
-CLOSED_QUOTE_DAYS = TableSpec(
-    "feed", "closed_quote_days", _DAY_COLUMNS, _DAY_KEY, slice_by="trunc(fetch_day, 'week')"
-)
+CLOSED_QUOTE_DAYS = TableSpec("feed", "closed_quote_days", _DAY_COLUMNS, _DAY_KEY, "fetch_day")
 
 _DAY_FIGURES = {
     "quotes": "count_if(NOT late)",
@@ -49,31 +53,63 @@ def _utc_day(timestamp: str) -> str:
 
 
 def _classified(quotes: DataFrame) -> DataFrame:
-    """Add `fetch_day`, `late`, and `close`, which is null unless it is punctual and finite."""
+    """Quotes as ledger rows; `close` is null unless it is punctual and finite."""
     delay = "unix_micros(received_at) - unix_micros(fetched_at)"
     late = f"{delay} > {LATE_AFTER_HOURS * 3600 * 1_000_000}"
     close = f"if({late} OR NOT abs(close_price) < double('inf'), NULL, close_price)"
-    return derive(quotes, fetch_day=_utc_day("fetched_at"), late=late, close=close)
+    entries = derive(quotes, fetch_day=_utc_day("fetched_at"), late=late, close=close)
+    return entries.select(*QUOTE_LEDGER.columns)
+
+
+def _not_in(ledger: Table, entries: DataFrame, days: list[str]) -> DataFrame:
+    """The quotes that a ledger lacks. Copies share their fetch day, so only `days` are read."""
+    return entries.join(ledger.read(days), "quote_id", "left_anti")
+
+
+def _day_figures(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_DAY_KEY).agg(*named(**_DAY_FIGURES))
 
 
 def apply_prices(store: Store, quotes: DataFrame) -> None:
-    """Upsert an arrival's closes. One that was fetched before the stored close is ignored."""
-    change = store.table(FACT_STOCK_PRICE).upsert(latest_closes(quotes), newest=NEWEST_QUOTE)
-    store.report("price_stream", **change._asdict())
+    """Upsert an arrival's closes. One that was fetched before the stored close has no effect."""
+    store.report("price_stream", closes=price_table(store).add(latest_closes(quotes)))
 
 
 def apply_quote_stats(store: Store, quotes: DataFrame) -> None:
-    """Enter an arrival's unseen quotes in the ledger, and recount the days that they fall on.
+    """Enter an arrival's unseen quotes in the ledger, and recount its tickers on their days.
 
-    Copies of a quote share its fetch day, so only those days of the ledger are read. Unlike a
-    watermark, this counts a quote exactly once however long after the others it arrives.
+    Unlike a watermark, this counts a quote exactly once however long after the others it arrives.
     """
-    ledger = store.table(QUOTE_LEDGER)
-    arrived = _classified(quotes).select(*QUOTE_LEDGER.columns)
+    ledger, arrived = store.table(QUOTE_LEDGER), _classified(quotes)
     days = ledger.slices_of(arrived)
-    ledger.append(arrived.distinct().join(ledger.read(days), "quote_id", "left_anti"))
-    recounted = ledger.read(days).groupBy(*_DAY_KEY).agg(*named(**_DAY_FIGURES))
-    store.table(DAILY_QUOTE_STATS).upsert(recounted)
+    ledger.append(_not_in(ledger, arrived.distinct(), days))
+    keys = arrived.select(*_DAY_KEY).distinct()
+    recounted = _day_figures(ledger.read(days)).join(keys, list(_DAY_KEY))
+    LiveTable(store, DAILY_QUOTE_STATS).add(recounted)
+
+
+def apply_closed_days(store: Store, quotes: DataFrame, grace_days: int = GRACE_DAYS) -> None:
+    """Admit an arrival's quotes unless their day has closed, and close the days that are due."""
+    admitted, stragglers, closed = map(store.table, (ADMITTED_QUOTES, STRAGGLERS, CLOSED_QUOTE_DAYS))
+    arrived, last_closed = _classified(quotes), max(closed.slices(), default="")
+    days = admitted.slices_of(arrived)
+    unseen = _not_in(admitted, arrived.distinct(), days)
+    too_late = unseen.fetch_day.cast("string") <= last_closed
+    if any(day <= last_closed for day in days):
+        stragglers.append(_not_in(stragglers, unseen.where(too_late), days))
+    admitted.append(unseen.where(~too_late))
+
+    waiting = [date.fromisoformat(day) for day in admitted.slices() if day > last_closed]
+    due = [str(day) for day in waiting if day + timedelta(grace_days) < waiting[-1]]
+    if due:
+        closed.append(_day_figures(admitted.read(due)))
+    still_open = list(map(str, waiting[len(due) :]))
+    store.report(
+        CLOSED_QUOTE_DAYS.name,
+        stragglers=stragglers.count(),
+        open_days=still_open,
+        open_quotes=admitted.read(still_open).count(),
+    )
 
 
 def start_price_stream(store: Store, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -89,25 +125,12 @@ def start_quote_stats_stream(
 
 
 def start_closed_days_stream(
-    store: Store, quotes: DataFrame, every: str | None = None, grace: str = "7 days"
+    store: Store, quotes: DataFrame, every: str | None = None, grace_days: int = GRACE_DAYS
 ) -> StreamingQuery:
-    """Write each day's statistics once and for good, when the feed is `grace` past the day's end.
+    """Write each day's statistics once and for good, when the feed is `grace_days` past its end.
 
-    This is for readers who can't take revisions. It needs no ledger, since the watermark bounds its
-    state; quotes for a day that has closed are dropped, and `dropped_as_too_late` counts them.
+    This is for readers who can't take revisions. Quotes for a day that has closed are kept under
+    `rejected/quote_stragglers`; the report counts them and tells what is still held back.
     """
-    once = _classified(quotes.withWatermark("fetched_at", grace))
-    once = once.dropDuplicates(["quote_id", "fetched_at"])
-    days = once.groupBy("ticker", F.window("fetched_at", "1 day")).agg(*named(**_DAY_FIGURES))
-    closed = project(days, "ticker", *_DAY_FIGURES, fetch_day=_utc_day("window.start"))
-
-    def apply(store: Store, days: DataFrame) -> None:
-        store.table(CLOSED_QUOTE_DAYS).upsert(days)
-
-    return on_each_arrival(store, "closed_quote_days", closed, apply, every)
-
-
-def dropped_as_too_late(query: StreamingQuery) -> int:
-    """The rows that the watermark has dropped in the query's recent micro-batches."""
-    operators = (op for progress in query.recentProgress for op in progress.stateOperators)
-    return sum(operator.numRowsDroppedByWatermark for operator in operators)
+    apply = partial(apply_closed_days, grace_days=grace_days)
+    return on_each_arrival(store, "closed_quote_days", quotes, apply, every)

@@ -4,39 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.anomalies.detectors import Z_METRICS, flag_values
-from ledgerloom.schemas import PROFIT_LOSS, typed
+from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.series import per_symbol
+from ledgerloom.schemas import PROFIT_LOSS, ddl, typed
+from ledgerloom.session import checkpoint
 from ledgerloom.sources.store import Store, TableSpec
 from ledgerloom.streaming.arrivals import on_each_arrival
+from ledgerloom.warehouse.backlog import LiveTable
 from ledgerloom.warehouse.cleaning import clean
 from ledgerloom.warehouse.dimensions import load_years
-from ledgerloom.warehouse.facts import statement_facts
+from ledgerloom.warehouse.facts import statement_facts, statement_table
 from ledgerloom.warehouse.market import StoredMarket
-from ledgerloom.warehouse.model import STATEMENT_FACTS
 
+_FLAG = typed("string", "year_label", "metric") | {"source_id": "bigint"}
+_FLAG |= {"z_score": "double", "direction": "string"}
+# All flags of a company are one row, so that an upsert also withdraws those that no longer hold.
 LIVE_FLAGS = TableSpec(
     "feed",
     "live_anomaly_flags",
-    typed("string", "symbol", "year_label", "metric")
-    | {"source_id": "bigint", "z_score": "double", "direction": "string"},
+    {"symbol": "string", "flags": f"array<struct<{ddl(_FLAG)}>>"},
+    key=("symbol",),
 )
 
 
+def live_flags(store: Store) -> DataFrame:
+    """One row for each flag that the statements so far support."""
+    return LiveTable(store, LIVE_FLAGS).read().selectExpr("symbol", "inline(flags)")
+
+
 def apply_statements(store: Store, raw: DataFrame) -> None:
     """Upsert an arrival, in which only a higher id wins, and flag its companies afresh.
 
     The flags are refreshed even if no fact changed: the arrival may be the replay of one that was
     stopped between the two writes.
     """
-    rows = clean(raw, PROFIT_LOSS)
+    rows = checkpoint(clean(raw, PROFIT_LOSS))
     load_years(store, {PROFIT_LOSS: rows})
-    facts = statement_facts(store, rows, PROFIT_LOSS)
-    change = store.table(STATEMENT_FACTS[PROFIT_LOSS]).upsert(facts, newest=["source_id"])
+    facts = statement_table(store, PROFIT_LOSS).add(statement_facts(store, rows, PROFIT_LOSS))
 
-    table, arrived = store.table(LIVE_FLAGS), rows.select("symbol").distinct()
+    arrived = rows.select("symbol").dropna().distinct()
     histories = StoredMarket(store).dated(PROFIT_LOSS).join(arrived, "symbol", "left_semi")
-    fresh = flag_values(histories, Z_METRICS[PROFIT_LOSS]).select(*LIVE_FLAGS.columns)
-    flags = table.replace(table.read().join(arrived, "symbol", "left_anti").unionByName(fresh))
-    store.report("statement_stream", **change._asdict(), flags=flags)
+    fresh = union_all([flag_values(histories, Z_METRICS[PROFIT_LOSS]), arrived])
+    listed = f"collect_list(struct({', '.join(_FLAG)})) FILTER (WHERE metric IS NOT NULL)"
+    symbols = LiveTable(store, LIVE_FLAGS).add(per_symbol(fresh, flags=listed))
+    store.report("statement_stream", facts=facts, symbols=symbols)
 
 
 def start_statement_stream(

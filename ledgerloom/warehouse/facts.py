@@ -17,6 +17,7 @@ from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.schemas import Export
 from ledgerloom.session import run_together
 from ledgerloom.sources.store import Change, Store, TableSpec
+from ledgerloom.warehouse.backlog import LiveTable
 from ledgerloom.warehouse.model import (
     DIM_COMPANY,
     DIM_YEAR,
@@ -129,15 +130,20 @@ def statement_facts(store: Store, rows: DataFrame, statement: Export) -> DataFra
     return accepted.join(year_ids, "year_label").withColumnsRenamed(FACT_NAMES)
 
 
+def statement_table(store: Store, statement: Export) -> LiveTable:
+    """A statement's facts. Of those that a stream brings, only a higher id wins."""
+    return LiveTable(store, STATEMENT_FACTS[statement], newest=["source_id"])
+
+
 def read_statement_facts(store: Store, statement: Export) -> DataFrame:
     """A stored statement with the attributes of its periods."""
     years = store.read(DIM_YEAR).drop("fiscal_year")
-    return store.read(STATEMENT_FACTS[statement]).join(years, "year_id")
+    return statement_table(store, statement).read().join(years, "year_id")
 
 
 def load_statement(store: Store, rows: DataFrame, statement: Export) -> LoadAudit:
     """Upsert a statement by symbol and period; the latest restatement of the delivery wins."""
-    table = store.table(STATEMENT_FACTS[statement])
+    table = statement_table(store, statement).folded()
     facts = statement_facts(store, rows, statement)
     return _audited(store, table.spec, rows, lambda: table.upsert(facts), period="year_label")
 

@@ -77,7 +77,7 @@ def apply_delivery(store: Store, raw: DataFrame, statement: Export) -> DataFrame
     A delivered row replaces the stored one even if its id is lower.
     """
     fact = STATEMENT_FACTS[statement]
-    before = store.read(fact)
+    before = facts.statement_table(store, statement).read()
     rows = clean(raw, statement)
     load_tables(store, lambda _: rows, [statement])
     delivered = facts.statement_facts(store, rows, statement)

@@ -1,11 +1,14 @@
 """The price table: one close per symbol and date, from the quote feed and from wide downloads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.sql import derive, named
 from ledgerloom.operators.merge import latest_per_key, with_merge_action
+from ledgerloom.schemas import PRICE_QUOTES
 from ledgerloom.session import checkpoint, run_together
+from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Store
+from ledgerloom.warehouse.backlog import LiveTable
 from ledgerloom.warehouse.model import FACT_STOCK_PRICE
 
 EXCHANGE_SUFFIX = ".NS"
@@ -29,6 +32,19 @@ def latest_closes(quotes: DataFrame) -> DataFrame:
     return _winning_closes(quotes, NEWEST_QUOTE)
 
 
+def price_table(store: Store) -> LiveTable:
+    """The stored prices, with those that a stream has brought since they were last rewritten."""
+    return LiveTable(store, FACT_STOCK_PRICE, NEWEST_QUOTE)
+
+
+def open_prices(spark: SparkSession, path: str) -> DataFrame:
+    """One close per symbol and date, from a store's price table or a delivery's quote feed."""
+    store = Store(spark, path)
+    if store.table(FACT_STOCK_PRICE).exists():
+        return price_table(store).read()
+    return latest_closes(Delivery(spark, path).read(PRICE_QUOTES))
+
+
 def batch_quotes(batches: DataFrame) -> DataFrame:
     """Wide downloads in long form; a ticker whose close is absent gets a null one."""
     pairs = batches.selectExpr("*", "posexplode(tickers) AS (position, ticker)")
@@ -43,11 +59,11 @@ def _coverage(quotes: DataFrame, unit: str) -> dict[str, int]:
 
 
 def load_prices(store: Store, quotes: DataFrame) -> None:
-    """Upsert the quote feed into the price table, and report the tickers with and without data."""
-    table = store.table(FACT_STOCK_PRICE)
+    """Upsert the closes that were fetched after the stored ones; report tickers without data."""
+    table, closes = price_table(store).folded(), latest_closes(quotes)
     change, tickers = run_together(
         store.spark,
-        [lambda: table.upsert(latest_closes(quotes)), lambda: _coverage(quotes, "ticker")],
+        [lambda: table.upsert(closes, NEWEST_QUOTE), lambda: _coverage(quotes, "ticker")],
     )
     store.report(FACT_STOCK_PRICE.name, **change._asdict(), tickers=tickers)
 
@@ -57,7 +73,7 @@ def merge_price_batches(store: Store, batches: DataFrame) -> DataFrame:
 
     A batch that failed to download has no usable close; it is counted and holds up nothing.
     """
-    table = store.table(FACT_STOCK_PRICE)
+    table = price_table(store).folded()
     before = table.read()
     quotes = batch_quotes(batches)
     winners = _winning_closes(quotes, ("fetched_at", "batch_id", "position"))

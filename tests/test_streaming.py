@@ -1,7 +1,9 @@
 """Streams end in the same tables however rows are ordered, repeated, split or replayed."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,6 +13,8 @@ from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Table
 from ledgerloom.streaming import queries, quotes, statements
 from ledgerloom.warehouse.model import FACT_STOCK_PRICE
+from ledgerloom.warehouse.prices import price_table
+from ledgerloom.warehouse.queries import load_stock_prices
 from tests.comparison import assert_same_rows, run_sql
 from tests.deliveries import awkward_tables, companies, entry, history, land, quote
 
@@ -32,7 +36,7 @@ def test_overlapping_arrivals_and_a_stop_change_nothing(spark, deliver, store, m
         return getattr(queries, name)(spark, folder, store.root.path)
 
     def stop_before_commit(table: Table, *args, **kwargs) -> None:
-        if table.spec is last_table:
+        if table.spec.name == last_table.name:
             raise OSError("stopped")
         commit(table, *args, **kwargs)
 
@@ -47,13 +51,54 @@ def test_overlapping_arrivals_and_a_stop_change_nothing(spark, deliver, store, m
     assert_same_rows(catch_up(), run_sql(plain_sql(name), folder))
 
 
+def rows_on_disk(store) -> int:
+    return sum(pq.read_metadata(f).num_rows for f in Path(store.root.path).rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_an_arrival_for_one_company_writes_few_rows(spark, deliver, store, name):
+    def rows_for(number: int, first_id: int, last: float) -> list[dict]:
+        if source == "profitandloss":
+            return history(f"S{number}", first_id, sales=[10] * 11 + [last])
+        ticker = f"S{number}.NS"
+        return [quote(first_id + n, last, ticker, hours=24 * n, day=-365 * n) for n in range(12)]
+
+    source, _ = STREAMS[name]
+    folder = deliver(companies=companies(*(f"S{number}" for number in range(100))))
+    land(folder, source, [row for number in range(100) for row in rows_for(number, 20 * number, 80)])
+    getattr(queries, name)(spark, folder, store.root.path)
+    before = rows_on_disk(store)
+    land(folder, source, rows_for(7, 9000, 10))
+    after = getattr(queries, name)(spark, folder, store.root.path)
+    assert 0 < rows_on_disk(store) - before < before / 40
+    assert_same_rows(after, run_sql(plain_sql(name), folder))
+
+
+def test_versions_that_a_run_has_superseded_do_not_pile_up(spark, tmp_path, store):
+    for number in range(5):
+        land(tmp_path, "price_quotes", [quote(number, 10.0 + number)])
+    prices = queries.stream_price_upsert(spark, str(tmp_path), store.root.path, batch_files=1)
+    assert [row.close_price for row in prices.collect()] == [14]
+    assert len(store.table(FACT_STOCK_PRICE).unused_folders()) <= 1
+
+
+def test_a_batch_load_keeps_a_newer_fetch_that_waits_in_the_backlog(spark, deliver, store):
+    folder = deliver(price_quotes=[quote(day, 1.0, day=day) for day in range(20)])
+    queries.stream_price_upsert(spark, folder, store.root.path)
+    land(folder, "price_quotes", [quote(50, 2.0, hours=9)])
+    queries.stream_price_upsert(spark, folder, store.root.path)
+    older = deliver(price_quotes=[quote(60, 3.0, hours=5), quote(61, 4.0, hours=5, day=2)])
+    prices = load_stock_prices(spark, older, store.root.path).where("close_price > 1")
+    assert sorted(row.close_price for row in prices.collect()) == [2, 4]
+
+
 def test_an_older_fetch_in_a_later_batch_does_not_overwrite_a_newer_one(spark, tmp_path, store):
     for arrival in (quote(1, 10.0, hours=5), quote(2, 20.0, hours=1)):
         land(tmp_path, "price_quotes", [arrival])
     feed = Delivery(spark, str(tmp_path)).stream(PRICE_QUOTES, files_per_batch=1)
     quotes.start_price_stream(store, feed).awaitTermination()
-    assert store.read(FACT_STOCK_PRICE).select("quote_id", "close_price").collect() == [(1, 10)]
-    assert store.last_report("price_stream")["rows_before"] == 1
+    assert price_table(store).read().select("quote_id", "close_price").collect() == [(1, 10)]
+    assert len(list(Path(store.root.path, "reports", "price_stream").glob("*.json"))) == 2
 
 
 def test_a_restatement_withdraws_a_flag_and_the_old_row_cannot_restore_it(spark, deliver, store):
@@ -74,6 +119,8 @@ def test_a_closed_day_is_final_and_stragglers_are_counted(spark, deliver, store)
     assert closed_days() == []
     land(folder, "price_quotes", [quote(1, 10.0), quote(2, 20.0), quote(3, 5.0, hours=24 * 9)])
     assert closed_days() == [(date(2025, 2, 1), 2, 15.0)]
-    land(folder, "price_quotes", [quote(4, 99.0)])
+    land(folder, "price_quotes", [quote(4, 99.0), quote(2, 20.0)])
     assert closed_days() == [(date(2025, 2, 1), 2, 15.0)]
-    assert store.last_report("closed_quote_days") == {"dropped_as_too_late": 1}
+    assert store.read(quotes.STRAGGLERS).select("quote_id", "close").collect() == [(4, 99.0)]
+    held_back = {"open_days": ["2025-02-10"], "open_quotes": 1}
+    assert store.last_report("closed_quote_days") == {"stragglers": 1} | held_back
