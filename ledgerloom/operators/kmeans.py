@@ -1,8 +1,8 @@
 """K-means for many values of k and many starts at once, and the silhouette to choose among them.
 
-Fitting each start on its own would read the points hundreds of times. Here every start first
-converges on a small weighted sample, and then all starts take their Lloyd steps over the full data
-in the same passes.
+Fitting each start on its own would read the points hundreds of times. Here all starts are seeded
+from the same candidates, drawn from all points as in k-means|| (Bahmani et al., 2012), and then take
+their Lloyd steps over all points in the same passes until each of them has settled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,29 +11,23 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import derive, literal, named
+from ledgerloom.functions.sql import derive
 from ledgerloom.operators.vectors import (
     add_up,
     blocks,
     distinct_points,
     matrix,
-    sample_points,
     squared_distances,
     uniform,
-    vector_length,
 )
 from ledgerloom.session import checkpoint, task_count
 
-CORESET_SIZE = 4096
-SILHOUETTE_PROBES = 8192
-
+_SEEDING_PASSES = 4
+_CANDIDATES_PER_PASS = 192
 # A clustering has settled when another step would move at most this share of the points.
 _SETTLED_SHARE = 0.005
-# A start is given up once its inertia is this far above the best one for the same k.
-_HOPELESS_FACTOR = 1.01
-_MAX_STEPS = 100
+_MAX_STEPS = 300
 
 
 class Clustering(NamedTuple):
@@ -50,7 +44,9 @@ class Clustering(NamedTuple):
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (np.square(centres).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
+    lengths = np.square(centres).sum(axis=1)
+    gaps = (lengths - 2 * vectors[block] @ centres.T for block in blocks(len(vectors), len(centres)))
+    return np.concatenate([block.argmin(axis=1) for block in gaps])
 
 
 def _memberships(labels: np.ndarray, k: int, weights: np.ndarray) -> np.ndarray:
@@ -58,22 +54,43 @@ def _memberships(labels: np.ndarray, k: int, weights: np.ndarray) -> np.ndarray:
     return (labels == np.arange(k)[:, None]) * weights
 
 
-def _coreset(distinct: DataFrame, weight: int, energy: float) -> tuple[np.ndarray, np.ndarray]:
-    """A weighted sample that favours far points, on which inertia mostly depends.
+def _moments(labels: np.ndarray, count: int, batch: pa.RecordBatch) -> np.ndarray:
+    """For each label, the weight of its points, their sum of squares, and the sum of the points."""
+    vectors, weights = matrix(batch), np.asarray(batch["weight"], dtype=float)
+    terms = (1, np.square(vectors).sum(axis=1), *vectors.T)
+    return np.column_stack([np.bincount(labels, weights * term, count) for term in terms])
+
+
+def _draw_candidates(distinct: DataFrame, seed: int) -> np.ndarray:
+    """Each pass draws points with a chance that grows with their distance from all drawn so far."""
+    chosen: list[np.ndarray] = []
+
+    def add_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = np.vstack(chosen)
+        for batch in batches:
+            offsets = matrix(batch) - drawn[_nearest(matrix(batch), drawn)]
+            yield batch.append_column("gap", pa.array(np.square(offsets).sum(axis=1)))
+
+    at_first = derive(distinct, gap="1D")
+    for step in range(_SEEDING_PASSES):
+        rows = distinct.mapInArrow(add_gaps, at_first.schema) if chosen else at_first
+        wait = f"-ln({uniform('id', seed, step)}) / (weight * gap)"
+        queue = derive(rows.where("gap > 0"), wait=wait).orderBy("wait", "id")
+        if len(drawn := queue.limit(_CANDIDATES_PER_PASS).toArrow()):
+            chosen.append(matrix(drawn))
+    return np.vstack(chosen)
 
-    The importances are those of lightweight coresets (Bachem, Lucic and Krause, 2018), drawn by
-    priority sampling (Duffield, Lund and Thorup, 2007).
-    """
-    importance = f"weight / {literal(float(weight))} + energy / {literal(energy or 1.0)}"
-    rows = derive(derive(distinct, importance=importance), priority="importance / draw")
-    drawn = rows.orderBy(F.desc("priority"), "id").limit(CORESET_SIZE + 1).toArrow()
-    threshold = drawn["priority"][-1].as_py() if len(drawn) > CORESET_SIZE else 0
-    drawn = drawn[:CORESET_SIZE].sort_by("id")
-    scale = np.maximum(1, threshold / np.asarray(drawn["importance"]))
-    return matrix(drawn), np.asarray(drawn["weight"]) * scale
 
+def _candidate_weights(distinct: DataFrame, candidates: np.ndarray) -> np.ndarray:
+    """How many points have each candidate as their nearest."""
 
-def _converge_on_sample(vectors: np.ndarray, weights: np.ndarray, k: int, seed) -> np.ndarray:
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        return _moments(_nearest(matrix(batch), candidates), len(candidates), batch)[:, :1]
+
+    return add_up(distinct, summarise, (len(candidates), 1)).ravel()
+
+
+def _seed_centres(vectors: np.ndarray, weights: np.ndarray, k: int, seed) -> np.ndarray:
     """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007), then Lloyd steps."""
     random = np.random.default_rng(seed)
     centres = vectors[random.choice(len(vectors), 1, p=weights / weights.sum())]
@@ -93,13 +110,16 @@ def _converge_on_sample(vectors: np.ndarray, weights: np.ndarray, k: int, seed)
     return centres
 
 
-def _starts(distinct: DataFrame, sample: tuple, ks: Sequence[int], seed: int) -> list[Clustering]:
-    """One start for each entry of `ks`, fitted to the sample by as many tasks."""
+def _starts(
+    distinct: DataFrame, candidates: np.ndarray, ks: Sequence[int], seed: int
+) -> list[Clustering]:
+    """One start for each entry of `ks`, fitted to the weighted candidates by as many tasks."""
+    weights = _candidate_weights(distinct, candidates)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             starts = batch["id"].to_pylist()
-            fits = [_converge_on_sample(*sample, ks[i], (seed, i)).ravel() for i in starts]
+            fits = [_seed_centres(candidates, weights, ks[i], (seed, i)).ravel() for i in starts]
             yield batch.append_column("centres", pa.array(fits))
 
     spark = distinct.sparkSession
@@ -121,7 +141,8 @@ def _lloyd_step(distinct: DataFrame, fits: Sequence[Clustering]) -> list[tuple[C
             totals.append(_memberships(labels, fit.k, weights) @ terms)
         return np.vstack(totals)
 
-    totals = add_up(distinct.select("vector", "weight"), summarise, 3 + fits[0].means.shape[1])
+    shape = sum(fit.k for fit in fits), 3 + fits[0].means.shape[1]
+    totals = add_up(distinct.select("vector", "weight"), summarise, shape)
     steps = []
     for fit, total in zip(fits, np.split(totals, np.cumsum([fit.k for fit in fits]))):
         sizes, moved, squares, sums = total[:, :1], total[:, 1], total[:, 2], total[:, 3:]
@@ -150,59 +171,82 @@ def _converge(distinct: DataFrame, active: list[Clustering]) -> list[Clustering]
                 settled.append(fit)
             elif not would_empty_a_cluster:
                 moving.append(successor)
-        best = _best_per_k(settled + moving)
-        active = [fit for fit in moving if fit.inertia <= _HOPELESS_FACTOR * best[fit.k].inertia]
-        if not active:
-            break
-    return [fit for _, fit in sorted(_best_per_k(settled + active).items())]
+        if not (active := moving):
+            return [fit for _, fit in sorted(_best_per_k(settled).items())]
+    raise RuntimeError(f"{len(active)} k-means starts have not settled after {_MAX_STEPS} steps")
 
 
-def _silhouettes(distinct: DataFrame, probes: np.ndarray, fits: list[Clustering]) -> list[float]:
-    """The mean silhouette of the probes, each measured exactly against all points."""
+def _summaries(
+    distinct: DataFrame, candidates: np.ndarray, fits: Sequence[Clustering]
+) -> list[np.ndarray]:
+    """For each fit, the `_moments` of all points by cluster and by nearest candidate."""
 
     def summarise(batch: pa.RecordBatch) -> np.ndarray:
-        vectors, weights = matrix(batch), np.asarray(batch["weight"], dtype=float)
-        members = np.vstack(
-            [_memberships(_nearest(vectors, fit.centres), fit.k, weights) for fit in fits]
+        vectors, count = matrix(batch), len(candidates)
+        cells = _nearest(vectors, candidates)
+        return np.vstack(
+            [_moments(_nearest(vectors, f.centres) * count + cells, f.k * count, batch) for f in fits]
         )
-        distances = (
-            np.sqrt(squared_distances(probes[block], vectors)) @ members.T
-            for block in blocks(len(probes), len(vectors))
-        )
-        return np.vstack([members.sum(axis=1), *distances])
-
-    ks = [fit.k for fit in fits]
-    totals = add_up(distinct.select("vector", "weight"), summarise, sum(ks))
-    silhouettes = []
-    for fit, total in zip(fits, np.split(totals, np.cumsum(ks), axis=1)):
-        sizes, distances = total[0], total[1:]
-        labels = _nearest(probes, fit.centres)
-        own = labels[:, None] == np.arange(fit.k)
-        within = distances[own] / np.maximum(sizes[labels] - 1, 1)
-        between = np.where(own, np.inf, distances / sizes).min(axis=1)
-        widths = (between - within) / np.maximum(within, between).clip(np.finfo(float).tiny)
-        silhouettes.append(float(np.where(sizes[labels] > 1, widths, 0).mean()))
-    return silhouettes
+
+    ends, width = np.cumsum([fit.k for fit in fits]), 2 + candidates.shape[1]
+    totals = add_up(distinct, summarise, (ends[-1] * len(candidates), width))
+    return np.split(totals.reshape(-1, len(candidates), width), ends[:-1])
+
+
+def _distance_sums(vectors: np.ndarray, cluster: np.ndarray) -> np.ndarray:
+    """Each vector's summed distance to all points of a cluster, from the cluster's summaries.
+
+    The mean squared distance to a summary's points is exact. Its root is a little too large, and is
+    corrected to second order as for a round cloud.
+    """
+    cluster = cluster[cluster[:, 0] > 0]
+    sizes, means = cluster[:, 0], cluster[:, 2:] / cluster[:, :1]
+    spreads = (cluster[:, 1] / sizes - np.square(means).sum(axis=1)).clip(0)
+    squares = squared_distances(vectors, means) + spreads
+    share = spreads / squares.clip(np.finfo(float).tiny)
+    return np.sqrt(squares) * (1 - share * (2 - share) / (4 * vectors.shape[1])) @ sizes
+
+
+def _widths(vectors: np.ndarray, fit: Clustering, clusters: np.ndarray) -> np.ndarray:
+    """Each vector's silhouette."""
+    sizes, labels = clusters[:, :, 0].sum(axis=1), _nearest(vectors, fit.centres)
+    distances = np.column_stack([_distance_sums(vectors, cluster) for cluster in clusters])
+    own = labels[:, None] == np.arange(fit.k)
+    within = distances[own] / np.maximum(sizes[labels] - 1, 1)
+    between = np.where(own, np.inf, distances / sizes).min(axis=1)
+    widths = (between - within) / np.maximum(within, between).clip(np.finfo(float).tiny)
+    return np.where(sizes[labels] > 1, widths, 0)
+
+
+def _silhouettes(distinct: DataFrame, candidates: np.ndarray, fits: list[Clustering]) -> np.ndarray:
+    """The mean silhouette of each fit: every point is measured against summaries of all points."""
+    summaries = _summaries(distinct, candidates, fits)
+
+    def summarise(batch: pa.RecordBatch) -> np.ndarray:
+        totals = np.zeros((len(fits), 1))
+        for block in blocks(len(batch), len(candidates)):
+            vectors, weights = matrix(batch[block]), np.asarray(batch[block]["weight"])
+            totals[:, 0] += [_widths(vectors, *each) @ weights for each in zip(fits, summaries)]
+        return totals
+
+    return add_up(distinct, summarise, (len(fits), 1)).ravel() / summaries[0][:, :, 0].sum()
 
 
 def fit_kmeans(points: DataFrame, ks: Sequence[int], starts: int, seed: int) -> list[Clustering]:
     """The best of several starts for each k that is below the number of distinct points.
 
-    The points should be centred, and are read twice. The silhouette uses plain Euclidean distance.
-    It is exact up to `SILHOUETTE_PROBES` points; beyond that it is the mean over that many random
-    points, with a standard error of about 0.003.
+    The silhouette uses plain Euclidean distance, and is within about 0.01 of that over all pairs.
     """
-    distinct = distinct_points(points).repartition(task_count(points.sparkSession), "id")
-    energy = f"weight * pow({vector_length('vector')}, 2)"
-    distinct = checkpoint(derive(distinct, energy=energy, draw=uniform("id", seed)))
-    size = distinct.agg(*named(n="count(*)", weight="sum(weight)", energy="sum(energy)")).first()
-    ks = [k for k in ks if k < size.n for _ in range(starts)]
+    spark, distinct = points.sparkSession, checkpoint(distinct_points(points))
+    total = distinct.count()
+    ks = [k for k in ks if k < total for _ in range(starts)]
     if not ks:
         return []
-    sample = _coreset(distinct, size.weight, size.energy)
-    fits = _converge(distinct, _starts(distinct, sample, ks, seed))
-    probes = matrix(sample_points(points, SILHOUETTE_PROBES, size.weight, seed + 1))
-    return [f._replace(silhouette=s) for f, s in zip(fits, _silhouettes(distinct, probes, fits))]
+    distinct = checkpoint(distinct.repartition(task_count(spark, total), "id"))
+    candidates = _draw_candidates(distinct, seed)
+    fits = _converge(distinct, _starts(distinct, candidates, ks, seed))
+    silhouettes = _silhouettes(distinct, candidates, fits).tolist()
+    return [fit._replace(silhouette=value) for fit, value in zip(fits, silhouettes)]
 
 
 def assign_clusters(points: DataFrame, fit: Clustering) -> DataFrame:

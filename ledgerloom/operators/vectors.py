@@ -76,16 +76,18 @@ def distinct_points(points: DataFrame) -> DataFrame:
 
 
 def add_up(
-    points: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], width: int
+    points: DataFrame, summarise: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
-    """The sum, over all batches of points, of a small matrix with `width` columns."""
-    names = [f"c{index}" for index in range(width)]
+    """The sum, over all batches of points, of a small matrix of the given shape."""
+    names = [f"c{index}" for index in range(shape[1])]
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(summarise, batches))
-        if np.ndim(total):
-            yield pa.record_batch([np.arange(len(total)), *total.T], ["row", *names])
+        total = sum(map(summarise, batches), np.zeros(shape))
+        rows = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch([rows, *total[rows].T], ["row", *names])
 
     schema = ", ".join(["row bigint", *(f"{name} double" for name in names)])
-    totals = points.mapInArrow(add_batches, schema).groupBy("row").sum(*names).toArrow()
-    return np.column_stack(totals.sort_by("row").columns[1:])
+    sums = points.mapInArrow(add_batches, schema).groupBy("row").sum(*names).toArrow()
+    totals = np.zeros(shape)
+    totals[np.asarray(sums["row"])] = np.column_stack(sums.columns[1:])
+    return totals
