@@ -48,9 +48,9 @@ def _centres(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's `centres`: at most one for each load of edges, however many edges it has."""
     kind = dict(edges.dtypes)["a"]
     # Rebalancing brings the edges of a node together, but splits those of a very large hub.
-    drawn = derive(
-        edges.hint("rebalance", "b"), a_draw=f"xxhash64(a, {seed})", b_draw=f"xxhash64(b, {seed})"
-    )
+    # Sorting makes a task that is run again hold the same edges at a time, and elect the same.
+    held = edges.hint("rebalance", "b").sortWithinPartitions("b", "a")
+    drawn = derive(held, a_draw=f"xxhash64(a, {seed})", b_draw=f"xxhash64(b, {seed})")
     elected = drawn.mapInArrow(_elect_centres, f"node {kind}, centre {kind}")
     centres = named(centres="sort_array(collect_set(centre))")
     return checkpoint(elected.groupBy("node").agg(*centres))

@@ -89,10 +89,12 @@ def _touch(
         )
 
 
-def _contacts(residents: DataFrame, visitors: DataFrame, radius: float) -> DataFrame:
+def _contacts(
+    tree: CellTree, residents: DataFrame, visitors: DataFrame, radius: float
+) -> DataFrame:
     residents = residents.select("id", "vector", "weight", "fragment", "cell")
     kernel = partial(_touch, radius=radius)
-    return visit_cells(residents, visitors, kernel, "a string, b string, weight bigint")
+    return visit_cells(tree, residents, visitors, kernel, "a string, b string, weight bigint")
 
 
 def _first_contacts(points: DataFrame, tree: CellTree, radius: float) -> DataFrame:
@@ -107,7 +109,7 @@ def _first_contacts(points: DataFrame, tree: CellTree, radius: float) -> DataFra
             yield sent(scouts, (np.arange(len(scouts)), tree.locate(matrix(scouts), detour=level)))
 
     travellers = points.where("scout OR NOT settled").select("id", "vector", "fragment", "scout")
-    return _contacts(points, send(travellers, plan), radius)
+    return _contacts(tree, points, send(travellers, plan), radius)
 
 
 def _with_component(nodes: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -143,7 +145,7 @@ def _missing_links(
 
     outranked = ranked.where(f"position < {best_in_cell.max()}")
     visitors = send(outranked.select("id", "vector", "fragment", "position"), plan)
-    return _contacts(ranked, visitors, radius).select("a", "b")
+    return _contacts(tree, ranked, visitors, radius).select("a", "b")
 
 
 def _fragment_roles(points: DataFrame, tree: CellTree, radius: float, min_points: int) -> DataFrame:
@@ -187,6 +189,7 @@ def density_clustering(
     tree = fit_cell_tree(distinct, total, cell_size)
     placed = checkpoint(
         in_each_cell(
+            tree,
             with_home_cell(distinct, tree),
             partial(_settle, radius=radius, min_points=min_points),
             "id string, vector array<double>, weight bigint, cell bigint,"

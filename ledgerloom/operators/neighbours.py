@@ -4,6 +4,7 @@ A point's best matches in its own cell set a floor on the similarity of its true
 unit sphere that floor is a radius, and only the cells within it can hold anything better.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -12,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.sql import derive, named, project
-from ledgerloom.operators.frames import empty_frame
+from ledgerloom.functions.sql import derive, literal, named, project
+from ledgerloom.operators.frames import empty_frame, with_totals
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.operators.ranking import top_rows
 from ledgerloom.operators.space import (
@@ -40,7 +41,7 @@ TIE_PRECISION = 1e-9
 
 
 def _plan_visits(
-    cell: pa.RecordBatch, tree: CellTree, count: int, reach: float
+    cell: pa.RecordBatch, tree: CellTree, count: int, max_cells: int | None
 ) -> Iterator[pa.RecordBatch]:
     """Send each distinct vector of a cell, with its floor, to the cells that it must search."""
     residents = matrix(cell)
@@ -51,7 +52,7 @@ def _plan_visits(
             floor = np.partition(vectors @ residents.T, -count)[:, -count] - 2 * TIE_PRECISION
         else:
             floor = np.full(len(vectors), -np.inf)
-        visits = tree.reach(vectors, reach * np.sqrt(2 - 2 * floor))
+        visits = tree.reach(vectors, np.sqrt(2 - 2 * floor), limit=max_cells)
         yield sent(askers[block].append_column("floor", pa.array(floor)), visits)
 
 
@@ -86,16 +87,30 @@ def _short_lists(matches: DataFrame, length: int) -> DataFrame:
     return best.groupBy("original").agg(*named(short_list=in_order))
 
 
+def _unit_vectors(points: DataFrame) -> DataFrame:
+    unit = "transform(vector, x -> if(length > 1e-12, x / length, 0D))"
+    return project(derive(points, length=vector_length("vector")), "id", vector=unit)
+
+
+def neighbours_of(points: DataFrame, point_id: str, count: int) -> DataFrame:
+    """The rows of `nearest_neighbours` for one point, found in a single pass over the others."""
+    points, is_asker = _unit_vectors(points), F.col("id") == point_id
+    pairs = with_totals(points.where(~is_asker).toDF("neighbour", "other"), points.where(is_asker))
+    cosine = "aggregate(zip_with(vector, other, (a, b) -> a * b), 0D, (sum, term) -> sum + term)"
+    order = [F.expr(f"rint(similarity / {literal(TIE_PRECISION)})").desc(), "neighbour"]
+    best = top_rows(derive(pairs.where("id IS NOT NULL"), similarity=cosine), order, count)
+    return best.select(*NEIGHBOUR_COLUMNS)
+
+
 def nearest_neighbours(
-    points: DataFrame, count: int, reach: float = 1.0, cell_size: int = CELL_SIZE
+    points: DataFrame, count: int, budget: int | None = None, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """The `count` other points most similar to each point. A zero vector has similarity 0 to all.
 
-    With a `reach` of 1 the result is exact. With less, only cells within that share of the radius
-    are searched: far fewer, at the price of missing a neighbour now and then.
+    The result is exact unless a `budget` bounds the comparisons per point. Only the closest cells
+    that fit it are then searched, at the price of missing a neighbour now and then.
     """
-    unit = "transform(vector, x -> if(length > 1e-12, x / length, 0D))"
-    points = checkpoint(project(derive(points, length=vector_length("vector")), "id", vector=unit))
+    points = checkpoint(_unit_vectors(points))
     # Copies of a vector ask only once, so the answer needs one spare place for the asker itself.
     # For the same reason only the first few ids among copies can ever be anyone's neighbour.
     wanted = count + 1
@@ -105,13 +120,16 @@ def nearest_neighbours(
         return empty_frame(points.sparkSession, NEIGHBOUR_COLUMNS)
 
     tree = fit_cell_tree(candidates, total, cell_size)
+    max_cells = budget and math.ceil(budget * tree.cells / total)
     residents = with_home_cell(candidates, tree)
     visitors = in_each_cell(
+        tree,
         residents,
-        partial(_plan_visits, tree=tree, count=wanted, reach=reach),
+        partial(_plan_visits, tree=tree, count=wanted, max_cells=max_cells),
         "id string, vector array<double>, floor double, cell bigint",
     )
     matches = visit_cells(
+        tree,
         residents.drop("position"),
         visitors,
         partial(_best_in_cell, count=wanted),

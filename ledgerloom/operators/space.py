@@ -2,7 +2,8 @@
 
 A k-d tree, fitted to a bounded sample, gives cells of about equal population however the points
 crowd. Every point resides in one cell, and visits those other cells that its search radius reaches.
-The sample affects only how evenly the work is spread, never a result.
+The sample affects only how evenly the work is spread, never a result. Where the sample can't
+support enough cells, each is split again by a hash into parts, all of which its visitors see.
 """
 
 import math
@@ -23,6 +24,7 @@ _MIN_CELL_SIZE = 64
 _MAX_DEPTH = 16
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 1 << 20
+_ROOMS_PER_TASK = 4
 _SLACK = 1e-9
 
 # Visits as two arrays of equal length: the row of the visiting point, and the cell that it visits.
@@ -34,8 +36,9 @@ Meeting = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[pa.RecordBatch]]
 class CellTree:
     """A complete k-d tree on the sample's principal axes. Node n has children 2n and 2n + 1."""
 
-    def __init__(self, sample: np.ndarray, depth: int):
+    def __init__(self, sample: np.ndarray, depth: int, parts: int = 1):
         self.depth = depth
+        self.parts = parts
         self.cells = 1 << depth
         centred = sample - sample.mean(axis=0)
         self._rotation = np.linalg.eigh(centred.T @ centred).eigenvectors
@@ -71,8 +74,12 @@ class CellTree:
         vectors: np.ndarray,
         radius: np.ndarray | float,
         wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+        limit: int | None = None,
     ) -> Visits:
-        """All cells within the radius of each vector. `wanted(rows, nodes)` can prune branches."""
+        """All cells within the radius of each vector.
+
+        `wanted(rows, nodes)` can prune branches, and `limit` follows only so many, the closest.
+        """
         rotated, rows = vectors @ self._rotation, np.arange(len(vectors))
         nodes = np.ones(len(vectors), dtype=int)
         budget = np.square(radius + _SLACK) + np.zeros(len(vectors))
@@ -88,6 +95,10 @@ class CellTree:
             if wanted:
                 keep = wanted(rows, nodes)
                 rows, nodes, budget = rows[keep], nodes[keep], budget[keep]
+            if limit:
+                order = np.lexsort((-budget, rows))
+                keep = order[np.arange(len(order)) - rows[order].searchsorted(rows[order]) < limit]
+                rows, nodes, budget = rows[keep], nodes[keep], budget[keep]
         return rows, nodes - self.cells
 
     def node_maxima(self, by_cell: np.ndarray) -> np.ndarray:
@@ -103,7 +114,8 @@ def fit_cell_tree(points: DataFrame, total: int, cell_size: int = CELL_SIZE) ->
     busy = min(task_count(points.sparkSession), total / _MIN_CELL_SIZE)
     depth = min(math.ceil(math.log2(max(total / cell_size, busy, 1))), _MAX_DEPTH)
     size = min(_SAMPLE_PER_CELL << depth, _MAX_SAMPLE)
-    return CellTree(matrix(sample_points(points.select("id", "vector"), size, total)), depth)
+    sample = matrix(sample_points(points.select("id", "vector"), size, total))
+    return CellTree(sample, depth, parts=math.ceil(total / (cell_size << depth)))
 
 
 def sent(points: pa.RecordBatch, visits: Visits) -> pa.RecordBatch:
@@ -123,18 +135,29 @@ def with_home_cell(points: DataFrame, tree: CellTree) -> DataFrame:
     return send(points, lambda b: [sent(b, (np.arange(len(b)), tree.locate(matrix(b))))])
 
 
-def in_each_cell(residents: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Apply a kernel to the residents of each cell, sorted by `id`."""
+def _housed(tree: CellTree, residents: DataFrame) -> DataFrame:
+    """Add `_room`, the number of the part of its cell in which each resident lies."""
+    return derive(residents, _room=f"cell * {tree.parts} + pmod(xxhash64(id), {tree.parts})")
+
+
+def _by_room(tree: CellTree, rows: DataFrame) -> DataFrame:
+    tasks = max(task_count(rows.sparkSession), tree.cells * tree.parts // _ROOMS_PER_TASK)
+    return rows.repartition(tasks, "_room")
+
+
+def in_each_cell(tree: CellTree, residents: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Apply a kernel to the residents of each cell, or part of one, sorted by `id`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from kernel(pa.concat_batches(list(batches)).sort_by("id"))
 
-    spread = residents.repartition(task_count(residents.sparkSession), "cell")
-    return spread.groupBy("cell").applyInArrow(run, schema)
+    return _by_room(tree, _housed(tree, residents)).groupBy("_room").applyInArrow(run, schema)
 
 
-def visit_cells(residents: DataFrame, visitors: DataFrame, meet: Meeting, schema: str) -> DataFrame:
-    """Call `meet(residents, visitors)` for each cell and batch of its visitors.
+def visit_cells(
+    tree: CellTree, residents: DataFrame, visitors: DataFrame, meet: Meeting, schema: str
+) -> DataFrame:
+    """Call `meet(residents, visitors)` for each cell, or part of one, and batch of its visitors.
 
     Only the residents, sorted by `id`, stay in memory; any number of visitors can stream past them.
     """
@@ -142,16 +165,17 @@ def visit_cells(residents: DataFrame, visitors: DataFrame, meet: Meeting, schema
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         home, held = None, []
         for batch in batches:
-            cells, visiting = np.asarray(batch["cell"]), np.asarray(batch["_visiting"])
-            edges = [0, *np.flatnonzero(np.diff(2 * cells + visiting)) + 1, len(batch)]
+            rooms, visiting = np.asarray(batch["_room"]), np.asarray(batch["_visiting"])
+            edges = [0, *np.flatnonzero(np.diff(2 * rooms + visiting)) + 1, len(batch)]
             for start, end in zip(edges, edges[1:]):
-                if cells[start] != home:
-                    home, held = cells[start], []
+                if rooms[start] != home:
+                    home, held = rooms[start], []
                 if not visiting[start]:
                     held.append(batch[start:end])
                 elif held:
                     yield from meet(pa.concat_batches(held), batch[start:end])
 
-    rows = union_all([derive(residents, _visiting="0"), derive(visitors, _visiting="1")])
-    spread = rows.repartition(task_count(rows.sparkSession), "cell")
-    return spread.sortWithinPartitions("cell", "_visiting", "id").mapInArrow(run, schema)
+    every_part = f"explode(sequence(cell * {tree.parts}, (cell + 1) * {tree.parts} - 1))"
+    guests = derive(visitors, _visiting="1", _room=every_part)
+    rows = _by_room(tree, union_all([derive(_housed(tree, residents), _visiting="0"), guests]))
+    return rows.sortWithinPartitions("_room", "_visiting", "id").mapInArrow(run, schema)

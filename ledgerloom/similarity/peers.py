@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame
 from ledgerloom.functions.numeric import rounded
 from ledgerloom.functions.sql import derive, literal, named, project
 from ledgerloom.operators.joins import salted_lookup
-from ledgerloom.operators.neighbours import nearest_neighbours
+from ledgerloom.operators.neighbours import nearest_neighbours, neighbours_of
+from ledgerloom.session import checkpoint
 from ledgerloom.similarity.features import FeatureMatrix
 from ledgerloom.sources.handover import load_export
 from ledgerloom.sources.store import Store, TableSpec
-from ledgerloom.warehouse.market import Market
+from ledgerloom.warehouse.market import Market, StoredMarket
 from ledgerloom.warehouse.model import FACT_PEER_MAPPING
 
 PEER_COUNT = 5
 UNLISTED_SECTOR = "Unknown"
 
-# In ten dimensions a neighbour's offset spreads over many axes, so it seldom lies in a cell that is
-# more than half the search radius away.
-APPROXIMATE_REACH = 0.5
+# An approximate search compares a symbol with about this many others, however large the market.
+# Smaller cells aim these comparisons better.
+APPROXIMATE_SEARCH = {"budget": 24_000, "cell_size": 2048}
 
 PEER_EXPORT = TableSpec(
     "published",
@@ -29,11 +30,9 @@ PEER_EXPORT = TableSpec(
 )
 
 
-def find_peers(market: Market, count: int = PEER_COUNT, approximate: bool = False) -> DataFrame:
-    """The symbols whose standardised features have the highest cosine with each symbol's own."""
-    reach = APPROXIMATE_REACH if approximate else 1.0
+def _as_peers(neighbours: DataFrame) -> DataFrame:
     return project(
-        nearest_neighbours(FeatureMatrix(market).points(), count, reach),
+        neighbours,
         symbol="id",
         peer_rank="position",
         peer_symbol="neighbour",
@@ -41,6 +40,21 @@ def find_peers(market: Market, count: int = PEER_COUNT, approximate: bool = Fals
     )
 
 
+def find_peers(market: Market, count: int = PEER_COUNT, approximate: bool = False) -> DataFrame:
+    """The symbols whose standardised features have the highest cosine with each symbol's own."""
+    options = APPROXIMATE_SEARCH if approximate else {}
+    return _as_peers(nearest_neighbours(FeatureMatrix(market).points(), count, **options))
+
+
+def current_peers(market: Market, symbol: str | None = None) -> DataFrame:
+    """The peers to show: a warehouse's stored ones, or else those found for one symbol or all."""
+    if isinstance(market, StoredMarket):
+        return market.store.read(FACT_PEER_MAPPING)
+    if symbol is None:
+        return checkpoint(find_peers(market))
+    return _as_peers(neighbours_of(FeatureMatrix(market).points(), symbol, PEER_COUNT))
+
+
 def _join_on_peer(peers: DataFrame, companies: DataFrame) -> DataFrame:
     """Salted, because a few symbols are the peers of all companies that share their profile."""
     return salted_lookup(peers, companies, "peer_symbol", spread_by="symbol")

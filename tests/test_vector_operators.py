@@ -8,8 +8,8 @@ from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.density import density_clustering
 from ledgerloom.operators.forest import expected_depth, isolation_scores
 from ledgerloom.operators.frames import small_frame
-from ledgerloom.operators.neighbours import nearest_neighbours
-from ledgerloom.operators.space import CellTree
+from ledgerloom.operators.neighbours import nearest_neighbours, neighbours_of
+from ledgerloom.operators.space import CellTree, fit_cell_tree
 from tests import brute_force
 from tests.brute_force import as_points
 from tests.comparison import assert_same_rows
@@ -51,10 +51,28 @@ def test_neighbours_are_exact(spark, case):
     assert_same_rows(found, brute_force.neighbours(vectors, 5))
 
 
-def test_a_shorter_reach_still_finds_nearly_all_neighbours(spark):
+@pytest.mark.parametrize("case", ["copies, multiples and zeros", "mostly opposed"])
+def test_the_neighbours_of_a_single_point(spark, case):
+    vectors = NEIGHBOUR_CASES[case]
+    points, expected = as_points(spark, vectors), brute_force.neighbours(vectors, 5)
+    for asker in (*brute_force.ids(4), "absent"):
+        assert_same_rows(neighbours_of(points, asker, 5), [r for r in expected if r["id"] == asker])
+
+
+def test_cells_that_the_tree_leaves_too_full_are_split_again(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.operators.space._MAX_DEPTH", 2)
+    vectors = cloud(600, 2) * 12
+    points = as_points(spark, vectors)
+    assert fit_cell_tree(points, len(vectors), cell_size=40).parts == 4
+    assert_same_rows(nearest_neighbours(points, 5, cell_size=40), brute_force.neighbours(vectors, 5))
+    found = density_clustering(points, 1.5, 3, cell_size=40)
+    assert [row[1:] for row in sorted(found.collect())] == brute_force.dbscan(vectors, 1.5, 3)
+
+
+def test_a_few_cells_still_hold_nearly_all_neighbours(spark):
     vectors = cloud(4000, 10)
     exact = {(row["id"], row["neighbour"]) for row in brute_force.neighbours(vectors, 5)}
-    found = nearest_neighbours(as_points(spark, vectors), 5, reach=0.5, cell_size=64).collect()
+    found = nearest_neighbours(as_points(spark, vectors), 5, budget=1000, cell_size=64).collect()
     assert len(found) == len(exact)
     assert np.mean([(row.id, row.neighbour) in exact for row in found]) > 0.95
 
@@ -98,9 +116,7 @@ def test_density_clusters_are_exact(spark, case):
     assert [row[1:] for row in sorted(found.collect())] == expected
 
 
-def test_kmeans_from_small_samples_finds_rare_far_points(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "CORESET_SIZE", 150)
-    monkeypatch.setattr(kmeans, "SILHOUETTE_PROBES", 1200)
+def test_kmeans_finds_rare_far_points(spark):
     blobs = (cloud(400, 3, seed) + 5 * seed for seed in range(3))
     vectors = shuffled(*blobs, [[0, 0, 9]] * 600, [[400, 0, 0], [0, -500, 0]])
     vectors -= vectors.mean(axis=0)
@@ -118,6 +134,24 @@ def test_kmeans_from_small_samples_finds_rare_far_points(spark, monkeypatch):
         assert fit.silhouette == pytest.approx(brute_force.silhouette(vectors, labels), abs=0.02)
 
 
+def test_kmeans_on_many_more_points_than_candidates(spark):
+    random = np.random.default_rng(5)
+    vectors = random.standard_t(4, size=(9000, 9)) + 2 * np.eye(9)[random.integers(0, 3, 9000)]
+    points = as_points(spark, vectors)
+    for fit in kmeans.fit_kmeans(points, [3, 8], starts=10, seed=42):
+        labels = kmeans.assign_clusters(points, fit).orderBy("id").toPandas().cluster.to_numpy()
+        nearest_mean = np.linalg.norm(vectors[:, None] - fit.means, axis=2).argmin(axis=1)
+        assert (labels == nearest_mean).mean() >= 0.99
+        assert fit.inertia <= 1.05 * brute_force.lowest_inertia(vectors, fit.k)
+        assert fit.silhouette == pytest.approx(brute_force.silhouette(vectors, labels), abs=0.01)
+
+
+def test_kmeans_refuses_to_return_a_fit_that_has_not_settled(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans.fit_kmeans(as_points(spark, cloud(50, 2)), [3], starts=2, seed=1)
+
+
 def test_kmeans_needs_more_distinct_points_than_clusters(spark):
     points = as_points(spark, [[0, 1], [0, 1], [5, 0], [-5, -2]])
     assert [fit.k for fit in kmeans.fit_kmeans(points, range(2, 10), starts=3, seed=1)] == [2]
