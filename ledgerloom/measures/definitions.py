@@ -57,8 +57,8 @@ GROWTH_TOTALS = {
 # Taken from each group's newest scoring run.
 SCORE_TOTALS = {
     "best_score": "max(overall_score)",
-    "excellent_rows": "count_if(health_label = 'EXCELLENT')",
-    "ailing_rows": "count_if(health_label IN ('WEAK', 'POOR'))",
+    "excellent_rows": "count_if(label_in_run = 'EXCELLENT')",
+    "ailing_rows": "count_if(label_in_run IN ('WEAK', 'POOR'))",
 }
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.periods import PERIOD_COLUMNS
+from ledgerloom.functions.periods import PERIOD_COLUMNS, fiscal_year_end
 from ledgerloom.functions.sql import derive, named
 from ledgerloom.measures.definitions import (
     BALANCE,
@@ -21,11 +21,21 @@ from ledgerloom.measures.definitions import (
     STATEMENT_TOTALS,
 )
 from ledgerloom.operators.frames import union_all, with_totals
-from ledgerloom.scoring.health import history_or_runs
+from ledgerloom.scoring.health import current_scores, history_or_runs, latest_scores
 from ledgerloom.warehouse.market import Market
 
 ALL = "(all)"
 DATED = "fiscal_year IS NOT NULL"
+LABEL = "health_label"
+
+_PERIOD_ATTRIBUTES = (*PERIOD_COLUMNS, "year_date")
+# For each attribute that cuts a fiscal year into parts: what a part has in common with the same
+# part of the year before.
+_PART_OF_YEAR = {
+    "year_label": "overlay(year_label, '', 5, 4)",
+    "sort_order": "sort_order % 100",
+    "is_half_year": "is_half_year",
+}
 
 
 def with_total_rows(rows: DataFrame, column: str) -> DataFrame:
@@ -50,11 +60,14 @@ def _statement_totals(
         .agg(*named(**sums))
         for statement, sums in totals.items()
     )
+    by_period = derive(by_period, year_date=fiscal_year_end("fiscal_year"))
     per_year = {name: f"sum({name})" for sums in totals.values() for name in sums}
     per_group = dict(per_year)
     if PROFIT in tables:
         # The year before is looked up ahead of the period filter, which may well exclude it.
-        year_before = Window.partitionBy(*company_keys).orderBy("fiscal_year").rangeBetween(-1, -1)
+        parts = (F.expr(_PART_OF_YEAR[key]) for key in period_keys if key in _PART_OF_YEAR)
+        alike = Window.partitionBy(*company_keys, *parts)
+        year_before = alike.orderBy("fiscal_year").rangeBetween(-1, -1)
         for name in ("revenue", "profit"):
             prior = F.sum(F.expr(f"if({DATED}, {name}, NULL)")).over(year_before)
             by_period = by_period.withColumn(f"prior_{name}", prior)
@@ -103,8 +116,9 @@ def evaluate(
 ) -> DataFrame:
     """One row per group that has facts, and one column per measure. Only listed companies count.
 
-    by: attributes of companies (`sector`, `symbol`, ...) and of periods (`fiscal_year`, ...).
-        Measures of tables without periods, such as `avg_roe`, are the same in all periods.
+    by: attributes of companies (`sector`, their newest `health_label`, ...) and of periods
+        (`fiscal_year`, `year_date`, ...). Measures of tables without periods, such as `avg_roe`, are
+        the same in all periods. Growth of a part of a year is against that part of the year before.
     companies, periods: filters on those two kinds of attributes.
     total_over: a text attribute of companies in `by`, for which `(all)` rows are added.
     scores: a score history to use instead of the market's own.
@@ -113,10 +127,14 @@ def evaluate(
     if not measures or not set(measures) <= known.keys():
         raise ValueError(f"Choose measures from {sorted(known)}, not {list(measures)}")
     tables = set().union(*(known[name].tables for name in measures))
-    period_keys = [name for name in by if name in PERIOD_COLUMNS]
-    company_keys = [name for name in by if name not in PERIOD_COLUMNS]
-
-    chosen = market.directory.where(companies)
+    period_keys = [name for name in by if name in _PERIOD_ATTRIBUTES]
+    company_keys = [name for name in by if name not in _PERIOD_ATTRIBUTES]
+
+    chosen = market.directory
+    if LABEL in by or LABEL in str(companies):
+        newest = current_scores(market) if scores is None else latest_scores(scores)
+        chosen = chosen.join(newest.select("symbol", LABEL), "symbol", "left")
+    chosen = chosen.where(companies)
     if total_over:
         chosen = with_total_rows(chosen, total_over)
     members = chosen.select(*dict.fromkeys(["symbol", *company_keys]))
@@ -129,6 +147,7 @@ def evaluate(
         timeless.append(figures.groupBy(*company_keys).agg(*named(**GROWTH_TOTALS)))
     if SCORE in tables:
         history = history_or_runs(market) if scores is None else scores
+        history = history.withColumnRenamed(LABEL, "label_in_run")
         timeless.append(_newest_run_totals(history.join(members, "symbol"), company_keys))
 
     statements = tables - {COMPANY, GROWTH, SCORE}
@@ -142,4 +161,5 @@ def evaluate(
             totals = _side_by_side([totals, *timeless], company_keys)
         elif timeless:
             totals = _repeated_per_period(totals, timeless, company_keys)
-    return totals.select(*by, *named(**{name: known[name].formula for name in measures}))
+    formulas = {name: known[name].formula for name in measures if name not in by}
+    return totals.select(*by, *named(**formulas))

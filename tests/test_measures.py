@@ -73,3 +73,34 @@ def test_health_measures_use_each_groups_newest_run(spark, market):
 def test_an_unknown_measure_is_refused(market):
     with pytest.raises(ValueError, match="ebitda"):
         evaluate(market, ["ebitda"])
+
+
+def test_grouping_and_filtering_by_year_date(market):
+    since = F.col("year_date") > date(2022, 3, 31)
+    found = evaluate(market, ["total_revenue", "revenue_yoy_pct"], ["year_date"], periods=since)
+    assert sorted(found.collect()) == [
+        (date(2023, 3, 31), 110, pytest.approx(100 * (110 / 150 - 1))),
+        (date(2024, 3, 31), 220, 100),
+    ]
+
+
+def test_growth_by_label_is_against_the_same_month_of_the_year_before(spark, deliver):
+    sales = {"Dec 2022": 10, "Mar 2023": 900, "Dec 2023": 12, "Mar 2024": 450, "Mar 2024 9m": 7}
+    rows = [entry(n, "A", period, sales=value) for n, (period, value) in enumerate(sales.items())]
+    market = open_market(spark, deliver(companies=companies("A"), profitandloss=rows))
+    found = evaluate(market, ["revenue_yoy_pct"], ["year_label"], periods="fiscal_year = 2024")
+    assert dict(found.collect()) == {"Dec 2023": 20, "Mar 2024": -50, "Mar 2024 (9m)": None}
+
+
+def test_grouping_and_filtering_by_the_newest_health_label(spark, market):
+    old, new = date(2024, 3, 31), date(2025, 3, 31)
+    runs = [("A", old, 40.0, "WEAK"), ("A", new, 75.0, "GOOD"), ("B", new, 40.0, "WEAK")]
+    columns = {"symbol": "string", "computed_on": "date"}
+    scores = small_frame(spark, runs, columns | {"overall_score": "double", "health_label": "string"})
+    measures = ["companies", "total_revenue", "health_label"]
+    found = evaluate(market, measures, ["health_label"], periods="fiscal_year = 2024", scores=scores)
+    assert set(found.collect()) == {("GOOD", 1, 132), ("WEAK", 1, 88), (None, 1, None)}
+    weak = evaluate(market, ["total_revenue"], companies="health_label = 'WEAK'", scores=scores)
+    assert weak.collect() == [(138,)]
+    scored = evaluate(market, ["companies"], companies=F.col("health_label").isNotNull())
+    assert scored.collect() == [(2,)]
