@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.anomalies.detectors import Z_THRESHOLD, unusual_companies, unusual_periods
+from ledgerloom.anomalies.detectors import Z_METRICS, Z_THRESHOLD, unusual_companies, unusual_periods
 from ledgerloom.functions.cells import whole_number
 from ledgerloom.functions.sql import derive, literal, project
-from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.frames import empty_frame, union_all
 from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.operators.ranking import Order, top_rows
 from ledgerloom.schemas import typed
@@ -19,6 +19,8 @@ from ledgerloom.warehouse.model import FACT_ANOMALY_FLAGS
 
 Z_SCORE = "zscore"
 ISOLATION_FOREST = "isolation_forest"
+WHOLE_PROFILE = "multi-metric"
+EVERY_FLAG = "(all)"
 FEED_LENGTH = 200
 
 # The year is text, because tools that pass the file on tend to rewrite it as 2024.0.
@@ -31,6 +33,7 @@ FLAG_EXPORT = TableSpec(
     key=("symbol", "fiscal_year", "metric", "method"),
     file_format="csv",
 )
+_SHOWN = ("fiscal_year", "metric", "z_score", "direction", "method", "flagged_at")
 
 
 def stamped(flags: DataFrame, method: str, run_date: date) -> DataFrame:
@@ -49,15 +52,25 @@ def refresh_z_score_flags(
     return table.read([Z_SCORE] if written else [])
 
 
+def detect_flags(
+    market: Market, run_date: date, method: str | None = None, metric: str | None = None
+) -> DataFrame:
+    """The flags of all symbols, from those detectors that can meet a `method` and `metric`."""
+    flags = [empty_frame(market.spark, FACT_ANOMALY_FLAGS.columns)]
+    wanted = {s: [name for name in own if metric in (None, name)] for s, own in Z_METRICS.items()}
+    wanted = {statement: names for statement, names in wanted.items() if names}
+    if method in (None, Z_SCORE) and wanted:
+        flags.append(stamped(unusual_periods(market, wanted), Z_SCORE, run_date))
+    if method in (None, ISOLATION_FOREST) and metric in (None, WHOLE_PROFILE):
+        marked = unusual_companies(market).where("is_anomaly")
+        marked = project(marked, "symbol", metric=literal(WHOLE_PROFILE), direction="'anomaly'")
+        flags.append(stamped(marked, ISOLATION_FOREST, run_date))
+    return union_all(flags)
+
+
 def export_flags(store: Store, market: Market, run_date: date) -> None:
     """Write the flags of both detectors, for listed and unlisted symbols, as one CSV folder."""
-    marked = unusual_companies(market).where("is_anomaly")
-    whole_company = project(marked, "symbol", metric="'multi-metric'", direction="'anomaly'")
-    flags = [
-        stamped(unusual_periods(market), Z_SCORE, run_date),
-        stamped(whole_company, ISOLATION_FOREST, run_date),
-    ]
-    store.plain_folder(FLAG_EXPORT).replace(union_all(flags))
+    store.plain_folder(FLAG_EXPORT).replace(detect_flags(market, run_date))
 
 
 def load_flags(store: Store, market: Market) -> None:
@@ -75,28 +88,26 @@ def load_flags(store: Store, market: Market) -> None:
 
 def newest_first() -> Order:
     """The order in which flags are served: by run, then by the year that they concern."""
-    return [F.desc("flagged_at"), F.desc("fiscal_year"), *FACT_ANOMALY_FLAGS.key]
+    return [F.desc("flagged_at"), F.desc("fiscal_year"), "symbol", "metric", "year_label", "method"]
 
 
-def newest_flags(
-    flags: DataFrame,
-    method: str | None = None,
-    metric: str | None = None,
-    symbol: str | None = None,
-    count: int = FEED_LENGTH,
+def matching(
+    flags: DataFrame, method: str | None = None, metric: str | None = None, symbol: str | None = None
 ) -> DataFrame:
-    """The newest flags that match the filters given, numbered by `position`."""
+    """The flags that meet all of the filters that are given."""
     for column, wanted in {"method": method, "metric": metric, "symbol": symbol}.items():
         if wanted is not None:
             flags = flags.where(F.col(column) == wanted)
-    return top_rows(flags, newest_first(), count).select(
-        "position",
-        "symbol",
-        "year_label",
-        "fiscal_year",
-        "metric",
-        "z_score",
-        "direction",
-        "method",
-        "flagged_at",
-    )
+    return flags
+
+
+def newest_flags(flags: DataFrame, count: int = FEED_LENGTH) -> DataFrame:
+    """The newest flags, numbered by `position`."""
+    return top_rows(flags, newest_first(), count).select("position", "symbol", "year_label", *_SHOWN)
+
+
+def flag_feeds(flags: DataFrame, count: int = FEED_LENGTH) -> DataFrame:
+    """The newest flags in a `feed` of all, in one for each method, and in one for each metric."""
+    feeds = derive(flags, feed=f"explode(array_distinct(array('{EVERY_FLAG}', method, metric)))")
+    newest = top_rows(feeds, newest_first(), count, by=["feed"])
+    return newest.select("feed", "position", "symbol", *_SHOWN)

@@ -73,8 +73,26 @@ def anomaly_feed(
     symbol: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """The newest 200 z-score flags of listed companies. Each filter may be None."""
-    market = open_market(spark, data_dir)
-    needed = {s: [metric] for s, names in detectors.Z_METRICS.items() if metric in names}
-    found = market.listed(detectors.unusual_periods(market, needed or detectors.Z_METRICS))
-    return flags.newest_flags(flags.stamped(found, flags.Z_SCORE, run_date), method, metric, symbol)
+    """The newest 200 flags of listed companies. Each filter may be None.
+
+    A store's flags are served as they are. Without any, the detectors that the filters need are run.
+    """
+    stored = Store(spark, data_dir).table(FACT_ANOMALY_FLAGS)
+    if stored.count():
+        found = stored.read()
+    else:
+        market = open_market(spark, data_dir)
+        found = market.listed(flags.detect_flags(market, run_date, method, metric))
+    return flags.newest_flags(flags.matching(found, method, metric, symbol))
+
+
+def stored_anomaly_feed(
+    spark: SparkSession,
+    store_dir: str,
+    method: str | None = None,
+    metric: str | None = None,
+    symbol: str | None = None,
+) -> DataFrame:
+    """Serve a store's newest flags with their own dates: all, by method and by metric."""
+    stored = Store(spark, store_dir).read(FACT_ANOMALY_FLAGS)
+    return flags.flag_feeds(flags.matching(stored, method, metric, symbol))

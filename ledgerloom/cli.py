@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the entry points")
     run = commands.add_parser("run", help="run one entry point")
     run.add_argument("name", help="one of the names that `list` shows")
-    run.add_argument("data_dir", help="the folder of delivered tables")
+    run.add_argument("data_dir", help="the folder of delivered tables, or a store to read")
     run.add_argument("--store", help="where to keep tables (default: a new, empty store)")
     run.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD (default: today)")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="PARAMETER=VALUE")
@@ -55,6 +55,10 @@ def _parameters(query: Query, arguments: argparse.Namespace) -> dict:
         given["run_date"] = arguments.run_date or date.today()
     if unknown := sorted(given.keys() - accepted):
         raise SystemExit(f"{arguments.name} takes the parameters {accepted}, not {unknown}")
+    try:
+        inspect.signature(query).bind(None, arguments.data_dir, **given)
+    except TypeError as error:
+        raise SystemExit(f"{arguments.name}: {error}") from error
     return given
 
 

@@ -48,6 +48,11 @@ def whole_number(cell: str) -> str:
     return f"try_cast({number(cell)} AS int)"
 
 
+def truth(cell: str) -> str:
+    """The cell as a boolean: true for `True`, and false for anything else or nothing."""
+    return f"({cell} <=> 'True')"
+
+
 def seller_period(cell: str) -> str:
     """The period of a data seller's cell: `5Y` for `5 Years: 19%`, `TTM` for `TTM: -6%`."""
     years = f"(?<![0-9])([0-9]++){SPACE}*+[Yy]ear"

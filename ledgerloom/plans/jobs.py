@@ -3,25 +3,37 @@
 from collections.abc import Callable
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from ledgerloom.anomalies.detectors import Z_METRICS
-from ledgerloom.anomalies.flags import refresh_z_score_flags
+from ledgerloom.anomalies.flags import export_flags, load_flags, refresh_z_score_flags
 from ledgerloom.growth.refresh import refresh_analysis
 from ledgerloom.growth.trends import refresh_trend_labels
+from ledgerloom.operators.frames import counts_by, empty_frame
 from ledgerloom.plans.stages import run_stages
-from ledgerloom.schemas import COMPANIES, PRICE_QUOTES, SECTOR_MAP, SHEET_ROWS, SQL_DUMPS
+from ledgerloom.schemas import COMPANIES, PRICE_QUOTES, SECTOR_MAP, SHEET_ROWS, SQL_DUMPS, Export
 from ledgerloom.scoring.dimensions import Run
 from ledgerloom.scoring.health import publish_scores, store_runs
 from ledgerloom.scoring.insights import insights_from_scores, store_insights
+from ledgerloom.similarity.peers import export_peers, load_peers
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.dumps import extract_dumps
 from ledgerloom.sources.raw import read_raw_layer
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.workbooks import extract_workbooks
-from ledgerloom.warehouse.cleaning import cleaned_delivery, stored_clean_layer, write_clean_layer
+from ledgerloom.warehouse.clean_csv import read_clean_csv, write_clean_csv
+from ledgerloom.warehouse.cleaning import (
+    cleaned,
+    cleaned_delivery,
+    read_once,
+    stored_clean_layer,
+    write_clean_layer,
+)
 from ledgerloom.warehouse.load import load_tables, load_warehouse
-from ledgerloom.warehouse.market import StoredMarket
-from ledgerloom.warehouse.model import DIMENSIONS, FACT_SCORES, FACTS, STATEMENT_FACTS
+from ledgerloom.warehouse.market import Market, StoredMarket
+from ledgerloom.warehouse.model import DIM_COMPANY, DIMENSIONS, FACT_SCORES, FACTS, STATEMENT_FACTS
 from ledgerloom.warehouse.prices import load_prices
+from ledgerloom.warehouse.redelivery import load_redelivery, record_period_changes
 
 
 def _score(store: Store, run_date: date) -> None:
@@ -67,6 +79,50 @@ def run_weekly(store: Store, delivery: Delivery, run_date: date) -> None:
     run_stages(store, "weekly", run_date, stages)
 
 
+def _require_warehouse(store: Store) -> None:
+    if not store.table(DIM_COMPANY).exists():
+        raise FileNotFoundError(f"No warehouse in {store.root.path}; load one first")
+
+
+def run_research(store: Store, clean_market: Market, run_date: date) -> None:
+    """Find anomalies and peers among all clean rows, and load those of the stored companies."""
+    _require_warehouse(store)
+    stages = {
+        "anomalies": lambda: export_flags(store, clean_market, run_date),
+        "peers": lambda: export_peers(store, clean_market),
+        "load_flags": lambda: load_flags(store, StoredMarket(store)),
+        "load_peers": lambda: load_peers(store, StoredMarket(store), run_date),
+    }
+    run_stages(store, "research", run_date, stages)
+    _report_row_counts(store)
+    store.report("research", scores_per_label=counts_by(store.read(FACT_SCORES), "health_label"))
+
+
+def run_redelivery(store: Store, delivery: Delivery, run_date: date) -> None:
+    """Apply later spreadsheets to a loaded warehouse, and score the whole of it again.
+
+    The delivery's own raw and clean layers are kept apart, under `deliveries/<run date>`.
+    """
+    _require_warehouse(store)
+    own = Store(store.spark, (store.root / "deliveries" / str(run_date)).path)
+
+    def extracted(export: Export) -> DataFrame:
+        delivered = export.name in own.last_report("workbook_extract")["rows"]
+        return read_raw_layer(own, export) if delivered else empty_frame(own.spark, export.columns)
+
+    sector_map = delivery.read(SECTOR_MAP, optional=True)
+    stages = {
+        "extract": lambda: extract_workbooks(own, delivery.read(SHEET_ROWS), numbered=True),
+        "clean": lambda: write_clean_csv(own, cleaned(extracted, sector_map)),
+        "compare": lambda: record_period_changes(store, read_clean_csv(own)),
+        "load": lambda: load_redelivery(store, read_once(read_clean_csv(own))),
+        "score": lambda: _score(store, run_date),
+        "insights": lambda: _explain_scores(store, run_date),
+    }
+    run_stages(store, "redelivery", run_date, stages)
+    _report_row_counts(store)
+
+
 def _rebuild(
     store: Store, delivery: Delivery, run_date: date, job: str, extract: Callable[[], object]
 ) -> None:

@@ -8,6 +8,7 @@ from ledgerloom import DEFAULT_RUN_DATE
 from ledgerloom.plans import jobs, summaries
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Store
+from ledgerloom.warehouse.market import open_market
 from ledgerloom.warehouse.model import FACT_SCORES
 
 
@@ -42,6 +43,24 @@ def weekly_refresh(
     return summaries.flags_and_trends(store)
 
 
+def research_refresh(
+    spark: SparkSession, clean_dir: str, store_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Find anomalies and peers in a clean layer, load them into a warehouse, and sum them up."""
+    store = Store(spark, store_dir)
+    jobs.run_research(store, open_market(spark, clean_dir), run_date)
+    return summaries.flags_and_peers(store)
+
+
+def warehouse_redelivery(
+    spark: SparkSession, data_dir: str, store_dir: str, run_date: date
+) -> DataFrame:
+    """Apply later spreadsheets to a loaded warehouse, rescore it, and show what changed."""
+    store = Store(spark, store_dir)
+    jobs.run_redelivery(store, Delivery(spark, data_dir), run_date)
+    return summaries.changes_and_scores(store, run_date)
+
+
 def rebuild_from_workbooks(
     spark: SparkSession,
     data_dir: str,

@@ -1,8 +1,10 @@
 """Reading the warehouse back, company by company, to see what a job has left in it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from ledgerloom.anomalies.flags import Z_SCORE
+from ledgerloom.anomalies.flags import ISOLATION_FOREST, Z_SCORE
 from ledgerloom.functions.sql import literal, project
 from ledgerloom.growth.trends import TREND_METRICS
 from ledgerloom.operators.frames import union_all
@@ -11,6 +13,15 @@ from ledgerloom.scoring.insights import MACHINE_MADE
 from ledgerloom.sources.store import Store
 from ledgerloom.warehouse import model
 from ledgerloom.warehouse.facts import HAND_WRITTEN
+from ledgerloom.warehouse.redelivery import PERIOD_CHANGES
+
+
+def _companies_with_counts(store: Store, /, **tables: DataFrame) -> DataFrame:
+    """The listed companies, with the number of rows that each has in the named tables."""
+    rows = union_all(project(table, "symbol", kind=literal(name)) for name, table in tables.items())
+    counts = per_symbol(rows, **{name: f"count_if(kind = '{name}')" for name in tables})
+    companies = store.read(model.DIM_COMPANY).select("symbol", "sector")
+    return companies.join(counts, "symbol", "left").fillna(0, list(tables))
 
 
 def company_inventory(store: Store, scores: DataFrame) -> DataFrame:
@@ -26,10 +37,7 @@ def company_inventory(store: Store, scores: DataFrame) -> DataFrame:
         "manual_insights": remarks.read([HAND_WRITTEN]),
         "ml_insights": remarks.read([MACHINE_MADE]),
     }
-    rows = union_all(project(table, "symbol", kind=literal(name)) for name, table in tables.items())
-    counts = per_symbol(rows, **{name: f"count_if(kind = '{name}')" for name in tables})
-    companies = store.read(model.DIM_COMPANY).join(counts, "symbol", "left").fillna(0, list(tables))
-    inventory = companies.join(scores, "symbol", "left")
+    inventory = _companies_with_counts(store, **tables).join(scores, "symbol", "left")
     return inventory.select("symbol", "sector", *tables, "overall_score", "health_label")
 
 
@@ -47,6 +55,47 @@ def flags_and_trends(store: Store) -> DataFrame:
     return summary.fillna(0, ["zscore_flags"])
 
 
+def flags_and_peers(store: Store) -> DataFrame:
+    """Per listed company, its health label, its stored flags, and its place among the peers."""
+    flags, peers = store.table(model.FACT_ANOMALY_FLAGS), store.read(model.FACT_PEER_MAPPING)
+    companies = _companies_with_counts(
+        store,
+        zscore_flags=flags.read([Z_SCORE]),
+        forest_flags=flags.read([ISOLATION_FOREST]),
+        peer_count=peers,
+        peer_of=project(peers, symbol="peer_symbol"),
+    )
+    closest = {
+        "closest_peer": "min_by(peer_symbol, peer_rank)",
+        "closest_similarity": "min_by(similarity_score, peer_rank)",
+    }
+    runs = store.table(model.FACT_SCORES)
+    for part in (runs.read(runs.slices()[-1:]), per_symbol(peers, **closest)):
+        companies = companies.join(part, "symbol", "left")
+    counts = ("zscore_flags", "forest_flags > 0 AS forest_flag", "peer_count", "peer_of")
+    return companies.selectExpr("symbol", "sector", "health_label", *counts, *closest)
+
+
+def changes_and_scores(store: Store, run_date: date) -> DataFrame:
+    """Per listed company, what the last redelivery did to it, and its score before and after."""
+    remarks, runs = store.table(model.FACT_PROS_CONS), store.table(model.FACT_SCORES)
+    tables = {
+        "analysis_rows": store.read(model.FACT_ANALYSIS),
+        "report_rows": store.read(model.FACT_DOCUMENTS),
+        "manual_pros": remarks.read([HAND_WRITTEN]).where("is_pro"),
+        "manual_cons": remarks.read([HAND_WRITTEN]).where("NOT is_pro"),
+        "ml_insights": remarks.read([MACHINE_MADE]),
+    }
+    earlier = [day for day in runs.slices() if day < run_date.isoformat()]
+    before = project(runs.read(earlier[-1:]), "symbol", previous_score="overall_score")
+    companies = _companies_with_counts(store, **tables)
+    companies = companies.join(store.read(PERIOD_CHANGES), "symbol", "left").fillna(0)
+    for scores in (before, runs.read([run_date.isoformat()])):
+        companies = companies.join(scores, "symbol", "left")
+    shown = ("previous_score", "overall_score", "health_label")
+    return companies.select(*PERIOD_CHANGES.columns, *tables, *shown)
+
+
 def growth_and_health(store: Store, scores: DataFrame) -> DataFrame:
     """Per scored company, its stored three-year growth next to its scores."""
     three_years = project(

@@ -98,8 +98,8 @@ def latest_scores(history: DataFrame) -> DataFrame:
 
 def current_scores(market: Market) -> DataFrame:
     """The scores to show: the newest stored ones if there are any, else computed on the spot."""
-    history = market.score_history
-    return checkpoint(score_companies(market)) if history is None else latest_scores(history)
+    stored = market.newest_scores
+    return checkpoint(score_companies(market)) if stored is None else stored
 
 
 def history_or_runs(market: Market, runs: Runs = ONE_RUN) -> DataFrame:

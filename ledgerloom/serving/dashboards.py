@@ -23,6 +23,7 @@ from ledgerloom.warehouse.market import Market
 
 RECENT_PERIODS = 7
 PAYOUT_CAP = 200
+MAX_CHARTED_DEBT_RATIO = 20
 DEBT_RATIO_EDGES = (0, 0.5, 1, 1.5, 2, 3, 5, 10, 999)
 PAYOUT_EDGES = (0, 20, 40, 60, 80, 101)
 
@@ -172,6 +173,21 @@ def debt_dashboard(market: Market) -> DataFrame:
     return _panels(companies, figures, lists)
 
 
+def debt_against_health(market: Market, scored: DataFrame) -> DataFrame:
+    """A point for each scored company whose last balance sheet shows debt that fits the chart."""
+    last = in_time_order(market.current(BALANCE_SHEET)).where("age = 0")
+    indebted = last.where(f"debt_to_equity > 0 AND debt_to_equity < {MAX_CHARTED_DEBT_RATIO}")
+    return project(
+        scored.join(indebted.select("symbol", "debt_to_equity"), "symbol"),
+        "symbol",
+        "company_name",
+        "sector",
+        debt_to_equity=rounded("debt_to_equity", 2),
+        health_score=rounded("overall_score", 1),
+        health_label="health_label",
+    )
+
+
 def dividend_dashboard(market: Market) -> DataFrame:
     """Payers, mean payout, generous payers and non-payers; payout bins; the highest payouts."""
     companies = _last_rows(market, PROFIT_LOSS, payout="dividend_payout")

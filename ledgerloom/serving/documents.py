@@ -24,6 +24,11 @@ def _ordered(item: str, order: str, where: str = "true") -> str:
     return f"sort_array(collect_list(struct({order}, {item} AS item)) FILTER (WHERE {where})).item"
 
 
+def of_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
+    """The rows of one symbol, or all rows if none is given."""
+    return rows if symbol is None else rows.where(F.col("symbol") == symbol)
+
+
 def profiles(
     directory: DataFrame,
     scores: DataFrame,
@@ -35,6 +40,9 @@ def profiles(
 
     `scores` has one row per company. Hand-written remarks, which have a `source_id`, come first.
     """
+    companies, scores, remarks, peers = (
+        of_symbol(rows, symbol) for rows in (listing(directory), scores, remarks, peers)
+    )
     order = [F.asc_nulls_last("source_id"), "dimension"]
     texts = per_symbol(
         top_rows(remarks, order, REMARKS_PER_SIDE, by=["symbol", "is_pro"]),
@@ -47,9 +55,6 @@ def profiles(
     card = f"struct<{ddl({name: FACT_SCORES.columns[name] for name in SCORE_CARD})}>"
     cards = project(scores, "symbol", latest_score=f"CAST(({', '.join(SCORE_CARD)}) AS {card})")
 
-    companies = listing(directory)
-    if symbol is not None:
-        companies = companies.where(F.col("symbol") == symbol)
     for part in (cards, texts, peer_lists):
         companies = companies.join(part, "symbol", "left")
     return derive(companies, **{n: f"coalesce({n}, array())" for n in ("pros", "cons", "peers")})

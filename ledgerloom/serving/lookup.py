@@ -1,32 +1,37 @@
-"""Everything that the warehouse knows about one company, as its page would ask for it."""
+"""Everything that the warehouse knows about a company, as its page would ask for it."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.anomalies.flags import newest_first
 from ledgerloom.functions.periods import TIME_ORDER
-from ledgerloom.schemas import Export
+from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.ranking import Order
 from ledgerloom.scoring.health import latest_scores, recent_runs
-from ledgerloom.serving.documents import profiles
+from ledgerloom.serving.documents import of_symbol, profiles
 from ledgerloom.similarity.peers import with_peer_details
 from ledgerloom.sources.store import Store, TableSpec
 from ledgerloom.warehouse import model
 from ledgerloom.warehouse.facts import read_statement_facts
 
+_STATEMENTS = {fact.name.removeprefix("fact_"): s for s, fact in model.STATEMENT_FACTS.items()}
+SECTIONS = ("details", *_STATEMENTS, "analysis", "scores", "anomalies", "peers")
+
+
+class _Section(NamedTuple):
+    rows: DataFrame
+    order: Order
+
 
 class CompanyLookup:
-    """Reads of stored results, with the symbol pushed down into each scan."""
+    """Reads of stored results, with the symbol pushed down into each scan. None stands for all."""
 
-    def __init__(self, store: Store, symbol: str):
+    def __init__(self, store: Store, symbol: str | None):
         self.store = store
         self.symbol = symbol
 
-    def _own(self, table: TableSpec) -> DataFrame:
-        return self.store.read(table).where(F.col("symbol") == self.symbol)
-
-    def details(self) -> DataFrame:
-        return self._own(model.DIM_COMPANY)
-
     def profile(self) -> DataFrame:
         """The company with its latest score, first pros and cons, and peers, as one nested row."""
         return profiles(
@@ -37,21 +42,42 @@ class CompanyLookup:
             self.symbol,
         )
 
-    def statement(self, statement: Export) -> DataFrame:
-        """All periods of a statement in time order."""
-        rows = read_statement_facts(self.store, statement)
-        return rows.where(F.col("symbol") == self.symbol).orderBy(*TIME_ORDER)
+    def section(self, name: str) -> DataFrame:
+        """One of `SECTIONS`: statements in time order, the last five scores and flags newest first."""
+        rows, order = self._section(name)
+        return rows.orderBy("symbol", *order)
 
-    def analysis(self) -> DataFrame:
-        return self._own(model.FACT_ANALYSIS).orderBy("period")
+    def page(self) -> DataFrame:
+        """All sections at once: a JSON `record` for each `symbol`, `section` and `position`."""
 
-    def scores(self, count: int = 5) -> DataFrame:
-        """The last scoring runs, newest first."""
-        return recent_runs(self._own(model.FACT_SCORES), count).orderBy("recency")
+        def records(name: str) -> DataFrame:
+            rows, order = self._section(name)
+            return rows.select(
+                "symbol",
+                F.lit(name).alias("section"),
+                F.row_number().over(Window.partitionBy("symbol").orderBy(*order)).alias("position"),
+                F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"),
+            )
 
-    def anomalies(self) -> DataFrame:
-        return self._own(model.FACT_ANOMALY_FLAGS).orderBy(*newest_first())
+        return union_all(map(records, SECTIONS))
+
+    def _own(self, table: TableSpec) -> DataFrame:
+        return of_symbol(self.store.read(table), self.symbol)
 
-    def peers(self) -> DataFrame:
-        directory = self.store.read(model.DIM_COMPANY)
-        return with_peer_details(self._own(model.FACT_PEER_MAPPING), directory).orderBy("peer_rank")
+    def _section(self, name: str) -> _Section:
+        match name:
+            case "details":
+                return _Section(self._own(model.DIM_COMPANY), ["symbol"])
+            case "analysis":
+                return _Section(self._own(model.FACT_ANALYSIS), ["period"])
+            case "scores":
+                return _Section(recent_runs(self._own(model.FACT_SCORES)), ["recency"])
+            case "anomalies":
+                return _Section(self._own(model.FACT_ANOMALY_FLAGS), newest_first())
+            case "peers":
+                peers, names = self._own(model.FACT_PEER_MAPPING), self.store.read(model.DIM_COMPANY)
+                return _Section(with_peer_details(peers, names), ["peer_rank"])
+            case _ if name in _STATEMENTS:
+                facts = read_statement_facts(self.store, _STATEMENTS[name])
+                return _Section(of_symbol(facts, self.symbol), TIME_ORDER)
+        raise ValueError(f"Choose a section from {SECTIONS}, not {name!r}")

@@ -10,13 +10,14 @@ from ledgerloom.scoring.dimensions import year_end_runs
 from ledgerloom.scoring.health import best_scores, current_scores, history_or_runs
 from ledgerloom.scoring.insights import insights_from_scores
 from ledgerloom.serving import dashboards, directory, documents, scoreboards
+from ledgerloom.serving.lookup import CompanyLookup
 from ledgerloom.session import checkpoint, run_together
-from ledgerloom.similarity.peers import find_peers
+from ledgerloom.similarity.peers import current_peers
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Store
 from ledgerloom.warehouse.dimensions import load_health_bands
 from ledgerloom.warehouse.market import open_market
-from ledgerloom.warehouse.model import DIM_HEALTH_LABEL
+from ledgerloom.warehouse.model import DIM_COMPANY, DIM_HEALTH_LABEL, FACT_SCORES
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +52,12 @@ def company_search(
 def company_compare(
     spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None
 ) -> DataFrame:
-    """Compare companies side by side, by default all that the sector map names."""
-    market = open_market(spark, data_dir)
+    """Compare companies side by side; by default those of a delivery's sector map, or all."""
+    market, delivery = open_market(spark, data_dir), Delivery(spark, data_dir)
     requests = symbols
     if symbols is None:
-        requests = Delivery(spark, data_dir).read(SECTOR_MAP).select("symbol")
+        known = delivery.read(SECTOR_MAP) if delivery.has(SECTOR_MAP) else market.companies
+        requests = known.select("symbol")
     return directory.compare_companies(requests, market.directory, current_scores(market))
 
 
@@ -65,15 +67,21 @@ def company_profiles(
     """Publish every company's profile as a JSON document or, given a symbol, look one up."""
     market = open_market(spark, data_dir)
     scores, peers = run_together(
-        spark, [lambda: current_scores(market), lambda: checkpoint(find_peers(market))]
+        spark, [lambda: current_scores(market), lambda: current_peers(market, symbol)]
     )
     remarks = union_all([market.remarks, insights_from_scores(scores)])
-    profiles = checkpoint(documents.profiles(market.directory, scores, remarks, peers, symbol))
+    profiles = documents.profiles(market.directory, scores, remarks, peers, symbol)
     if symbol is None:
+        profiles = checkpoint(profiles)
         Store(spark, store_dir).publish("company_profiles", profiles, "json")
     return profiles
 
 
+def company_pages(spark: SparkSession, store_dir: str, symbol: str | None = None) -> DataFrame:
+    """All that a store knows of one company, or of each, as JSON records by section."""
+    return CompanyLookup(Store(spark, store_dir), symbol).page()
+
+
 def statement_series_export(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, include_ttm: bool = True
 ) -> DataFrame:
@@ -105,7 +113,15 @@ def sector_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare sectors by their mean overall and dimension scores."""
-    return scoreboards.sector_means(_scored(spark, data_dir))
+    return scoreboards.sector_means(_scored(spark, data_dir), company_count="count(*)")
+
+
+def sector_history_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Compare sectors by their mean scores over all of a store's runs; each row weighs the same."""
+    store = Store(spark, store_dir)
+    history = scoreboards.with_company(store.read(FACT_SCORES), store.read(DIM_COMPANY))
+    counts = {"company_count": "count(DISTINCT symbol)", "score_rows": "count(*)"}
+    return scoreboards.sector_means(history, **counts)
 
 
 def health_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +159,13 @@ def debt_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.debt_dashboard(open_market(spark, data_dir))
 
 
+def debt_health_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each indebted company's debt to equity against its health score."""
+    market = open_market(spark, data_dir)
+    scored = scoreboards.with_company(current_scores(market), market.directory)
+    return dashboards.debt_against_health(market, scored)
+
+
 def dividend_overview(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

@@ -68,15 +68,15 @@ def ranks_within_sector(scored: DataFrame) -> DataFrame:
     )
 
 
-def sector_means(scored: DataFrame) -> DataFrame:
-    """Sectors ranked by mean overall score, with the means of all dimensions."""
+def sector_means(scored: DataFrame, /, **counts: str) -> DataFrame:
+    """Sectors ranked by mean overall score, with the named counts and all dimensions' means."""
     means = {
         f"avg_{name}": f"sum({cents(f'{name}_score')}) / (100 * count(*))"
         for name in ("overall", *WEIGHTS)
     }
-    sectors = scored.groupBy("sector").agg(*named(company_count="count(*)", **means))
+    sectors = scored.groupBy("sector").agg(*named(**counts, **means))
     ranked = number_rows(sectors, [F.desc("avg_overall"), "sector"])
-    return ranked.selectExpr("sector", "int(position) AS position", "company_count", *means)
+    return ranked.selectExpr("sector", "int(position) AS position", *counts, *means)
 
 
 def headline_figures(scored: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import threading
 import uuid
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +12,21 @@ from ledgerloom.session import shared_folder
 from ledgerloom.sources.files import Location
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_lock = threading.Lock()
+_earlier_settings: dict[int, list[str]] = defaultdict(list)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of threads that overlap here, the last to leave restores what the first one found."""
+    with _lock:
+        _earlier_settings[id(spark)].append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            spark.conf.set(_FREE_SHUFFLES, _earlier_settings[id(spark)].pop())
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
@@ -23,11 +42,7 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "staged")
-    setting = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(spark):
         rows.write.parquet(folder.path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
     folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)

@@ -4,7 +4,7 @@ Every clean table has `symbol` and `source_id`, the entry number of the row that
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ from ledgerloom.schemas import (
 )
 from ledgerloom.session import run_together
 from ledgerloom.sources.delivery import Delivery
+from ledgerloom.sources.scratch import staged
 from ledgerloom.sources.store import Store, TableSpec
 from ledgerloom.warehouse.dimensions import distinct_periods, extend_year_dimension
 from ledgerloom.warehouse.model import DIM_COMPANY, DIM_YEAR
@@ -132,9 +133,14 @@ def cleaned(raw: Tables, sector_map: DataFrame) -> Tables:
     return table
 
 
+def read_once(tables: Tables) -> Tables:
+    """Tables that are parsed a single time, however many steps of a load then read them."""
+    return cache(lambda export: staged(tables(export)))
+
+
 def cleaned_delivery(delivery: Delivery) -> Tables:
-    """A delivery cleaned on the fly. Without a sector map, every company's sector is `Other`."""
-    return cleaned(delivery.read, delivery.read(SECTOR_MAP, optional=True))
+    """A delivery cleaned for a load. Without a sector map, every company's sector is `Other`."""
+    return read_once(cleaned(delivery.read, delivery.read(SECTOR_MAP, optional=True)))
 
 
 def stored_clean_layer(store: Store) -> Tables:

@@ -48,7 +48,8 @@ def distinct_periods(statements: Mapping[Export, DataFrame]) -> DataFrame:
     )
     firsts = rows.groupBy(*PERIOD_COLUMNS, "precedence").agg(*named(first_id="min(source_id)"))
     labels = firsts.groupBy("year_label", "fiscal_year", "sort_order", "is_ttm")
-    decided = labels.agg(*named(is_half_year="min_by(is_half_year, struct(precedence, first_id))"))
+    first = "min_by(is_half_year, struct(precedence, first_id))"
+    decided = labels.agg(*named(is_half_year=f"if(year_label IS NULL, NULL, {first})"))
     return decided.where("is_half_year IS NOT NULL")
 
 

@@ -5,13 +5,14 @@ accounts for every row that it was offered.
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from ledgerloom.functions.ratios import RATIOS, with_ratios
 from ledgerloom.functions.sql import derive, first_match, literal, named, project
-from ledgerloom.operators.frames import counts_by, union_all
+from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import sized_lookup
 from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.schemas import Export
@@ -83,14 +84,23 @@ def _of_listed(store: Store, current: DataFrame) -> DataFrame:
     return current.join(store.read(DIM_COMPANY).select("symbol"), "symbol", "left_semi")
 
 
-def rejected_rows(store: Store, rows: DataFrame, period: str | None = None) -> DataFrame:
-    """The clean rows that a load refuses, each with its first fault as `reason`."""
-    faults = {"symbol IS NULL": "'missing_symbol'", "_listed IS NULL": "'unknown_symbol'"}
+def _set_aside(
+    store: Store, fact: TableSpec, rows: DataFrame, period: str | None
+) -> tuple[int, dict[str, int]]:
+    """Store the rows that a load refuses, each with its first fault as `reason`.
+
+    Returns the number of all rows and that for each reason, both counted in the same pass.
+    """
+    faults = {"symbol IS NULL": "missing_symbol", "_listed IS NULL": "unknown_symbol"}
     if period:
-        faults[f"{period} IS NULL"] = "'missing_period'"
-    marked = _join_companies(store, rows, "left")
-    judged = project(marked, "source_id", "symbol", reason=first_match(faults))
-    return judged.where("reason IS NOT NULL")
+        faults[f"{period} IS NULL"] = "missing_period"
+    reason = first_match({fault: literal(name) for fault, name in faults.items()})
+    judged = project(_join_companies(store, rows, "left"), "source_id", "symbol", reason=reason)
+    tally, counts = Observation(), {name: f"count_if(reason = '{name}')" for name in faults.values()}
+    judged = judged.observe(tally, *named(offered="count(*)", **counts))
+    store.table(rejected_table(fact)).replace(judged.where("reason IS NOT NULL"))
+    found = tally.get
+    return found["offered"], {name: found[name] for name in sorted(counts) if found[name]}
 
 
 def report_unknown_symbols(store: Store) -> None:
@@ -111,13 +121,8 @@ def _audited(
     period: str | None = None,
 ) -> LoadAudit:
     """Run a fact's write alongside the count of offered rows and the report of rejected ones."""
-
-    def set_aside() -> dict[str, int]:
-        rejects = store.table(rejected_table(fact))
-        rejects.replace(rejected_rows(store, offered, period))
-        return counts_by(rejects.read(), "reason")
-
-    change, reasons, total = run_together(store.spark, [write, set_aside, offered.count])
+    set_aside = partial(_set_aside, store, fact, offered, period)
+    change, (total, reasons) = run_together(store.spark, [write, set_aside])
     audit = LoadAudit.of(fact, total, sum(reasons.values()), change.rows_upserted)
     store.report(fact.name, **audit._asdict(), **change._asdict(), rejected_for=reasons)
     return audit

@@ -50,7 +50,8 @@ def _load_company_master(store: Store, companies: DataFrame) -> LoadAudit:
 
 def load_tables(store: Store, clean_layer: Tables, exports: Sequence[Export]) -> list[LoadAudit]:
     """Load some of the exports. Without the company master, the stored companies are the list."""
-    rows = {export: clean_layer(export) for export in exports}
+    reads = (partial(clean_layer, export) for export in exports)
+    rows = dict(zip(exports, run_together(store.spark, reads)))
     statements = {export: rows[export] for export in exports if export in STATEMENTS}
     dimension_loads = []
     if COMPANIES in rows:
@@ -62,11 +63,13 @@ def load_tables(store: Store, clean_layer: Tables, exports: Sequence[Export]) ->
     return audits + run_together(store.spark, fact_loads)
 
 
-def load_warehouse(store: Store, clean_layer: Tables) -> list[LoadAudit]:
-    """Create the star schema if need be, load all seven exports and run the quality checks."""
+def load_warehouse(
+    store: Store, clean_layer: Tables, exports: Sequence[Export] = EXPORTS
+) -> list[LoadAudit]:
+    """Create the star schema if need be, load the exports and run the quality checks."""
     run_together(store.spark, (store.table(spec).create_if_absent for spec in DIMENSIONS + FACTS))
     dimensions.load_health_bands(store)
-    audits = load_tables(store, clean_layer, EXPORTS)
+    audits = load_tables(store, clean_layer, exports)
     run_together(store.spark, [partial(job, store) for job in _AFTER_LOAD])
     return audits
 

@@ -83,6 +83,11 @@ class Market(ABC):
         """All stored scoring runs, or None if the market has never been scored."""
         return None
 
+    @property
+    def newest_scores(self) -> DataFrame | None:
+        """The last stored scoring run, read without the others, or None."""
+        return None
+
 
 class CleanMarket(Market):
     """The market as clean rows describe it before any load, so with unlisted symbols too."""
@@ -143,6 +148,11 @@ class StoredMarket(Market):
         history = self.store.table(FACT_SCORES)
         return history.read() if history.count() else None
 
+    @property
+    def newest_scores(self) -> DataFrame | None:
+        history = self.store.table(FACT_SCORES)
+        return history.read(history.slices()[-1:]) if history.count() else None
+
     def current(self, statement: Export) -> DataFrame:
         export_names = {stored: name for name, stored in FACT_NAMES.items()}
         return facts.read_statement_facts(self.store, statement).withColumnsRenamed(export_names)

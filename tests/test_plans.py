@@ -1,6 +1,8 @@
 """Scheduled jobs retry, stop, and resume to the same result as an undisturbed run."""
 
+import sys
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,11 +10,15 @@ from ledgerloom import DEFAULT_RUN_DATE
 from ledgerloom.plain_sql import plain_sql
 from ledgerloom.plans import jobs, queries
 from ledgerloom.plans.stages import StageFailed, run_stages
-from ledgerloom.schemas import EXPORTS, SQL_DUMPS
+from ledgerloom.schemas import EXPORTS, REMARKS, SQL_DUMPS
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Table
 from ledgerloom.warehouse import model
+from ledgerloom.warehouse.clean_csv import read_clean_csv
+from ledgerloom.warehouse.queries import warehouse_load
+from ledgerloom.warehouse.redelivery import load_redelivery
 from tests.comparison import assert_same_rows, run_sql
+from tests.deliveries import awkward_tables, companies
 from tests.dump_scanner import read_dump
 
 
@@ -28,6 +34,11 @@ def stages_failing(calls: list[str], **failures: int) -> dict:
     return {name: stage(name) for name in "abc"}
 
 
+def periods(inventory: dict) -> int:
+    statements = ("profit_loss", "balance_sheet", "cash_flow")
+    return sum(inventory.get(f"{name}_rows", 0) for name in statements)
+
+
 def test_a_stage_gets_two_retries(store):
     calls = []
     run_stages(store, "job", DEFAULT_RUN_DATE, stages_failing(calls, b=2))
@@ -96,3 +107,70 @@ def test_a_rebuild_from_dumps_equals_one_from_equivalent_sheets(spark, sample_di
     expected = run_sql(plain_sql("rebuild_from_workbooks"), as_sheets)
     assert expected
     assert_same_rows(queries.rebuild_from_sql_dumps(spark, sample_dir), expected)
+
+
+def test_a_redelivery_survives_a_stop_and_a_replay(spark, deliver, store, monkeypatch):
+    """It must end like one delivery that has the later rows after the earlier ones."""
+    first, later, day = awkward_tables(7), awkward_tables(14), date(2025, 4, 2)
+    before = deliver(**first)
+    sheets = deliver(sheet_rows=later["sheet_rows"], sector_map=first["sector_map"])
+    delivered = {export.name: [] for export in EXPORTS}
+    for record in run_sql(plain_sql("extracted_records"), sheets):
+        (export,) = (export for export in EXPORTS if export.name == record["table_name"])
+        number = {export.entry_column: 10**6 + record["entry"]}
+        delivered[export.name].append(dict(zip(export.source_columns, record["c"])) | number)
+    replaced = ("prosandcons", "annual_reports")
+    merged = {name: first[name] * (name not in replaced) + rows for name, rows in delivered.items()}
+    as_one = deliver(**merged, sector_map=first["sector_map"])
+    only_later = deliver(**delivered | {"companies": merged["companies"]})
+
+    queries.nightly_refresh(spark, before, store.root.path)
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr("ledgerloom.warehouse.load._AFTER_LOAD", [sys.exit])
+        queries.warehouse_redelivery(spark, sheets, store.root.path, day)
+    resumed = queries.warehouse_redelivery(spark, sheets, store.root.path, day).collect()
+
+    old, new, both = (
+        {row["symbol"]: row for row in run_sql(plain_sql("nightly_refresh"), folder)}
+        for folder in (before, only_later, as_one)
+    )
+    assert {row.symbol for row in resumed} == both.keys() > old.keys()
+    assert all(sum(row[name] for row in resumed) for name in ("inserted", "updated", "kept"))
+    for row in resumed:
+        assert row.updated + row.kept == periods(old.get(row.symbol, {}))
+        assert row.updated + row.inserted == periods(new[row.symbol])
+        assert row.updated + row.inserted + row.kept == periods(both[row.symbol])
+        assert row.previous_score == old.get(row.symbol, {}).get("overall_score")
+        assert row.manual_pros + row.manual_cons == both[row.symbol]["manual_insights"]
+        for name in ("analysis_rows", "report_rows", "ml_insights", "overall_score", "health_label"):
+            assert row[name] == both[row.symbol][name]
+
+    replayed = queries.warehouse_redelivery(spark, sheets, store.root.path, day).collect()
+    assert {row.symbol: row[4:] for row in replayed} == {row.symbol: row[4:] for row in resumed}
+    assert store.table(model.FACT_SCORES).slices() == ["2025-04-01", "2025-04-02"]
+
+
+def test_a_redelivery_without_remarks_or_links_keeps_the_stored_ones(spark, deliver, store):
+    remark = {"id": 1, "company_id": "A", "pros": "Solid.", "year": "2024"}
+    folder = deliver(companies=companies("A"), prosandcons=[remark], annual_reports=[remark])
+    warehouse_load(spark, folder, store.root.path)
+    load_redelivery(store, read_clean_csv(store))
+    kept = (model.DIM_COMPANY, model.FACT_PROS_CONS, model.FACT_DOCUMENTS)
+    assert [store.table(spec).count() for spec in kept] == [1, 1, 1]
+
+
+def test_in_clean_csv_only_true_is_true_and_empty_text_is_not_null(store):
+    folder = Path(store.root.path, "clean_csv", "prosandcons")
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text('id,symbol,pro,text\n1,A,True,""\n2,A,False,\n3,A,yes,x\nx,A,,NULL\n')
+    assert read_clean_csv(store)(REMARKS).drop("symbol").collect() == [
+        (1, True, ""),
+        (2, False, None),
+        (3, False, "x"),
+        (None, False, "NULL"),
+    ]
+
+
+def test_jobs_that_need_a_warehouse_say_so(spark, deliver, store):
+    with pytest.raises(FileNotFoundError, match="No warehouse"):
+        queries.research_refresh(spark, deliver(), store.root.path)

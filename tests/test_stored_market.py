@@ -1,35 +1,63 @@
 """Reading from a loaded warehouse instead of a delivery."""
 
+import json
+from datetime import date
+
 import pytest
 
-from ledgerloom.anomalies.queries import zscore_anomalies
+from ledgerloom import DEFAULT_RUN_DATE
+from ledgerloom.anomalies.queries import anomaly_feed, stored_anomaly_feed, zscore_anomalies
 from ledgerloom.catalog import all_queries
 from ledgerloom.plain_sql import plain_sql
-from ledgerloom.plans.queries import nightly_refresh
-from ledgerloom.schemas import CASH_FLOW
-from ledgerloom.serving.lookup import CompanyLookup
-from ledgerloom.similarity.queries import peer_mapping_load
+from ledgerloom.plans.queries import nightly_refresh, research_refresh
+from ledgerloom.plans.summaries import flags_and_peers
+from ledgerloom.scoring.health import current_scores
+from ledgerloom.scoring.queries import score_history
+from ledgerloom.serving.lookup import SECTIONS, CompanyLookup
+from ledgerloom.serving.queries import (
+    company_compare,
+    company_pages,
+    company_profiles,
+    sector_history_summary,
+)
 from ledgerloom.sources.store import Store
-from tests.comparison import assert_same_rows, run_sql
+from ledgerloom.warehouse.market import open_market
+from ledgerloom.warehouse.model import DIM_COMPANY, FACT_ANOMALY_FLAGS
+from ledgerloom.warehouse.queries import load_dim_company, load_stock_prices
+from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.deliveries import companies, history
+
+SUNDAY = date(2025, 4, 6)
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, awkward_dir, tmp_path_factory) -> Store:
     path = str(tmp_path_factory.mktemp("store"))
-    for job in (nightly_refresh, peer_mapping_load, zscore_anomalies):
+    for job in (nightly_refresh, load_stock_prices):
         job(spark, awkward_dir, path)
+    research_refresh(spark, f"{path}/clean", path)
+    zscore_anomalies(spark, path, path, SUNDAY)
     return Store(spark, path)
 
 
+@pytest.fixture
+def no_models(monkeypatch):
+    """Makes it an error to detect anomalies or to search for peers."""
+    monkeypatch.delattr("ledgerloom.anomalies.flags.detect_flags")
+    monkeypatch.delattr("ledgerloom.similarity.peers.FeatureMatrix")
+
+
 @pytest.mark.parametrize(
-    "name", ["leaderboard", "fundamental_cons", "measure_library", "debt_overview", "roe_by_period"]
+    "name",
+    ["leaderboard", "fundamental_cons", "measure_library", "debt_overview", "roe_by_period"]
+    + ["stock_returns", "debt_health_scatter", "company_profiles"],
 )
 def test_a_store_gives_the_same_results_as_the_delivery_in_it(spark, loaded, awkward_dir, name):
     from_store = all_queries()[name](spark, loaded.root.path)
     assert_same_rows(from_store, run_sql(plain_sql(name), awkward_dir))
 
 
-def test_looking_up_one_company(loaded, awkward_dir):
+def test_looking_up_one_company(spark, loaded, awkward_dir, no_models):
     names = ("zscore_anomalies", "load_analysis", "peer_mapping_load", "load_cash_flow")
     tables = {name: run_sql(plain_sql(name), awkward_dir) for name in (*names, "company_profiles")}
     symbol = min(set.intersection(*({row["symbol"] for row in rows} for rows in tables.values())))
@@ -37,11 +65,70 @@ def test_looking_up_one_company(loaded, awkward_dir):
 
     company = CompanyLookup(loaded, symbol)
     assert_same_rows(company.profile(), own["company_profiles"])
-    assert_same_rows(company.peers(), own["peer_mapping_load"])
-    assert_same_rows(company.anomalies(), own["zscore_anomalies"])
-    assert_same_rows(company.analysis().drop("computed"), own["load_analysis"])
-    order = [row.sort_order for row in company.statement(CASH_FLOW).collect()]
+    profile = company_profiles(spark, loaded.root.path, symbol=symbol)
+    assert_same_rows(profile, own["company_profiles"])
+    assert_same_rows(company.section("peers"), own["peer_mapping_load"])
+    renewed = [row | {"flagged_at": SUNDAY} for row in own["zscore_anomalies"]]
+    assert_same_rows(company.section("anomalies").where("method = 'zscore'"), renewed)
+    assert_same_rows(company.section("analysis").drop("computed"), own["load_analysis"])
+    order = [row.sort_order for row in company.section("cash_flow").collect()]
     assert order == sorted(order) and len(order) == len(own["load_cash_flow"])
-    assert company.scores().select("recency", "is_best").collect() == [(1, True)]
-    assert company.details().count() == 1
-    assert CompanyLookup(loaded, "' OR true --").details().count() == 0
+    assert company.section("scores").select("recency", "is_best").collect() == [(1, True)]
+    assert company.section("details").count() == 1
+    assert CompanyLookup(loaded, "' OR true --").section("details").count() == 0
+
+    page = sorted(company_pages(spark, loaded.root.path, symbol).collect())
+    assert {(row.symbol, row.section) for row in page} == {(symbol, name) for name in SECTIONS}
+    assert [json.loads(r.record)["sort_order"] for r in page if r.section == "cash_flow"] == order
+
+
+def test_feeds_serve_both_detectors_with_their_stored_dates(spark, loaded, no_models):
+    def newest_first(flag: dict) -> tuple:
+        age = -flag["flagged_at"].toordinal(), -(flag["fiscal_year"] or 0)
+        return *age, flag["symbol"], flag["metric"], flag.pop("year_label")
+
+    path, feeds = loaded.root.path, {}
+    for flag in sorted(rows_of(loaded.read(FACT_ANOMALY_FLAGS)), key=newest_first):
+        for name in ("(all)", flag["method"], flag["metric"]):
+            feed = feeds.setdefault(name, [])
+            feed.append({"feed": name, "position": len(feed) + 1} | flag)
+    assert_same_rows(stored_anomaly_feed(spark, path), sum(feeds.values(), []))
+    assert {flag["flagged_at"] for flag in feeds["isolation_forest"]} == {DEFAULT_RUN_DATE}
+    assert anomaly_feed(spark, path, "isolation_forest", None).count() == len(feeds["multi-metric"])
+    assert stored_anomaly_feed(spark, path, "zscore", "multi-metric").count() == 0
+
+
+def test_a_feed_from_a_delivery_runs_the_detector_that_is_asked_for(spark, loaded, awkward_dir):
+    feeds = (anomaly_feed(spark, p, None, "multi-metric") for p in (awkward_dir, loaded.root.path))
+    assert_same_rows(*feeds)
+
+
+def test_research_has_stored_the_peers_that_unlisted_symbols_leave(loaded, awkward_dir):
+    peers = sorted(run_sql(plain_sql("peer_mapping_load"), awkward_dir), key=lambda r: r["peer_rank"])
+    summary = flags_and_peers(loaded).collect()
+    for row in summary:
+        own = [(p["peer_symbol"], p["similarity_score"]) for p in peers if p["symbol"] == row.symbol]
+        assert (row.peer_count, *row[-2:]) == (len(own), *(own or [(None, None)])[0])
+        assert row.peer_of == sum(peer["peer_symbol"] == row.symbol for peer in peers)
+    assert 0 < sum(row.forest_flag for row in summary) < len(summary) / 8
+    assert loaded.last_report("row_counts")["fact_peer_mapping"] == len(peers)
+
+
+def test_a_store_compares_all_its_companies_by_default(spark, loaded):
+    assert company_compare(spark, loaded.root.path).count() == loaded.table(DIM_COMPANY).count()
+
+
+def test_a_history_of_one_run_sums_up_like_that_run(spark, loaded, awkward_dir):
+    summary = sector_history_summary(spark, loaded.root.path).drop("score_rows")
+    assert_same_rows(summary, run_sql(plain_sql("sector_health_summary"), awkward_dir))
+
+
+def test_every_run_counts_in_the_history_and_only_the_last_is_read_for_today(spark, deliver, store):
+    rows = history("OLD", sales=[1, 2, 3, 4, 5]) + history("NEW", 9, sales=[7, 1])
+    folder, path = deliver(companies=companies("OLD", "NEW"), profitandloss=rows), store.root.path
+    load_dim_company(spark, folder, path)
+    scores = [row.overall_score for row in score_history(spark, folder, path).collect()]
+    (summary,) = sector_history_summary(spark, path).collect()
+    assert summary[:5] == ("Other", 1, 2, 7, pytest.approx(sum(scores) / 7))
+    files = current_scores(open_market(spark, path)).inputFiles()
+    assert files and all("2024-03-31" in file for file in files)
