@@ -15,11 +15,12 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = "[#*$%&|<>]"
 # The statistics as rates, transformed to be about normal, each with the least difference that
 # matters: mean word length, symbols per word, repeated lines per word, share of repeated words.
+# The last two are shrunk, so that a single repeated line doesn't make a short text an outlier.
 _FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / n_words)": 0.04,
-    "sqrt(n_dup_lines / n_words)": 0.04,
-    "asin(sqrt(n_repeat_words / n_words))": 0.08,
+    "sqrt(n_dup_lines / (n_words + 100))": 0.04,
+    "asin(sqrt(n_repeat_words / (n_words + 100)))": 0.08,
 }
 
 
