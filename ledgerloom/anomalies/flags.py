@@ -5,7 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.anomalies.detectors import Z_METRICS, Z_THRESHOLD, unusual_companies, unusual_periods
+from ledgerloom.anomalies.detectors import (
+    Z_METRICS,
+    Z_THRESHOLD,
+    unusual_companies,
+    unusual_periods,
+)
 from ledgerloom.functions.cells import whole_number
 from ledgerloom.functions.sql import derive, literal, project
 from ledgerloom.operators.frames import empty_frame, union_all
@@ -92,7 +97,10 @@ def newest_first() -> Order:
 
 
 def matching(
-    flags: DataFrame, method: str | None = None, metric: str | None = None, symbol: str | None = None
+    flags: DataFrame,
+    method: str | None = None,
+    metric: str | None = None,
+    symbol: str | None = None,
 ) -> DataFrame:
     """The flags that meet all of the filters that are given."""
     for column, wanted in {"method": method, "metric": metric, "symbol": symbol}.items():
@@ -103,7 +111,8 @@ def matching(
 
 def newest_flags(flags: DataFrame, count: int = FEED_LENGTH) -> DataFrame:
     """The newest flags, numbered by `position`."""
-    return top_rows(flags, newest_first(), count).select("position", "symbol", "year_label", *_SHOWN)
+    newest = top_rows(flags, newest_first(), count)
+    return newest.select("position", "symbol", "year_label", *_SHOWN)
 
 
 def flag_feeds(flags: DataFrame, count: int = FEED_LENGTH) -> DataFrame:

@@ -75,7 +75,8 @@ def anomaly_feed(
 ) -> DataFrame:
     """The newest 200 flags of listed companies. Each filter may be None.
 
-    A store's flags are served as they are. Without any, the detectors that the filters need are run.
+    A store's flags are served as they are. Without any, the detectors that the filters need are
+    run.
     """
     stored = Store(spark, data_dir).table(FACT_ANOMALY_FLAGS)
     if stored.count():

@@ -117,8 +117,9 @@ def evaluate(
     """One row per group that has facts, and one column per measure. Only listed companies count.
 
     by: attributes of companies (`sector`, their newest `health_label`, ...) and of periods
-        (`fiscal_year`, `year_date`, ...). Measures of tables without periods, such as `avg_roe`, are
-        the same in all periods. Growth of a part of a year is against that part of the year before.
+        (`fiscal_year`, `year_date`, ...). Measures of tables without periods, such as `avg_roe`,
+        are the same in all periods. Growth of a part of a year is against that part of the year
+        before.
     companies, periods: filters on those two kinds of attributes.
     total_over: a text attribute of companies in `by`, for which `(all)` rows are added.
     scores: a score history to use instead of the market's own.

@@ -63,10 +63,13 @@ def isolation_scores(points: DataFrame, trees: int, sample_size: int, seed: int)
         arrays = _grow(sample, height, np.random.default_rng((seed, tree)))
         return pa.table({"tree": [tree]} | {name: [array] for name, array in arrays.items()})
 
-    offers = points.selectExpr("id", "vector", f"explode(sequence(1, {trees})) AS tree")
+    # Trees draw from a uniform pool, so that not every point has to be offered to every tree.
+    share = min(sampling_rate(trees * size, total), 1.0)
+    pool = points.where(f"{uniform('id', seed)} < {literal(share)}")
+    offers = pool.selectExpr("id", "vector", f"explode(sequence(1, {trees})) AS tree")
     forest = (
         derive(offers, draw=uniform("id", "tree", seed))
-        .where(f"draw < {literal(sampling_rate(size, total))}")
+        .where(f"draw < {literal(sampling_rate(size, total) / share)}")
         .repartition(min(trees, task_count(points.sparkSession)), "tree")
         .groupBy("tree")
         .applyInArrow(grow, _TREE_SCHEMA)

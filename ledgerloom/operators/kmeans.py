@@ -1,8 +1,8 @@
 """K-means for many values of k and many starts at once, and the silhouette to choose among them.
 
 Fitting each start on its own would read the points hundreds of times. Here all starts are seeded
-from the same candidates, drawn from all points as in k-means|| (Bahmani et al., 2012), and then take
-their Lloyd steps over all points in the same passes until each of them has settled.
+from the same candidates, drawn from all points as in k-means|| (Bahmani et al., 2012), and then
+take their Lloyd steps over all points in the same passes until each of them has settled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -45,8 +45,8 @@ class Clustering(NamedTuple):
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     lengths = np.square(centres).sum(axis=1)
-    gaps = (lengths - 2 * vectors[block] @ centres.T for block in blocks(len(vectors), len(centres)))
-    return np.concatenate([block.argmin(axis=1) for block in gaps])
+    parts = (vectors[block] for block in blocks(len(vectors), len(centres)))
+    return np.concatenate([(lengths - 2 * part @ centres.T).argmin(axis=1) for part in parts])
 
 
 def _memberships(labels: np.ndarray, k: int, weights: np.ndarray) -> np.ndarray:
@@ -184,9 +184,8 @@ def _summaries(
     def summarise(batch: pa.RecordBatch) -> np.ndarray:
         vectors, count = matrix(batch), len(candidates)
         cells = _nearest(vectors, candidates)
-        return np.vstack(
-            [_moments(_nearest(vectors, f.centres) * count + cells, f.k * count, batch) for f in fits]
-        )
+        labels = (_nearest(vectors, fit.centres) * count + cells for fit in fits)
+        return np.vstack([_moments(own, fit.k * count, batch) for own, fit in zip(labels, fits)])
 
     ends, width = np.cumsum([fit.k for fit in fits]), 2 + candidates.shape[1]
     totals = add_up(distinct, summarise, (ends[-1] * len(candidates), width))

@@ -57,22 +57,30 @@ def _evaluate(series: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.nd
     )
 
 
-def fit_and_forecast(series: np.ndarray) -> np.ndarray:
-    """The next value of each row: a grid search, refined by steps that halve when none helps."""
-    origin = series[:, -1]
-    scale = np.ptp(series, axis=1)
-    series = (series - origin[:, None]) / np.where(scale > 0, scale, 1)[:, None]
-    rows = np.arange(len(series))
-
-    best = _GRID[_evaluate(series, _GRID[None])[0].argmin(axis=1)]
-    step = np.full(len(series), 0.5)
+def _refined(series: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Error and forecast after a search from `best`, by steps that halve when none helps."""
+    rows, step = np.arange(len(series)), np.full(len(series), 0.5)
     for _ in range(_REFINEMENTS):
         candidates = np.clip(best[:, None] + step[:, None, None] * _MOVES, 0, 1)
         errors, forecasts = _evaluate(series, candidates)
         choice = errors.argmin(axis=1)
         best = candidates[rows, choice]
         step = np.where(choice == 0, step / 2, step)
-    return origin + scale * forecasts[rows, choice]
+    return errors[rows, choice], forecasts[rows, choice]
+
+
+def fit_and_forecast(series: np.ndarray) -> np.ndarray:
+    """The next value of each row.
+
+    The error often has separate minima at weak and at strong smoothing, so the best point of each
+    third of the grid is refined.
+    """
+    origin = series[:, -1]
+    scale = np.ptp(series, axis=1)
+    series = (series - origin[:, None]) / np.where(scale > 0, scale, 1)[:, None]
+    starts = (part[_evaluate(series, part[None])[0].argmin(axis=1)] for part in np.split(_GRID, 3))
+    errors, forecasts = zip(*(_refined(series, start) for start in starts))
+    return origin + scale * np.choose(np.argmin(errors, axis=0), forecasts)
 
 
 def _forecast_batch(series: pa.Array) -> pa.Array:

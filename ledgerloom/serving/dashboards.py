@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.display import rupees
 from ledgerloom.functions.numeric import percent_change, quotient, rounded
+from ledgerloom.functions.periods import TIME_ORDER
 from ledgerloom.functions.ratios import EQUITY
 from ledgerloom.functions.sql import derive, each_of, first_match, literal, project
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.histogram import range_counts
+from ledgerloom.operators.merge import latest_per_key
 from ledgerloom.operators.ranking import top_rows
 from ledgerloom.operators.series import OVER_TIME, in_time_order, per_symbol
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, PROFIT_LOSS, STATEMENTS, Export
@@ -122,11 +124,16 @@ def payout_timeline(market: Market) -> DataFrame:
     return project(_timeline(market, PROFIT_LOSS), *_PLACE, payout_pct=capped, eps="double(eps)")
 
 
-def _last_rows(market: Market, statement: Export, **figures: str) -> DataFrame:
-    """For each listed company with any dated row, figures from its last row of one statement."""
+def _last_row(market: Market, statement: Export, *columns: str) -> DataFrame:
+    """Some columns of each symbol's last row in time, however many odd periods it has."""
+    rows = market.current(statement).select("symbol", *TIME_ORDER, *columns)
+    return latest_per_key(rows, ["symbol"], TIME_ORDER)
+
+
+def _of_reporting(market: Market, last: DataFrame, **figures: str) -> DataFrame:
+    """For each listed company with any dated row, figures from its `last` row, if it has one."""
     years = union_all(market.entries(s).select("symbol", "fiscal_year") for s in STATEMENTS)
     reporting = per_symbol(years, last_year="max(fiscal_year)").dropna()
-    last = in_time_order(market.current(statement)).where("age = 0")
     companies = market.listed(reporting).join(last, "symbol", "left")
     return checkpoint(project(companies, "symbol", **figures))
 
@@ -158,9 +165,8 @@ def _panels(
 
 def debt_dashboard(market: Market) -> DataFrame:
     """Headline counts, bins of debt to equity, and the most and least indebted companies."""
-    companies = _last_rows(
-        market, BALANCE_SHEET, debt="borrowings", ratio="coalesce(debt_to_equity, 0)"
-    )
+    last = _last_row(market, BALANCE_SHEET, "borrowings", "debt_to_equity")
+    companies = _of_reporting(market, last, debt="borrowings", ratio="coalesce(debt_to_equity, 0)")
     figures = {
         "counts": ["count_if(ratio < 0.1)", "count_if(ratio < 1)", "count_if(ratio >= 2)"],
         "bins": range_counts("ratio", DEBT_RATIO_EDGES),
@@ -175,10 +181,10 @@ def debt_dashboard(market: Market) -> DataFrame:
 
 def debt_against_health(market: Market, scored: DataFrame) -> DataFrame:
     """A point for each scored company whose last balance sheet shows debt that fits the chart."""
-    last = in_time_order(market.current(BALANCE_SHEET)).where("age = 0")
+    last = _last_row(market, BALANCE_SHEET, "debt_to_equity")
     indebted = last.where(f"debt_to_equity > 0 AND debt_to_equity < {MAX_CHARTED_DEBT_RATIO}")
     return project(
-        scored.join(indebted.select("symbol", "debt_to_equity"), "symbol"),
+        scored.join(indebted, "symbol"),
         "symbol",
         "company_name",
         "sector",
@@ -190,7 +196,8 @@ def debt_against_health(market: Market, scored: DataFrame) -> DataFrame:
 
 def dividend_dashboard(market: Market) -> DataFrame:
     """Payers, mean payout, generous payers and non-payers; payout bins; the highest payouts."""
-    companies = _last_rows(market, PROFIT_LOSS, payout="dividend_payout")
+    last = _last_row(market, PROFIT_LOSS, "dividend_payout")
+    companies = _of_reporting(market, last, payout="dividend_payout")
     figures = {
         "headline": [
             "count_if(payout > 0)",

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import derive, project
 from ledgerloom.operators.frames import small_frame
-from ledgerloom.operators.ranking import number_rows
+from ledgerloom.operators.ranking import number_rows, top_rows
 from ledgerloom.warehouse.model import SCORE_COLUMNS
 
 ORDERINGS = ("symbol", "company_name", "sector")
 PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
+# Pages within this many rows come from a top list, without sorting all matches.
+_TOP_LIST_ROWS = 10_000
 
 SCORE_CARD = ("overall_score", *SCORE_COLUMNS, "health_label")
 
@@ -58,8 +60,12 @@ def search_companies(
         matches = matches.join(labelled, "symbol", "left_semi")
 
     direction = F.desc_nulls_last if order_by.startswith("-") else F.asc_nulls_last
-    numbered = number_rows(matches, [direction(column), "symbol"]).drop("group_size")
-    paged = derive(numbered, page=f"(position - 1) div {int(min(page_size, MAX_PAGE_SIZE))} + 1")
+    order, size = [direction(column), "symbol"], int(min(page_size, MAX_PAGE_SIZE))
+    if page is not None and page * size <= _TOP_LIST_ROWS:
+        numbered = derive(top_rows(matches, order, page * size), position="bigint(position)")
+    else:
+        numbered = number_rows(matches, order).drop("group_size")
+    paged = derive(numbered, page=f"(position - 1) div {size} + 1")
     return paged if page is None else paged.where(F.col("page") == page)
 
 

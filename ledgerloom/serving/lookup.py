@@ -43,7 +43,7 @@ class CompanyLookup:
         )
 
     def section(self, name: str) -> DataFrame:
-        """One of `SECTIONS`: statements in time order, the last five scores and flags newest first."""
+        """One of `SECTIONS`. Statements are in time order; scores and flags newest first."""
         rows, order = self._section(name)
         return rows.orderBy("symbol", *order)
 
@@ -75,7 +75,8 @@ class CompanyLookup:
             case "anomalies":
                 return _Section(self._own(model.FACT_ANOMALY_FLAGS), newest_first())
             case "peers":
-                peers, names = self._own(model.FACT_PEER_MAPPING), self.store.read(model.DIM_COMPANY)
+                peers = self._own(model.FACT_PEER_MAPPING)
+                names = self.store.read(model.DIM_COMPANY)
                 return _Section(with_peer_details(peers, names), ["peer_rank"])
             case _ if name in _STATEMENTS:
                 facts = read_statement_facts(self.store, _STATEMENTS[name])

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.cells import SPACE, trimmed
 from ledgerloom.functions.sql import derive, literal, project
 from ledgerloom.operators.frames import counts_by, empty_frame, union_all
-from ledgerloom.operators.ranking import number_rows
 from ledgerloom.schemas import COMPANIES, EXPORT_NAMES, EXPORTS, Export
 from ledgerloom.session import checkpoint, run_together, task_count
 from ledgerloom.sources.delivery import Delivery
-from ledgerloom.sources.raw import in_delivery_order, with_entry_numbers, write_raw_layer
+from ledgerloom.sources.raw import (
+    in_delivery_order,
+    with_entry_numbers,
+    with_place_in_files,
+    write_raw_layer,
+)
 from ledgerloom.sources.store import Store, TableSpec
 
 # Groups repeat possessively: matching is linear and needs no stack, however long a text is.
@@ -82,10 +86,8 @@ def export_dump(store: Store, delivery: Delivery) -> DataFrame:
 
 def read_dump_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Dump files as rows for `extract_dumps`, with ids in the order of the files' paths."""
-    files = spark.read.text(paths, wholetext=True)
-    files = project(files, path="_metadata.file_path", sql_text="value")
-    ids = number_rows(files.select("path"), ["path"])
-    return files.join(ids, "path").selectExpr("position AS dump_id", "sql_text")
+    files = with_place_in_files(spark.read.text(paths, wholetext=True))
+    return project(files, dump_id="_file + 1", sql_text="value")
 
 
 def _all_matches(text: Column | str, pattern: str) -> Column:

@@ -24,6 +24,18 @@ def raw_table(export: Export, numbered: bool = False) -> TableSpec:
     return TableSpec("raw", export.name, typed("string", *names), file_format="csv")
 
 
+def with_place_in_files(scan: DataFrame) -> DataFrame:
+    """Add `_file`, counting a scan's files from 0 by name, and `_row`, which rises within each.
+
+    The files must be of a kind that Spark doesn't split, so that one task counts all rows of each.
+    """
+    paths = list(enumerate(sorted(scan.inputFiles())))
+    files = small_frame(scan.sparkSession, paths, {"_file": "bigint", "_path": "string"})
+    row = f"monotonically_increasing_id() % {_ROWS_PER_TASK}"
+    placed = derive(scan, _path="input_file_name()", _row=row)
+    return sized_lookup(placed, files, len(paths), "_path", spread_by="_row", how="left")
+
+
 def read_raw_csv(source: Location, export: Export) -> DataFrame:
     """Read a CSV file or folder by position with a text schema, whatever the header says.
 
@@ -35,14 +47,8 @@ def read_raw_csv(source: Location, export: Export) -> DataFrame:
         return empty_frame(spark, export.columns)
     schema = ddl(raw_table(export, numbered=True).columns)
     rows = spark.read.load(source.path, "csv", schema, **READ_OPTIONS["csv"])
-    paths = list(enumerate(sorted(rows.inputFiles())))
-    files = small_frame(spark, paths, {"_file": "bigint", "_path": "string"})
-    # Files with quoted line breaks are never split, so one task counts all the rows of a file.
-    row = f"monotonically_increasing_id() % {_ROWS_PER_TASK}"
-    placed = derive(rows, _path="input_file_name()", _row=row)
-    placed = sized_lookup(placed, files, len(paths), "_path", spread_by="_row", how="left")
     entry = f"coalesce(try_cast({column} AS bigint), _file * {_ROWS_PER_TASK} + _row)"
-    return derive(placed, **{column: entry}).select(rows.columns)
+    return derive(with_place_in_files(rows), **{column: entry}).select(rows.columns)
 
 
 def read_raw_layer(store: Store, export: Export) -> DataFrame:

@@ -3,8 +3,8 @@
 Plain files have no transactions, and overwriting a folder destroys it before the new rows exist.
 So every write goes to a new folder, and a one-file commit then names the folders that make up the
 table. A job that stops at any point leaves the old table or the new one, and readers of the old one
-are not disturbed. What earlier runs wrote is never deleted; `Table.unused_folders` tells what may be
-expired. Files for other tools go to a `PlainFolder` instead, which needs no commit to be read.
+are not disturbed. What earlier runs wrote is never deleted; `Table.unused_folders` tells what may
+be expired. Files for other tools go to a `PlainFolder` instead, which needs no commit to be read.
 """
 
 import logging

@@ -90,7 +90,8 @@ def apply_quote_stats(store: Store, quotes: DataFrame) -> None:
 
 def apply_closed_days(store: Store, quotes: DataFrame, grace_days: int = GRACE_DAYS) -> None:
     """Admit an arrival's quotes unless their day has closed, and close the days that are due."""
-    admitted, stragglers, closed = map(store.table, (ADMITTED_QUOTES, STRAGGLERS, CLOSED_QUOTE_DAYS))
+    admitted, stragglers = store.table(ADMITTED_QUOTES), store.table(STRAGGLERS)
+    closed = store.table(CLOSED_QUOTE_DAYS)
     arrived, last_closed = _classified(quotes), max(closed.slices(), default="")
     days = admitted.slices_of(arrived)
     unseen = _not_in(admitted, arrived.distinct(), days)

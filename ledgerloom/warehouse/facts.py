@@ -96,7 +96,8 @@ def _set_aside(
         faults[f"{period} IS NULL"] = "missing_period"
     reason = first_match({fault: literal(name) for fault, name in faults.items()})
     judged = project(_join_companies(store, rows, "left"), "source_id", "symbol", reason=reason)
-    tally, counts = Observation(), {name: f"count_if(reason = '{name}')" for name in faults.values()}
+    counts = {name: f"count_if(reason = '{name}')" for name in faults.values()}
+    tally = Observation()
     judged = judged.observe(tally, *named(offered="count(*)", **counts))
     store.table(rejected_table(fact)).replace(judged.where("reason IS NOT NULL"))
     found = tally.get

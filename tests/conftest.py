@@ -31,16 +31,22 @@ def spark(compiling_spark):
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A sample delivery of about 40 companies."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A sample delivery of about 400 companies."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +63,27 @@ def deliver(tmp_path_factory):
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def all_plans(spark, small_dir, monkeypatch, capsys):
+    """The plans of a query and of all that it checkpoints or writes on the way, as one text.
+
+    They are planned as if no table were small enough to broadcast on its own.
+    """
+    session, frame = spark.newSession(), type(spark.range(0))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def explained(rows):
+        rows.explain("formatted")
+        return rows
+
+    checkpoint, write = frame.checkpoint, frame.write.fget
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(explained(rows)))
+    monkeypatch.setattr(frame, "write", property(lambda rows: write(explained(rows))))
+
+    def plans(query) -> str:
+        explained(query(session, small_dir))
+        return capsys.readouterr().out
+
+    return plans

@@ -46,6 +46,11 @@ def test_the_search_ends_where_an_exhaustive_one_does():
     assert fit_and_forecast(series) == pytest.approx(expected, rel=0.002)
 
 
+def test_the_deeper_of_two_minima_is_found():
+    series = np.array([186, 203, 217, 218, 238, 266, 297, 356, 362, 425, 407, 461, 545, 625.0])
+    assert fit_and_forecast(series[None]) == pytest.approx([exhaustive_forecast(series)], rel=0.002)
+
+
 def test_held_out_years_are_forecast_far_better_than_by_the_last_value():
     series = growing_series(300, 13)
     errors = np.abs(fit_and_forecast(series[:, :-1]) - series[:, -1])

@@ -96,9 +96,11 @@ def test_grouping_and_filtering_by_the_newest_health_label(spark, market):
     old, new = date(2024, 3, 31), date(2025, 3, 31)
     runs = [("A", old, 40.0, "WEAK"), ("A", new, 75.0, "GOOD"), ("B", new, 40.0, "WEAK")]
     columns = {"symbol": "string", "computed_on": "date"}
-    scores = small_frame(spark, runs, columns | {"overall_score": "double", "health_label": "string"})
+    columns |= {"overall_score": "double", "health_label": "string"}
+    scores = small_frame(spark, runs, columns)
     measures = ["companies", "total_revenue", "health_label"]
-    found = evaluate(market, measures, ["health_label"], periods="fiscal_year = 2024", scores=scores)
+    last_year = "fiscal_year = 2024"
+    found = evaluate(market, measures, ["health_label"], periods=last_year, scores=scores)
     assert set(found.collect()) == {("GOOD", 1, 132), ("WEAK", 1, 88), (None, 1, None)}
     weak = evaluate(market, ["total_revenue"], companies="health_label = 'WEAK'", scores=scores)
     assert weak.collect() == [(138,)]

@@ -61,3 +61,13 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
 @pytest.mark.parametrize("name", ["sector_medians", "sales_growth_qq", "nearest_peers"])
 def test_nothing_is_paired_with_everything_or_gathered_in_one_task(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["density_clusters", "health_scores", "nearest_peers"])
+def test_no_step_on_the_way_pairs_everything(all_plans, name):
+    assert not re.search("CartesianProduct|NestedLoopJoin", all_plans(all_queries()[name]))
+
+
+def test_a_load_scans_each_export_once(all_plans):
+    scans = re.findall(r"Location: .*/(\w+)\.parquet", all_plans(all_queries()["load_profit_loss"]))
+    assert sorted(scans) == ["companies", "profitandloss", "sector_map"]

@@ -142,8 +142,8 @@ def test_a_redelivery_survives_a_stop_and_a_replay(spark, deliver, store, monkey
         assert row.updated + row.inserted + row.kept == periods(both[row.symbol])
         assert row.previous_score == old.get(row.symbol, {}).get("overall_score")
         assert row.manual_pros + row.manual_cons == both[row.symbol]["manual_insights"]
-        for name in ("analysis_rows", "report_rows", "ml_insights", "overall_score", "health_label"):
-            assert row[name] == both[row.symbol][name]
+        names = ("analysis_rows", "report_rows", "ml_insights", "overall_score", "health_label")
+        assert [row[name] for name in names] == [both[row.symbol][name] for name in names]
 
     replayed = queries.warehouse_redelivery(spark, sheets, store.root.path, day).collect()
     assert {row.symbol: row[4:] for row in replayed} == {row.symbol: row[4:] for row in resumed}
@@ -162,7 +162,8 @@ def test_a_redelivery_without_remarks_or_links_keeps_the_stored_ones(spark, deli
 def test_in_clean_csv_only_true_is_true_and_empty_text_is_not_null(store):
     folder = Path(store.root.path, "clean_csv", "prosandcons")
     folder.mkdir(parents=True)
-    (folder / "a.csv").write_text('id,symbol,pro,text\n1,A,True,""\n2,A,False,\n3,A,yes,x\nx,A,,NULL\n')
+    lines = ("id,symbol,pro,text", '1,A,True,""', "2,A,False,", "3,A,yes,x", "x,A,,NULL")
+    (folder / "a.csv").write_text("\n".join(lines))
     assert read_clean_csv(store)(REMARKS).drop("symbol").collect() == [
         (1, True, ""),
         (2, False, None),

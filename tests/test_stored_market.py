@@ -104,10 +104,11 @@ def test_a_feed_from_a_delivery_runs_the_detector_that_is_asked_for(spark, loade
 
 
 def test_research_has_stored_the_peers_that_unlisted_symbols_leave(loaded, awkward_dir):
-    peers = sorted(run_sql(plain_sql("peer_mapping_load"), awkward_dir), key=lambda r: r["peer_rank"])
+    peers = run_sql(plain_sql("peer_mapping_load") + " ORDER BY peer_rank", awkward_dir)
     summary = flags_and_peers(loaded).collect()
     for row in summary:
-        own = [(p["peer_symbol"], p["similarity_score"]) for p in peers if p["symbol"] == row.symbol]
+        rows = (peer for peer in peers if peer["symbol"] == row.symbol)
+        own = [(peer["peer_symbol"], peer["similarity_score"]) for peer in rows]
         assert (row.peer_count, *row[-2:]) == (len(own), *(own or [(None, None)])[0])
         assert row.peer_of == sum(peer["peer_symbol"] == row.symbol for peer in peers)
     assert 0 < sum(row.forest_flag for row in summary) < len(summary) / 8

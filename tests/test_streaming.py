@@ -65,7 +65,7 @@ def test_an_arrival_for_one_company_writes_few_rows(spark, deliver, store, name)
 
     source, _ = STREAMS[name]
     folder = deliver(companies=companies(*(f"S{number}" for number in range(100))))
-    land(folder, source, [row for number in range(100) for row in rows_for(number, 20 * number, 80)])
+    land(folder, source, [row for n in range(100) for row in rows_for(n, 20 * n, 80)])
     getattr(queries, name)(spark, folder, store.root.path)
     before = rows_on_disk(store)
     land(folder, source, rows_for(7, 9000, 10))

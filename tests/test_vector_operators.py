@@ -64,7 +64,8 @@ def test_cells_that_the_tree_leaves_too_full_are_split_again(spark, monkeypatch)
     vectors = cloud(600, 2) * 12
     points = as_points(spark, vectors)
     assert fit_cell_tree(points, len(vectors), cell_size=40).parts == 4
-    assert_same_rows(nearest_neighbours(points, 5, cell_size=40), brute_force.neighbours(vectors, 5))
+    neighbours = nearest_neighbours(points, 5, cell_size=40)
+    assert_same_rows(neighbours, brute_force.neighbours(vectors, 5))
     found = density_clustering(points, 1.5, 3, cell_size=40)
     assert [row[1:] for row in sorted(found.collect())] == brute_force.dbscan(vectors, 1.5, 3)
 

@@ -41,7 +41,8 @@ def market(deliver):
         for symbol, own in tables_by_symbol.items():
             for name, rows in own.items():
                 table = tables.setdefault(name, [])
-                table += [r | {"id": n, "company_id": symbol} for n, r in enumerate(rows, len(table))]
+                for row in rows:
+                    table.append(row | {"id": len(table), "company_id": symbol})
         return deliver(companies=companies(*tables_by_symbol), **tables)
 
     return write
@@ -51,7 +52,7 @@ def by_first_column(frame, *columns: str) -> dict:
     return {row[0]: row[1:] for row in frame.select(frame.columns[0], *columns).collect()}
 
 
-# For each rule: the rows as a function of one value, a value on its threshold, and one just past it.
+# For each rule: its rows as a function of a value, the value on its threshold, and one past it.
 RULES = {
     "P1": (lambda x: balances(reserves=[300], borrowings=[x]), 30, 29.99),
     "P2": (lambda x: seller(roe=f"3 Years: {x}%"), 20, 20.05),
@@ -117,7 +118,8 @@ def test_cash_scores_mix_periods_and_clip_the_conversion(spark, market):
         NO_PROFIT=cash(60_000),
     )
     # 0.4 * 20 + 0.3 * 30 + 0.3 * 0, and 0.4 * 100 + 0.3 * 100 + 0.3 * 200 / 7.
-    assert by_first_column(scoring.cashflow_score(spark, folder), "conversion", "cashflow_score") == {
+    scores = scoring.cashflow_score(spark, folder)
+    assert by_first_column(scores, "conversion", "cashflow_score") == {
         "LOSS": (-2, 17),
         "NO_PROFIT": (0, 78.57),
     }
@@ -178,7 +180,8 @@ def test_debt_views_take_the_last_balance_sheet_whole(spark, market):
         **{symbol: balances(reserves=[10], borrowings=[debt]) for symbol, debt in debts.items()},
         BLANK=balances(reserves=[1, 1], borrowings=[7, None]),
     )
-    panels = debt_overview(spark, folder).toPandas().sort_values("position").groupby("panel").agg(list)
+    overview = debt_overview(spark, folder).toPandas()
+    panels = overview.sort_values("position").groupby("panel").agg(list)
     assert panels.amount["counts"] == [2, 3, 3]
     assert panels.amount["bins"] == [3, 0, 1, 0, 1, 0, 0, 2]
     assert panels.symbol["lowest_de"] == ["BLANK", *debts]
