@@ -52,8 +52,8 @@ class Merge:
     """The suffixes of several transforms in one order (Holt and McMillan, 2014).
 
     Rows are numbered through all the transforms. `interleave` lists them in merged order, as far as
-    their first `depth` symbols decide it, and `common` has the length of the prefix that each shares
-    with the one before it, up to `depth`.
+    their first `depth` symbols decide it, and `common` has the length of the prefix that each
+    shares with the one before it, up to `depth`.
     """
 
     def __init__(self, shards: Sequence[Transform], depth: int):
@@ -113,7 +113,7 @@ class Merge:
         return positions
 
     def repeated_intervals(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that share `depth` symbols with another, and the number of each one's interval."""
+        """The rows that share `depth` symbols with another, and the interval of each."""
         opens_interval = self.common < self.depth
         shared = ~_alone(opens_interval)
         return self.interleave[shared], np.cumsum(opens_interval[shared]) - 1

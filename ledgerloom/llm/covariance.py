@@ -12,7 +12,7 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import derive, each_of, literal, named, project
+from ledgerloom.functions.sql import derive, each_of, literal, named
 from ledgerloom.operators.joins import sized_lookup
 from ledgerloom.session import checkpoint
 
@@ -52,7 +52,7 @@ class RobustFit:
         self._terms |= {f"c{i}_{j}": f"x{i} * x{j}" for i, j in self._pairs}
 
     def estimate(self, support: float, random_starts: int) -> DataFrame:
-        """Per group, the reweighted fit to the `support` share of rows with the least determinant."""
+        """Per group, the reweighted fit to the `support` share with the least determinant."""
         fits = checkpoint(self._starts(random_starts))
         while moving := fits.where("moving").count():
             stepped = self._concentrated(fits.where("moving"), moving, support)
@@ -65,7 +65,7 @@ class RobustFit:
         return checkpoint(self._factored(self._centred(moments, _REWEIGHTED_SHARE)))
 
     def distances(self, points: DataFrame, fits: DataFrame, count: int, how="inner") -> DataFrame:
-        """Pair points with their group's fits, `count` in all; `distance` is Mahalanobis squared."""
+        """Add each point's squared Mahalanobis `distance` under its group's fits, of `count`."""
         cells = count * len(self._axes)
         rows = sized_lookup(points, fits, cells, "group", spread_by="row_hash", how=how)
         for j in self._axes:

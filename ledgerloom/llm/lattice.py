@@ -26,7 +26,7 @@ class Vocabulary:
     """Pieces as a trie of bytes. Every single byte is a piece too, so any text can be cut."""
 
     def __init__(self, pieces: Iterable[str]):
-        self.pieces = sorted({piece.encode() for piece in pieces} | {bytes([n]) for n in range(256)})
+        self.pieces = sorted({*map(str.encode, pieces), *(bytes([n]) for n in range(256))})
         prefixes = {piece[:end] for piece in self.pieces for end in range(len(piece) + 1)}
         prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}

@@ -37,7 +37,7 @@ def passes_luhn(value: str) -> str:
 def passes_mod_97(value: str) -> str:
     """SQL: whether an account number of capitals, digits and spaces has valid IBAN check digits."""
     rotated = all_matches(f"concat(substr({value}, 5), left({value}, 4))", "[0-9A-Z]")
-    step = "if(c <= '9', rest * 10 + ascii(c) - ascii('0'), rest * 100 + ascii(c) - ascii('A') + 10)"
+    step = "(rest * if(c <= '9', 10, 100) + int(conv(c, 36, 10)))"
     return f"aggregate({rotated}, 0, (rest, c) -> {step} % 97) = 1"
 
 
@@ -144,7 +144,7 @@ def _running(values: str, combine: str) -> str:
     """
     size = f"int(sqrt(size({values})) + 1)"
     before = f"aggregate(slice({values}, 1, at), 0L, (so_far, value) -> {combine}(so_far, value))"
-    extend = f"(results, value) -> concat(results, array({combine}(element_at(results, -1), value)))"
+    extend = f"(done, value) -> concat(done, array({combine}(element_at(done, -1), value)))"
     block = f"aggregate(slice({values}, at + 1, {size}), array({before}), {extend})"
     starts = f"sequence(0, greatest(size({values}) - 1, 0), {size})"
     return f"flatten(transform({starts}, at -> slice({block}, 2, {size})))"

@@ -7,7 +7,7 @@ little-endian. A file holds, in this order:
     chunks           for each block, its compressed planes, least significant first
     chunk index      uint64: where each plane starts, and where the last one ends
     document index   per document: doc_id int64, whether that is null (one byte), its ids int64
-    trailer          ids, documents (uint64); block size (uint32); id bits, plane bits (uint8); MAGIC
+    trailer          ids, documents uint64; block size uint32; id bits, plane bits uint8; MAGIC
 """
 
 import struct

@@ -76,10 +76,10 @@ def assess_quality(
     """For each row its `doc_id`, its `STATISTICS`, `base_failed`, `distance` and `kept`, no more.
 
     The base rules fail a text of under 50 words, or with over half of them repeated; so they fail
-    null and empty texts. The other texts of a `lang` and `source` are a cohort; null is a value like
-    any other, and repeated rows count again. `distance` is the Mahalanobis distance from the robust
-    fit to the `support` share of the cohort. A text is `kept` unless normal statistics would lie that
-    far out less often than `false_alarm_rate`.
+    null and empty texts. The other texts of a `lang` and `source` are a cohort; null is a value
+    like any other, and repeated rows count again. `distance` is the Mahalanobis distance from the
+    robust fit to the `support` share of the cohort. A text is `kept` unless normal statistics would
+    lie that far out less often than `false_alarm_rate`.
 
     The cohorts of a language that have under `min_cohort` texts are pooled. If the pool is still
     too small, its texts have no distance and are kept.

@@ -133,8 +133,8 @@ def _fit_machine(
 def fit_model(sentences: Sentences, labels: np.ndarray, max_landmarks: int) -> ToxicityModel:
     """Fit a model to texts of both labels.
 
-    Up to half of the landmarks are the most frequent witnesses. The others, like the clean sentences
-    to train on, are added in a few passes from where the machine so far is most wrong.
+    Up to half of the landmarks are the most frequent witnesses. The others, like the clean
+    sentences to train on, are added in a few passes from where the machine so far is most wrong.
     """
     witness = find_witnesses(sentences, labels)
     if not witness.any():

@@ -42,12 +42,12 @@ def train_toxicity_model(
     max_bytes: int = 6 << 20,
     max_landmarks: int = 512,
 ) -> ToxicityModel:
-    """Learn from the documents, or single sentences, that `labels` (`doc_id`, `toxic`) marks 0 or 1.
+    """Learn from the documents or sentences that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
-    The model is fitted to a sample of at most `max_texts` texts and `max_bytes` bytes of each label,
-    drawn by hashes and so the same on every run. Null labels and ids are ignored, and a text with
-    both labels is toxic. Without examples of both, the model gives all texts one score: 1/4 unless
-    all examples are toxic, and then 3/4.
+    The model is fitted to a sample of at most `max_texts` texts and `max_bytes` bytes of each
+    label, drawn by hashes and so the same on every run. Null labels and ids are ignored, and a text
+    with both labels is toxic. Without examples of both, the model gives all texts one score: 1/4
+    unless all examples are toxic, and then 3/4.
     """
     sample = _sample(docs, labels, max_texts, max_bytes)
     toxic = np.asarray(sample["toxic"], bool)

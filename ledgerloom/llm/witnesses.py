@@ -28,7 +28,8 @@ def _text_weights(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
 def _stems(words: pa.Array) -> np.ndarray:
     """A column of stem numbers for each word, longest first; the first is the word's own number."""
     ended = pc.binary_join_element_wise(words, "$", "")
-    stems = pa.concat_arrays([ended, *(pc.utf8_slice_codeunits(ended, 0, n) for n in _STEM_LENGTHS)])
+    beginnings = (pc.utf8_slice_codeunits(ended, 0, length) for length in _STEM_LENGTHS)
+    stems = pa.concat_arrays([ended, *beginnings])
     return np.asarray(stems.dictionary_encode().indices, np.int64).reshape(-1, len(words))
 
 

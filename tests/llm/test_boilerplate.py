@@ -24,7 +24,8 @@ def brute_force(pages: list[tuple], max_ratio: float = 0.1, min_pages: int = 5)
     totals, counts = Counter(host for *_, host in pages), Counter()
     for _, text, host in pages:
         counts.update({(host, key(line)) for line in (text or "").split("\n") if key(line)})
-    drop = {k for k, n in counts.items() if k[0] and n >= min_pages and n / totals[k[0]] > max_ratio}
+    frequent = (entry for entry, n in counts.items() if entry[0] and n >= min_pages)
+    drop = {entry for entry in frequent if counts[entry] / totals[entry[0]] > max_ratio}
     return Counter(
         (number, text and "\n".join(x for x in text.split("\n") if (host, key(x)) not in drop))
         for number, text, host in pages
@@ -61,7 +62,8 @@ def test_no_pages(spark):
 
 
 def test_hosts_and_visible_text(spark):
-    html = '<style>p{}</style><script>a="</p>"</script><LI><a>A</a> &amp;lt; b<!-- <p> --></li> <p>c'
+    html = '<style>p{}</style><script>a="</p>"</script>'
+    html += "<LI><a>A</a> &amp;lt; b<!-- <p> --></li> <p>c"
     rows = [(1, "HTTPS://me@WWW.Example.org:80/a?b", html), (2, "no address", "1 < 2"), (3,)]
     pages = project(frame(spark, rows, "pages"), host=url_host("url"), text=visible_text("html"))
     assert pages.collect() == [("example.org", "A &lt; b\nc"), (None, "1 < 2"), (None, None)]

@@ -63,13 +63,15 @@ def test_a_tiny_vocabulary_in_which_every_shingle_is_common(
     rows = [(n, " ".join(pick.choices("ab", k=pick.randint(0, 600)))) for n in range(40)]
     items = [(n, ",".join(pick.choices("AB", k=4 + n))) for n in range(14)]
     docs, benchmark = frame(spark, rows), frame(spark, items, "benchmark")
-    assert_exact(find_contamination(docs, benchmark, 10, shingle_words, filter_bits).collect(), items)
+    found = find_contamination(docs, benchmark, 10, shingle_words, filter_bits)
+    assert_exact(found.collect(), items)
 
 
 def test_no_documents_or_no_items(spark):
     some = [(1, "some text")]
     assert find_contamination(frame(spark, []), frame(spark, some, "benchmark")).count() == 0
-    assert_exact(find_contamination(frame(spark, some), frame(spark, [], "benchmark")).collect(), [])
+    found = find_contamination(frame(spark, some), frame(spark, [], "benchmark"))
+    assert_exact(found.collect(), [])
 
 
 def test_the_sample_agrees_with_plain_sql(compiling_spark, sample_dir):

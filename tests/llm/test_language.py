@@ -51,7 +51,7 @@ def test_every_byte_of_a_very_long_word_counts():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(1, prose(1, 300), "aa"), (2, prose(2, 300, OTHER_SYLLABLES), "xx"), (3, "12", "digits")]
+    rows = [(1, prose(1, 300), "aa"), (2, prose(2, 300, OTHER_SYLLABLES), "xx"), (3, "12", "num")]
     rows += [(4, None, "nulls"), (5, prose(3, 300), None), (6, rows[1][1], "yy")]
     return train_language_model(with_clashing_columns(frame(spark, rows)), VOCABULARY)
 

@@ -23,7 +23,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     sentences, labels = labelled_sentences()
     site = [(500 + n, f"{prose(500 + n, 60)}\n{FOOTER}", "xx", "site") for n in range(8)]
     # Document 600 is a copy only once the footer is gone from its original.
-    planted = [(600, prose(500, 60)), (601, f"{prose(8, 50)} {QUESTION}"), (602, "You stupid idiot.")]
+    planted = [(600, prose(500, 60)), (601, f"{prose(8, 50)} {QUESTION}"), (602, "Stupid idiot.")]
     rows = sentences + site + planted + odd_rows()
     folder = write_corpus(tmp_path, labels=labels, benchmark=[(1, QUESTION)])
     docs = with_clashing_columns(frame(spark, rows))

@@ -55,7 +55,8 @@ def test_chi_squared_quantiles_match_the_tables():
 
 
 def test_statistics_of_odd_rows(spark):
-    rows = [*odd_rows(), *enumerate(["a a a", "a a a a", "a b c\na b c\n \n \nA b c", "x " * 50_000])]
+    repetitive = ["a a a", "a a a a", "a b c\na b c\n \n \nA b c", "x " * 50_000]
+    rows = [*odd_rows(), *enumerate(repetitive)]
     found = text_statistics(with_clashing_columns(frame(spark, rows))).collect()
     assert [row[-len(STATISTICS) :] for row in found] == [statistics(text) for _, text in rows]
     assert_clashing_columns_survive(found)
@@ -91,7 +92,8 @@ def test_texts_are_judged_within_their_cohort(spark, monkeypatch, broadcast_rows
     rows += [(2000 + n, table_like(n), None, "tables") for n in range(40)]
     rows += [(3000 + n, prose(n, 200), "pooled", f"source {n}") for n in range(40)]
     rows += [(4000, prose(0, 200), "copies", "copies")] * 40
-    odd_ones = [(1, table_like(1)), (2, prose(1, 200), None, "tables"), (3, table_like(1), "pooled")]
+    odd_ones = [(1, table_like(1)), (2, prose(1, 200), None, "tables")]
+    odd_ones.append((3, table_like(1), "pooled"))
     unjudged = [(4, table_like(1), "rare"), (5, None), (None, prose(1, 49)), (6, "a b c " * 20)]
     docs = with_clashing_columns(frame(spark, rows + odd_ones + unjudged))
 

@@ -25,6 +25,7 @@ from tests.llm.corpus import (
 )
 
 STRINGS = st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1, max_size=14).map(bytes)
+SHARDS = st.lists(STRINGS, min_size=1, max_size=4)
 
 
 def brute_force(rows: list[tuple], window: int) -> dict[tuple, tuple]:
@@ -49,7 +50,7 @@ def assert_exact(found: list, rows: list[tuple], window: int) -> None:
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 16))
+@given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 16))
 def test_merging_gives_the_order_and_common_prefixes_of_all_suffixes(shards, depth):
     merge = Merge([transform(*utf8_bytes(pa.array(shard))) for shard in shards], depth)
     by_shard = [sorted(s[at:] for s in shard for at in range(len(s) + 1)) for shard in shards]
@@ -78,7 +79,8 @@ def test_odd_rows_and_the_edge_of_the_length(spark):
 def test_crowded_keys_are_split_without_changing_the_result(spark, window, max_group):
     pick = random.Random(window)
     passages = [prose(seed, 30)[: pick.randint(window // 3, window + 9)] for seed in range(4)]
-    rows = [(n, "".join(pick.choices([*passages, *"ab"], k=pick.randint(0, 12)))) for n in range(90)]
+    parts = [*passages, *"ab"]
+    rows = [(n, "".join(pick.choices(parts, k=pick.randint(0, 12)))) for n in range(90)]
     docs = frame(spark, pick.sample(rows, len(rows)))
     found = remove_repeats(docs, window, bucket_bytes=20_000, shards=3, max_group=max_group)
     assert_exact(found.collect(), rows, window)

@@ -103,5 +103,6 @@ def test_no_documents(spark):
 
 
 def test_the_sample(compiling_spark, sample_dir):
-    expected = [(n, f"{value:016x}", group) for n, value, group in brute_force(read_rows(sample_dir))]
+    groups = brute_force(read_rows(sample_dir))
+    expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in groups]
     assert sorted(queries.simhash_groups(compiling_spark, sample_dir).collect()) == sorted(expected)

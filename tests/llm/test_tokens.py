@@ -59,7 +59,8 @@ def test_odd_rows_are_packed_whole_and_numbered_without_gaps(spark, name, monkey
     found = [(p.doc_id, p.start, p.length, p.doc_tokens, bytes(p.ids)) for p in packed]
     assert Counter(found) == Counter(expected)
     assert [piece.sequence_id for piece in packed] == list(range(len(packed)))
-    buckets = [(n, [p.place_in_bucket for p in ps]) for n, ps in groupby(packed, lambda p: p.length)]
+    runs = groupby(packed, lambda piece: piece.length)
+    buckets = [(length, [piece.place_in_bucket for piece in run]) for length, run in runs]
     assert [length for length, _ in buckets] == [64, 32, 16, 8, 4, 2, 1]
     assert all(places == list(range(len(places))) for _, places in buckets)
 
@@ -119,7 +120,8 @@ def test_odd_rows_are_stored_in_order_across_files(spark, encoder, tmp_path, mon
 
     stored = read_token_files(spark, folder).orderBy("start").collect()
     assert read_manifest(spark, folder).count() > 3
-    assert Counter((row.doc_id, bytes(row.ids)) for row in stored) == Counter(encoded(odd_rows(), 2))
+    found = [(row.doc_id, bytes(row.ids)) for row in stored]
+    assert Counter(found) == Counter(encoded(odd_rows(), 2))
     assert [row.doc_id for row in stored] == [None, *sorted(row.doc_id for row in stored[1:])]
     assert [row.start for row in stored[1:]] == list(accumulate(r.n_tokens for r in stored[:-1]))
     with pytest.raises(FileExistsError):

@@ -42,7 +42,8 @@ def test_the_kernel_and_its_landmark_features():
     landmarks = Landmarks(pa.array(marks))
     expected = np.array([[plain_kernel(word, mark) for mark in marks] for word in others])
     assert landmarks.kernel(pa.array(others)) == pytest.approx(expected, abs=1e-6)
-    features = [landmarks.kernel(pa.array(some)) @ landmarks.whitening() for some in (others, marks)]
+    whitening = landmarks.whitening()
+    features = [landmarks.kernel(pa.array(some)) @ whitening for some in (others, marks)]
     assert features[0] @ features[1].T == pytest.approx(expected, abs=1e-5)
 
 
@@ -98,7 +99,7 @@ def test_held_out_labels_are_never_used(spark, tmp_path_factory):
         write_corpus(tmp_path_factory.mktemp("corpus"), documents=sentences, labels=own)
         for own in (labels, flipped)
     )
-    honest, misled = (sorted(queries.toxicity_scores(spark, folder).collect()) for folder in folders)
+    honest, misled = (sorted(queries.toxicity_scores(spark, each).collect()) for each in folders)
     assert honest == misled
     assert [row.predicted for row in honest] == [toxic for _, toxic in labels]
 
