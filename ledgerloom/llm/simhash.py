@@ -13,13 +13,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import derive, named, project
 from ledgerloom.llm.columns import DOCUMENT_KEY, restore, set_aside
 from ledgerloom.llm.words import places
 from ledgerloom.operators.components import component_labels, merge_labels
-from ledgerloom.operators.frames import small_frame, union_all
+from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import salted_lookup
 from ledgerloom.session import checkpoint
 
@@ -66,15 +65,15 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     ]
 
 
-def _signed(bits: int) -> int:
-    return bits - (bits >> (_BITS - 1) << _BITS)
+def _bigint(bits: int) -> str:
+    return f"{bits - (bits >> (_BITS - 1) << _BITS)}L"
 
 
 def _table_entries(members: DataFrame, families: dict[int, Sequence[int]]) -> DataFrame:
     """Enter each fingerprint in the tables that cover what its present `mask` leaves free."""
-    pairs = [(_signed(mask), _signed(new)) for mask, family in families.items() for new in family]
-    masks = small_frame(members.sparkSession, pairs, {"mask": "bigint", "finer": "bigint"})
-    entries = members.join(F.broadcast(masks), "mask")
+    arrays = {mask: ", ".join(map(_bigint, family)) for mask, family in families.items()}
+    lists = (f"{_bigint(mask)}, array({family})" for mask, family in arrays.items())
+    entries = derive(members, finer=f"explode(map({', '.join(lists)})[mask])")
     bucket = "xxhash64(finer, fingerprint & finer)"
     return project(entries, "fingerprint", mask="finer", bucket=bucket)
 
