@@ -65,8 +65,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the table `documents` and return the sequences.
 
     Each stage writes a new subfolder of `output_dir`, by default under the cluster's shared folder.
-    Nulls, empty texts and repeated rows are treated as the stages' operators say. Extra columns stay
-    until packing, and no documents give no sequences.
+    Nulls, empty texts and repeated rows are treated as the stages' operators say. Extra columns
+    stay until packing, and no documents give no sequences.
     """
     output = Location(spark, output_dir) if output_dir else scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
