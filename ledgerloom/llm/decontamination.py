@@ -18,8 +18,9 @@ from ledgerloom.sources.scratch import staged
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
 
-# Letters and digits of ASCII, and every character beyond it.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Letters and digits of ASCII, and every character beyond it. The others are listed one by one,
+# because Java looks single characters up in a table but tries ranges one after another.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _WORDS = all_matches(ascii_lower("text"), _WORD)
 # Documents are scanned in blocks of this many words, so that no row grows with their length.
 _BLOCK_WORDS = 256
