@@ -7,8 +7,8 @@ windows have to meet, though, so the order is built bucket by bucket:
    shuffled; a piece whose anchor occurs nowhere else can't hold a repeat and is left where it is.
 2. The other pieces are keyed by their anchors. Copies of a piece are reduced to the earliest before
    the shuffle, and a key that is still crowded is split by longer and longer context.
-3. Keys are dealt into buckets of bounded size, and each bucket into shards by document. Every shard
-   gets its own transform.
+3. The keys that have several pieces are dealt into buckets of bounded size, and each bucket into
+   shards by document. Every shard gets its own transform.
 4. A bucket's transforms are merged by interleave refinement. That yields the common prefixes, and
    so the intervals of equal windows, in each of which all but the earliest are repeats.
 """
@@ -63,7 +63,9 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 def _candidates(texts: DataFrame, window: int) -> DataFrame:
     """Per document that has any, the `candidates`: the pieces whose anchor occurs more than once."""
-    anchors = texts.mapInArrow(partial(_list_anchors, window=window), _ANCHORS)
+    # The sort makes a task that is run again form the same slices, and so the same stand-ins.
+    anchors = texts.sortWithinPartitions(*_ORDER)
+    anchors = anchors.mapInArrow(partial(_list_anchors, window=window), _ANCHORS)
     counted = derive(anchors, uses="count(*) OVER (PARTITION BY anchor)")
     shared = counted.where("seen_twice OR uses > 1").repartition(*_ORDER).groupBy(*_ORDER)
     return staged(shared.agg(*named(candidates="collect_set(struct(start, windows, anchor_at))")))
@@ -144,15 +146,24 @@ def _merge_bucket(shards: pa.Table, window: int) -> pa.Table:
     return runs.append_column("windows", pa.array(ends - firsts, pa.int32()))
 
 
-def _originals(pieces: DataFrame, window: int, bucket_bytes: int, shards: int) -> DataFrame:
-    """Per document, the `originals`: the runs of candidate windows that occur nowhere earlier."""
+def _merged(pieces: DataFrame, window: int, bucket_bytes: int, shards: int) -> DataFrame:
+    """Transform the shards and merge them bucket by bucket, giving the runs of original windows."""
     total = pieces.agg(*named(size="sum(length(bytes))")).first().size or 1
-    buckets, tasks = math.ceil(total / bucket_bytes), task_count(pieces.sparkSession, total / window)
+    buckets = math.ceil(total / bucket_bytes)
+    tasks = task_count(pieces.sparkSession, rows=total / window)
     dealt = derive(pieces, bucket=f"pmod(key, {buckets})", shard=f"pmod(hash(doc), {shards})")
     by_shard = dealt.drop("key").repartition(tasks, "bucket", "shard").groupBy("bucket", "shard")
     transforms = by_shard.applyInArrow(_transform_shard, _SHARD)
     by_bucket = transforms.repartition(tasks, "bucket").groupBy("bucket")
-    runs = by_bucket.applyInArrow(lambda bucket: _merge_bucket(bucket, window), _RUNS)
+    return by_bucket.applyInArrow(lambda bucket: _merge_bucket(bucket, window), _RUNS)
+
+
+def _originals(pieces: DataFrame, window: int, bucket_bytes: int, shards: int) -> DataFrame:
+    """Per document, the `originals`: the runs of candidate windows that occur nowhere earlier."""
+    pieces = derive(pieces.drop("anchor_at"), alone="count(*) OVER (PARTITION BY key) = 1")
+    unrivalled = project(pieces.where("alone"), *_ORDER, "start", n=f"length(bytes) - {window - 1}")
+    rivals = staged(pieces.where("NOT alone").drop("alone"))
+    runs = _merged(rivals, window, bucket_bytes, shards).union(unrivalled)
     by_document = runs.repartition(*_ORDER).groupBy(*_ORDER)
     return by_document.agg(*named(originals="collect_list(struct(start, windows))"))
 
