@@ -3,14 +3,15 @@
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.words import WordMemo, split_words, text_slices
+from ledgerloom.llm.words import WordMemo, cut_bytes, split_words, text_slices, utf8_bytes
 
 # Ids travel in binary columns, in a form that `numpy.frombuffer(ids, ID_TYPE)` reads.
 ID_TYPE = np.dtype("<u4")
@@ -18,8 +19,8 @@ ID_TYPE = np.dtype("<u4")
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
-_WORDS_PER_CALL = 256
-_PROBE = " It's  a Probe,\tof 12\r\n\nwords . É ́x\x0b<y>\x0c'll "
+_LOT_WORDS = 256
+_PROBE = " It's  a Probe,\tof 12\r\n\nwords. Why?! so; é: . É ́x\x0b<y>\x0c'll "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -32,22 +33,61 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([np.array(each.ids, ID_TYPE) for each in encodings], pa.list_(pa.uint32()))
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    """Like `_encode_texts`, but many short texts share each call of the tokenizer."""
-    ids, sizes = [], [[0]]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, ID_TYPE))
-        sizes.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-    offsets = np.concatenate(sizes).cumsum(dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
-
-
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the ids of a text are just those of its words, one after another."""
-    by_word = _encode_words(tokenizer, pa.array(_PROBE.split())).to_pylist()
-    return [list(chain(*by_word))] == _encode_texts(tokenizer, pa.array([_PROBE])).to_pylist()
+class _WordEncoder:
+    """Encodes each distinct word once. That is right only if the tokenizer drops white space."""
+
+    def __init__(self, tokenizer: Tokenizer, closing_ids: np.ndarray):
+        # Spark gives a task one core, so the tokenizer's own threads would only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer, self._closing_ids = tokenizer, closing_ids
+        self._memo = WordMemo(self._encode_words)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        parts = self._memo(_cut_off_punctuation(words.distinct))
+        encoded = pa.ListArray.from_arrays(parts.offsets[::2], parts.values).take(words.codes)
+        ends = encoded.offsets.take(np.append(0, words.per_text.cumsum()))
+        return pa.ListArray.from_arrays(ends, encoded.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        order = np.argsort(pc.utf8_is_alpha(words), kind="stable")
+        lots = [self._encode_lot(lot) for lot in batched(words.take(order).to_pylist(), _LOT_WORDS)]
+        ids, sizes = map(np.concatenate, zip(*lots))
+        offsets = np.append(0, sizes).cumsum(dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, ids).take(np.argsort(order, kind="stable"))
+
+    def _encode_lot(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has.
+
+        Tracking which word an id came from doubles the tokenizer's time. It isn't needed if there
+        are just as many ids that close a word as there are words of letters.
+        """
+        if self._closing_ids.any() and all(map(str.isalpha, words)):
+            (joined,) = self._tokenizer.encode_batch_fast([" ".join(words)], False, False)
+            ids = np.array(joined.ids, ID_TYPE)
+            if len(ends := np.flatnonzero(self._closing_ids[ids])) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        tracked = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(tracked.word_ids, int), minlength=len(words))
+        return np.array(tracked.ids, ID_TYPE), sizes
+
+
+def _cut_off_punctuation(words: pa.Array) -> pa.Array:
+    """Two parts for each word: the second is what punctuation ends it after a Latin letter."""
+    data, offsets = utf8_bytes(words)
+    stems = pc.ascii_rtrim(words, ".,;:!?")
+    after_letter = pc.match_substring_regex(stems, "[A-Za-zÀ-ÖØ-öø-ÿ]$")
+    cuts = np.where(after_letter, offsets[:-1] + pc.binary_length(stems), offsets[1:])
+    return cut_bytes(data, np.append(0, np.column_stack([cuts, offsets[1:]]))).cast(pa.string())
+
+
+def _closing_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token is marked as the end of a word."""
+    vocabulary, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    closing = np.zeros(max(vocabulary.values()) + 1, bool)
+    for token, number in vocabulary.items():
+        closing[number] = bool(mark) and token.endswith(mark)
+    return closing
 
 
 class Encoder:
@@ -62,25 +102,22 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.end_id = end_id
-        self.id_bits = max(end_id, *tokenizer.get_vocab().values()).bit_length()
-        self._by_word = _ignores_white_space(tokenizer)
+        self._closing_ids = _closing_ids(tokenizer)
+        self.id_bits = max(end_id, len(self._closing_ids) - 1).bit_length()
+        by_word = _WordEncoder(tokenizer, self._closing_ids)(pa.array([_PROBE]))
+        self._by_word = by_word.equals(_encode_texts(tokenizer, pa.array([_PROBE])))
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
 
     def encode(
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For each run of documents: their `doc_id`s, all their ids, and how many each has."""
-        tokenizer = self._tokenizer.value
-        memo = WordMemo(partial(_encode_words, tokenizer))
+        encode = partial(_encode_texts, self._tokenizer.value)
+        if self._by_word:
+            encode = _WordEncoder(self._tokenizer.value, self._closing_ids)
         for batch in batches:
             for rows in text_slices(batch["text"]):
-                texts = batch["text"][rows].fill_null("")
-                if self._by_word:
-                    words = split_words(texts)
-                    encoded = memo(words.distinct).take(words.codes)
-                    ends = np.asarray(encoded.offsets)[words.per_text.cumsum()]
-                else:
-                    encoded = _encode_texts(tokenizer, texts)
-                    ends = np.asarray(encoded.offsets)[1:]
-                ids = np.insert(np.asarray(encoded.flatten(), ID_TYPE), ends, self.end_id)
-                yield batch["doc_id"][rows], ids, np.diff(ends, prepend=0).astype(np.int64) + 1
+                encoded = encode(batch["text"][rows].fill_null(""))
+                offsets = np.asarray(encoded.offsets, np.int64)
+                ids = np.insert(np.asarray(encoded.values, ID_TYPE), offsets[1:], self.end_id)
+                yield batch["doc_id"][rows], ids, np.diff(offsets) + 1
