@@ -98,7 +98,8 @@ def _verified(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
     candidates = sized_lookup(occurrences, prefixes, cells, "shingle", "id_hash, position")
     placed = derive(candidates, start="position - offset", end="position - offset + size(passage)")
     possible = placed.where("size(passage) <= n_words AND start >= 0 AND end <= n_words")
-    return possible.where("slice(context, greatest(before - offset, 0) + 1, size(passage)) = passage")
+    there = "slice(context, greatest(before - offset, 0) + 1, size(passage))"
+    return possible.where(f"{there} = passage")
 
 
 def find_contamination(
@@ -133,8 +134,8 @@ def find_contamination(
     n_words = f"bigint(regexp_count(coalesce(text, ''), {literal(_WORD)}))"
     rows = set_aside(docs, **DOCUMENT_KEY, n_words=n_words)
     rows = rows.join(per_document, list(DOCUMENT_KEY), "left")
-    newly_covered = "greatest(hit.end - greatest(hit.start, seen.reach), 0)"
-    extend = f"struct(seen.words + {newly_covered} AS words, greatest(seen.reach, hit.end) AS reach)"
+    covered = "seen.words + greatest(hit.end - greatest(hit.start, seen.reach), 0)"
+    extend = f"struct({covered} AS words, greatest(seen.reach, hit.end) AS reach)"
     return restore(
         derive(rows, hits="coalesce(hits, array())"),
         n_words="n_words",

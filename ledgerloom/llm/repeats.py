@@ -62,7 +62,7 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _candidates(texts: DataFrame, window: int) -> DataFrame:
-    """Per document that has any, the `candidates`: the pieces whose anchor occurs more than once."""
+    """Per document that has any, the `candidates`: the pieces whose anchor occurs again."""
     # The sort makes a task that is run again form the same slices, and so the same stand-ins.
     anchors = texts.sortWithinPartitions(*_ORDER)
     anchors = anchors.mapInArrow(partial(_list_anchors, window=window), _ANCHORS)
@@ -169,7 +169,7 @@ def _originals(pieces: DataFrame, window: int, bucket_bytes: int, shards: int) -
 
 
 def _window_runs(runs: pa.Array, spacing: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first and the past-the-last window of lists of runs, with each list `spacing` further on."""
+    """Where the runs of some lists start and end, with each list moved `spacing` further on."""
     flat = runs.flatten()
     starts = np.asarray(flat.field("start")) + np.asarray(runs.value_parent_indices()) * spacing
     return starts, starts + np.asarray(flat.field("windows"))
@@ -187,7 +187,8 @@ def _cover(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
         starts, ends = np.delete(starts, joins + 1), np.delete(ends, joins)
         sides = [(side % spacing).astype(np.int32) for side in (starts, ends)]
         offsets = starts.searchsorted(np.arange(len(batch) + 1) * spacing).astype(np.int32)
-        spans = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(sides, ["start", "end"]))
+        spans = pa.StructArray.from_arrays(sides, ["start", "end"])
+        spans = pa.ListArray.from_arrays(offsets, spans)
         yield batch.select(list(_ORDER)).append_column("removed", spans)
 
 
