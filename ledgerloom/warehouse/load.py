@@ -19,6 +19,7 @@ from ledgerloom.schemas import (
     Export,
 )
 from ledgerloom.session import run_together
+from ledgerloom.sources.scratch import staged
 from ledgerloom.sources.store import Store
 from ledgerloom.warehouse import dimensions, facts
 from ledgerloom.warehouse.cleaning import Tables, clean
@@ -81,7 +82,7 @@ def apply_delivery(store: Store, raw: DataFrame, statement: Export) -> DataFrame
     """
     fact = STATEMENT_FACTS[statement]
     before = facts.statement_table(store, statement).read()
-    rows = clean(raw, statement)
+    rows = staged(clean(raw, statement))
     load_tables(store, lambda _: rows, [statement])
     delivered = facts.statement_facts(store, rows, statement)
     after = facts.read_statement_facts(store, statement)

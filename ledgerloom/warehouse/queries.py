@@ -5,6 +5,7 @@ it starts from an empty store under the cluster's shared folder. Loads return wh
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -149,7 +150,7 @@ def statement_incremental_upsert(
     store = _loaded(spark, data_dir, store_dir)
     landed = Delivery(spark, data_dir).read(LANDED_PROFIT_LOSS)
     first, second = load.split_deliveries(landed, cutoff)
-    load.load_tables(store, lambda export: cleaning.clean(first, export), [PROFIT_LOSS])
+    load.load_tables(store, cleaning.read_once(partial(cleaning.clean, first)), [PROFIT_LOSS])
     return load.apply_delivery(store, second, PROFIT_LOSS).select(
         "symbol", "year_label", "source_id", "sales", "operating_profit", "net_profit", "action"
     )

@@ -1,11 +1,15 @@
 """Stored tables change all at once or not at all, and only where they need to."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import PySparkException
 
 from ledgerloom.operators.frames import small_frame
+from ledgerloom.session import run_together
 from ledgerloom.sources.files import Journal
-from ledgerloom.sources.store import TableSpec
+from ledgerloom.sources.scratch import staged
+from ledgerloom.sources.store import Store, TableSpec
 
 SPEC = TableSpec(
     "layer", "things", {"key": "int", "version": "int", "text": "string"}, ("key",), "key div 10"
@@ -60,6 +64,31 @@ def test_a_write_that_fails_halfway_leaves_the_old_table(spark, store, rows):
     assert contents(table.read()) == [(1, 1, "old")]
 
 
+def test_a_failed_edition_leaves_the_published_one_in_place(spark, store):
+    store.publish("numbers", spark.range(2))
+    doomed = spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id")
+    with pytest.raises(PySparkException, match="stopped"):
+        store.publish("numbers", doomed)
+    assert contents(spark.read.parquet(f"{store.root.path}/published/numbers")) == [(0,), (1,)]
+
+
+def test_only_versions_of_the_same_run_are_removed(spark, store, rows):
+    store.table(SPEC).replace(rows((1, 1, "earlier run")))
+    later = Store(spark, store.root.path)
+    for version in (2, 3):
+        later.table(SPEC).replace(rows((1, version, "this run")))
+    later.remove_own_superseded()
+    assert ["v00000001" in folder for folder in later.table(SPEC).unused_folders()] == [True]
+    assert contents(later.read(SPEC)) == [(1, 3, "this run")]
+
+
+def test_staging_from_several_threads_leaves_the_settings_as_they_were(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    tables = run_together(spark, [partial(staged, spark.range(size)) for size in range(4)])
+    assert [table.count() for table in tables] == [0, 1, 2, 3]
+    assert spark.conf.get(setting) == "false"
+
+
 def test_slices_can_be_replaced_emptied_or_left_alone(table, rows):
     table.replace(rows((1, 1, "a"), (11, 1, "b")))
     table.replace(rows(), ["0"], unless_empty=True)
