@@ -2,7 +2,8 @@
 
     python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
-Each stage takes all that the one before kept, and its result is written as Parquet.
+Each stage takes all that the one before kept, and its result is written as Parquet. Texts of any
+length are read whole. All stages but the last return the columns that they were given.
 """
 
 import sys
@@ -23,30 +24,42 @@ from ledgerloom.sources.scratch import scratch_folder
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train on the corpus's labels and drop what the model rejects."""
+    """Train on the corpus's labels and drop what the model rejects.
+
+    Null and empty texts count as harmless, and without any toxic label all documents stay.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that a document's source repeats, and bring `n_chars` up to date."""
+    """Drop the lines that a document's source repeats, and bring `n_chars` up to date.
+
+    Every row stays. One without a source or a text is unchanged.
+    """
     cleaned = remove_boilerplate(set_aside(docs, host="source", text="text"))
     return restore(cleaned, text="text", n_chars="bigint(length(text))")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; texts without words are one."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words are one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item. Null and empty texts quote nothing."""
     items = read_table(spark, sf_dir, "benchmark")
     checked = find_contamination(set_aside(docs, doc_id="doc_id", text="text"), items)
     return restore(checked.where("NOT contaminated"))
 
 
 def as_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into sequences of up to 4,096 ids, with checksums."""
+    """Tokenize the documents and cut them into sequences of up to 4,096 ids, with checksums.
+
+    A null or empty text is the end id alone.
+    """
     encoder = Encoder(spark, vocabulary_file(WORD_TOKENIZER), end_id=2)
     sequences = pack(docs, encoder, max_length=4096)
     return sequences.selectExpr("*", "crc32(ids) AS ids_crc32", "0L AS offset")
