@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.sql import derive, literal, named, project
+from ledgerloom.functions.sql import derive, literal, named, project, quoted
 from ledgerloom.llm.columns import given, restore, set_aside
 from ledgerloom.operators.joins import sized_lookup
 from ledgerloom.session import checkpoint
@@ -25,7 +25,7 @@ def boilerplate_lines(
     hashes = f"transform(filter({_LINES}, line -> {_TRIMMED} != ''), line -> {_LINE_HASH})"
     # Every page also counts once under the null hash, which gives the totals in the same pass.
     entries = f"explode(array_append(array_distinct({hashes}), NULL))"
-    texts = project(pages, host=f"`{host}`", text="coalesce(text, '')").where("host IS NOT NULL")
+    texts = project(pages, host=quoted(host), text="coalesce(text, '')").where("host IS NOT NULL")
     counts = project(texts, "host", line_hash=entries).groupBy("host", "line_hash")
     counts = checkpoint(counts.agg(*named(pages="count(*)")).where(f"pages >= {min_pages}"))
     totals = project(counts.where("line_hash IS NULL"), "host", host_pages="pages")
@@ -60,7 +60,7 @@ def remove_boilerplate(
     """
     tables = _hash_tables(boilerplate_lines(pages, host, max_ratio, min_pages))
     entries = tables.groupBy().sum("size").first()[0] or 0
-    rows = set_aside(pages, host=f"`{host}`")
+    rows = set_aside(pages, host=quoted(host))
     rows = sized_lookup(rows, tables.drop("size"), entries, "host", given("text"), "left")
     rows = derive(derive(rows, text=given("text")), lines=_LINES)
     listed = f"array_contains(slots[pmod({_LINE_HASH}, size(slots))], {_LINE_HASH})"

@@ -52,7 +52,7 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         for rows in text_slices(batch["text"]):
             pieces = cut_pieces(*utf8_bytes(batch["text"][rows]), window)
             owners = batch[rows].select(list(_ORDER)).take(pieces.text)
-            _, firsts, groups, sizes = np.unique(pieces.anchor, True, True, True)
+            _, firsts, groups, sizes = np.unique_all(pieces.anchor)
             anchors = pieces.anchor ^ (np.asarray(owners["doc"]) << 32 | pieces.start + 1)
             anchors[firsts] = pieces.anchor[firsts]
             for name in ("start", "windows", "anchor_at"):
@@ -176,7 +176,10 @@ def _window_runs(runs: pa.Array, spacing: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cover(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The maximal spans of bytes under the candidate windows that aren't originals."""
+    """The maximal spans of bytes under the candidate windows that aren't originals.
+
+    A run of repeats begins where candidates begin or originals end, and ends the other way round.
+    """
     spacing = 1 << 32
     for batch in batches:
         opened, closed = _window_runs(batch["candidates"], spacing)
