@@ -80,17 +80,21 @@ def _minimise(
 ) -> np.ndarray:
     """Newton's method on |w|^2 / 2 + cost * loss; `loss` gives values, slopes and curvatures."""
     signs = np.where(labels, 1, -1)
-    signed = features * signs[:, None]
+
+    def losses(weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        return loss(signs * (features @ weights + bias))
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + cost * loss(signed @ weights + bias * signs)[0].sum()
+        return weights @ weights / 2 + cost * losses(weights)[0].sum()
 
     weights = np.zeros(features.shape[1])
     while True:
-        _, slopes, curvatures = loss(signed @ weights + bias * signs)
-        active = signed[curvatures > 0] * np.sqrt(curvatures[curvatures > 0, None])
-        hessian = np.eye(len(weights)) + cost * active.T @ active
-        step = np.linalg.solve(hessian, weights + cost * slopes @ signed)
+        _, slopes, curvatures = losses(weights)
+        hessian, curved = np.eye(len(weights)), np.flatnonzero(curvatures)
+        for rows in np.array_split(curved, 8):
+            scaled = features[rows] * np.sqrt(cost * curvatures[rows, None])
+            hessian += scaled.T @ scaled
+        step = np.linalg.solve(hessian, weights + cost * (signs * slopes) @ features)
         best = min((weights - step / 2**halvings for halvings in range(8)), key=objective)
         if objective(best) > objective(weights) * (1 - 1e-6):
             return weights
@@ -113,19 +117,27 @@ def _highest(values: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray
     return candidates[np.argsort(-values[candidates], kind="stable")[:count]]
 
 
-def _fit_machine(
-    sentences: Sentences, rows: np.ndarray, toxic: np.ndarray, extra: pa.Array, landmarks: Landmarks
-) -> ToxicityModel:
-    """Train on some `rows` of the sentences and `extra` toxic words, over Nyström features."""
+def _sentence_kernel(sentences: Sentences, rows: np.ndarray, landmarks: Landmarks) -> np.ndarray:
+    """The kernel between some of the sentences, a row each, and each landmark."""
     row, place = places(sentences.lengths[rows])
-    used, codes = np.unique(sentences.codes[sentences.first_words[rows][row] + place], False, True)
+    words = sentences.codes[sentences.first_words[rows][row] + place]
+    used, codes = np.unique(words, return_inverse=True)
     by_word = landmarks.kernel(sentences.distinct.take(used))
     by_sentence = np.zeros((len(rows), len(landmarks.words)), np.float32)
     for at in range(place.max() + 1):
         by_sentence[row[place == at]] += by_word[codes[place == at]]
-    whitening = landmarks.whitening()
+    return by_sentence
+
+
+def _fit_machine(
+    sentences: Sentences, rows: np.ndarray, toxic: np.ndarray, extra: pa.Array, landmarks: Landmarks
+) -> ToxicityModel:
+    """Train on some `rows` of the sentences and `extra` toxic words, over Nyström features."""
+    features = np.vstack([_sentence_kernel(sentences, rows, landmarks), landmarks.kernel(extra)])
+    features, whitening = features.astype(float), landmarks.whitening()
+    for block in np.array_split(features, 8):
+        block[:] = block @ whitening
     labels = np.append(toxic[rows], np.ones(len(extra), bool))
-    features = np.vstack([by_sentence, landmarks.kernel(extra)]) @ whitening
     weights = _minimise(features, labels, _squared_hinge, _SVM_COST, _BIAS)
     return ToxicityModel(landmarks, whitening @ weights, np.zeros(2))
 

@@ -89,5 +89,4 @@ class Landmarks:
     def whitening(self) -> np.ndarray:
         """The Nyström map: rows of `kernel` times this are features with the kernel as product."""
         values, vectors = np.linalg.eigh(self.kernel(self.words).astype(float))
-        stable = values > 1e-5 * values[-1]
-        return vectors[:, stable] / np.sqrt(values[stable])
+        return vectors / np.sqrt(np.where(values > 1e-5 * values[-1], values, np.inf))

@@ -15,6 +15,8 @@ _STEM_LENGTHS = (8, 7, 6, 5, 4)
 # A witness occurs at least this many times in toxic texts for each time in a clean one, and more
 # if they make up over a fifth of the words.
 _MIN_ODDS = 5
+# The texts are counted in this many parts, to save memory.
+_PARTS = 8
 
 
 def _text_weights(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -44,10 +46,14 @@ def find_witnesses(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
     weights, stems = _text_weights(text_of_word, sentences.codes), _stems(sentences.distinct)
     total, in_toxic_text = stems.max() + 1, labels[text_of_word]
 
-    def uses_among(words: np.ndarray) -> tuple[np.ndarray, ...]:
-        keys = text_of_word[words] * total + stems[:, sentences.codes[words]]
-        pairs, uses = np.unique(keys, return_counts=True)
-        return *np.divmod(pairs, total), uses
+    def uses_among(words: np.ndarray) -> np.ndarray:
+        found = []
+        for part in range(_PARTS):
+            own = words & (text_of_word % _PARTS == part)
+            keys = text_of_word[own] * total + stems[:, sentences.codes[own]]
+            pairs, uses = np.unique(keys, return_counts=True)
+            found.append(np.array([*np.divmod(pairs, total), uses], np.int32))
+        return np.hstack(found)
 
     text, stem, uses = uses_among(~in_toxic_text)
     in_clean = np.bincount(stem, weights[text], total)
