@@ -101,5 +101,5 @@ def assess_quality(
         *STATISTICS,
         "base_failed",
         kept=f"NOT base_failed AND coalesce(distance <= {limit}, true)",
-        distance="sqrt(distance)",
+        distance="round(sqrt(distance), 4)",
     )
