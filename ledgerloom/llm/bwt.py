@@ -1,7 +1,8 @@
 """Burrows-Wheeler transforms of string collections, and merging them without sorting again.
 
-Every string ends in a marker of its own that sorts before all bytes, so no common prefix runs past
-the end of a string. A row is a suffix, and a transform's rows are in sorted order.
+Symbols are unsigned integers of any width. Every string ends in a marker of its own that sorts
+before them, so no common prefix runs past the end of a string. A row is a suffix, and a transform's
+rows are in sorted order.
 """
 
 from collections.abc import Sequence
@@ -9,11 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-_END = -1
+_END = 0
 
 
 class Transform(NamedTuple):
-    """The byte before each suffix, and the rows of the whole strings, which have none."""
+    """The symbol before each suffix, and the rows of the whole strings, which have none."""
 
     preceding: np.ndarray
     whole_rows: np.ndarray
@@ -26,7 +27,7 @@ def _alone(opens_block: np.ndarray) -> np.ndarray:
 def _suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Sort suffixes by ever longer prefixes, looking again only at those that are still tied."""
     size = len(symbols)
-    bits = (size + 256).bit_length()
+    bits = size.bit_length()
     ranks, order, slots, depth = symbols.astype(np.int64), np.arange(size), np.arange(size), 1
     while len(slots):
         suffixes, keys = order[slots], 0
@@ -42,10 +43,10 @@ def _suffix_order(symbols: np.ndarray) -> np.ndarray:
 
 def transform(data: np.ndarray, offsets: np.ndarray) -> Transform:
     """The transform of the strings that lie in `data` between consecutive offsets."""
-    count = len(offsets) - 1
-    symbols = np.insert(data.astype(np.int64) + count, offsets[1:], np.arange(count))
+    count, (alphabet, codes) = len(offsets) - 1, np.unique_inverse(data)
+    symbols = np.insert(codes + count, offsets[1:], np.arange(count))
     preceding = symbols[_suffix_order(symbols) - 1] - count
-    return Transform(preceding.astype(np.uint8), np.flatnonzero(preceding < 0))
+    return Transform(alphabet.take(preceding, mode="clip"), np.flatnonzero(preceding < 0))
 
 
 class Merge:
@@ -58,11 +59,13 @@ class Merge:
 
     def __init__(self, shards: Sequence[Transform], depth: int):
         self.depth = depth
-        self._preceding = np.concatenate([shard.preceding for shard in shards])
+        alphabet, codes = np.unique_inverse(np.concatenate([shard.preceding for shard in shards]))
+        self._alphabet = alphabet
+        self._preceding = (codes + 1).astype(np.min_scalar_type(len(alphabet)))
         self._extended = np.empty(len(self._preceding), np.intp)
         firsts, base = [], 0
         for shard in shards:
-            symbols = shard.preceding.astype(np.int16)
+            symbols = self._preceding[base : base + len(shard.preceding)]
             symbols[shard.whole_rows] = _END
             by_symbol = np.argsort(symbols, kind="stable")
             # Last-to-first mapping: the row of the suffix that is one symbol longer.
@@ -78,7 +81,7 @@ class Merge:
         self._refine(differs)
 
     def _refine(self, opens_block: np.ndarray) -> None:
-        """Each pass extends the order by one symbol, by a stable distribution on preceding bytes.
+        """Each pass extends the order by one symbol, by a stable distribution on the one before.
 
         A block is a run of rows that agree so far, and the pass that first parts two neighbours is
         the length of their common prefix. Rows that are alone in their block are settled, and drop
@@ -102,18 +105,19 @@ class Merge:
             self.common[slots[parted]] = length
         self.interleave[slots] = rows
 
-    def positions(self, lengths: np.ndarray) -> np.ndarray:
-        """Where each row's suffix starts, were the strings of these lengths laid end to end."""
-        positions = np.empty(len(self.interleave), np.intp)
+    def invert(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The strings of these lengths end to end, and the row of each symbol's suffix."""
+        codes, row_at = np.empty((2, lengths.sum()), np.intp)
         rows, at, left = self._end_rows, lengths.cumsum(), lengths
-        while len(rows):
-            positions[rows] = at
-            go_on = left > 0
-            rows, at, left = self._extended[rows[go_on]], at[go_on] - 1, left[go_on] - 1
-        return positions
-
-    def repeated_intervals(self) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that share `depth` symbols with another, and the interval of each."""
-        opens_interval = self.common < self.depth
-        shared = ~_alone(opens_interval)
-        return self.interleave[shared], np.cumsum(opens_interval[shared]) - 1
+        while (go_on := left > 0).any():
+            rows, at, left = rows[go_on], at[go_on] - 1, left[go_on] - 1
+            codes[at] = self._preceding[rows]
+            row_at[at] = rows = self._extended[rows]
+        return self._alphabet[codes - 1], row_at
+
+    def repeated_intervals(self) -> np.ndarray:
+        """For each row, the interval of rows with which it shares `depth` symbols; -1 if none."""
+        opens = self.common < self.depth
+        intervals = np.empty(len(opens), np.int64)
+        intervals[self.interleave] = np.where(_alone(opens), -1, opens.cumsum())
+        return intervals

@@ -5,12 +5,14 @@ windows have to meet, though, so the order is built bucket by bucket:
 
 1. Texts are cut into pieces by their anchors (see `anchors`). Only the anchors' hashes are
    shuffled; a piece whose anchor occurs nowhere else can't hold a repeat and is left where it is.
-2. The other pieces are keyed by their anchors. Copies of a piece are reduced to the earliest before
-   the shuffle, and a key that is still crowded is split by longer and longer context.
-3. The keys that have several pieces are dealt into buckets of bounded size, and each bucket into
-   shards by document. Every shard gets its own transform.
-4. A bucket's transforms are merged by interleave refinement. That yields the common prefixes, and
-   so the intervals of equal windows, in each of which all but the earliest are repeats.
+2. The other pieces are dealt by their anchors into buckets of bounded size, and each bucket into
+   shards by document. Only an anchor that is too frequent for a bucket is treated first: copies of
+   its pieces are reduced to the earliest, and it is split by longer and longer context.
+3. Every shard gets its own transform. Its symbols are words of several bytes, counted from the
+   anchor so that equal windows are cut alike; that takes fewer suffixes and fewer passes.
+4. A bucket's transforms are merged by interleave refinement, which yields the common prefixes and
+   so the repeated intervals. Windows of one interval that also agree in the few bytes beyond its
+   whole symbols are equal, and all but the earliest are repeats.
 """
 
 import math
@@ -19,14 +21,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import derive, named, project
 from ledgerloom.llm.anchors import MAX_WINDOW, anchor_width, cut_pieces
-from ledgerloom.llm.bwt import Merge, Transform, transform
 from ledgerloom.llm.columns import restore, set_aside
-from ledgerloom.llm.words import places, text_slices, utf8_bytes
+from ledgerloom.llm.shards import RUNS, SHARD, merge_bucket, transform_shard
+from ledgerloom.llm.words import text_slices, utf8_bytes
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import sized_lookup
 from ledgerloom.session import checkpoint, task_count
@@ -39,11 +40,6 @@ _ORDER = {"doc": f"coalesce(bigint(doc_id), {(1 << 63) - 1})", "tie": "hash(text
 _ANCHORS = (
     "doc bigint, tie int, start int, windows int, anchor_at int, anchor bigint, seen_twice boolean"
 )
-_SHARD = (
-    "bucket bigint, preceding binary, whole_rows array<bigint>,"
-    " pieces array<struct<doc: bigint, tie: int, start: int, length: int>>"
-)
-_RUNS = "doc bigint, tie int, start int, windows int"
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -91,79 +87,36 @@ def _keyed(pieces: DataFrame, window: int, stride: int) -> DataFrame:
     )
 
 
-def _distinct_pieces(pieces: DataFrame, window: int, max_group: int) -> DataFrame:
-    """The earliest copy of every piece, under keys that have at most `max_group` pieces each."""
+def _earliest_copies(pieces: DataFrame) -> DataFrame:
+    copies = pieces.groupBy("key", "anchor_at", "bytes")
+    earliest = copies.agg(*named(first="min(struct(doc, tie, start))"))
+    return earliest.select("key", "anchor_at", "bytes", "first.*")
+
+
+def _uncrowded(pieces: DataFrame, window: int, max_group: int) -> DataFrame:
+    """The pieces under keys that have at most `max_group` each; equal windows share a key."""
     stride, levels = 1 << (window - anchor_width(window)).bit_length(), []
+    pieces = staged(_keyed(pieces, window, stride))
     while True:
-        copies = _keyed(pieces, window, stride).groupBy("key", "anchor_at", "bytes")
-        earliest = copies.agg(*named(first="min(struct(doc, tie, start))"))
-        pieces = staged(earliest.select("key", "anchor_at", "bytes", "first.*"))
         crowded = checkpoint(pieces.groupBy("key").count().where(f"count > {max_group}"))
         if not (count := crowded.count()):
             return union_all([*levels, pieces])
         marked = sized_lookup(pieces, crowded, count, "key", spread_by="doc, start", how="left")
         levels.append(marked.where("count IS NULL").drop("count"))
-        pieces, stride = marked.where("count IS NOT NULL").drop("count"), max(stride // 8, 1)
-
-
-def _transform_shard(pieces: pa.Table) -> pa.Table:
-    data, offsets = utf8_bytes(pieces["bytes"].combine_chunks())
-    shard = transform(data, offsets)
-    lengths = pa.array(np.diff(offsets), pa.int32())
-    listing = pieces.select([*_ORDER, "start"]).append_column("length", lengths)
-    listing = listing.to_struct_array().combine_chunks()
-    return pa.table(
-        {
-            "bucket": pieces["bucket"][:1],
-            "preceding": [shard.preceding.tobytes()],
-            "whole_rows": [shard.whole_rows],
-            "pieces": pa.ListArray.from_arrays([0, len(listing)], listing),
-        }
-    )
+        distinct, stride = _earliest_copies(marked.where("count IS NOT NULL")), max(stride // 8, 1)
+        pieces = staged(_earliest_copies(_keyed(distinct, window, stride)))
 
 
-def _merge_bucket(shards: pa.Table, window: int) -> pa.Table:
-    """The runs of windows in a bucket's pieces that don't occur earlier in it."""
-    transforms = [
-        Transform(np.frombuffer(preceding.as_buffer(), np.uint8), np.asarray(whole_rows.values))
-        for preceding, whole_rows in zip(shards["preceding"], shards["whole_rows"])
-    ]
-    pieces = pa.Table.from_struct_array(pc.list_flatten(shards["pieces"]))
-    doc, tie, start, lengths = map(np.asarray, pieces.columns)
-    merge = Merge(transforms, window)
-    rows, intervals = merge.repeated_intervals()
-    repeated = merge.positions(lengths)[rows]
-
-    piece, offset = places(lengths)
-    age = np.argsort(np.lexsort((start, tie, doc)))[piece[repeated]] * window + offset[repeated]
-    earliest = np.minimum.reduceat(age, np.flatnonzero(np.diff(intervals, prepend=-1)))
-    original = offset <= lengths[piece] - window
-    original[repeated[age > earliest[intervals]]] = False
-    edges = np.flatnonzero(np.diff(original, prepend=False, append=False))
-    firsts, ends = edges[::2], edges[1::2]
-    runs = pieces.select(list(_ORDER)).take(piece[firsts])
-    runs = runs.append_column("start", pa.array(start[piece[firsts]] + offset[firsts], pa.int32()))
-    return runs.append_column("windows", pa.array(ends - firsts, pa.int32()))
-
-
-def _merged(pieces: DataFrame, window: int, bucket_bytes: int, shards: int) -> DataFrame:
-    """Transform the shards and merge them bucket by bucket, giving the runs of original windows."""
+def _originals(pieces: DataFrame, window: int, bucket_bytes: int, shards: int) -> DataFrame:
+    """Per document, the `originals`: the runs of candidate windows that occur nowhere earlier."""
     total = pieces.agg(*named(size="sum(length(bytes))")).first().size or 1
     buckets = math.ceil(total / bucket_bytes)
     tasks = task_count(pieces.sparkSession, rows=total / window)
     dealt = derive(pieces, bucket=f"pmod(key, {buckets})", shard=f"pmod(hash(doc), {shards})")
     by_shard = dealt.drop("key").repartition(tasks, "bucket", "shard").groupBy("bucket", "shard")
-    transforms = by_shard.applyInArrow(_transform_shard, _SHARD)
+    transforms = staged(by_shard.applyInArrow(lambda rows: transform_shard(rows, window), SHARD))
     by_bucket = transforms.repartition(tasks, "bucket").groupBy("bucket")
-    return by_bucket.applyInArrow(lambda bucket: _merge_bucket(bucket, window), _RUNS)
-
-
-def _originals(pieces: DataFrame, window: int, bucket_bytes: int, shards: int) -> DataFrame:
-    """Per document, the `originals`: the runs of candidate windows that occur nowhere earlier."""
-    pieces = derive(pieces.drop("anchor_at"), alone="count(*) OVER (PARTITION BY key) = 1")
-    unrivalled = project(pieces.where("alone"), *_ORDER, "start", n=f"length(bytes) - {window - 1}")
-    rivals = staged(pieces.where("NOT alone").drop("alone"))
-    runs = _merged(rivals, window, bucket_bytes, shards).union(unrivalled)
+    runs = by_bucket.applyInArrow(lambda rows: merge_bucket(rows, window), RUNS)
     by_document = runs.repartition(*_ORDER).groupBy(*_ORDER)
     return by_document.agg(*named(originals="collect_list(struct(start, windows))"))
 
@@ -198,7 +151,7 @@ def _cover(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
 def remove_repeats(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
-    bucket_bytes: int = 1 << 18,
+    bucket_bytes: int = 1 << 19,
     shards: int = 4,
     max_group: int = 4096,
 ) -> DataFrame:
@@ -219,8 +172,8 @@ def remove_repeats(
     candidates = _candidates(texts, min_bytes)
     pieces = texts.join(candidates, key).selectExpr(*key, "text", "inline(candidates)")
     pieces = derive(pieces, bytes=f"substr(text, start + 1, windows + {min_bytes - 1})")
-    distinct = _distinct_pieces(pieces.drop("text"), min_bytes, max_group)
-    verdicts = candidates.join(_originals(distinct, min_bytes, bucket_bytes, shards), key, "left")
+    pieces = _uncrowded(pieces.drop("text"), min_bytes, max_group)
+    verdicts = candidates.join(_originals(pieces, min_bytes, bucket_bytes, shards), key, "left")
     schema = "doc bigint, tie int, removed array<struct<start: int, end: int>>"
     spans = staged(verdicts.mapInArrow(partial(_cover, window=min_bytes), schema))
 

@@ -61,8 +61,12 @@ def test_merging_gives_the_order_and_common_prefixes_of_all_suffixes(shards, dep
     assert merge.common.tolist() == common
 
     strings = [string for shard in shards for string in shard]
-    positions = merge.positions(np.array(list(map(len, strings))))
-    assert all(b"".join(strings).startswith(s, at) for s, at in zip(suffixes, positions))
+    symbols, rows = merge.invert(np.array(list(map(len, strings))))
+    assert symbols.tobytes() == b"".join(strings)
+    in_place = [string[at:][:depth] for string in strings for at in range(len(string))]
+    assert [suffixes[row] for row in rows] == in_place
+    repeated = [len(suffix) == depth and suffixes.count(suffix) > 1 for suffix in suffixes]
+    assert (merge.repeated_intervals() >= 0).tolist() == repeated
 
 
 def test_odd_rows_and_the_edge_of_the_length(spark):
@@ -75,11 +79,11 @@ def test_odd_rows_and_the_edge_of_the_length(spark):
     assert_clashing_columns_survive(found)
 
 
-@pytest.mark.parametrize(("window", "max_group"), [(2, 4), (13, 1), (100, 3)])
+@pytest.mark.parametrize(("window", "max_group"), [(2, 4), (13, 1), (30, 4096), (100, 3)])
 def test_crowded_keys_are_split_without_changing_the_result(spark, window, max_group):
     pick = random.Random(window)
     passages = [prose(seed, 30)[: pick.randint(window // 3, window + 9)] for seed in range(4)]
-    parts = [*passages, *"ab"]
+    parts = [*passages, *"a\0"]
     rows = [(n, "".join(pick.choices(parts, k=pick.randint(0, 12)))) for n in range(90)]
     docs = frame(spark, pick.sample(rows, len(rows)))
     found = remove_repeats(docs, window, bucket_bytes=20_000, shards=3, max_group=max_group)
