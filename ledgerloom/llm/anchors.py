@@ -72,3 +72,10 @@ def cut_pieces(data: np.ndarray, offsets: np.ndarray, window: int) -> Pieces:
     low = np.maximum(firsts[run], starts[text])
     high = np.minimum(np.append(firsts, len(data))[run + 1], limits[text])
     return Pieces(text, low - starts[text], high - low, at[run] - low, hashes[run])
+
+
+def first_equal(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each of some stretches of `data`, the number of the first one with the same bytes."""
+    stream, seen = data.tobytes(), {}
+    spans = enumerate(zip(starts.tolist(), (starts + lengths).tolist()))
+    return np.array([seen.setdefault(stream[low:high], n) for n, (low, high) in spans], np.intp)

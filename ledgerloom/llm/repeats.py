@@ -5,6 +5,7 @@ windows have to meet, though, so the order is built bucket by bucket:
 
 1. Texts are cut into pieces by their anchors (see `anchors`). Only the anchors' hashes are
    shuffled; a piece whose anchor occurs nowhere else can't hold a repeat and is left where it is.
+   Of equal pieces that a task holds at the same time, only the earliest has to travel.
 2. The other pieces are dealt by their anchors into buckets of bounded size, and each bucket into
    shards by document. Only an anchor that is too frequent for a bucket is treated first: copies of
    its pieces are reduced to the earliest, and it is split by longer and longer context.
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.sql import derive, named, project
-from ledgerloom.llm.anchors import MAX_WINDOW, anchor_width, cut_pieces
+from ledgerloom.llm.anchors import MAX_WINDOW, anchor_width, cut_pieces, first_equal
 from ledgerloom.llm.columns import restore, set_aside
 from ledgerloom.llm.shards import RUNS, SHARD, merge_bucket, transform_shard
 from ledgerloom.llm.words import text_slices, utf8_bytes
@@ -38,23 +39,35 @@ MIN_BYTES = 100
 # Documents are ordered by id, a missing one last, and then by a hash of their text.
 _ORDER = {"doc": f"coalesce(bigint(doc_id), {(1 << 63) - 1})", "tie": "hash(text)"}
 _ANCHORS = (
-    "doc bigint, tie int, start int, windows int, anchor_at int, anchor bigint, seen_twice boolean"
+    "doc bigint, tie int, start int, windows int, anchor_at int, anchor bigint,"
+    " seen_twice boolean, copied boolean"
 )
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Each piece's anchor. Of those that a slice repeats, all but one get a unique stand-in."""
+    """Each piece's anchor. Of those that a slice repeats, all but one get a unique stand-in.
+
+    A piece is `copied` if the slice, whose texts are in order, has its bytes at an earlier place.
+    """
     for batch in batches:
         for rows in text_slices(batch["text"]):
-            pieces = cut_pieces(*utf8_bytes(batch["text"][rows]), window)
+            data, offsets = utf8_bytes(batch["text"][rows])
+            pieces = cut_pieces(data, offsets, window)
             owners = batch[rows].select(list(_ORDER)).take(pieces.text)
             _, firsts, groups, sizes = np.unique_all(pieces.anchor)
             anchors = pieces.anchor ^ (np.asarray(owners["doc"]) << 32 | pieces.start + 1)
             anchors[firsts] = pieces.anchor[firsts]
             for name in ("start", "windows", "anchor_at"):
                 owners = owners.append_column(name, pa.array(getattr(pieces, name), pa.int32()))
+            seen_twice, copied = sizes[groups] > 1, np.zeros(len(anchors), bool)
+            suspects = np.flatnonzero(seen_twice)
+            starts, lengths = offsets[pieces.text] + pieces.start, pieces.windows + window - 1
+            models = suspects[first_equal(data, starts[suspects], lengths[suspects])]
+            for place in map(np.asarray, owners.select([*_ORDER, "start"]).columns):
+                copied[suspects] |= place[suspects] != place[models]
             owners = owners.append_column("anchor", pa.array(anchors))
-            yield owners.append_column("seen_twice", pa.array(sizes[groups] > 1))
+            owners = owners.append_column("seen_twice", pa.array(seen_twice))
+            yield owners.append_column("copied", pa.array(copied))
 
 
 def _candidates(texts: DataFrame, window: int) -> DataFrame:
@@ -64,7 +77,8 @@ def _candidates(texts: DataFrame, window: int) -> DataFrame:
     anchors = anchors.mapInArrow(partial(_list_anchors, window=window), _ANCHORS)
     counted = derive(anchors, uses="count(*) OVER (PARTITION BY anchor)")
     shared = counted.where("seen_twice OR uses > 1").repartition(*_ORDER).groupBy(*_ORDER)
-    return staged(shared.agg(*named(candidates="collect_set(struct(start, windows, anchor_at))")))
+    listed = named(candidates="collect_set(struct(start, windows, anchor_at, copied))")
+    return staged(shared.agg(*listed))
 
 
 def _keyed(pieces: DataFrame, window: int, stride: int) -> DataFrame:
@@ -135,7 +149,8 @@ def _cover(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
     """
     spacing = 1 << 32
     for batch in batches:
-        opened, closed = _window_runs(batch["candidates"], spacing)
+        # A repeated row can list a piece twice, if only one of its tasks knew it for a copy.
+        opened, closed = map(np.unique, _window_runs(batch["candidates"], spacing))
         paused, resumed = _window_runs(batch["originals"], spacing)
         starts, ends = np.sort(np.append(opened, resumed)), np.sort(np.append(closed, paused))
         starts, ends = starts[starts < ends], ends[starts < ends] + window - 1
@@ -171,8 +186,9 @@ def remove_repeats(
     texts = project(docs, **_ORDER, text=text).where(f"length(text) >= {min_bytes}")
     candidates = _candidates(texts, min_bytes)
     pieces = texts.join(candidates, key).selectExpr(*key, "text", "inline(candidates)")
+    pieces = pieces.where("NOT copied")
     pieces = derive(pieces, bytes=f"substr(text, start + 1, windows + {min_bytes - 1})")
-    pieces = _uncrowded(pieces.drop("text"), min_bytes, max_group)
+    pieces = _uncrowded(pieces.drop("text", "copied"), min_bytes, max_group)
     verdicts = candidates.join(_originals(pieces, min_bytes, bucket_bytes, shards), key, "left")
     schema = "doc bigint, tie int, removed array<struct<start: int, end: int>>"
     spans = staged(verdicts.mapInArrow(partial(_cover, window=min_bytes), schema))

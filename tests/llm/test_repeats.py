@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.bwt import Merge, transform
-from ledgerloom.llm.repeats import remove_repeats
+from ledgerloom.llm.repeats import _candidates, remove_repeats
 from ledgerloom.llm.words import utf8_bytes
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -90,6 +90,22 @@ def test_crowded_keys_are_split_without_changing_the_result(spark, window, max_g
     assert_exact(found.collect(), rows, window)
 
 
+def test_a_task_sends_only_the_earliest_of_its_equal_pieces(spark):
+    rows = [(doc, 0, prose(1, 200).encode()) for doc in range(50, 0, -1)]
+    texts = spark.createDataFrame(rows, "doc bigint, tie int, text binary").coalesce(1)
+    listed = _candidates(texts, 100).collect()
+    assert len(listed) == len(rows)
+    assert {row.doc for row in listed for piece in row.candidates if not piece.copied} == {1}
+
+
+def test_a_repeated_row_that_only_one_task_knows_for_a_copy(spark):
+    text = prose(1, 200)
+    together, apart = [(1, text), (1, text), (2, f"{text} and more")], [(2, f"{text} and more")]
+    parts = spark.sparkContext.parallelize([together, apart], 2).flatMap(list)
+    docs = spark.createDataFrame(parts, "doc_id bigint, text string")
+    assert_exact(remove_repeats(docs).collect(), together + apart, 100)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 99))]])
 def test_nothing_to_remove(spark, rows):
     assert_exact(remove_repeats(frame(spark, rows)).collect(), rows, 100)
