@@ -9,6 +9,7 @@ from ledgerloom.llm import queries
 from ledgerloom.llm.boilerplate import remove_boilerplate
 from ledgerloom.llm.tables import read_table
 from ledgerloom.llm.web import url_host, visible_text
+from tests.conftest import sample_folder
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
     frame,
@@ -69,9 +70,17 @@ def test_hosts_and_visible_text(spark):
     assert pages.collect() == [("example.org", "A &lt; b\nc"), (None, "1 < 2"), (None, None)]
 
 
-def test_the_sample_pages(compiling_spark, sample_dir):
-    pages = read_table(compiling_spark, sample_dir, "pages")
+def lines_removed_as_by_brute_force(spark, folder: str) -> int:
+    pages = read_table(spark, folder, "pages")
     texts = project(pages, "page_id", text=visible_text("html"), host=url_host("url")).collect()
-    cleaned = queries.pages_without_boilerplate(compiling_spark, sample_dir).collect()
+    cleaned = queries.pages_without_boilerplate(spark, folder).collect()
     assert Counter((row.page_id, row.text) for row in cleaned) == brute_force(texts)
-    assert sum(row.n_removed for row in cleaned) > 100
+    return sum(row.n_removed for row in cleaned)
+
+
+def test_sample_sites_that_have_no_line_on_five_pages_lose_nothing(compiling_spark, sample_dir):
+    assert lines_removed_as_by_brute_force(compiling_spark, sample_dir) == 0
+
+
+def test_larger_sample_sites_lose_their_menus(compiling_spark):
+    assert lines_removed_as_by_brute_force(compiling_spark, sample_folder("sf0.1")) > 100
