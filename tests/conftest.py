@@ -33,7 +33,7 @@ def spark(compiling_spark):
 
 def sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
