@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import derive
-from ledgerloom.session import task_count
+from ledgerloom.session import dealt_by, task_count
 
 # A lookup of this many narrow rows takes a few tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -31,3 +31,12 @@ def sized_lookup(
     if size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
     return salted_lookup(rows, lookup, key, spread_by, how)
+
+
+def dealt_lookup(rows: DataFrame, lookup: DataFrame, key: str, size: int) -> DataFrame:
+    """Join about `size` rows, a few per key, with a narrow lookup, in tasks of bounded size.
+
+    Later steps by the key stay in those tasks. Both sides are dealt out, since Spark would
+    otherwise fit the rows to however few partitions the lookup already has.
+    """
+    return dealt_by(rows, key, size).join(dealt_by(lookup, key, size).hint("shuffle_hash"), key)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.periods import TIME_ORDER
-from ledgerloom.functions.sql import derive, literal, project
+from ledgerloom.functions.sql import derive, each_of, literal, project
 from ledgerloom.operators.frames import union_all
+from ledgerloom.operators.joins import dealt_lookup
 from ledgerloom.operators.ranking import top_rows
 from ledgerloom.operators.series import per_symbol
 from ledgerloom.schemas import SELLER_FIGURES, ddl
@@ -60,25 +61,37 @@ def profiles(
     return derive(companies, **{n: f"coalesce({n}, array())" for n in ("pros", "cons", "peers")})
 
 
-def _series(rows: DataFrame, name: str, order: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """One JSON array per symbol. The first of the fields labels each record."""
-    records = _ordered(f"struct({', '.join(fields)})", ", ".join(order))
-    return project(
-        per_symbol(rows, items=records),
-        "symbol",
-        series=literal(name),
-        labels=f"items.{fields[0]}",
-        records="to_json(items, map('ignoreNullFields', 'false'))",
-    )
+def _records(rows: DataFrame, name: str, order: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Each row packed into one column, called like its series, that sorts in the series' order."""
+    record = f"struct({', '.join(order)}, struct({', '.join(fields)}) AS item)"
+    return project(rows, "symbol", **{name: record})
 
 
 def statement_series(market: Market, include_ttm: bool = True) -> DataFrame:
-    """Per listed company, its three statements and its growth figures, a record per period."""
-    figures = market.listed(market.analysis).where(f"{include_ttm} OR period != 'TTM'")
-    series = [_series(figures, "analysis", ["period"], ["period", *SELLER_FIGURES])]
+    """Per listed company, its three statements and its growth figures, a record per period.
+
+    All four series share one shuffle, one join and one aggregate, and become JSON only after them.
+    """
+    figures = market.analysis.where(f"{include_ttm} OR period != 'TTM'")
+    parts = [_records(figures, "analysis", ["period"], ["period", *SELLER_FIGURES])]
+    labels = {"analysis": "period"}
     for statement, fact in STATEMENT_FACTS.items():
-        rows = market.listed(market.current(statement)).where(f"{include_ttm} OR NOT is_ttm")
+        rows = market.current(statement).where(f"{include_ttm} OR NOT is_ttm")
         fields = ["year_label", *(c for c in fact.columns if c not in (*fact.key, "source_id"))]
         name = fact.name.removeprefix("fact_")
-        series.append(_series(rows.withColumnsRenamed(FACT_NAMES), name, TIME_ORDER, fields))
-    return union_all(series)
+        parts.append(_records(rows.withColumnsRenamed(FACT_NAMES), name, TIME_ORDER, fields))
+        labels[name] = "year_label"
+
+    # An inner join, because Spark would copy a semi join into every branch of the union.
+    listed = market.companies.select("symbol")
+    records = dealt_lookup(union_all(parts), listed, "symbol", market.size(STATEMENT_FACTS))
+    items = per_symbol(records, **{n: f"sort_array(collect_list({n})).item" for n in labels})
+    series = each_of(
+        {
+            "series": literal(name),
+            "labels": f"{name}.{label}",
+            "records": f"to_json({name}, map('ignoreNullFields', 'false'))",
+        }
+        for name, label in labels.items()
+    )
+    return items.selectExpr("symbol", series).where("size(labels) > 0")

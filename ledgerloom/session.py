@@ -77,6 +77,16 @@ def task_count(spark: SparkSession, rows: float = 0) -> int:
     return max(floor, math.ceil(rows / ROWS_PER_TASK))
 
 
+def dealt_by(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Shuffle about `size` rows by a key, to as many tasks as keep the share of each bounded.
+
+    Rows that would fit a single task are left to adaptive execution, which merges small partitions.
+    """
+    if size <= ROWS_PER_TASK:
+        return rows.repartition(key)
+    return rows.repartition(task_count(rows.sparkSession, size), key)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once and return their results in order.
 

@@ -1,7 +1,7 @@
 """The one view of the data that all analytics take, whether or not it has been loaded yet."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +74,10 @@ class Market(ABC):
         """Those of the rows that belong to a listed company."""
         return rows.join(self.companies.select("symbol"), "symbol", "left_semi")
 
+    def size(self, statements: Iterable[Export]) -> int:
+        """A bound on the statements' current rows: their entries, counted without parsing them."""
+        return sum(self.entries(statement).count() for statement in statements)
+
     @property
     def sectors(self) -> DataFrame:
         return self.directory.select("symbol", "sector")
