@@ -6,6 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import named, project
+from ledgerloom.session import dealt_by
+
+# A key with more rows than this would noticeably lengthen the task that receives it.
+MAX_ROWS_PER_KEY = 10_000
+
+
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that have a key, dealt out by it, so that all later steps by it share one shuffle.
+
+    If any key is crowded, the rows stay where they are, and `latest_per_key` reduces them before
+    they move. The key column is read once more to find out.
+    """
+    sizes = named(total="sum(count)", largest=f"max(count) FILTER (WHERE {key} IS NOT NULL)")
+    total, largest = rows.groupBy(key).count().agg(*sizes).first()
+    rows = rows.where(f"{key} IS NOT NULL")
+    return dealt_by(rows, key, total) if largest and largest <= MAX_ROWS_PER_KEY else rows
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -52,11 +52,13 @@ class CompanyLookup:
 
         def records(name: str) -> DataFrame:
             rows, order = self._section(name)
-            return rows.select(
+            position = F.row_number().over(Window.partitionBy("symbol").orderBy(*order))
+            # In one select with the window, the bulky JSON would be made first and then shuffled.
+            return rows.withColumn("position", position).select(
                 "symbol",
                 F.lit(name).alias("section"),
-                F.row_number().over(Window.partitionBy("symbol").orderBy(*order)).alias("position"),
-                F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("record"),
+                "position",
+                F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("record"),
             )
 
         return union_all(map(records, SECTIONS))

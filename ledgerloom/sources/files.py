@@ -12,6 +12,7 @@ WRITE_OPTIONS = {
     "csv": _CSV
     | {"lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     "json": {"ignoreNullFields": False},
+    "parquet": {"compression": "zstd"},
 }
 
 
