@@ -21,6 +21,8 @@ from ledgerloom.measures.definitions import (
     STATEMENT_TOTALS,
 )
 from ledgerloom.operators.frames import union_all, with_totals
+from ledgerloom.operators.joins import dealt_lookup
+from ledgerloom.schemas import STATEMENTS, Export
 from ledgerloom.scoring.health import current_scores, history_or_runs, latest_scores
 from ledgerloom.warehouse.market import Market
 
@@ -43,6 +45,12 @@ def with_total_rows(rows: DataFrame, column: str) -> DataFrame:
     return derive(rows, **{column: f"explode(array({column}, '{ALL}'))"})
 
 
+def _total_of(statement: Export, total: str) -> str:
+    """Aggregate over stacked statements: a total of one of them, null where it has no rows."""
+    own = f"_statement = {STATEMENTS.index(statement)}"
+    return f"if(bool_or({own}), {total} FILTER (WHERE {own}), NULL)"
+
+
 def _statement_totals(
     market: Market,
     members: DataFrame,
@@ -50,34 +58,39 @@ def _statement_totals(
     company_keys: list[str],
     period_keys: list[str],
     periods: Column | str,
+    looks_back: bool,
 ) -> DataFrame:
-    """Roll the statements' totals up from single periods through fiscal years to the groups."""
+    """Roll the statements' totals up through fiscal years to the groups.
+
+    The statements are stacked first, so they share one join and one entry per group and year.
+    Single periods are totalled only if a measure `looks_back` to the year before.
+    """
     totals = {s: sums for s, sums in STATEMENT_TOTALS.items() if s.name in tables}
-    by_period = union_all(
-        market.current(statement)
-        .join(members, "symbol")
-        .groupBy(*company_keys, *PERIOD_COLUMNS)
-        .agg(*named(**sums))
-        for statement, sums in totals.items()
-    )
-    by_period = derive(by_period, year_date=fiscal_year_end("fiscal_year"))
-    per_year = {name: f"sum({name})" for sums in totals.values() for name in sums}
-    per_group = dict(per_year)
-    if PROFIT in tables:
+    rows = union_all(derive(market.current(s), _statement=str(STATEMENTS.index(s))) for s in totals)
+    if "symbol" in company_keys:
+        rows = dealt_lookup(rows, members, "symbol", market.size(totals))
+    else:
+        rows = rows.join(members, "symbol")
+    rows = derive(rows, year_date=fiscal_year_end("fiscal_year"))
+    per_year = {name: _total_of(s, sql) for s, sums in totals.items() for name, sql in sums.items()}
+    per_group = {name: f"sum({name})" for name in per_year}
+    if looks_back:
+        rows = rows.groupBy(*company_keys, *_PERIOD_ATTRIBUTES).agg(*named(**per_year))
+        per_year = dict(per_group)
         # The year before is looked up ahead of the period filter, which may well exclude it.
         parts = (F.expr(_PART_OF_YEAR[key]) for key in period_keys if key in _PART_OF_YEAR)
         alike = Window.partitionBy(*company_keys, *parts)
         year_before = alike.orderBy("fiscal_year").rangeBetween(-1, -1)
         for name in ("revenue", "profit"):
             prior = F.sum(F.expr(f"if({DATED}, {name}, NULL)")).over(year_before)
-            by_period = by_period.withColumn(f"prior_{name}", prior)
+            rows = rows.withColumn(f"prior_{name}", prior)
             per_year[f"prior_{name}"] = f"max(prior_{name})"
             per_group[f"prior_{name}"] = f"sum(prior_{name})"
     if BALANCE in tables:
         year = "if(balance_rows > 0, fiscal_year, NULL)"
         per_group["last_leverage"] = f"max_by(try_divide(leverage_sum, leverage_count), {year})"
     keys = [*company_keys, *period_keys]
-    years = by_period.where(periods).groupBy(*dict.fromkeys([*keys, "fiscal_year"]))
+    years = rows.where(periods).groupBy(*dict.fromkeys([*keys, "fiscal_year"]))
     return years.agg(*named(**per_year)).groupBy(*keys).agg(*named(**per_group))
 
 
@@ -157,7 +170,10 @@ def evaluate(
     if not statements:
         totals = _side_by_side(timeless, company_keys)
     else:
-        totals = _statement_totals(market, members, statements, company_keys, period_keys, periods)
+        looks_back = any("prior_" in known[name].formula for name in measures)
+        totals = _statement_totals(
+            market, members, statements, company_keys, period_keys, periods, looks_back
+        )
         if not period_keys:
             totals = _side_by_side([totals, *timeless], company_keys)
         elif timeless:

@@ -106,3 +106,22 @@ def test_grouping_and_filtering_by_the_newest_health_label(spark, market):
     assert weak.collect() == [(138,)]
     scored = evaluate(market, ["companies"], companies=F.col("health_label").isNotNull())
     assert scored.collect() == [(2,)]
+
+
+def test_measures_by_company_share_one_join_in_tasks_that_follow_the_input(
+    spark, deliver, monkeypatch, capsys
+):
+    monkeypatch.setattr("ledgerloom.session.ROWS_PER_TASK", 1)
+    years = spark.sparkContext.defaultParallelism + 20
+    folder = deliver(
+        companies=companies("A", "B"),
+        profitandloss=[entry(n, "A", 1900 + n, dividend_payout=5) for n in range(years)],
+        cashflow=history("B", operating_activity=[1]),
+    )
+    wanted = ["consistent_payer", "positive_fcf_rows"]
+    rows = evaluate(open_market(spark, folder), wanted, by=["symbol"])
+
+    rows.explain()
+    assert capsys.readouterr().out.count("Join ") == 1
+    assert rows.rdd.getNumPartitions() == years + 1
+    assert sorted(rows.collect()) == [("A", "Yes", 0), ("B", "No", 1)]
