@@ -78,7 +78,7 @@ def unusual_companies(
     A lower `iso_score` is stranger. `distance` is the length of the standardised figures.
     """
     means = summaries_side_by_side(
-        means_per_symbol(market.dated(statement), dict(zip(names, names)))
+        means_per_symbol(market.dated(statement), dict(zip(names, names)), market.ordered)
         for statement, names in FOREST_FEATURES.items()
     )
     means = checkpoint(means.fillna(0))

@@ -84,10 +84,14 @@ def summaries_side_by_side(summaries: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.join(right, "symbol", "full"), summaries)
 
 
-def means_per_symbol(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def means_per_symbol(
+    rows: DataFrame, columns: Mapping[str, str], ordered: bool = False
+) -> DataFrame:
     """Each symbol's means, by new name. Equal histories give means that are equal to the last bit.
 
-    That takes adding in time order, and lets later steps treat such symbols as one point.
+    That takes adding in time order, and lets later steps treat such symbols as one point. Pass
+    `ordered` if each symbol's rows already lie in one partition and in that order.
     """
-    ordered = rows.repartition("symbol").sortWithinPartitions("symbol", *TIME_ORDER)
-    return per_symbol(ordered, **{name: f"avg(double({c}))" for name, c in columns.items()})
+    if not ordered:
+        rows = rows.repartition("symbol").sortWithinPartitions("symbol", *TIME_ORDER)
+    return per_symbol(rows, **{name: f"avg(double({c}))" for name, c in columns.items()})

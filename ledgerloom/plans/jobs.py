@@ -1,11 +1,12 @@
 """The scheduled jobs. Each stage reads what the stage before it stored."""
 
 from collections.abc import Callable
+from contextlib import closing
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.anomalies.detectors import Z_METRICS
+from ledgerloom.anomalies.detectors import FOREST_FEATURES, Z_METRICS
 from ledgerloom.anomalies.flags import export_flags, load_flags, refresh_z_score_flags
 from ledgerloom.growth.refresh import refresh_analysis
 from ledgerloom.growth.trends import refresh_trend_labels
@@ -15,6 +16,7 @@ from ledgerloom.schemas import COMPANIES, PRICE_QUOTES, SECTOR_MAP, SHEET_ROWS,
 from ledgerloom.scoring.dimensions import Run
 from ledgerloom.scoring.health import publish_scores, store_runs
 from ledgerloom.scoring.insights import insights_from_scores, store_insights
+from ledgerloom.similarity.features import MEAN_FEATURES
 from ledgerloom.similarity.peers import export_peers, load_peers
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.dumps import extract_dumps
@@ -29,12 +31,19 @@ from ledgerloom.warehouse.cleaning import (
     stored_clean_layer,
     write_clean_layer,
 )
+from ledgerloom.warehouse.held import HeldMarket
 from ledgerloom.warehouse.load import load_tables, load_warehouse
 from ledgerloom.warehouse.market import Market, StoredMarket
 from ledgerloom.warehouse.model import DIM_COMPANY, DIMENSIONS, FACT_SCORES, FACTS, STATEMENT_FACTS
 from ledgerloom.warehouse.prices import load_prices
 from ledgerloom.warehouse.redelivery import load_redelivery, record_period_changes
 
+# What the two detectors and the peer search read of each statement.
+RESEARCH_FIGURES = {
+    s: (*Z_METRICS.get(s, ()), *FOREST_FEATURES[s], *MEAN_FEATURES[s].values())
+    for s in STATEMENT_FACTS
+}
+
 
 def _score(store: Store, run_date: date) -> None:
     publish_scores(store, store_runs(store, StoredMarket(store), [Run(run_date)]))
@@ -87,13 +96,15 @@ def _require_warehouse(store: Store) -> None:
 def run_research(store: Store, clean_market: Market, run_date: date) -> None:
     """Find anomalies and peers among all clean rows, and load those of the stored companies."""
     _require_warehouse(store)
+    market = HeldMarket(clean_market, RESEARCH_FIGURES)
     stages = {
-        "anomalies": lambda: export_flags(store, clean_market, run_date),
-        "peers": lambda: export_peers(store, clean_market),
+        "anomalies": lambda: export_flags(store, market, run_date),
+        "peers": lambda: export_peers(store, market),
         "load_flags": lambda: load_flags(store, StoredMarket(store)),
         "load_peers": lambda: load_peers(store, StoredMarket(store), run_date),
     }
-    run_stages(store, "research", run_date, stages)
+    with closing(market):
+        run_stages(store, "research", run_date, stages)
     _report_row_counts(store)
     store.report("research", scores_per_label=counts_by(store.read(FACT_SCORES), "health_label"))
 

@@ -32,7 +32,7 @@ CLUSTER_FEATURES = tuple(name for name in FEATURES if name != "avg_ic")
 def observed_features(market: Market) -> DataFrame:
     """One row per symbol with a dated statement row; a feature that it lacks is null."""
     means = summaries_side_by_side(
-        means_per_symbol(market.dated(statement), columns)
+        means_per_symbol(market.dated(statement), columns, market.ordered)
         for statement, columns in MEAN_FEATURES.items()
     )
     three_years = market.analysis.where("period = '3Y'")

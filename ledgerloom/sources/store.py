@@ -71,6 +71,15 @@ def _load(spark: SparkSession, folders: list[str], spec: TableSpec, **options) -
     return spark.read.load(folders, spec.file_format, ddl(spec.columns), **options)
 
 
+def _write_options(spec: TableSpec) -> dict:
+    """Amounts and ratios seldom repeat, so Parquet is spared building dictionaries of them."""
+    options = WRITE_OPTIONS.get(spec.file_format, {})
+    if spec.file_format != "parquet":
+        return options
+    figures = (c for c, kind in spec.columns.items() if kind.startswith(("decimal", "double")))
+    return options | {f"parquet.enable.dictionary#{name}": False for name in figures}
+
+
 def _save(rows: DataFrame, target: Location, spec: TableSpec) -> int:
     """Write rows to a new folder and return their number."""
     counter = Observation()
@@ -78,7 +87,7 @@ def _save(rows: DataFrame, target: Location, spec: TableSpec) -> int:
         target.path,
         spec.file_format,
         partitionBy="slice" if spec.slice_by else None,
-        **WRITE_OPTIONS.get(spec.file_format, {}),
+        **_write_options(spec),
     )
     return counter.get["rows"]
 

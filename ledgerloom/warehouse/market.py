@@ -34,6 +34,8 @@ class Market(ABC):
     """
 
     spark: SparkSession
+    # Whether `dated` gives each symbol's rows in one partition and in time order.
+    ordered = False
 
     @property
     @abstractmethod
