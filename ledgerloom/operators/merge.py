@@ -1,6 +1,7 @@
 """Choosing one row per key, and merging a delivery into stored rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,25 @@ from ledgerloom.session import dealt_by
 MAX_ROWS_PER_KEY = 10_000
 
 
-def gathered(rows: DataFrame, key: str) -> DataFrame:
+class KeySizes(NamedTuple):
+    """The rows of a table, and those of its largest key."""
+
+    total: int | None
+    largest: int | None
+
+
+def _key_sizes(rows: DataFrame, key: str) -> KeySizes:
+    sizes = named(total="sum(count)", largest=f"max(count) FILTER (WHERE {key} IS NOT NULL)")
+    return KeySizes(*rows.groupBy(key).count().agg(*sizes).first())
+
+
+def gathered(rows: DataFrame, key: str, sizes: KeySizes | None = None) -> DataFrame:
     """The rows that have a key, dealt out by it, so that all later steps by it share one shuffle.
 
     If any key is crowded, the rows stay where they are, and `latest_per_key` reduces them before
-    they move. The key column is read once more to find out.
+    they move. Unless the `sizes` are given, the key column is read once more to find out.
     """
-    sizes = named(total="sum(count)", largest=f"max(count) FILTER (WHERE {key} IS NOT NULL)")
-    total, largest = rows.groupBy(key).count().agg(*sizes).first()
+    total, largest = sizes or _key_sizes(rows, key)
     rows = rows.where(f"{key} IS NOT NULL")
     return dealt_by(rows, key, total) if largest and largest <= MAX_ROWS_PER_KEY else rows
 

@@ -122,11 +122,12 @@ def run_redelivery(store: Store, delivery: Delivery, run_date: date) -> None:
         return read_raw_layer(own, export) if delivered else empty_frame(own.spark, export.columns)
 
     sector_map = delivery.read(SECTOR_MAP, optional=True)
+    clean_layer = read_once(read_clean_csv(own))
     stages = {
         "extract": lambda: extract_workbooks(own, delivery.read(SHEET_ROWS), numbered=True),
         "clean": lambda: write_clean_csv(own, cleaned(extracted, sector_map)),
-        "compare": lambda: record_period_changes(store, read_clean_csv(own)),
-        "load": lambda: load_redelivery(store, read_once(read_clean_csv(own))),
+        "compare": lambda: record_period_changes(store, clean_layer),
+        "load": lambda: load_redelivery(store, clean_layer),
         "score": lambda: _score(store, run_date),
         "insights": lambda: _explain_scores(store, run_date),
     }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom import DEFAULT_RUN_DATE
 from ledgerloom.functions.numeric import clipped, percent, quotient, rounded, scaled
 from ledgerloom.functions.sql import derive, each_of, literal, named, project
+from ledgerloom.operators.frames import small_frame
 from ledgerloom.operators.ranking import mean_percentile_rank
 from ledgerloom.operators.series import in_time_order, latest, slope, with_sales_growth
 from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, PROFIT_LOSS, Export
@@ -88,10 +89,22 @@ def _per_run(rows: DataFrame, runs: Runs) -> DataFrame:
 
 
 def _newest_years(market: Market, runs: Runs) -> DataFrame:
-    """One row per run: the newest fiscal year in which any listed company reports profit."""
-    seen = _per_run(market.entries(PROFIT_LOSS), runs)
-    own = market.listed(seen.groupBy(RUN_KEY).agg(*named(last_year="max(fiscal_year)")))
-    return own.groupBy("computed_on").agg(*named(newest_year="max(last_year)"))
+    """One row per run: the newest fiscal year in which any listed company reports profit.
+
+    A warehouse keeps its years apart, so the earlier ones are read only if the last has no answer.
+    """
+
+    def among(rows: DataFrame) -> DataFrame:
+        seen = _per_run(rows, runs)
+        own = market.listed(seen.groupBy(RUN_KEY).agg(*named(last_year="max(fiscal_year)")))
+        return own.groupBy("computed_on").agg(*named(newest_year="max(last_year)"))
+
+    entries, last = market.entries(PROFIT_LOSS), market.last_stored_year(PROFIT_LOSS)
+    if last is not None and all(run.through_year is None for run in runs):
+        newest = among(entries.where(f"fiscal_year >= {last}"))
+        if found := newest.collect():
+            return small_frame(market.spark, found, dict(newest.dtypes))
+    return among(entries)
 
 
 def profit_figures(market: Market, runs: Runs = ONE_RUN, slopes: bool = False) -> DataFrame:

@@ -220,8 +220,11 @@ class Table:
         return _Contents(commit.get("slices", {}), commit.get("rows", 0))
 
     def _without(self, slices: Collection[str]) -> _Contents:
+        """The contents less some slices. Of kept and removed slices, only the fewer are counted."""
         stored = self._contents()
         kept = {value: names for value, names in stored.slices.items() if value not in slices}
+        if 2 * len(kept) < len(stored.slices):
+            return _Contents(kept, self.read(kept).count() if kept else 0)
         removed = self.read(slices).count() if kept != stored.slices else 0
         return _Contents(kept, stored.rows - removed)
 

@@ -14,7 +14,7 @@ from ledgerloom.functions.ratios import RATIOS, with_ratios
 from ledgerloom.functions.sql import derive, first_match, literal, named, project
 from ledgerloom.operators.frames import union_all
 from ledgerloom.operators.joins import sized_lookup
-from ledgerloom.operators.merge import gathered, latest_per_key
+from ledgerloom.operators.merge import KeySizes, gathered, latest_per_key
 from ledgerloom.schemas import Export
 from ledgerloom.session import run_together
 from ledgerloom.sources.store import Change, Store, TableSpec
@@ -147,10 +147,12 @@ def read_statement_facts(store: Store, statement: Export) -> DataFrame:
     return statement_table(store, statement).read().join(years, "year_id")
 
 
-def load_statement(store: Store, rows: DataFrame, statement: Export) -> LoadAudit:
+def load_statement(
+    store: Store, rows: DataFrame, statement: Export, sizes: KeySizes | None = None
+) -> LoadAudit:
     """Upsert a statement by symbol and period; the latest restatement of the delivery wins."""
     table = statement_table(store, statement).folded()
-    facts = statement_facts(store, gathered(rows, "symbol"), statement)
+    facts = statement_facts(store, gathered(rows, "symbol", sizes), statement)
     return _audited(store, table.spec, rows, lambda: table.upsert(facts), period="year_label")
 
 

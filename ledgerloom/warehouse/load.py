@@ -1,6 +1,6 @@
 """The warehouse load: dimensions, then facts. Loading the same input again changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -25,6 +25,7 @@ from ledgerloom.warehouse import dimensions, facts
 from ledgerloom.warehouse.cleaning import Tables, clean
 from ledgerloom.warehouse.facts import LoadAudit
 from ledgerloom.warehouse.model import DIM_COMPANY, DIMENSIONS, FACTS, STATEMENT_FACTS
+from ledgerloom.warehouse.outline import Outline
 from ledgerloom.warehouse.quality import run_quality_checks
 
 _FACT_LOADERS = {
@@ -49,19 +50,25 @@ def _load_company_master(store: Store, companies: DataFrame) -> LoadAudit:
     return LoadAudit.of(DIM_COMPANY, offered, rejected, change.rows_upserted)
 
 
+def _load_periods(store: Store, statements: Mapping[Export, DataFrame]) -> Outline:
+    outline = Outline(statements)
+    dimensions.load_years(store, {export: outline.periods(export) for export in statements})
+    return outline
+
+
 def load_tables(store: Store, clean_layer: Tables, exports: Sequence[Export]) -> list[LoadAudit]:
     """Load some of the exports. Without the company master, the stored companies are the list."""
     reads = (partial(clean_layer, export) for export in exports)
     rows = dict(zip(exports, run_together(store.spark, reads)))
     statements = {export: rows[export] for export in exports if export in STATEMENTS}
-    dimension_loads = []
-    if COMPANIES in rows:
-        dimension_loads.append(partial(_load_company_master, store, rows[COMPANIES]))
-    if statements:
-        dimension_loads.append(partial(dimensions.load_years, store, statements))
-    audits = [audit for audit in run_together(store.spark, dimension_loads) if audit]
-    fact_loads = (partial(load, store, rows[e]) for e, load in _FACT_LOADERS.items() if e in rows)
-    return audits + run_together(store.spark, fact_loads)
+    dimension_loads = [
+        lambda: [_load_company_master(store, rows[COMPANIES])] if COMPANIES in rows else [],
+        lambda: _load_periods(store, statements) if statements else None,
+    ]
+    audits, outline = run_together(store.spark, dimension_loads)
+    loads = {e: partial(load, store, rows[e]) for e, load in _FACT_LOADERS.items() if e in rows}
+    loads |= {e: partial(loads[e], sizes=outline.sizes(e)) for e in statements}
+    return audits + run_together(store.spark, loads.values())
 
 
 def load_warehouse(

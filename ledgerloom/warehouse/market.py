@@ -24,6 +24,7 @@ from ledgerloom.warehouse.model import (
     FACT_NAMES,
     FACT_PROS_CONS,
     FACT_SCORES,
+    STATEMENT_FACTS,
 )
 
 
@@ -80,6 +81,10 @@ class Market(ABC):
         """A bound on the statements' current rows: their entries, counted without parsing them."""
         return sum(self.entries(statement).count() for statement in statements)
 
+    def last_stored_year(self, statement: Export) -> int | None:
+        """The last fiscal year in a statement's table, if that is known without reading it."""
+        return None
+
     @property
     def sectors(self) -> DataFrame:
         return self.directory.select("symbol", "sector")
@@ -166,6 +171,10 @@ class StoredMarket(Market):
     def entries(self, statement: Export) -> DataFrame:
         return self.current(statement)
 
+    def last_stored_year(self, statement: Export) -> int | None:
+        years = self.store.table(STATEMENT_FACTS[statement]).slices()
+        return max((int(year) for year in years if year.isdigit()), default=None)
+
 
 def open_market(spark: SparkSession, path: str) -> Market:
     """The market in a folder: a store's warehouse, a store's `clean` folder, or a delivery."""

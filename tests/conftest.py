@@ -1,5 +1,7 @@
+import json
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
@@ -8,14 +10,32 @@ from ledgerloom.sources.store import Store
 from tests.deliveries import awkward_tables, write_delivery
 
 
+class Cost(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+
+
+@pytest.fixture(scope="session")
+def event_folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
+
 @pytest.fixture(scope="session")
-def compiling_spark():
+def compiling_spark(event_folder):
     """A session that generates code, as in production."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": event_folder.as_uri(),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(
+            f"org.apache.spark.sql.execution.ui.SparkListenerSQL{plan_event}"
+            for plan_event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -65,6 +85,28 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def cost(spark, event_folder):
+    """Runs a function, and adds up from Spark's event log what its tasks read and shuffled."""
+    (log,) = event_folder.glob("local-*")
+    events = spark.sparkContext._jsc.sc().listenerBus()
+
+    def measure(job) -> Cost:
+        events.waitUntilEmpty()
+        with log.open("rb") as lines:
+            lines.seek(0, os.SEEK_END)
+            job()
+            events.waitUntilEmpty()
+            ends = [line for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
+        tasks = [task for line in ends if (task := json.loads(line).get("Task Metrics"))]
+        return Cost(
+            sum(task["Input Metrics"]["Records Read"] for task in tasks),
+            sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        )
+
+    return measure
+
+
 @pytest.fixture
 def all_plans(spark, small_dir, monkeypatch, capsys):
     """The plans of a query and of all that it checkpoints or writes on the way, as one text.
