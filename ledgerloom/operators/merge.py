Shuffle each statement once for company_profiles

Symptom: company_profiles wrote 395 MB of shuffle and read 396 MB for under 0.05 GB of input.
Fix: Scores and peers share one shuffle by symbol of each statement, which is held on disk until both are done. Lists are collected after their shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1434 -> 1603 s, shuffle 4.34 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.30 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 373 -> 253 MB; at 6 GB of input CPU 3874 -> 3550 s, shuffle 26.71 -> 11.93 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 7.81 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 663 -> 344 MB; with hot keys, at 1 GB of input CPU 1694 -> 1327 s, shuffle 4.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.28 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 364 -> 245 MB.

@@ -20,7 +20,8 @@ class KeySizes(NamedTuple):
     largest: int | None
 
 
-def _key_sizes(rows: DataFrame, key: str) -> KeySizes:
+def key_sizes(rows: DataFrame, key: str) -> KeySizes:
+    """Count rows by reading only their key column. Null isn't a key."""
     sizes = named(total="sum(count)", largest=f"max(count) FILTER (WHERE {key} IS NOT NULL)")
     return KeySizes(*rows.groupBy(key).count().agg(*sizes).first())
 
@@ -31,7 +32,7 @@ def gathered(rows: DataFrame, key: str, sizes: KeySizes | None = None) -> DataFr
     If any key is crowded, the rows stay where they are, and `latest_per_key` reduces them before
     they move. Unless the `sizes` are given, the key column is read once more to find out.
     """
-    total, largest = sizes or _key_sizes(rows, key)
+    total, largest = sizes or key_sizes(rows, key)
     rows = rows.where(f"{key} IS NOT NULL")
     return dealt_by(rows, key, total) if largest and largest <= MAX_ROWS_PER_KEY else rows
 

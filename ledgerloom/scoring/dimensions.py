@@ -37,6 +37,20 @@ RUN_KEY = ["symbol", "computed_on"]
 TREND_YEARS = 4
 UNKNOWN_DEBT_TO_EQUITY = 5
 
+# What the scores read of each statement.
+SCORED_FIGURES = {
+    PROFIT_LOSS: (
+        "sales",
+        "operating_profit",
+        "net_profit",
+        "dividend_payout",
+        "net_profit_margin_pct",
+        "interest_coverage",
+    ),
+    BALANCE_SHEET: ("debt_to_equity", "equity_ratio"),
+    CASH_FLOW: ("operating_activity", "free_cash_flow"),
+}
+
 # The parts of each score: its share, the figure, and the values that score 0 and 100.
 SCORE_PARTS = {
     "profitability": (
@@ -99,6 +113,8 @@ def _newest_years(market: Market, runs: Runs) -> DataFrame:
         own = market.listed(seen.groupBy(RUN_KEY).agg(*named(last_year="max(fiscal_year)")))
         return own.groupBy("computed_on").agg(*named(newest_year="max(last_year)"))
 
+    if market.ordered:
+        return among(market.dated(PROFIT_LOSS))
     entries, last = market.entries(PROFIT_LOSS), market.last_stored_year(PROFIT_LOSS)
     if last is not None and all(run.through_year is None for run in runs):
         newest = among(entries.where(f"fiscal_year >= {last}"))

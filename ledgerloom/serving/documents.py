@@ -45,13 +45,15 @@ def profiles(
         of_symbol(rows, symbol) for rows in (listing(directory), scores, remarks, peers)
     )
     order = [F.asc_nulls_last("source_id"), "dimension"]
+    # Lists are collected only after the shuffle: partial ones take more bytes than their few rows.
     texts = per_symbol(
-        top_rows(remarks, order, REMARKS_PER_SIDE, by=["symbol", "is_pro"]),
+        top_rows(remarks, order, REMARKS_PER_SIDE, by=["symbol", "is_pro"]).repartition("symbol"),
         pros=_ordered("text", "position", where="is_pro"),
         cons=_ordered("text", "position", where="NOT is_pro"),
     )
     peer = "struct(peer_rank, peer_symbol, peer_name, peer_sector, similarity_score)"
-    peer_lists = per_symbol(with_peer_details(peers, directory), peers=_ordered(peer, "peer_rank"))
+    described = with_peer_details(peers, directory).repartition("symbol")
+    peer_lists = per_symbol(described, peers=_ordered(peer, "peer_rank"))
     # The declared type has nullable fields, which Arrow needs for a struct that may be null.
     card = f"struct<{ddl({name: FACT_SCORES.columns[name] for name in SCORE_CARD})}>"
     cards = project(scores, "symbol", latest_score=f"CAST(({', '.join(SCORE_CARD)}) AS {card})")

@@ -1,24 +1,31 @@
 """Entry points for the directory, company documents, scoreboards and dashboards."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.frames import union_all
 from ledgerloom.schemas import SECTOR_MAP
-from ledgerloom.scoring.dimensions import year_end_runs
+from ledgerloom.scoring.dimensions import SCORED_FIGURES, year_end_runs
 from ledgerloom.scoring.health import best_scores, current_scores, history_or_runs
 from ledgerloom.scoring.insights import insights_from_scores
 from ledgerloom.serving import dashboards, directory, documents, scoreboards
 from ledgerloom.serving.lookup import CompanyLookup
 from ledgerloom.session import checkpoint, run_together
+from ledgerloom.similarity.features import MEAN_FEATURES
 from ledgerloom.similarity.peers import current_peers
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Store
 from ledgerloom.warehouse.dimensions import load_health_bands
-from ledgerloom.warehouse.market import open_market
+from ledgerloom.warehouse.held import HeldMarket
+from ledgerloom.warehouse.market import Market, StoredMarket, open_market
 from ledgerloom.warehouse.model import DIM_COMPANY, DIM_HEALTH_LABEL, FACT_SCORES
 
+# What the scores and the peer search read of each statement.
+PROFILE_FIGURES = {s: (*SCORED_FIGURES[s], *means.values()) for s, means in MEAN_FEATURES.items()}
+
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     market = open_market(spark, data_dir)
@@ -61,14 +68,25 @@ def company_compare(
     return directory.compare_companies(requests, market.directory, current_scores(market))
 
 
+def _scores_and_peers(market: Market, symbol: str | None) -> list[DataFrame]:
+    """Where both must be computed, they share one shuffle of each statement, held on disk."""
+
+    def both(source: Market) -> list[DataFrame]:
+        jobs = [lambda: current_scores(source), lambda: current_peers(source, symbol)]
+        return run_together(source.spark, jobs)
+
+    if isinstance(market, StoredMarket):
+        return both(market)
+    with closing(HeldMarket(market, PROFILE_FIGURES, StorageLevel.DISK_ONLY)) as held:
+        return both(held)
+
+
 def company_profiles(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, symbol: str | None = None
 ) -> DataFrame:
     """Publish every company's profile as a JSON document or, given a symbol, look one up."""
     market = open_market(spark, data_dir)
-    scores, peers = run_together(
-        spark, [lambda: current_scores(market), lambda: current_peers(market, symbol)]
-    )
+    scores, peers = _scores_and_peers(market, symbol)
     remarks = union_all([market.remarks, insights_from_scores(scores)])
     profiles = documents.profiles(market.directory, scores, remarks, peers, symbol)
     if symbol is None:

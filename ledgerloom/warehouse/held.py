@@ -1,12 +1,14 @@
 """A market for jobs in which several models read the same histories."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+import threading
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cache, partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.periods import TIME_ORDER
-from ledgerloom.operators.merge import gathered
+from ledgerloom.operators.merge import gathered, key_sizes
 from ledgerloom.schemas import Export
 from ledgerloom.session import dealt_by, run_together
 from ledgerloom.warehouse.facts import current_rows
@@ -22,11 +24,19 @@ class HeldMarket(Market):
 
     ordered = True
 
-    def __init__(self, market: Market, figures: Mapping[Export, Sequence[str]]):
+    def __init__(
+        self,
+        market: Market,
+        figures: Mapping[Export, Sequence[str]],
+        level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER,
+    ):
         self.spark = market.spark
         self._market = market
         self._figures = figures
+        self._level = level
+        self._sizes = cache(lambda statement: key_sizes(market.entries(statement), "symbol"))
         self._held: dict[Export, DataFrame] = {}
+        self._lock = threading.Lock()
 
     @property
     def companies(self) -> DataFrame:
@@ -51,21 +61,26 @@ class HeldMarket(Market):
         return self._market.entries(statement)
 
     def dated(self, statement: Export) -> DataFrame:
-        missing = [s for s in self._figures if s not in self._held]
-        run_together(self.spark, (partial(self._hold, s) for s in missing))
+        with self._lock:
+            missing = [s for s in self._figures if s not in self._held]
+            run_together(self.spark, (partial(self._hold, s) for s in missing))
         return self._held[statement]
 
+    def size(self, statements: Iterable[Export]) -> int:
+        return sum(self._sizes(statement).total or 0 for statement in statements)
+
     def close(self) -> None:
         """Free the cached rows."""
         while self._held:
             self._held.popitem()[1].unpersist()
 
     def _hold(self, statement: Export) -> None:
-        rows = current_rows(gathered(self.entries(statement), "symbol"), statement)
+        entries = gathered(self.entries(statement), "symbol", self._sizes(statement))
+        rows = current_rows(entries, statement)
         columns = dict.fromkeys(["symbol", "source_id", *TIME_ORDER, *self._figures[statement]])
         rows = rows.where("fiscal_year IS NOT NULL").select(*columns)
         # Spark leaves this shuffle out unless a crowded symbol kept the rows from being gathered.
         rows = dealt_by(rows, "symbol", self.size([statement]))
-        self._held[statement] = rows.sortWithinPartitions("symbol", *TIME_ORDER).persist()
+        self._held[statement] = rows.sortWithinPartitions("symbol", *TIME_ORDER).persist(self._level)
         # Only a filled cache reports its partitioning.
         self._held[statement].count()
