Halve the shuffle of peer_mapping_load

Symptom: peer_mapping_load wrote and read 243 MB of shuffle for 0.04 GB of input.
Evidence: The statements moved twice, by period and then by symbol (123 MB). Answers went back to their companies in joins on whole vectors (34 MB), and the two peer lookups copied a company for nearly every row that named it (41 MB).
Fix: Each statement moves once, by symbol, with only crowded symbols reduced beforehand. Answers return by id, and the lookups salt only crowded keys. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1026 -> 903 s, shuffle 2.62 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 290 -> 171 MB; at 6 GB of input CPU 2964 -> 2792 s, shuffle 17.24 -> 10.28 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.80 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 449 -> 344 MB; with hot keys, at 1 GB of input CPU 1021 -> 1099 s, shuffle 2.48 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.53 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 290 -> 170 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import derive
+from ledgerloom.operators.merge import crowded_keys
 from ledgerloom.session import dealt_by, task_count
 
 # A lookup of this many narrow rows takes a few tens of megabytes.
@@ -11,14 +12,30 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    only_crowded: bool = False,
 ) -> DataFrame:
     """Join `rows` with a lookup that may be too large to broadcast.
 
     The rows of a key are spread over salts by the column `spread_by`. A lookup row is copied only
     to the salts that its key really uses, so rare keys cost nothing extra. `rows` is read twice.
+
+    Where most keys have several rows, that is nearly a copy per row. With `only_crowded` the keys
+    are counted right away, and all but the crowded ones are joined without a salt.
     """
     salts = 4 * task_count(rows.sparkSession)
+    if only_crowded:
+        crowded = crowded_keys(rows, key)
+        if not crowded:
+            return rows.join(lookup, key, how)
+        spread = F.when(F.col(key).isin(crowded), salts).otherwise(1).cast("bigint")
+        rows = rows.withColumn("_salt", F.pmod(F.expr(f"xxhash64({spread_by})"), spread))
+        salted = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+        return rows.join(salted, [key, "_salt"], how).drop("_salt")
     rows = derive(rows, _salt=f"pmod(xxhash64({spread_by}), {salts})")
     salted = rows.select(key, "_salt").distinct().join(lookup, key)
     return rows.join(salted, [key, "_salt"], how).drop("_salt")

@@ -1,16 +1,18 @@
 """Choosing one row per key, and merging a delivery into stored rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.sql import named, project
-from ledgerloom.session import dealt_by
+from ledgerloom.session import dealt_by, task_count
 
 # A key with more rows than this would noticeably lengthen the task that receives it.
 MAX_ROWS_PER_KEY = 10_000
+# A task that reduces and sorts rows holds each in two hash tables and a sort buffer.
+COPIES_IN_TASK = 3
 
 
 class KeySizes(NamedTuple):
@@ -37,6 +39,28 @@ def gathered(rows: DataFrame, key: str, sizes: KeySizes | None = None) -> DataFr
     return dealt_by(rows, key, total) if largest and largest <= MAX_ROWS_PER_KEY else rows
 
 
+def crowded_keys(rows: DataFrame, key: str) -> list:
+    """The largest crowded keys, at most one per task: any further one fits a task's share."""
+    sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
+    crowded = sizes.where(f"count > {MAX_ROWS_PER_KEY}").orderBy(F.desc("count"), key)
+    return [value for value, _ in crowded.take(task_count(rows.sparkSession))]
+
+
+def reduced_by_key(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Deal out the rows that have a key, and `reduce` them where they arrive.
+
+    The rows of crowded keys are also reduced before they move, so reducing twice must do no harm.
+    """
+    total, largest = key_sizes(rows, key)
+    rows = rows.where(f"{key} IS NOT NULL")
+    if largest and largest > MAX_ROWS_PER_KEY:
+        is_crowded = F.col(key).isin(crowded_keys(rows, key))
+        rows = rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
+    return reduce(dealt_by(rows, key, COPIES_IN_TASK * (total or 0)))
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the highest `order` for each key, taken whole.
 

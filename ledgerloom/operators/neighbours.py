@@ -87,6 +87,19 @@ def _short_lists(matches: DataFrame, length: int) -> DataFrame:
     return best.groupBy("original").agg(*named(short_list=in_order))
 
 
+def _with_originals(points: DataFrame, candidates: DataFrame, most: int) -> DataFrame:
+    """Each point's `id` and its `original`, the first id that has the same vector.
+
+    Only a vector with the `most` candidates can have further points, which are found by a join.
+    """
+    known = candidates.where(f"copies < {most}").select("id", "original")
+    shared = candidates.where(f"position = {most}").select("vector", "original")
+    if shared.isEmpty():
+        return known
+    copies = salted_lookup(points, shared, "vector", spread_by="id")
+    return checkpoint(known.unionByName(copies.drop("vector")))
+
+
 def _unit_vectors(points: DataFrame) -> DataFrame:
     unit = "transform(vector, x -> if(length > 1e-12, x / length, 0D))"
     return project(derive(points, length=vector_length("vector")), "id", vector=unit)
@@ -114,14 +127,20 @@ def nearest_neighbours(
     # Copies of a vector ask only once, so the answer needs one spare place for the asker itself.
     # For the same reason only the first few ids among copies can ever be anyone's neighbour.
     wanted = count + 1
-    candidates = checkpoint(top_rows(points, ["id"], wanted, by=["vector"]))
+    candidates = checkpoint(
+        derive(
+            top_rows(points, ["id"], wanted, by=["vector"]),
+            original="min(id) OVER (PARTITION BY vector)",
+            copies="count(*) OVER (PARTITION BY vector)",
+        )
+    )
     total = candidates.count()
     if not total:
         return empty_frame(points.sparkSession, NEIGHBOUR_COLUMNS)
 
     tree = fit_cell_tree(candidates, total, cell_size)
     max_cells = budget and math.ceil(budget * tree.cells / total)
-    residents = with_home_cell(candidates, tree)
+    residents = with_home_cell(candidates.drop("original", "copies"), tree)
     visitors = in_each_cell(
         tree,
         residents,
@@ -135,10 +154,9 @@ def nearest_neighbours(
         partial(_best_in_cell, count=wanted),
         "original string, neighbour string, similarity double, grade double",
     )
-    originals = project(candidates.where("position = 1"), "vector", original="id")
-    answers = _short_lists(matches, wanted).join(originals, "original")
+    askers, answers = _with_originals(points, candidates, wanted), _short_lists(matches, wanted)
     others = f"slice(filter(short_list, entry -> entry.neighbour != id), 1, {count})"
-    shared = salted_lookup(points, answers, "vector", spread_by="id")
+    shared = salted_lookup(askers, answers, "original", spread_by="id", only_crowded=True)
     return shared.selectExpr("id", f"posexplode({others})").selectExpr(
         "id", "pos + 1 AS position", "col.neighbour", "col.similarity"
     )

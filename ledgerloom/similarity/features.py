@@ -1,6 +1,7 @@
 """The financial profile of every symbol as a vector of standardised features."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,9 +9,9 @@ from ledgerloom.functions.sql import derive, each_of, literal, project
 from ledgerloom.operators.ranking import column_medians
 from ledgerloom.operators.series import means_per_symbol, summaries_side_by_side
 from ledgerloom.operators.vectors import standardising
-from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, PROFIT_LOSS
-from ledgerloom.session import checkpoint
-from ledgerloom.warehouse.market import Market
+from ledgerloom.schemas import BALANCE_SHEET, CASH_FLOW, PROFIT_LOSS, Export
+from ledgerloom.session import checkpoint, run_together
+from ledgerloom.warehouse.market import CleanMarket, Market
 
 # The features that are means over a symbol's history, and the columns that they average.
 MEAN_FEATURES = {
@@ -29,12 +30,27 @@ FEATURES = (*(name for means in MEAN_FEATURES.values() for name in means), "grow
 CLUSTER_FEATURES = tuple(name for name in FEATURES if name != "avg_ic")
 
 
-def observed_features(market: Market) -> DataFrame:
-    """One row per symbol with a dated statement row; a feature that it lacks is null."""
-    means = summaries_side_by_side(
+def _statement_means(market: Market) -> list[DataFrame]:
+    """Per statement, each symbol's means.
+
+    Entries that still have copies are reduced in a job per statement, so no task holds several.
+    """
+
+    def from_entries(statement: Export) -> DataFrame:
+        rows = market.histories(statement)
+        return checkpoint(means_per_symbol(rows, MEAN_FEATURES[statement], ordered=True))
+
+    if isinstance(market, CleanMarket):
+        return run_together(market.spark, (partial(from_entries, s) for s in MEAN_FEATURES))
+    return [
         means_per_symbol(market.dated(statement), columns, market.ordered)
         for statement, columns in MEAN_FEATURES.items()
-    )
+    ]
+
+
+def observed_features(market: Market) -> DataFrame:
+    """One row per symbol with a dated statement row; a feature that it lacks is null."""
+    means = summaries_side_by_side(_statement_means(market))
     three_years = market.analysis.where("period = '3Y'")
     growth = project(three_years, "symbol", growth_3y="double(compounded_sales_growth_pct)")
     returns = project(market.companies, "symbol", roe="double(roe_percentage)")

@@ -57,7 +57,7 @@ def current_peers(market: Market, symbol: str | None = None) -> DataFrame:
 
 def _join_on_peer(peers: DataFrame, companies: DataFrame) -> DataFrame:
     """Salted, because a few symbols are the peers of all companies that share their profile."""
-    return salted_lookup(peers, companies, "peer_symbol", spread_by="symbol")
+    return salted_lookup(peers, companies, "peer_symbol", spread_by="symbol", only_crowded=True)
 
 
 def export_peers(store: Store, market: Market) -> None:

@@ -6,6 +6,8 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.periods import TIME_ORDER
+from ledgerloom.operators.merge import reduced_by_key
 from ledgerloom.schemas import ANALYSIS, COMPANIES, REMARKS, SECTOR_MAP, Export
 from ledgerloom.sources.delivery import Delivery
 from ledgerloom.sources.store import Store, Table, TableSpec
@@ -130,6 +132,15 @@ class CleanMarket(Market):
     def entries(self, statement: Export) -> DataFrame:
         return self._clean(statement)
 
+    def histories(self, statement: Export) -> DataFrame:
+        """The `dated` rows, each symbol's in one partition and in time order, after one shuffle."""
+
+        def dated(entries: DataFrame) -> DataFrame:
+            return CleanMarket(self.spark, lambda _: entries, self._sector_map).dated(statement)
+
+        rows = reduced_by_key(self.entries(statement), "symbol", dated)
+        return rows.sortWithinPartitions("symbol", *TIME_ORDER)
+
 
 class StoredMarket(Market):
     """The market as the warehouse holds it: listed companies only."""
