Bound the tasks that hold statements for company_profiles

Symptom: The tasks that choose and sort the current statement rows became the largest of company_profiles as the input grew.
Evidence: Each row sits in two hash tables and a sort buffer there, but the tasks were sized as if it were held once.
Fix: Held statements are dealt out to as many tasks as their three copies need.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1434 -> 1603 s, shuffle 4.34 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.30 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 373 -> 253 MB; at 6 GB of input CPU 3874 -> 3550 s, shuffle 26.71 -> 11.93 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 7.81 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 663 -> 344 MB; with hot keys, at 1 GB of input CPU 1694 -> 1327 s, shuffle 4.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.28 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 364 -> 245 MB.

@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.periods import TIME_ORDER
-from ledgerloom.operators.merge import gathered, key_sizes
+from ledgerloom.operators.merge import COPIES_IN_TASK, KeySizes, gathered, key_sizes
 from ledgerloom.schemas import Export
 from ledgerloom.session import dealt_by, run_together
 from ledgerloom.warehouse.facts import current_rows
@@ -75,12 +75,12 @@ class HeldMarket(Market):
             self._held.popitem()[1].unpersist()
 
     def _hold(self, statement: Export) -> None:
-        entries = gathered(self.entries(statement), "symbol", self._sizes(statement))
-        rows = current_rows(entries, statement)
+        sizes = KeySizes(COPIES_IN_TASK * self.size([statement]), self._sizes(statement).largest)
+        rows = current_rows(gathered(self.entries(statement), "symbol", sizes), statement)
         columns = dict.fromkeys(["symbol", "source_id", *TIME_ORDER, *self._figures[statement]])
         rows = rows.where("fiscal_year IS NOT NULL").select(*columns)
         # Spark leaves this shuffle out unless a crowded symbol kept the rows from being gathered.
-        rows = dealt_by(rows, "symbol", self.size([statement]))
+        rows = dealt_by(rows, "symbol", sizes.total)
         self._held[statement] = rows.sortWithinPartitions("symbol", *TIME_ORDER).persist(self._level)
         # Only a filled cache reports its partitioning.
         self._held[statement].count()

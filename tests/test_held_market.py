@@ -47,3 +47,11 @@ def test_held_rows_give_the_very_same_features_and_flags(
         cached = held.dated(PROFIT_LOSS)
         assert cached.storageLevel.useDisk
     assert not cached.storageLevel.useDisk
+
+
+def test_held_rows_are_dealt_to_tasks_by_the_memory_that_they_take(spark, deliver, monkeypatch):
+    monkeypatch.setattr("ledgerloom.session.ROWS_PER_TASK", 30)
+    market = open_market(spark, deliver(profitandloss=history("A", sales=range(300))))
+    with closing(HeldMarket(market, {PROFIT_LOSS: ["sales"]})) as held:
+        assert held.dated(PROFIT_LOSS).rdd.getNumPartitions() >= 30
+        assert held.dated(PROFIT_LOSS).count() == 300
