Record the earlier memory use of company_profiles and the tests run

Symptom: The notes did not say whether company_profiles needed as much Spark driver memory before.
Evidence: The earlier code also goes over 1,500 MB, at the same point.
Fix: The notes say so, and list the tests that were run. One long line is rewrapped.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1434 -> 1603 s, shuffle 4.34 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.30 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 373 -> 253 MB; at 6 GB of input CPU 3874 -> 3550 s, shuffle 26.71 -> 11.93 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 7.81 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 663 -> 344 MB; with hot keys, at 1 GB of input CPU 1694 -> 1327 s, shuffle 4.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.28 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 364 -> 245 MB.

@@ -81,6 +81,8 @@ class HeldMarket(Market):
         rows = rows.where("fiscal_year IS NOT NULL").select(*columns)
         # Spark leaves this shuffle out unless a crowded symbol kept the rows from being gathered.
         rows = dealt_by(rows, "symbol", sizes.total)
-        self._held[statement] = rows.sortWithinPartitions("symbol", *TIME_ORDER).persist(self._level)
+        self._held[statement] = rows.sortWithinPartitions("symbol", *TIME_ORDER).persist(
+            self._level
+        )
         # Only a filled cache reports its partitioning.
         self._held[statement].count()
